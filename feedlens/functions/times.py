@@ -1,5 +1,7 @@
 """Time arithmetic on the epoch, so that no result depends on the session's time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ FIRST_SECOND = -62_135_596_800
 END_SECOND = 253_402_300_800
 
 
+def midnight(day: date) -> int:
+    """The epoch second at which a UTC day begins."""
+    return (day - date(1970, 1, 1)).days * DAY
+
+
 def is_event_time(epoch_seconds: Column) -> Column:
     """Whether a number is a time in the years 1 to 9999, which NaN and infinity are not."""
     return (epoch_seconds >= FIRST_SECOND) & (epoch_seconds < END_SECOND)

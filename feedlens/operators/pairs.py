@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.session import shuffle_partitions
+
 # One row expands to at most the square of this many pairs.
 _BLOCK_SIZE = 256
 
@@ -61,5 +63,4 @@ def _block_pairs(sets: DataFrame) -> DataFrame:
         block("column").alias("right"),
     )
     # A fixed number keeps Spark from merging these small partitions, which are about to expand.
-    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return blocks.repartition(tasks, "tile")
+    return blocks.repartition(shuffle_partitions(sets.sparkSession), "tile")

@@ -2,13 +2,13 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import UTC, date, datetime, time
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedlens.functions.times import DAY, MINUTE, arrival_clock, floor_time, utc_date
+from feedlens.functions.times import DAY, MINUTE, arrival_clock, floor_time, midnight, utc_date
 from feedlens.operators import wire
 from feedlens.operators.analyses import content_length
 from feedlens.operators.rows import join_null_safe, portion_number, sample_per_group
@@ -87,9 +87,8 @@ def stats_at_grains(records: DataFrame, grains: Sequence[int] = STATS_GRAINS) ->
 def backfill_stats(records: DataFrame, path: str, day: date | None = None) -> DailyTable:
     """Recompute the statistics table for one UTC day, or for every day that has records."""
     if day is not None:
-        midnight = datetime.combine(day, time(), UTC).timestamp()
         # A plain range on the stored column lets Parquet skip the other days.
-        records = records.where(F.col("timestamp").between(midnight - 1, midnight + DAY))
+        records = records.where(F.col("timestamp").between(midnight(day) - 1, midnight(day) + DAY))
     stats = stats_at_grains(records).withColumn("event_date", utc_date("window_start"))
     table = DailyTable(records.sparkSession, path, stats.schema)
     table.replace_days(stats if day is None else stats.where(F.col("event_date") == day), day)

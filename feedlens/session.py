@@ -35,11 +35,19 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The partitions of a shuffle that Spark will not merge: as set, or locally one per core."""
+    key = "spark.sql.shuffle.partitions"
+    if is_local(spark) and spark.conf.get(key, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(key))
+
+
 @contextmanager
 def stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in unset streaming settings while a query starts; the query keeps its own copy."""
     if is_local(spark):
-        wanted = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        wanted = {"spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
     else:
         wanted = _CLUSTER_STREAM_SETTINGS
     unset = [key for key in wanted if spark.conf.get(key, None) is None]
