@@ -124,4 +124,9 @@ def value_at(text: Column, path: tuple[str, ...], data_type: str) -> Column:
 
 def object_fields(text: Column, path: tuple[str, ...] = ()) -> Column:
     """The object under ``path`` as a map to text, which tells absent keys from null values."""
-    return compact_fields(value_at(text, path, TEXT_FIELDS), value_at(text, path, TYPED_FIELDS))
+    typed = value_at(text, path, TYPED_FIELDS)
+
+    def compacted(fields: Column) -> Column:
+        return F.when(any_escaped_emoji(fields), compact_fields(fields, typed)).otherwise(fields)
+
+    return bind(value_at(text, path, TEXT_FIELDS), compacted)

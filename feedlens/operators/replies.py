@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from feedlens.functions import json_text
 from feedlens.functions.json_text import TEXT_FIELDS, TYPED_FIELDS, bind
-from feedlens.operators.rows import computed_once, once_per
+from feedlens.functions.reuse import built_once
+from feedlens.operators.rows import once_per
 from feedlens.schemas import API_SOURCES, HACKERNEWS, NEWS, REDDIT, WIKIPEDIA
 
 # How many ids at the top of a ranked story list are looked up.
@@ -41,9 +42,10 @@ class Listing:
             good &= F.map_contains_key(fields, self.content_key)
         return good
 
-    def entries(self, payload: Column) -> Column:
-        """The fields of every item of a payload, or null if it is broken or has a bad item."""
-        typed = self._parse(payload, TYPED_FIELDS)
+    @built_once
+    def entries(self) -> Column:
+        """The fields of every item of the ``payload``; null if it is broken or has a bad item."""
+        typed = self._parse(TYPED_FIELDS)
 
         def checked(items: Column) -> Column:
             unescaped = F.coalesce(F.zip_with(items, typed, json_text.compact_fields), items)
@@ -53,19 +55,20 @@ class Listing:
                 .otherwise(items)
             )
 
-        return bind(self._parse(payload, TEXT_FIELDS), checked)
+        return bind(self._parse(TEXT_FIELDS), checked)
 
-    def items(self, payload: Column, fetch_time: Column) -> Column:
-        """The records of a payload, or null if it is voided."""
+    @built_once
+    def items(self) -> Column:
+        """The records of the ``payload``, or null if it is voided."""
         return F.transform(
-            self.entries(payload),
-            lambda fields, index: item(fields, self.content_key, index + 1, fetch_time),
+            self.entries(),
+            lambda fields, index: item(fields, self.content_key).withField("position", index + 1),
         )
 
-    def _parse(self, payload: Column, data_type: str) -> Column:
+    def _parse(self, data_type: str) -> Column:
         for key in reversed(self.fields_path):
             data_type = f"STRUCT<`{key}`: {data_type}>"
-        items = json_text.value_at(payload, self.list_path, f"ARRAY<{data_type}>")
+        items = json_text.value_at(F.col("payload"), self.list_path, f"ARRAY<{data_type}>")
         return reduce(lambda values, key: values[key], self.fields_path, items)
 
 
@@ -91,13 +94,12 @@ def text_or_empty(fields: Column, key: str) -> Column:
     return F.when(F.map_contains_key(fields, key), fields[key]).otherwise("")
 
 
-def item(fields: Column, content_key: str, position: Column, fetch_time: Column) -> Column:
-    """One element of a reply's ``items``."""
+def item(fields: Column, content_key: str) -> Column:
+    """The ``title``, ``content`` and ``timestamp`` of an item in the row's reply."""
     return F.struct(
-        position.alias("position"),
         text_or_empty(fields, "title").alias("title"),
         text_or_empty(fields, content_key).alias("content"),
-        fetch_time.alias("timestamp"),
+        F.col("fetch_time").alias("timestamp"),
     )
 
 
@@ -113,31 +115,36 @@ def answered(responses: DataFrame, endpoints: DataFrame, sources: Sequence[str])
     return responses.where(~request_failed()).join(wanted, "url")
 
 
-def front_page(payload: Column, size: int = FRONT_PAGE_SIZE) -> Column:
-    """The leading ids of a ranked story list, or null if it is not an array of integers."""
+@built_once
+def _leading_ids(size: int) -> Column:
+    """The first ids of the ``payload``, or null if it is not an array of integers."""
     return bind(
-        json_text.document(payload, "ARRAY<BIGINT>"),
-        lambda ids: F.when(F.forall(ids, lambda one: one.isNotNull()), F.slice(ids, 1, size)),
+        json_text.document(F.col("payload"), "ARRAY<BIGINT>"),
+        lambda ids: F.when(F.forall(ids, F.isnotnull), F.slice(ids, 1, size)),
     )
 
 
+@built_once
+def _looked_up_story() -> Column:
+    """The item that a lookup found: null unless its status is 200 and its body an object."""
+    found = F.when(F.col("status") == 200, json_text.object_fields(F.col("body")))
+    return bind(found, lambda fields: F.when(fields.isNotNull(), item(fields, "text")))
+
+
 def front_pages(
     responses: DataFrame, endpoints: DataFrame, size: int = FRONT_PAGE_SIZE
 ) -> DataFrame:
     """One row per successful request for a story list, with its leading ``ids``."""
     lists = answered(responses, endpoints, [HACKERNEWS])
-    ids = front_page(F.col("payload"), size)
-    return once_per(lists.select(*REQUEST_COLUMNS, ids.alias("ids")), "fetch_id")
+    return once_per(lists.select(*REQUEST_COLUMNS, _leading_ids(size).alias("ids")), "fetch_id")
 
 
 def listing_replies(
     responses: DataFrame, endpoints: DataFrame, sources: Sequence[str] = tuple(LISTINGS)
 ) -> DataFrame:
-    """The replies of listing endpoints. Payloads are parsed where they are read, not shuffled."""
-    items = per_listing(
-        lambda listing: listing.items(F.col("payload"), F.col("fetch_time")), sources
-    )
-    parsed = answered(responses, endpoints, sources).select(*REQUEST_COLUMNS, items.alias("items"))
+    """The replies of listing endpoints. Only the parsed items are shuffled, not the payloads."""
+    items = per_listing(Listing.items, sources).alias("items")
+    parsed = answered(responses, endpoints, sources).select(*REQUEST_COLUMNS, items)
     return once_per(parsed, "fetch_id")
 
 
@@ -147,26 +154,26 @@ def story_replies(pages: DataFrame, lookups: DataFrame) -> DataFrame:
     A lookup that got no reply, or status 200 without an object, voids the list. Ids with another
     status or with no lookup are skipped.
     """
-    last_tries = lookups.groupBy("fetch_id", "item_id").agg(
-        F.max_by(F.struct("status", "fetch_time", "body"), "lookup_id").alias("lookup")
+    is_needed = F.coalesce(F.col("status") == 200, F.lit(True))
+    outcome = F.struct(is_needed.alias("is_needed"), _looked_up_story().alias("story"))
+    last_tries = (
+        lookups.withColumn("outcome", outcome)
+        .groupBy("fetch_id", "item_id")
+        .agg(F.max_by("outcome", "lookup_id").alias("lookup"))
     )
     listed = pages.select(
         *REQUEST_COLUMNS,
         F.col("ids").isNull().alias("broken_list"),
         F.posexplode_outer("ids").alias("index", "item_id"),
     )
-    lookup, fields = F.col("lookup"), F.col("fields")
-    found = lookup["status"].eqNullSafe(200)
-    looked_up = computed_once(
-        listed.join(last_tries, ["fetch_id", "item_id"], "left"),
-        fields=F.when(found, json_text.object_fields(lookup["body"])),
-    )
-    unanswered = lookup.isNotNull() & lookup["status"].isNull()
-    voids = F.col("broken_list") | unanswered | (found & fields.isNull())
-    story = F.when(found, item(fields, "text", F.col("index") + 1, lookup["fetch_time"]))
+    story = F.col("lookup.story")
+    voids = F.col("broken_list") | (F.col("lookup.is_needed").eqNullSafe(True) & story.isNull())
     # A group holds one front page, so the list is as short as that.
-    return looked_up.groupBy(*REQUEST_COLUMNS).agg(
-        F.when(~F.bool_or(voids), F.collect_list(story)).alias("items")
+    stories = F.collect_list(story.withField("position", F.col("index") + 1))
+    return (
+        listed.join(last_tries, ["fetch_id", "item_id"], "left")
+        .groupBy(*REQUEST_COLUMNS)
+        .agg(F.when(~F.bool_or(voids), stories).alias("items"))
     )
 
 

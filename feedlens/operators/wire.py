@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions import json_text
+from feedlens.functions.reuse import built_once
 from feedlens.functions.text import ASCII_WHITE_SPACE
 from feedlens.functions.times import event_time, finite, is_event_time
 from feedlens.schemas import DATASET, KNOWN_SOURCES, WIRE_FIELDS, WIRE_SCHEMA, WIRE_TYPES
@@ -20,14 +21,18 @@ def decode(messages: DataFrame) -> DataFrame:
     No message is lost and none fails the job. One that does not begin with a complete JSON object
     gets nulls throughout; a time that is not a JSON number is null on its own.
     """
-    text = message_text()
-    parsed = F.array(json_text.parse(text, WIRE_SCHEMA))
-    record = F.transform(parsed, lambda fields: _checked_record(fields, text))
     # Filters are not pushed through a generator, so they cannot repeat the parse.
-    decoded = messages.select("*", F.inline(record))
+    decoded = messages.select("*", _wire_fields())
     return decoded.withColumn("event_time", event_time(F.col("timestamp")))
 
 
+@built_once
+def _wire_fields() -> Column:
+    text = message_text()
+    parsed = F.array(json_text.parse(text, WIRE_SCHEMA))
+    return F.inline(F.transform(parsed, lambda fields: _checked_record(fields, text)))
+
+
 def _checked_record(parsed: Column, text: Column) -> Column:
     """The parsed fields, corrected in the rare cases where ``from_json`` is too lenient."""
     fields = []

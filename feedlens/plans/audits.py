@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions import json_text
 from feedlens.functions.json_text import TEXT_FIELDS, TYPED_FIELDS, bind
+from feedlens.functions.reuse import built_once
 from feedlens.operators import datasets, replies, wire
 from feedlens.operators.replies import LISTINGS, Listing, per_listing
 from feedlens.operators.rows import computed_once, once_per
@@ -13,14 +14,15 @@ from feedlens.sources import folders
 from feedlens.sources.tables import read_table
 
 
-def _list_is_absent(listing: Listing, payload: Column) -> Column:
-    """Whether an object on the way to the item list lacks the next key. Never null."""
-    path = listing.list_path
+@built_once
+def _listed_records(listing: Listing) -> Column:
+    """How many records a listing gives: 0 if a key on the way is absent, null if it is voided."""
+    payload, path = F.col("payload"), listing.list_path
     lacks_key = (
         ~F.map_contains_key(json_text.value_at(payload, path[:depth], TEXT_FIELDS), key)
         for depth, key in enumerate(path)
     )
-    return F.greatest(F.lit(False), *lacks_key)
+    return F.coalesce(F.array_size(listing.entries()), *(F.when(lacks, 0) for lacks in lacks_key))
 
 
 def response_outcomes(responses: DataFrame, endpoints: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -30,14 +32,9 @@ def response_outcomes(responses: DataFrame, endpoints: DataFrame, lookups: DataF
     empty (a sound reply with nothing in it) and voided (a wrong shape or a bad item).
     """
     payload, source, records = F.col("payload"), F.col("source"), F.col("records")
-
-    def listed_records(listing: Listing) -> Column:
-        absent = F.when(_list_is_absent(listing, payload), 0)
-        return F.coalesce(F.array_size(listing.entries(payload)), absent)
-
     typed = responses.join(endpoints.withColumnRenamed("source_type", "source"), "url", "left")
     counted = computed_once(
-        typed, records=F.when(~replies.request_failed(), per_listing(listed_records))
+        typed, records=F.when(~replies.request_failed(), per_listing(_listed_records))
     )
     problem = (
         F.when(F.col("status").isNull(), "no_reply")
@@ -61,6 +58,7 @@ def response_outcomes(responses: DataFrame, endpoints: DataFrame, lookups: DataF
     )
 
 
+@built_once
 def _checked_items(listing: Listing) -> Column:
     """Every element of the item list, parsed on its own, with its text if it is bad."""
     payload = F.col("payload")
@@ -68,7 +66,7 @@ def _checked_items(listing: Listing) -> Column:
 
     def check(typed: Column, text: Column, index: Column) -> Column:
         def verdict(fields: Column) -> Column:
-            record = replies.item(fields, listing.content_key, index + 1, F.col("fetch_time"))
+            record = replies.item(fields, listing.content_key).withField("position", index + 1)
             good = listing.is_good(fields)
             bad_text = F.when(~good, F.coalesce(text, F.lit("null")))
             return F.struct(record.alias("record"), good.alias("good"), bad_text.alias("item"))
@@ -90,7 +88,7 @@ def salvage(responses: DataFrame, endpoints: DataFrame, quarantine_folder: str)
     """
 
     def items_if_voided(listing: Listing) -> Column:
-        return F.when(listing.entries(F.col("payload")).isNull(), _checked_items(listing))
+        return F.when(listing.entries().isNull(), _checked_items(listing))
 
     listings = replies.answered(responses, endpoints, list(LISTINGS))
     checked = computed_once(listings, items=per_listing(items_if_voided)).select(
@@ -157,7 +155,7 @@ def audit_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     outcomes = response_outcomes(
         read_table(spark, data_dir, "api_responses", spread=True),
         read_table(spark, data_dir, "feed_endpoints"),
-        read_table(spark, data_dir, "story_items"),
+        read_table(spark, data_dir, "story_items", spread=True),
     )
     return folders.stored(outcomes, folders.work_folder(spark, "response-audit"))
 

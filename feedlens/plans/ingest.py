@@ -33,7 +33,7 @@ def ingest_hackernews_stories(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = replies.front_pages(
         read_table(spark, data_dir, "api_responses"), read_table(spark, data_dir, "feed_endpoints")
     )
-    lookups = read_table(spark, data_dir, "story_items")
+    lookups = read_table(spark, data_dir, "story_items", spread=True)
     return replies.reply_records(replies.story_replies(pages, lookups))
 
 

@@ -98,7 +98,7 @@ def page_activity(responses: DataFrame, endpoints: DataFrame) -> DataFrame:
     Successive polls overlap and changes have no id, so an edit is a distinct title, user and
     comment. Each of the three aggregations shrinks a busy page before its shuffle.
     """
-    entries = replies.LISTINGS[WIKIPEDIA].entries(F.col("payload"))
+    entries = replies.LISTINGS[WIKIPEDIA].entries()
     kept = replies.answered(responses, endpoints, [WIKIPEDIA])
     change = F.col("change")
     changes = kept.select("fetch_time", F.explode(entries).alias("change")).select(
@@ -138,7 +138,7 @@ def poll_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
         replies.api_replies(
             read_table(spark, data_dir, "api_responses", spread=True),
             read_table(spark, data_dir, "feed_endpoints"),
-            read_table(spark, data_dir, "story_items"),
+            read_table(spark, data_dir, "story_items", spread=True),
         )
     )
 

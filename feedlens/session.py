@@ -5,9 +5,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Recording the Python line of every expression makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # Window state holds every word of every window, which outgrows the heap of an executor.
@@ -18,6 +22,16 @@ _CLUSTER_STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A local disk renames atomically, keeps checksums itself, and is listed faster than a job starts.
+_LOCAL_STREAM_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+}
+
 
 def build_session(
     name: str = "feedlens", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -37,17 +51,16 @@ def is_local(spark: SparkSession) -> bool:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The partitions of a shuffle that Spark will not merge: as set, or locally one per core."""
-    key = "spark.sql.shuffle.partitions"
-    if is_local(spark) and spark.conf.get(key, None) is None:
+    if is_local(spark) and spark.conf.get(_PARTITIONS, None) is None:
         return spark.sparkContext.defaultParallelism
-    return int(spark.conf.get(key))
+    return int(spark.conf.get(_PARTITIONS))
 
 
 @contextmanager
 def stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in unset streaming settings while a query starts; the query keeps its own copy."""
     if is_local(spark):
-        wanted = {"spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
+        wanted = {**_LOCAL_STREAM_SETTINGS, _PARTITIONS: str(shuffle_partitions(spark))}
     else:
         wanted = _CLUSTER_STREAM_SETTINGS
     unset = [key for key in wanted if spark.conf.get(key, None) is None]

@@ -70,9 +70,4 @@ class Landing:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Landing":
         """Read the five landing tables."""
-        return cls(
-            *(
-                read_table(spark, data_dir, name, spread=name == "api_responses")
-                for name in LANDING_TABLES
-            )
-        )
+        return cls(*(read_table(spark, data_dir, name, spread=True) for name in LANDING_TABLES))

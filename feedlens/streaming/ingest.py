@@ -47,7 +47,7 @@ def stream_ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     output = start_ingest(
         stream_table(spark, data_dir, "api_responses"),
         read_table(spark, data_dir, "feed_endpoints"),
-        read_table(spark, data_dir, "story_items"),
+        read_table(spark, data_dir, "story_items", spread=True),
         folders.work_folder(spark, "ingest"),
         AVAILABLE_NOW,
     )
