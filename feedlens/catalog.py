@@ -1,19 +1,55 @@
-"""Finds the jobs that run over a folder of input tables, and the SQL that restates them."""
+"""Finds jobs by name: those over a folder of input tables, their SQL, and those on a topic."""
 
 import importlib
 import inspect
 import pkgutil
 import re
 from collections.abc import Callable
+from dataclasses import dataclass
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedlens.sources.archive import Archive
+from feedlens.sources.results import BatchTable
+from feedlens.streaming import feed, hygiene, stories, words
+from feedlens.streaming.analyses import FEED_ANALYSES, OTHER_SOURCES
+from feedlens.streaming.runner import Output
+
 Job = Callable[[SparkSession, str], DataFrame]
 
 _PACKAGES = ("feedlens.plans", "feedlens.streaming", "feedlens.learning")
 
 
+@dataclass(frozen=True)
+class TopicJob:
+    """A job that follows the topic into a folder, and the table in it if it is no plain Parquet."""
+
+    start: Callable[..., Output]
+    table: Callable[[SparkSession, str], BatchTable | Archive] | None = None
+
+    def read(self, spark: SparkSession, folder: str) -> DataFrame:
+        """What the job has written to ``folder`` so far, from any application."""
+        return spark.read.parquet(folder) if self.table is None else self.table(spark, folder).read()
+
+
+# Each has the name of its streaming query.
+TOPIC_JOBS = {
+    **{one.name: TopicJob(one.start, one.table) for one in (*FEED_ANALYSES, OTHER_SOURCES)},
+    feed.ARCHIVE_QUERY: TopicJob(feed.start_archive, feed.message_archive),
+    "validation": TopicJob(hygiene.start_validation),
+    "resend_filter": TopicJob(hygiene.start_resend_filter, hygiene.sends_table),
+    "topic_health": TopicJob(hygiene.start_topic_health, hygiene.health_table),
+    "story_sessions": TopicJob(stories.start_sessions, stories.sessions_table),
+    "silences": TopicJob(stories.start_silence_alerts, stories.silences_table),
+    "story_pickups": TopicJob(stories.start_pickups, stories.pickups_table),
+    "title_variety": TopicJob(stories.start_title_variety, stories.variety_table),
+    "closed_windows": TopicJob(words.start_closed_windows),
+    "word_totals": TopicJob(words.start_word_totals, words.totals_table),
+    "leaderboard": TopicJob(words.start_leaderboard, words.leaderboard_table),
+}
+
+
 def jobs() -> dict[str, Job]:
     """Every public function whose only required parameters are ``spark`` and ``data_dir``."""
     found = {}

@@ -14,13 +14,16 @@ from feedlens.operators.rows import computed_once, once_per
 from feedlens.schemas import DATASET
 
 
-def downloads(files: DataFrame) -> DataFrame:
-    """One row per successful download, with its stripped body as ``text``."""
+def landed_texts(files: DataFrame) -> DataFrame:
+    """The successful downloads, with their stripped body as ``text``. Copies are still there."""
     usable = files.where(~request_failed() & F.col("body").isNotNull())
     text = F.btrim("body", F.lit(UNICODE_WHITE_SPACE)).alias("text")
-    return once_per(
-        usable.select("download_id", "cycle_id", "url", "fetch_time", text), "download_id"
-    )
+    return usable.select("download_id", "cycle_id", "url", "fetch_time", text)
+
+
+def downloads(files: DataFrame) -> DataFrame:
+    """``landed_texts`` with one row per download."""
+    return once_per(landed_texts(files), "download_id")
 
 
 def header_line(text: Column | str) -> Column:
@@ -33,9 +36,14 @@ def numbered_lines(files: DataFrame, *keep: Column | str) -> DataFrame:
     return files.select(*keep, F.posexplode(F.split("text", "\n")).alias("position", "line"))
 
 
+def separator_count(text: Column | str, separator: str) -> Column:
+    """How often a one-byte separator occurs, found without splitting the text."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(separator)))
+
+
 def field_count(line: Column | str) -> Column:
     """The number of fields of a line. An empty line has one."""
-    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1
+    return separator_count(line, ",") + 1
 
 
 def dataset_records(files: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.operators.rows import join_lookup
 from feedlens.sources.folders import checkpointed
 
 _STEPS_PER_CHECKPOINT = 6
@@ -43,7 +44,7 @@ def weighted_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.
     )
     # A loop without share brings a node's own state into the aggregation that updates it.
     loops = nodes.select("node", F.lit(0).alias("lane"), F.col("node").alias("neighbour"))
-    shares = arcs.join(nodes, "node").select(
+    shares = join_lookup(arcs, nodes, ["node"]).select(
         "node",
         F.pmod(F.hash("neighbour"), "lanes").alias("lane"),
         "neighbour",
@@ -110,11 +111,12 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's greater neighbours to the least node around it. ``a`` exceeds ``b``."""
     least = F.min(F.least("node", "neighbour")).alias("least")
     minima = _both_ways(edges).groupBy(F.col("node").alias("b")).agg(least)
-    return edges.join(minima, "b").select("a", F.col("least").alias("b")).distinct()
+    return join_lookup(edges, minima, ["b"]).select("a", F.col("least").alias("b")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them. ``a`` exceeds ``b``."""
     minima = edges.groupBy("a").agg(F.min("b").alias("least"))
     moved = F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b"))
-    return edges.join(minima, "a").select(moved.alias("a"), F.col("least").alias("b")).distinct()
+    attached = join_lookup(edges, minima, ["a"])
+    return attached.select(moved.alias("a"), F.col("least").alias("b")).distinct()

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.operators.rows import join_lookup
 from feedlens.session import shuffle_partitions
 
 # One row expands to at most the square of this many pairs.
@@ -22,7 +23,7 @@ def frequent_pairs(
     combinations go to different tasks, and pairs are counted in each task before the shuffle.
     """
     frequencies = memberships.groupBy("member").agg(F.count("*").alias("sets"))
-    eligible = memberships.join(frequencies.where(F.col("sets") >= min_shared), "member")
+    eligible = join_lookup(memberships, frequencies.where(F.col("sets") >= min_shared), ["member"])
     # A group is one set of the input, so the list is no longer than that set was.
     members = F.sort_array(F.collect_list(F.struct("member", "sets"))).alias("members")
     sets = eligible.groupBy("set_id").agg(members).where(F.size("members") > 1)

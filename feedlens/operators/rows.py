@@ -1,4 +1,4 @@
-"""Small general operators: landing copies, top-k and sampling per group."""
+"""Small general operators: landing copies, top-k and sampling per group, and lookups."""
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -68,10 +68,25 @@ def portion_number(rows: DataFrame, order: Column, portions: int) -> Column:
     return sum(((order > end).cast("int") for end in ends[:-1]), F.lit(0))
 
 
-def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left-sided equi-join in which a null key matches a null key."""
-    renamed = {key: f"_right_{key}" for key in keys}
+    """An inner or left-sided join to a table with one row per key. Null matches null.
+
+    One key may hold most of ``rows``. Adaptive execution splits such a key over many tasks only if
+    both sides come straight from a shuffle, which a ``lookup`` just grouped by the key would not.
+    The null-safe comparison hashes differently from that grouping, so it does.
+    """
+    renamed = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in ``wanted``.
+
+    Runs a job to find the range of those keys, by which Parquet skips most of a large table.
+    """
+    least, greatest = wanted.agg(F.min(key), F.max(key)).first()
+    in_range = rows.where(F.col(key).between(least, greatest))
+    return join_lookup(in_range, wanted.select(key).distinct(), [key], "left_semi")

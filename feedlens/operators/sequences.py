@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from feedlens.operators.rows import join_null_safe
+from feedlens.operators.rows import join_lookup
 
 _SLICE = "_slice"
 
@@ -125,8 +125,9 @@ def collapse_runs(
     )
 
     # The first and last pieces of the slices tell how many runs precede each slice.
-    across = _across(keys, (piece == 1) | F.col("next").isNull()).orderBy(_SLICE, "_piece")
-    stitched = pieces.withColumns(
+    edged = pieces.withColumn("_on_edge", (piece == 1) | F.col("next").isNull())
+    across = _across(keys, F.col("_on_edge")).orderBy(_SLICE, "_piece")
+    stitched = edged.withColumns(
         {
             "_starts": F.when(piece == 1, starts_run(across)).otherwise(piece - 1),
             "next": F.coalesce("next", F.lead("first").over(across)),
@@ -152,5 +153,5 @@ def exact_median(counts: DataFrame, keys: Sequence[str], value: str) -> DataFram
     ranked = with_running_sum(counts, keys, [value], F.col("count"), "_through")
     through, size = F.col("_through"), F.col("_size")
     covers_middle = (2 * through >= size) & (2 * (through - F.col("count")) <= size)
-    middle = join_null_safe(ranked, sizes, keys).where(covers_middle)
+    middle = join_lookup(ranked, sizes, keys).where(covers_middle)
     return middle.groupBy(*keys).agg(F.avg(value).alias("median"))

@@ -106,27 +106,31 @@ def salvage(responses: DataFrame, endpoints: DataFrame, quarantine_folder: str)
 
 
 def audit_files(files: DataFrame, quarantine_folder: str) -> DataFrame:
-    """Per download, the lines that the field count keeps and drops; those go to quarantine."""
-    header = F.split(datasets.header_line("text"), ",")
-    described = datasets.downloads(files).withColumns(
-        {
-            "header_fields": F.size(header),
-            "repeated_header": F.size(F.array_distinct(header)) < F.size(header),
-        }
-    )
-    download = ("download_id", "url", "header_fields", "repeated_header")
-    lines = datasets.numbered_lines(described, *download).withColumn(
+    """Per download, the lines that the field count keeps and drops; those go to quarantine.
+
+    Files are examined where they are read. Only dropped lines and totals are shuffled.
+    """
+    header, surplus = F.split(datasets.header_line("text"), ","), F.col("surplus_fields")
+    texts = datasets.landed_texts(files).withColumn("header_fields", F.size(header))
+    lines = datasets.numbered_lines(texts, "download_id", "header_fields").withColumn(
         "surplus_fields", datasets.field_count("line") - F.col("header_fields")
     )
-    surplus = F.col("surplus_fields")
-
-    dropped = lines.where(surplus != 0).select("download_id", "position", "surplus_fields", "line")
-    dropped.write.parquet(quarantine_folder)
-    return lines.groupBy(*download).agg(
-        F.count_if((surplus == 0) & (F.col("position") > 0)).alias("kept_lines"),
-        F.count_if(surplus < 0).alias("short_lines"),
-        F.count_if(surplus > 0).alias("long_lines"),
+    misfits = lines.where(surplus != 0).select("download_id", "position", "surplus_fields", "line")
+    dropped = folders.stored(misfits.distinct(), quarantine_folder)
+    tallies = dropped.groupBy("download_id").agg(
+        F.count_if(surplus < 0).alias("short_lines"), F.count_if(surplus > 0).alias("long_lines")
+    )
+
+    described = texts.select(
+        "download_id",
+        "url",
+        "header_fields",
+        (F.size(F.array_distinct(header)) < F.size(header)).alias("repeated_header"),
+        datasets.separator_count("text", "\n").alias("lines"),
     )
+    counted = described.distinct().join(tallies, "download_id", "left").fillna(0)
+    kept = F.col("lines") - F.col("short_lines") - F.col("long_lines")
+    return counted.withColumn("lines", kept).withColumnRenamed("lines", "kept_lines")
 
 
 def field_usage(messages: DataFrame) -> DataFrame:

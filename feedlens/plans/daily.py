@@ -1,16 +1,19 @@
 """The daily run, end to end: check, produce, process, archive, stop. Any scheduler can call it."""
 
-from dataclasses import replace
+from collections.abc import Iterator
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from feedlens.functions.times import utc_date
+from feedlens.functions.times import finite, utc_date
 from feedlens.plans import producer
+from feedlens.schemas import TABLE_SCHEMAS
 from feedlens.sources import folders
 from feedlens.sources.tables import LANDING_TABLES, Landing, table_path
-from feedlens.sources.topics import FolderTopic, header, headers_from
+from feedlens.sources.topics import FolderTopic, header
 from feedlens.streaming.feed import ARCHIVE_QUERY, process_feed
 from feedlens.streaming.runner import AVAILABLE_NOW
 
@@ -19,10 +22,23 @@ class NotReadyError(RuntimeError):
     """An input is missing or an output cannot be written."""
 
 
+def _input_problems(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """Under a declared schema a missing column reads as null, so the columns are checked too."""
+    for name in LANDING_TABLES:
+        path = table_path(data_dir, name)
+        try:
+            present = spark.read.parquet(path).columns
+        except AnalysisException:
+            yield f"there is no table at {path}"
+            continue
+        declared = StructType.fromDDL(TABLE_SCHEMAS[name]).names
+        if absent := [column for column in declared if column not in present]:
+            yield f"{path} lacks {', '.join(absent)}"
+
+
 def check_ready(spark: SparkSession, data_dir: str, output_folders: list[str]) -> None:
-    """Raise unless all landing tables exist and all output folders exist or can be made."""
-    inputs = (table_path(data_dir, name) for name in LANDING_TABLES)
-    problems = [f"{path} is missing" for path in inputs if not folders.exists(spark, path)]
+    """Raise unless the landing tables can be read and the output folders exist or can be made."""
+    problems = list(_input_problems(spark, data_dir))
     problems += [
         f"{path} is a file" for path in output_folders if folders.file_size(spark, path) is not None
     ]
@@ -45,24 +61,28 @@ def run_daily(
     delivery to the topic and the stream job resumes from its checkpoints, so running a day again,
     also after a failure half way, adds no second copy. Returns one row of totals per day.
     """
-    topic, results, archive = (f"{output_dir}/{name}" for name in ("topic", "results", "archive"))
-    check_ready(spark, data_dir, [output_dir, topic, results, archive])
+    sent, results, archive = (f"{output_dir}/{name}" for name in ("topic", "results", "archive"))
+    check_ready(spark, data_dir, [output_dir, sent, results, archive])
 
-    run_date = utc_date("started_at").alias("run_date")
-    landing = Landing.read(spark, data_dir)
+    landing, topic = Landing.read(spark, data_dir), FolderTopic(sent)
     if day is not None:
-        landing = replace(landing, cycles=landing.cycles.where(run_date == F.lit(day)))
-    batches = folders.checkpointed(producer.draw_batches(landing, rules).select("*", run_date))
-    messages = batches.select("value", "run_date", headers_from("run_date", "cycle_id", "seq"))
-    FolderTopic(topic).send(messages, delivery=F.col("run_date"))
-
-    stream = FolderTopic(topic).stream(spark)
-    outputs = process_feed(stream, results, archive, triggers=AVAILABLE_NOW, shown_rows=0)
-
-    cycles = producer.cycle_report(landing.cycles, batches, rules)
-    sent = cycles.groupBy(run_date).agg(*producer.cycle_totals())
-    by_run = outputs[ARCHIVE_QUERY].read().groupBy(header("run_date", "DATE"))
-    return sent.join(by_run.agg(F.count("*").alias("archived_rows")), "run_date", "left").fillna(0)
+        landing = landing.of_cycles(landing.cycles.where(utc_date("started_at") == F.lit(day)))
+    report = producer.produce(landing, topic, rules, delivery=F.col("run_date"))
+    outputs = process_feed(
+        topic.stream(spark), results, archive, triggers=AVAILABLE_NOW, shown_rows=0
+    )
+
+    archived = _archived_per_day(outputs[ARCHIVE_QUERY].read(), landing.cycles)
+    totals = report.groupBy("run_date").agg(*producer.report_totals())
+    return totals.join(archived, "run_date", "left").fillna(0)
+
+
+def _archived_per_day(archive: DataFrame, cycles: DataFrame) -> DataFrame:
+    """The range of the cycles' send times lets Parquet skip what other runs have archived."""
+    send_time, stamp = finite(F.col("send_time")), F.col("producer_timestamp")
+    earliest, latest = cycles.agg(F.min(send_time), F.max(send_time)).first()
+    candidates = archive.where(stamp.between(earliest, latest) | stamp.isNull())
+    return candidates.groupBy(header("run_date", "DATE")).agg(F.count("*").alias("archived_rows"))
 
 
 def daily_feed_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from feedlens.functions import json_text
 from feedlens.functions.text import ASCII_WHITE_SPACE
 from feedlens.operators import datasets
+from feedlens.operators.rows import join_lookup
 from feedlens.operators.sequences import with_previous
 from feedlens.schemas import DATASET
 from feedlens.sources.folders import checkpointed
@@ -51,8 +52,8 @@ def version_changes(files: DataFrame) -> DataFrame:
     Most downloads repeat the previous one. So only digests are put in order, and the lines of two
     versions are compared once, however often one followed the other.
     """
-    versions = datasets.downloads(files).withColumn("version", F.sha2("text", 256))
-    ordered = versions.select("url", "fetch_time", "download_id", "version")
+    versions = datasets.landed_texts(files).withColumn("version", F.sha2("text", 256))
+    ordered = versions.select("url", "fetch_time", "download_id", "version").distinct()
     linked = with_previous(
         ordered, ["url"], ["fetch_time", "download_id"], ["download_id", "version"]
     )
@@ -82,7 +83,7 @@ def version_changes(files: DataFrame) -> DataFrame:
             F.sum(F.when(~is_header & (gain < 0), -gain).otherwise(0)).alias("removed_lines"),
         )
     )
-    return steps.join(differences, "step").drop("step")
+    return join_lookup(steps, differences, ["step"]).drop("step")
 
 
 def dataset_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from feedlens.functions import text
 from feedlens.functions.times import seconds_between
 from feedlens.operators.graphs import connected_components, weighted_rank
 from feedlens.operators.pairs import frequent_pairs
+from feedlens.operators.rows import join_lookup
 from feedlens.operators.sequences import exact_median
 from feedlens.operators.wire import dated
 from feedlens.sources.folders import checkpointed
@@ -73,7 +74,7 @@ def word_themes(records: DataFrame, min_titles: int = 2, one_in: int = 5) -> Dat
     degrees = ends.groupBy("word").agg(F.count("*").alias("links"))
     themes = connected_components(links).toDF("word", "theme")
     sizes = themes.groupBy("theme").agg(F.count("*").alias("theme_words"))
-    described = themes.join(degrees, "word").join(sizes, "theme")
+    described = join_lookup(themes.join(degrees, "word"), sizes, ["theme"])
     return described.select("word", "theme", "theme_words", "links")
 
 

@@ -1,17 +1,18 @@
 """The producer: each polling cycle's landed replies become one batch of messages on the topic."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedlens.functions.times import utc_date
 from feedlens.operators import datasets, replies, wire
-from feedlens.operators.rows import sample_per_group
+from feedlens.operators.rows import join_lookup, sample_per_group
 from feedlens.schemas import DATASET, WIRE_FIELDS
 from feedlens.sources import folders
 from feedlens.sources.tables import Landing, read_records
-from feedlens.sources.topics import FolderTopic, KafkaTopic, header, headers_from
+from feedlens.sources.topics import FolderTopic, Topic, header, headers_from
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +23,11 @@ FALLBACK_THRESHOLD = 10
 # The send time of a replay that must be repeatable: 14 March 2025, 00:00 UTC.
 REPLAY_SEND_TIME = 1_741_910_400
 
+REPORT_SCHEMA = (
+    "cycle_id BIGINT, producer_id BIGINT, run_date DATE, api_records BIGINT, fell_back BOOLEAN, "
+    "pool_size BIGINT, sent_messages BIGINT"
+)
+
 
 @dataclass(frozen=True)
 class BatchRules:
@@ -35,63 +41,77 @@ class BatchRules:
 DEFAULT_RULES = BatchRules()
 
 
-def cycle_pools(landing: Landing, fallback_threshold: int = FALLBACK_THRESHOLD) -> DataFrame:
-    """Each cycle's API records, plus its CSV records if the APIs gave too few.
-
-    Payloads are parsed once, for both the counts and the records. Only the files of cycles that
-    fall back are split into lines.
-    """
-    cycles = landing.cycles.select("cycle_id")
-    responses = landing.responses.join(cycles, "cycle_id", "left_semi")
-    answers = replies.api_replies(responses, landing.endpoints, landing.lookups)
-    answers = folders.checkpointed(answers.select("cycle_id", "fetch_id", "source", "items"))
-
-    totals = answers.groupBy("cycle_id").agg(F.sum(F.array_size("items")).alias("records"))
-    counted = cycles.join(totals, "cycle_id", "left")
-    starved = counted.where(F.zeroifnull("records") < fallback_threshold)
-    files = datasets.downloads(landing.files.join(starved, "cycle_id", "left_semi"))
-    fallback = datasets.dataset_records(files).withColumnRenamed("download_id", "fetch_id")
-
-    from_apis = replies.reply_records(answers, "cycle_id")
-    return from_apis.unionByName(fallback, allowMissingColumns=True)
-
-
-def draw_batches(landing: Landing, rules: BatchRules = DEFAULT_RULES) -> DataFrame:
-    """The messages of every cycle: a uniform draw from its pool, stamped with its send time.
+@dataclass(frozen=True)
+class Pools:
+    """What the polling cycles have to choose from.
 
-    They are numbered in ``seq``, API records before CSV records and then as they were fetched.
+    ``cycles`` has each cycle's ``api_records``, its ``pool_size`` and whether it ``fell_back``.
+    ``offered`` has the records by ``cycle_id``, still with those of cycles that are not known.
     """
-    pools = cycle_pools(landing, rules.fallback_threshold).withColumn(
-        "is_fallback", F.col("source") == DATASET
-    )
-    sizes = pools.groupBy("cycle_id").agg(
-        F.count("*").alias("pool_size"), F.count_if(~F.col("is_fallback")).alias("api_records")
-    )
-    place = ["is_fallback", "fetch_id", "position"]
-    drawn = sample_per_group(pools, ["cycle_id"], place, rules.batch_size, rules.seed)
-    in_order = Window.partitionBy("cycle_id").orderBy(*place)
-    batches = (
-        drawn.withColumn("seq", F.row_number().over(in_order))
-        .join(sizes, "cycle_id")
-        .join(landing.cycles, "cycle_id")
-    )
-    messages = wire.encode(batches, F.col("send_time"), nest_datasets=True)
-    return messages.select("cycle_id", "started_at", "seq", "pool_size", "api_records", "value")
-
-
-def cycle_report(cycles: DataFrame, batches: DataFrame, rules: BatchRules) -> DataFrame:
-    """One row per cycle: what it gathered, what it sent, and whether it fell back."""
-    sent = batches.groupBy("cycle_id").agg(
-        F.max("api_records").alias("api_records"),
-        F.max("pool_size").alias("pool_size"),
-        F.count("*").alias("sent_messages"),
-    )
-    counted = cycles.select("cycle_id", "started_at").join(sent, "cycle_id", "left").fillna(0)
-    return counted.withColumn("fell_back", F.col("api_records") < rules.fallback_threshold)
-
 
-def cycle_totals() -> list[Column]:
-    """Aggregates over ``cycle_report``."""
+    cycles: DataFrame
+    offered: DataFrame
+
+    @classmethod
+    def gather(cls, landing: Landing, fallback_threshold: int = FALLBACK_THRESHOLD) -> "Pools":
+        """Take each cycle's API records, plus its CSV records if the APIs gave too few.
+
+        Payloads are parsed once, for both the counts and the records. Only the files of cycles
+        that fall back are split into lines.
+        """
+        answers = replies.api_replies(landing.responses, landing.endpoints, landing.lookups)
+        answers = folders.checkpointed(answers.select("cycle_id", "fetch_id", "source", "items"))
+        totals = answers.groupBy("cycle_id").agg(F.sum(F.array_size("items")).alias("records"))
+        api_records = F.zeroifnull("records")
+        cycles = landing.cycles.join(totals, "cycle_id", "left").select(
+            "cycle_id",
+            "producer_id",
+            "send_time",
+            utc_date("started_at").alias("run_date"),
+            api_records.alias("api_records"),
+            (api_records < fallback_threshold).alias("fell_back"),
+        )
+
+        starved = cycles.where("fell_back").select("cycle_id")
+        files = datasets.downloads(join_lookup(landing.files, starved, ["cycle_id"], "left_semi"))
+        fallback = datasets.dataset_records(files).withColumnRenamed("download_id", "fetch_id")
+        sized = cycles.join(fallback.groupBy("cycle_id").count(), "cycle_id", "left")
+        pool_size = F.col("api_records") + F.zeroifnull("count")
+
+        from_apis = replies.reply_records(answers, "cycle_id")
+        return cls(
+            sized.withColumn("pool_size", pool_size).drop("count"),
+            from_apis.unionByName(fallback, allowMissingColumns=True),
+        )
+
+    def records(self) -> DataFrame:
+        """One row per record in the pool of a cycle."""
+        return join_lookup(self.offered, self.cycles.select("cycle_id"), ["cycle_id"], "left_semi")
+
+    def draw(self, batch_size: int = BATCH_SIZE, seed: int = 0) -> DataFrame:
+        """Every cycle's messages: a uniform draw from its pool, stamped with its send time.
+
+        They are numbered in ``seq``, API records before CSV records and then as they were fetched.
+        """
+        place = ["is_fallback", "fetch_id", "position"]
+        offered = self.offered.withColumn("is_fallback", F.col("source") == DATASET)
+        drawn = sample_per_group(offered, ["cycle_id"], place, batch_size, seed)
+        in_order = Window.partitionBy("cycle_id").orderBy(*place)
+        batches = drawn.withColumn("seq", F.row_number().over(in_order))
+        stamped = wire.encode(
+            batches.join(self.cycles, "cycle_id"), F.col("send_time"), nest_datasets=True
+        )
+        headers = headers_from("run_date", "cycle_id", "seq", "pool_size")
+        return stamped.select("value", headers, "run_date")
+
+    def report(self, batch_size: int = BATCH_SIZE) -> DataFrame:
+        """One row per cycle, as ``REPORT_SCHEMA``: what it gathered and how much of it is sent."""
+        sent = F.least("pool_size", F.lit(batch_size))
+        return self.cycles.drop("send_time").withColumn("sent_messages", sent)
+
+
+def report_totals() -> list[Column]:
+    """Aggregates over ``Pools.report``."""
     return [
         F.count("*").alias("cycles"),
         F.count_if("fell_back").alias("fallback_cycles"),
@@ -101,22 +121,59 @@ def cycle_totals() -> list[Column]:
 
 
 def produce(
-    landing: Landing, topic: FolderTopic | KafkaTopic, rules: BatchRules = DEFAULT_RULES
+    landing: Landing,
+    topic: Topic,
+    rules: BatchRules = DEFAULT_RULES,
+    delivery: Column | None = None,
 ) -> DataFrame:
-    """Send every cycle's batch to the topic, log the totals and return the ``cycle_report``."""
-    batches = folders.checkpointed(draw_batches(landing, rules))
-    topic.send(batches.select("value", headers_from("cycle_id", "seq", "pool_size")))
-    report = cycle_report(landing.cycles, batches, rules)
+    """Send every cycle's batch to the topic, log the totals and return ``Pools.report``.
+
+    ``delivery`` may name the deliveries, also by ``run_date``; a folder topic takes each once.
+    """
+    pools = Pools.gather(landing, rules.fallback_threshold)
+    pools = replace(pools, cycles=folders.checkpointed(pools.cycles))
+    topic.send(pools.draw(rules.batch_size, rules.seed), delivery)
+    report = pools.report(rules.batch_size)
     log.info(
         "%d cycles, of which %d fell back and %d sent nothing; %d messages sent",
-        *report.agg(*cycle_totals()).first(),
+        *report.agg(*report_totals()).first(),
     )
     return report
 
 
-def replay(
-    records: DataFrame, topic: FolderTopic | KafkaTopic, send_time: float | None = None
-) -> None:
+def sent_messages(messages: DataFrame) -> DataFrame:
+    """The messages of ``produce``, read back: each one's place in its batch and its fields."""
+    return wire.decode(messages).select(
+        header("cycle_id", "BIGINT"),
+        header("seq", "INT"),
+        header("pool_size", "BIGINT"),
+        *WIRE_FIELDS,
+    )
+
+
+def sampling_loss(pools: Pools, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Per UTC day and source: the records gathered, and how many of them a draw sends on average.
+
+    Every count downstream of the topic is too low by the factor ``sent_share``.
+    """
+    counts = pools.offered.groupBy("cycle_id", "source").count()
+    # This window holds one row per source.
+    pool_size = F.sum("count").over(Window.partitionBy("cycle_id"))
+    chances = counts.withColumn("chance", F.least(batch_size / pool_size, F.lit(1)))
+    expected = F.sum(F.col("count") * F.col("chance"))
+    return (
+        chances.join(pools.cycles.select("cycle_id", "run_date"), "cycle_id")
+        .groupBy("run_date", "source")
+        .agg(
+            F.sum("count").alias("gathered"),
+            F.count_if(F.col("chance") < 1).alias("sampled_cycles"),
+            expected.alias("expected_sent"),
+            (expected / F.sum("count")).alias("sent_share"),
+        )
+    )
+
+
+def replay(records: DataFrame, topic: Topic, send_time: float | None = None) -> None:
     """Send stored records again, stamped with ``send_time`` or else the wall clock."""
     messages = wire.encode(records, None if send_time is None else F.lit(send_time))
     topic.send(messages.select("value", headers_from("record_id")))
@@ -126,19 +183,26 @@ def ingest_with_fallback(
     spark: SparkSession, data_dir: str, fallback_threshold: int = FALLBACK_THRESHOLD
 ) -> DataFrame:
     """Gather each cycle's API records, adding its CSV records if the APIs gave fewer than 10."""
-    return cycle_pools(Landing.read(spark, data_dir), fallback_threshold)
+    return Pools.gather(Landing.read(spark, data_dir), fallback_threshold).records()
 
 
-def produce_feed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def produce_feed_batches(
+    spark: SparkSession, data_dir: str, rules: BatchRules = DEFAULT_RULES
+) -> DataFrame:
     """Send at most 50 messages per polling cycle to a folder topic; return them read back."""
     topic = FolderTopic(folders.work_folder(spark, "topic"))
-    produce(Landing.read(spark, data_dir), topic)
-    return wire.decode(topic.read(spark)).select(
-        header("cycle_id", "BIGINT"),
-        header("seq", "INT"),
-        header("pool_size", "BIGINT"),
-        *WIRE_FIELDS,
-    )
+    produce(Landing.read(spark, data_dir), topic, rules)
+    return sent_messages(topic.read(spark))
+
+
+def polling_cycle_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each polling cycle what it gathered, whether it fell back and how much it sends."""
+    return Pools.gather(Landing.read(spark, data_dir)).report()
+
+
+def sampling_loss_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per day and source what share of the gathered records the batch size lets through."""
+    return sampling_loss(Pools.gather(Landing.read(spark, data_dir)))
 
 
 def replay_records_to_topic(

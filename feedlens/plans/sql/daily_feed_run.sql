@@ -1,18 +1,9 @@
-WITH pools AS (
-    SELECT
-        cycle_id,
-        make_timestamp(epoch_us(started_at))::DATE AS run_date,
-        count(source) AS pool_size,
-        count(*) FILTER (source <> 'public_dataset') AS api_records
-    FROM poll_cycles LEFT JOIN {{ingest_with_fallback}} USING (cycle_id)
-    GROUP BY ALL
-)
 SELECT
     run_date,
     count(*) AS cycles,
-    count(*) FILTER (api_records < 10) AS fallback_cycles,
+    count(*) FILTER (fell_back) AS fallback_cycles,
     count(*) FILTER (pool_size = 0) AS empty_cycles,
-    sum(least(50, pool_size))::BIGINT AS sent_messages,
-    sent_messages AS archived_rows
-FROM pools
+    sum(sent_messages)::BIGINT AS sent_messages,
+    sum(sent_messages)::BIGINT AS archived_rows
+FROM {{polling_cycle_report}}
 GROUP BY run_date

@@ -1,12 +1,3 @@
-WITH counts AS (
-    SELECT source, word, time_bucket(INTERVAL 15 MINUTE, event_time) AS window_start,
-        count(*) AS count
-    FROM {{dated_records}},
-        unnest(string_split(if(source = 'reddit', title || ' ' || content, title), ' ')) AS t(word)
-    WHERE source = 'wikipedia'
-        OR (source IN ('news_api', 'hackernews', 'reddit') AND length(word) > 3)
-    GROUP BY ALL
-)
 SELECT
     source,
     (row_number() OVER (PARTITION BY source ORDER BY count DESC, word, window_start))::INTEGER
@@ -15,5 +6,5 @@ SELECT
     window_start,
     window_start + INTERVAL 15 MINUTE AS window_end,
     count
-FROM counts
+FROM {{source_word_counts}}
 QUALIFY rank <= 20

@@ -6,12 +6,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from feedlens.functions.times import DAY, MINUTE, arrival_clock, floor_time, midnight, utc_date
 from feedlens.operators import wire
 from feedlens.operators.analyses import content_length
-from feedlens.operators.rows import join_null_safe, portion_number, sample_per_group
+from feedlens.operators.rows import join_lookup, portion_number, sample_per_group
 from feedlens.schemas import ENRICHED_SCHEMA, REDDIT, TABLE_SCHEMAS, WIRE_FIELDS, WIRE_SCHEMA
 from feedlens.sources import folders
 from feedlens.sources.archive import DEFAULT_FILE_BYTES, Archive
@@ -30,7 +29,7 @@ class RecordStore:
     """Stored records, into which messages from the topic are merged without making copies."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = BatchTable(spark, path, StructType.fromDDL(_STORE_SCHEMA))
+        self._table = BatchTable(spark, path, _STORE_SCHEMA)
 
     def load(self, records: DataFrame) -> None:
         """Start the store with these records, unless it has been started."""
@@ -100,7 +99,7 @@ def daily_samples(records: DataFrame, size: int = 50, seed: int = 0) -> DataFram
     keys = ["source", "event_date"]
     days = wire.dated(records).withColumn("event_date", utc_date("event_time"))
     sizes = days.groupBy(*keys).agg(F.count("*").alias("group_size"))
-    drawn = join_null_safe(sample_per_group(days, keys, ["record_id"], size, seed), sizes, keys)
+    drawn = join_lookup(sample_per_group(days, keys, ["record_id"], size, seed), sizes, keys)
     return drawn.select(*keys, "seq", "group_size", "record_id", "title", "content")
 
 

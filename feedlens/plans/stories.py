@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from feedlens.operators import wire
 from feedlens.operators.sequences import collapse_runs
@@ -32,12 +31,24 @@ def summarize_stories(records: DataFrame) -> DataFrame:
     )
 
 
+def _combine_stories(rows: DataFrame) -> DataFrame:
+    """A story's catalog row and its new sightings as one row. Late content never wins."""
+    latest = F.max(F.struct("last_seen", "latest_content"))
+    was_loaded = F.bool_or(F.col("change") != "inserted")
+    return rows.groupBy(*_STORY).agg(
+        F.min("first_seen").alias("first_seen"),
+        latest["last_seen"].alias("last_seen"),
+        F.sum("sightings").alias("sightings"),
+        latest["latest_content"].alias("latest_content"),
+        F.when(was_loaded, "updated").otherwise("inserted").alias("change"),
+    )
+
+
 class StoryCatalog:
     """One current row per story. ``change`` tells what the upserts have done to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = StructType.fromDDL(_CATALOG_SCHEMA)
-        self._table = BatchTable(spark, path, schema, latest_by(*_STORY))
+        self._table = BatchTable(spark, path, _CATALOG_SCHEMA, latest_by(*_STORY))
 
     def load(self, records: DataFrame) -> None:
         """Start the catalog with the stories of these records, unless it has been started."""
@@ -45,23 +56,8 @@ class StoryCatalog:
 
     def upsert(self, records: DataFrame, batch_id: int) -> None:
         """Apply a numbered batch of sightings, at most once. Fits ``foreachBatch``."""
-        known = self.read().select(*_STORY, F.struct("*").alias("known"))
-        both = summarize_stories(records).join(known, _STORY, "left")
-        latest = F.greatest(
-            F.struct("last_seen", "latest_content"),
-            F.struct("known.last_seen", "known.latest_content"),
-        )
-        was_loaded = F.col("known.change") != "inserted"
-        updated = both.withColumns(
-            {
-                "first_seen": F.least("first_seen", "known.first_seen"),
-                "last_seen": latest["last_seen"],
-                "sightings": F.col("sightings") + F.zeroifnull("known.sightings"),
-                "latest_content": latest["latest_content"],
-                "change": F.when(was_loaded, "updated").otherwise("inserted"),
-            }
-        )
-        self._table.commit(batch_id, updated)
+        stories = summarize_stories(records).withColumn("change", F.lit("inserted"))
+        self._table.upsert(batch_id, stories, _STORY, _combine_stories)
 
     def read(self) -> DataFrame:
         """The current catalog."""

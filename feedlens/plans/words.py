@@ -8,7 +8,7 @@ from feedlens.functions.json_text import bind
 from feedlens.functions.times import HOUR, floor_time, utc_date
 from feedlens.operators import analyses
 from feedlens.operators.analyses import explode_words, flatten_window
-from feedlens.operators.rows import top_ranked
+from feedlens.operators.rows import join_lookup, top_ranked
 from feedlens.operators.wire import dated
 from feedlens.schemas import API_SOURCES
 from feedlens.sources import folders
@@ -101,7 +101,7 @@ def distinctive_words(records: DataFrame, size: int = 20) -> DataFrame:
     source_sizes = counts.groupBy("source").agg(F.sum("count").alias("source_size"))
     own_share = F.col("count") / F.col("source_size")
     feed_share = F.col("in_feed") / counts.agg(F.sum("count")).scalar()
-    scored = counts.join(source_sizes, "source").withColumn(
+    scored = join_lookup(counts, source_sizes, ["source"]).withColumn(
         "score", own_share * F.ln(own_share / feed_share)
     )
     ranked = top_ranked(scored, ["source"], [F.desc("score"), "word"], size)

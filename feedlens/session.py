@@ -10,6 +10,10 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Split a hot join key even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let Spark remove the checkpoint of an intermediate result once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from feedlens.functions.times import DAY
-from feedlens.operators.rows import cached, join_null_safe
+from feedlens.operators.rows import cached, join_lookup
 from feedlens.sources import folders
 
 # The column that tells a merge function which batch a row came from.
@@ -78,13 +78,13 @@ class BatchTable:
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType,
+        schema: str,
         merge: Merge | None = None,
         fan_in: int = 16,
     ):
         self.spark = spark
         self.path = path
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema)
         self._merge = merge
         self._fan_in = fan_in
 
@@ -133,6 +133,20 @@ class BatchTable:
         if not self.has(batch_id):
             self._write(_Part(_SEED.first, batch_id), rows)
 
+    def upsert(self, batch_id: int, rows: DataFrame, keys: Sequence[str], combine: Merge) -> None:
+        """Insert the rows with new ``keys``, and ``combine`` the others with their stored row.
+
+        The table must keep the ``latest_by`` those keys. Only the stored rows that the batch
+        touches are merged and written again.
+        """
+        if self.is_new() or self.has(batch_id):
+            self.commit(batch_id, rows)
+            return
+        with cached(rows):
+            known = join_lookup(self._scan(self._live_parts()), rows.select(*keys), keys, "left_semi")
+            current = self._merged(known).select(*self.schema.names)
+            self.commit(batch_id, combine(current.unionByName(rows)))
+
     def insert_new(self, batch_id: int, rows: DataFrame, keys: Sequence[str], time: str) -> None:
         """Add those rows whose ``keys`` the table does not have yet. Null equals null.
 
@@ -144,7 +158,7 @@ class BatchTable:
             return
         with cached(rows):
             known = self.read().where(near_in_time(rows, time)).select(*keys).distinct()
-            self.commit(batch_id, join_null_safe(rows, known, keys, "left_anti"))
+            self.commit(batch_id, join_lookup(rows, known, keys, "left_anti"))
 
     def superseded(self) -> list[str]:
         """The folders that are no longer read, for a retention job to remove."""

@@ -4,11 +4,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedlens.operators.rows import narrowed_to
 from feedlens.schemas import TABLE_SCHEMAS
 from feedlens.sources import folders
 
 LANDING_TABLES = ("poll_cycles", "feed_endpoints", "api_responses", "story_items", "dataset_files")
 
+# A backlog is worked off in micro-batches of at most this size, so a failure repeats little work.
+DEFAULT_BATCH_BYTES = 256 * 1024**3
+
 # Spark does not split a file into pieces smaller than this.
 _SMALLEST_SPLIT = 4 * 1024 * 1024
 
@@ -37,10 +41,14 @@ def read_records(spark: SparkSession, data_dir: str, spread: bool = False) -> Da
     return read_table(spark, data_dir, "feed_records", spread)
 
 
-def stream_files(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
+def stream_files(
+    spark: SparkSession, path: str, schema: str, batch_bytes: int = DEFAULT_BATCH_BYTES
+) -> DataFrame:
     """Stream one Parquet file, or the Parquet files that land anywhere under a folder."""
     size = folders.file_size(spark, path)
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", **options)
+    reader = spark.readStream.schema(schema).options(
+        recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes
+    )
     # A file stream takes a folder or a pattern, but not the plain path of a file.
     return _spread(reader.parquet(path if size is None else folders.literal_glob(path)), size)
 
@@ -71,3 +79,10 @@ class Landing:
     def read(cls, spark: SparkSession, data_dir: str) -> "Landing":
         """Read the five landing tables."""
         return cls(*(read_table(spark, data_dir, name, spread=True) for name in LANDING_TABLES))
+
+    def of_cycles(self, cycles: DataFrame) -> "Landing":
+        """The part that belongs to some cycles, so that no other reply is parsed."""
+        responses = narrowed_to(self.responses, cycles, "cycle_id")
+        lookups = narrowed_to(self.lookups, responses, "fetch_id")
+        files = narrowed_to(self.files, cycles, "cycle_id")
+        return Landing(cycles, self.endpoints, responses, lookups, files)

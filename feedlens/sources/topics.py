@@ -5,8 +5,9 @@ Both kinds take messages with a JSON ``value`` and a map of ``headers``, and bot
 """
 
 import uuid
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from feedlens.operators.rows import portion_number
 from feedlens.schemas import TABLE_SCHEMAS
 from feedlens.sources import folders
-from feedlens.sources.tables import stream_files, table_path
+from feedlens.sources.tables import DEFAULT_BATCH_BYTES, stream_files, table_path
 
 MESSAGE_SCHEMA = f"{TABLE_SCHEMAS['feed_messages']}, headers MAP<STRING, STRING>"
 
@@ -28,6 +29,9 @@ _PRODUCER_OPTIONS = {
     "kafka.max.in.flight.requests.per.connection": "1",
 }
 
+# A busy partition's messages are split over tasks of at most this many.
+_MESSAGES_PER_TASK = 250_000
+
 # A Kafka message's id is its partition above its offset.
 _OFFSET_BITS = 48
 
@@ -45,31 +49,34 @@ def header(name: str, data_type: str) -> Column:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. Needs Spark's Kafka connector. Sending is at least once."""
+    """A Kafka topic. Needs Spark's Kafka connector, to which ``options`` are passed on."""
 
     servers: str
     name: str = DEFAULT_TOPIC
-    starting_offsets: str = "latest"
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def read_options(self) -> dict[str, str]:
         """The connector options of a consumer."""
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
-            "startingOffsets": self.starting_offsets,
+            "startingOffsets": "latest",
             "includeHeaders": "true",
+            "maxRecordsPerPartition": str(_MESSAGES_PER_TASK),
+            **self.options,
         }
 
     def write_options(self) -> dict[str, str]:
         """The connector options of a producer."""
-        return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **_PRODUCER_OPTIONS}
+        address = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
+        return {**address, **_PRODUCER_OPTIONS, **self.options}
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as they arrive."""
         return from_kafka(spark.readStream.format("kafka").options(**self.read_options()).load())
 
-    def send(self, messages: DataFrame) -> None:
-        """Send messages without a key."""
+    def send(self, messages: DataFrame, delivery: Column | None = None) -> None:
+        """Send messages without a key, at least once: Kafka cannot tell a repeated ``delivery``."""
         to_kafka(messages).write.format("kafka").options(**self.write_options()).save()
 
 
@@ -104,6 +111,7 @@ class FolderTopic:
     """Parquet files that stand for a topic. Messages appear in *deliveries*, each all at once."""
 
     path: str
+    batch_bytes: int = DEFAULT_BATCH_BYTES
 
     @classmethod
     def of_table(cls, data_dir: str) -> "FolderTopic":
@@ -112,7 +120,7 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as they arrive, beginning with those already there."""
-        return stream_files(spark, self.path, MESSAGE_SCHEMA)
+        return stream_files(spark, self.path, MESSAGE_SCHEMA, self.batch_bytes)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages delivered so far."""
@@ -161,3 +169,14 @@ class FolderTopic:
         staged = folders.staging_folder(self.path)
         messages.write.partitionBy("delivery").parquet(staged)
         return staged
+
+
+Topic = FolderTopic | KafkaTopic
+
+
+def topic_at(address: str) -> Topic:
+    """The topic at ``kafka://servers[/name][?option=value&...]``, or else in that folder."""
+    url = urlsplit(address)
+    if url.scheme != "kafka":
+        return FolderTopic(address)
+    return KafkaTopic(url.netloc, url.path.strip("/") or DEFAULT_TOPIC, dict(parse_qsl(url.query)))

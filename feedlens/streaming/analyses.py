@@ -5,7 +5,7 @@ full result, as complete mode would give it, but a batch costs only as much as i
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +23,8 @@ from feedlens.streaming.runner import AVAILABLE_NOW, EVERY_HALF_MINUTE, EVERY_MI
 
 SHOWN_ROWS = 20
 
+_WINDOW = "window_start TIMESTAMP, window_end TIMESTAMP"
+
 
 @dataclass(frozen=True)
 class LiveAnalysis:
@@ -34,11 +36,21 @@ class LiveAnalysis:
 
     name: str
     aggregate: Callable[[DataFrame], DataFrame]
+    schema: str
     keys: tuple[str, ...]
     order: tuple[str, ...]
     trigger: str = EVERY_MINUTE
     source: str | None = None
 
+    def table(self, spark: SparkSession, folder: str) -> BatchTable:
+        """The table in which the analysis keeps its full result."""
+        return BatchTable(spark, folder, self.schema, latest_by(*self.keys))
+
+    def latest_first(self) -> "LiveAnalysis":
+        """The same analysis, showing its newest windows before its oldest."""
+        order = tuple(f"-{name}" if name == "window_start" else name for name in self.order)
+        return replace(self, order=order)
+
     def records(self, messages: DataFrame, clock: Column | None = None) -> DataFrame:
         """The enriched records that the analysis needs from a message stream."""
         if self.source is None:
@@ -67,7 +79,7 @@ class LiveAnalysis:
         if late_limit is not None:
             records = records.withWatermark("event_time", late_limit)
         result = self.aggregate(records)
-        table = BatchTable(records.sparkSession, folder, result.schema, latest_by(*self.keys))
+        table = self.table(records.sparkSession, folder)
         leaders = Leaders(self, table, shown_rows)
 
         def publish(batch_id: int, changed: DataFrame) -> None:
@@ -126,18 +138,24 @@ class Leaders:
 
 def for_source(source: str) -> LiveAnalysis:
     """The live form of the analysis that suits a source."""
-    if source in analyses.WORD_COLUMNS:
-        keys = (analyses.WORD_COLUMNS[source], "window_start")
+    if word := analyses.WORD_COLUMNS.get(source):
+        columns, keys = f"{word} STRING, {_WINDOW}", (word, "window_start")
         order = ("-count", *keys)
+    elif source == DATASET:
+        columns = f"dataset_url STRING, {_WINDOW}"
+        keys = order = ("window_start", "dataset_url")
     else:
-        keys = order = ("window_start", "dataset_url") if source == DATASET else ("window_start",)
+        columns = _WINDOW
+        keys = order = ("window_start",)
     aggregate = partial(analyses.source_analysis, source=source)
-    return LiveAnalysis(f"{source}_analysis", aggregate, keys, order, source=source)
+    schema = f"{columns}, count BIGINT"
+    return LiveAnalysis(f"{source}_analysis", aggregate, schema, keys, order, source=source)
 
 
 CONTENT_WORDS = LiveAnalysis(
     "text_analysis",
     analyses.content_word_counts,
+    schema=f"{_WINDOW}, words STRING, count BIGINT",
     keys=("window_start", "words"),
     order=("window_start", "-count", "words"),
     trigger=EVERY_HALF_MINUTE,
@@ -145,6 +163,10 @@ CONTENT_WORDS = LiveAnalysis(
 SOURCE_STATS = LiveAnalysis(
     "stats_analysis",
     analyses.source_stats,
+    schema=(
+        f"{_WINDOW}, source STRING, record_count BIGINT, avg_latency DOUBLE, "
+        "avg_content_length DOUBLE, max_content_length INT, min_content_length INT"
+    ),
     keys=("window_start", "source"),
     order=("window_start", "source"),
     trigger=EVERY_HALF_MINUTE,
@@ -152,11 +174,15 @@ SOURCE_STATS = LiveAnalysis(
 OTHER_SOURCES = LiveAnalysis(
     "other_sources_analysis",
     analyses.other_source_counts,
+    schema=f"source STRING, {_WINDOW}, count BIGINT",
     keys=("window_start", "source"),
     order=("window_start", "source"),
 )
 BY_SOURCE = {source: for_source(source) for source in KNOWN_SOURCES}
 
+# The seven analyses of the main job.
+FEED_ANALYSES = (CONTENT_WORDS, SOURCE_STATS, *BY_SOURCE.values())
+
 
 def stream_content_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the content words of all sources in 10-minute windows on the stream."""

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.times import arrival_clock
 from feedlens.operators import wire
-from feedlens.operators.rows import join_null_safe
+from feedlens.operators.rows import join_lookup
 from feedlens.schemas import ENRICHED_SCHEMA
+from feedlens.session import stream_defaults
 from feedlens.sources import folders
 from feedlens.sources.archive import Archive
 from feedlens.sources.tables import read_table
@@ -28,12 +29,17 @@ ARCHIVE_QUERY = "parquet_sink"
 MESSAGE_ARCHIVE_SCHEMA = f"message_id BIGINT, {ENRICHED_SCHEMA}, headers MAP<STRING, STRING>"
 
 
+def message_archive(spark: SparkSession, folder: str) -> Archive:
+    """The archive that ``start_archive`` fills."""
+    return Archive(spark, folder, MESSAGE_ARCHIVE_SCHEMA)
+
+
 def start_archive(
     messages: DataFrame, folder: str, trigger: str | None = None, clock: Column | None = None
 ) -> Output:
     """Append every message, parsed and enriched, to the archive; unreadable ones as nulls."""
     spark = messages.sparkSession
-    archive = Archive(spark, folder, MESSAGE_ARCHIVE_SCHEMA)
+    archive = message_archive(spark, folder)
     writer = archive.stream_writer(wire.enrich(wire.decode(messages), clock))
     query = runner.start(spark, writer, ARCHIVE_QUERY, folder, trigger or EVERY_MINUTE)
     return Output(query, archive.read)
@@ -47,6 +53,7 @@ def start_feed(
     clock: Column | None = None,
     shown_rows: int = SHOWN_ROWS,
     late_limit: str | None = None,
+    latest_first: bool = False,
 ) -> dict[str, Output]:
     """Start all eight outputs and return them by name.
 
@@ -63,7 +70,8 @@ def start_feed(
 
     def start_analysis(analysis: LiveAnalysis, records: DataFrame) -> None:
         folder = f"{results_folder}/{analysis.name}"
-        outputs[analysis.name] = analysis.start_on_records(
+        shown = analysis.latest_first() if latest_first else analysis
+        outputs[analysis.name] = shown.start_on_records(
             records, folder, trigger_of(analysis.name), shown_rows, late_limit
         )
 
@@ -75,7 +83,7 @@ def start_feed(
             start_analysis(analysis, records)
         if trigger_of(ARCHIVE_QUERY) == AVAILABLE_NOW:
             runner.supervise(outputs.values(), until=[archiving])
-        archive = Archive(messages.sparkSession, archive_folder, MESSAGE_ARCHIVE_SCHEMA)
+        archive = message_archive(messages.sparkSession, archive_folder)
         for source, analysis in BY_SOURCE.items():
             start_analysis(analysis, archive.stream(source))
     except BaseException:
@@ -89,12 +97,13 @@ def process_feed(
     messages: DataFrame, results_folder: str, archive_folder: str, **options
 ) -> dict[str, Output]:
     """Run ``start_feed`` until it ends. If one output fails, stop all and raise its error."""
-    outputs = start_feed(messages, results_folder, archive_folder, **options)
-    runner.supervise(outputs.values())
+    with stream_defaults(messages.sparkSession):
+        outputs = start_feed(messages, results_folder, archive_folder, **options)
+        runner.supervise(outputs.values())
     return outputs
 
 
-def summarize_outputs(outputs: Mapping[str, Output]) -> DataFrame:
+def summarize_outputs(outputs: Mapping[str, DataFrame]) -> DataFrame:
     """One row per output: its rows, the sum of its counts, and its first and last window."""
 
     def summary(name: str, rows: DataFrame) -> DataFrame:
@@ -109,7 +118,7 @@ def summarize_outputs(outputs: Mapping[str, Output]) -> DataFrame:
             F.max(start).alias("last_window"),
         )
 
-    return reduce(DataFrame.union, (summary(name, out.read()) for name, out in outputs.items()))
+    return reduce(DataFrame.union, (summary(name, rows) for name, rows in outputs.items()))
 
 
 def reconcile(archived: DataFrame, stats: DataFrame) -> DataFrame:
@@ -126,7 +135,7 @@ def reconcile(archived: DataFrame, stats: DataFrame) -> DataFrame:
         F.sum("record_count").alias("counted_records"),
         F.count_distinct("window_start").alias("windows"),
     )
-    return join_null_safe(held, counted, ["source"], "left").fillna(0)
+    return join_lookup(held, counted, ["source"], "left").fillna(0)
 
 
 def archive_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +154,7 @@ def process_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         triggers=AVAILABLE_NOW,
         clock=arrival_clock(),
     )
-    return summarize_outputs(outputs)
+    return summarize_outputs({name: output.read() for name, output in outputs.items()})
 
 
 def resume_feed_stream(spark: SparkSession, data_dir: str, portions: int = 3) -> DataFrame:

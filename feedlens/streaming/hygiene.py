@@ -9,7 +9,7 @@ from feedlens.operators import wire
 from feedlens.operators.analyses import STATS_WINDOW, flatten_window
 from feedlens.operators.rows import computed_once
 from feedlens.schemas import WIRE_FIELDS
-from feedlens.sources.results import BatchTable
+from feedlens.sources.results import BatchTable, latest_by
 from feedlens.streaming import runner
 from feedlens.streaming.runner import EVERY_MINUTE, Output
 
@@ -73,13 +73,22 @@ def distinct_sends(messages: DataFrame) -> DataFrame:
     )
 
 
+def sends_table(spark: SparkSession, folder: str) -> BatchTable:
+    """The messages that ``start_resend_filter`` has passed on."""
+    schema = (
+        "value STRING, source STRING, event_time TIMESTAMP, message_id BIGINT, timestamp DOUBLE, "
+        "digest BINARY"
+    )
+    return BatchTable(spark, folder, schema)
+
+
 def start_resend_filter(messages: DataFrame, folder: str, trigger: str = EVERY_MINUTE) -> Output:
     """Pass each sent message on once, however long after it a retry arrives.
 
     The output itself is the memory. Copies share their event time, so a batch is compared only
     with the digests stored for its own times, and no state grows on the executors.
     """
-    table = BatchTable(messages.sparkSession, folder, distinct_sends(messages).schema)
+    table = sends_table(messages.sparkSession, folder)
 
     def append_new(batch_id: int, batch: DataFrame) -> None:
         table.insert_new(batch_id, distinct_sends(batch), ["digest"], "timestamp")
@@ -101,10 +110,19 @@ def topic_health(messages: DataFrame, window: str = STATS_WINDOW) -> DataFrame:
     return flatten_window(health).drop("window_end")
 
 
+def health_table(spark: SparkSession, folder: str) -> BatchTable:
+    """The table that ``start_topic_health`` keeps."""
+    schema = (
+        "topic_partition INT, window_start TIMESTAMP, messages BIGINT, value_bytes BIGINT, "
+        "undated BIGINT, avg_latency DOUBLE, max_latency DOUBLE"
+    )
+    return BatchTable(spark, folder, schema, latest_by("topic_partition", "window_start"))
+
+
 def start_topic_health(messages: DataFrame, folder: str, trigger: str = EVERY_MINUTE) -> Output:
     """Keep ``topic_health`` current."""
-    keys = ("topic_partition", "window_start")
-    return runner.start_upserting(topic_health(messages), "topic_health", folder, trigger, keys)
+    table = health_table(messages.sparkSession, folder)
+    return runner.start_upserting(topic_health(messages), "topic_health", table, trigger)
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:

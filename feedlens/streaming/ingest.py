@@ -1,54 +1,91 @@
-"""Continuous ingestion: API replies become feed records as they land."""
+"""Continuous ingestion and production, which follow the landing tables as they grow.
+
+Each streams one landing table and reads the others anew for every batch, narrowed to the ids of
+that batch. So a row must land after the rows that belong to it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from feedlens.operators.replies import api_replies, reply_records
-from feedlens.operators.rows import cached
+from feedlens.operators.rows import cached, narrowed_to
+from feedlens.plans import producer
 from feedlens.sources import folders
 from feedlens.sources.results import BatchTable
-from feedlens.sources.tables import read_table, stream_table
+from feedlens.sources.tables import Landing, read_table, stream_table
+from feedlens.sources.topics import FolderTopic, Topic
 from feedlens.streaming import runner
 from feedlens.streaming.runner import AVAILABLE_NOW, EVERY_MINUTE, Output
 
-_RECORD_SCHEMA = (
-    "fetch_id BIGINT, position INT, source STRING, title STRING, content STRING, "
-    "timestamp DOUBLE, fetch_time DOUBLE"
-)
+
+def records_table(spark: SparkSession, folder: str) -> BatchTable:
+    """The records that ``start_ingest`` appends."""
+    schema = (
+        "fetch_id BIGINT, position INT, source STRING, title STRING, content STRING, "
+        "timestamp DOUBLE, fetch_time DOUBLE"
+    )
+    return BatchTable(spark, folder, schema)
 
 
 def start_ingest(
-    responses: DataFrame,
-    endpoints: DataFrame,
-    lookups: DataFrame,
-    folder: str,
-    trigger: str = EVERY_MINUTE,
+    spark: SparkSession, data_dir: str, folder: str, trigger: str = EVERY_MINUTE
 ) -> Output:
-    """Append the records of a stream of responses; one that lands twice gives its records once.
+    """Append the records of the responses as they land; one that lands twice counts once.
 
-    A batch reads only the lookups in its own range of fetch ids, and is checked only against the
-    records fetched at its own times.
+    A batch is checked only against the records fetched at its own times.
     """
-    table = BatchTable(responses.sparkSession, folder, StructType.fromDDL(_RECORD_SCHEMA))
+    table = records_table(spark, folder)
 
     def ingest(batch_id: int, batch: DataFrame) -> None:
+        endpoints = read_table(batch.sparkSession, data_dir, "feed_endpoints")
+        lookups = read_table(batch.sparkSession, data_dir, "story_items", spread=True)
         with cached(batch):
-            least, greatest = batch.agg(F.min("fetch_id"), F.max("fetch_id")).first()
-            own_lookups = lookups.where(F.col("fetch_id").between(least, greatest))
-            records = reply_records(api_replies(batch, endpoints, own_lookups), "fetch_time")
+            answers = api_replies(batch, endpoints, narrowed_to(lookups, batch, "fetch_id"))
+            records = reply_records(answers, "fetch_time")
             table.insert_new(batch_id, records, ["fetch_id"], "fetch_time")
 
+    responses = stream_table(spark, data_dir, "api_responses")
     return runner.start_batches(responses, "ingest", table, trigger, ingest)
 
 
+def report_table(spark: SparkSession, folder: str) -> BatchTable:
+    """The row per cycle that ``start_producer`` appends."""
+    return BatchTable(spark, folder, producer.REPORT_SCHEMA)
+
+
+def start_producer(
+    spark: SparkSession,
+    data_dir: str,
+    topic: Topic,
+    folder: str,
+    trigger: str = EVERY_MINUTE,
+    rules: producer.BatchRules = producer.DEFAULT_RULES,
+) -> Output:
+    """Send each cycle's batch once the cycle has landed, and keep its report in ``folder``.
+
+    A micro-batch is one named delivery, so a restart sends nothing twice to a folder topic.
+    """
+    table = report_table(spark, folder)
+
+    def send(batch_id: int, cycles: DataFrame) -> None:
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        landing = Landing.read(cycles.sparkSession, data_dir).of_cycles(cycles)
+        delivery = F.lit(f"{query_id}-{batch_id}")
+        table.commit(batch_id, producer.produce(landing, topic, rules, delivery))
+
+    landed = stream_table(spark, data_dir, "poll_cycles")
+    return runner.start_batches(landed, "producer", table, trigger, send)
+
+
 def stream_ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn API replies of all four types into feed records as they land, without sampling."""
-    output = start_ingest(
-        stream_table(spark, data_dir, "api_responses"),
-        read_table(spark, data_dir, "feed_endpoints"),
-        read_table(spark, data_dir, "story_items", spread=True),
-        folders.work_folder(spark, "ingest"),
-        AVAILABLE_NOW,
-    )
+    output = start_ingest(spark, data_dir, folders.work_folder(spark, "ingest"), AVAILABLE_NOW)
     return output.finish().drop("fetch_time")
+
+
+def stream_produce_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send the batches of the polling cycles as they land; return the messages read back."""
+    folder = folders.work_folder(spark, "producer")
+    topic = FolderTopic(f"{folder}/topic")
+    runner.supervise([start_producer(spark, data_dir, topic, f"{folder}/report", AVAILABLE_NOW)])
+    return producer.sent_messages(topic.read(spark))

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedlens.session import stream_defaults
 from feedlens.sources import folders
-from feedlens.sources.results import BatchTable, latest_by
+from feedlens.sources.results import BatchTable
 from feedlens.sources.topics import FolderTopic
 
 log = logging.getLogger(__name__)
@@ -80,11 +80,8 @@ def start_batches(
     return Output(start(rows.sparkSession, writer, name, table.path, trigger), table.read)
 
 
-def start_upserting(
-    aggregate: DataFrame, name: str, folder: str, trigger: str, keys: Iterable[str]
-) -> Output:
-    """Keep a table equal to a streaming aggregate, writing only the rows that a batch changes."""
-    table = BatchTable(aggregate.sparkSession, folder, aggregate.schema, latest_by(*keys))
+def start_upserting(aggregate: DataFrame, name: str, table: BatchTable, trigger: str) -> Output:
+    """Keep a keyed table equal to a streaming aggregate, writing only the rows that change."""
     return start_batches(aggregate, name, table, trigger, table.commit)
 
 

@@ -5,16 +5,15 @@ A late message may change any earlier result, so none of these jobs drops input
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from feedlens.functions.text import headline
 from feedlens.functions.times import HOUR, MINUTE, floor_time, seconds_between
 from feedlens.operators import wire
 from feedlens.operators.analyses import flatten_window
-from feedlens.operators.rows import cached
+from feedlens.operators.rows import cached, join_lookup
 from feedlens.operators.sequences import with_running_max
 from feedlens.schemas import HACKERNEWS, NEWS, REDDIT
-from feedlens.sources.results import BatchTable, near_in_time
+from feedlens.sources.results import BatchTable, latest_by, near_in_time
 from feedlens.streaming import runner
 from feedlens.streaming.runner import EVERY_MINUTE, Output
 
@@ -26,14 +25,6 @@ FORUMS = (REDDIT, HACKERNEWS)
 # 2^14 registers give a standard error of 0.8% in at most 16 KB; small sets take far less.
 _TITLE_SKETCH_BITS = 14
 
-_SESSION_SCHEMA = (
-    "source STRING, title STRING, first_seen TIMESTAMP, last_seen TIMESTAMP, sightings BIGINT"
-)
-_SILENCE_SCHEMA = "source STRING, silent_from TIMESTAMP, silent_until TIMESTAMP"
-_PICKUP_SCHEMA = (
-    "message_id BIGINT, source STRING, headline STRING, event_time TIMESTAMP, news_time TIMESTAMP"
-)
-
 
 def spans(records: DataFrame, keys: list[str], gap: int) -> DataFrame:
     """First and last sighting of each key per period of ``gap`` seconds.
@@ -63,6 +54,14 @@ def join_sessions(story_spans: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     return sessions.drop("session")
 
 
+def sessions_table(spark: SparkSession, folder: str, gap: int = SESSION_GAP) -> BatchTable:
+    """The table that ``start_sessions`` keeps."""
+    schema = (
+        "source STRING, title STRING, first_seen TIMESTAMP, last_seen TIMESTAMP, sightings BIGINT"
+    )
+    return BatchTable(spark, folder, schema, lambda rows: join_sessions(rows, gap))
+
+
 def start_sessions(
     messages: DataFrame, folder: str, trigger: str = EVERY_MINUTE, gap: int = SESSION_GAP
 ) -> Output:
@@ -72,8 +71,7 @@ def start_sessions(
     message extends a session or bridges two without any old session being held in memory.
     """
     sightings = wire.story_sightings(wire.decode(messages)).select("source", "title", "event_time")
-    schema = StructType.fromDDL(_SESSION_SCHEMA)
-    table = BatchTable(messages.sparkSession, folder, schema, lambda rows: join_sessions(rows, gap))
+    table = sessions_table(messages.sparkSession, folder, gap)
 
     def add(batch_id: int, batch: DataFrame) -> None:
         table.commit(batch_id, join_sessions(spans(batch, ["source", "title"], gap), gap))
@@ -94,12 +92,17 @@ def silences(source_spans: DataFrame, gap: int = SILENCE) -> DataFrame:
     return pauses.where(seconds_between("silent_from", F.coalesce("silent_until", newest)) > gap)
 
 
+def silences_table(spark: SparkSession, folder: str) -> BatchTable:
+    """The alerts that ``start_silence_alerts`` keeps."""
+    return BatchTable(spark, folder, "source STRING, silent_from TIMESTAMP, silent_until TIMESTAMP")
+
+
 def start_silence_alerts(
     messages: DataFrame, folder: str, trigger: str = EVERY_MINUTE, gap: int = SILENCE
 ) -> Output:
     """Keep a table of ``silences`` current. The state is one row per source and period."""
     source_spans = spans(wire.dated(wire.decode(messages)), ["source"], gap)
-    table = BatchTable(messages.sparkSession, folder, StructType.fromDDL(_SILENCE_SCHEMA))
+    table = silences_table(messages.sparkSession, folder)
 
     def refresh(batch_id: int, all_spans: DataFrame) -> None:
         with cached(all_spans):
@@ -123,10 +126,27 @@ def pickups(sightings: DataFrame, reach: int = PICKUP_REACH) -> DataFrame:
     This is an as-of join done as a running maximum over both sides in time order, so a headline
     that both sides repeat every minute yields no pairs of messages.
     """
-    news_time = F.when(F.col("source") == NEWS, F.col("event_time"))
-    matched = with_running_max(sightings, ["headline"], ["event_time"], news_time, "news_time")
+    sided = sightings.withColumn("in_forum", F.col("source") != NEWS)
+    news_time = F.when(~F.col("in_forum"), F.col("event_time"))
+    # At equal times the news comes first, and the id spreads a flood of copies over many tasks.
+    order = ["event_time", "in_forum", "message_id"]
+    matched = with_running_max(sided, ["headline"], order, news_time, "news_time")
     recent = seconds_between("news_time", "event_time") <= reach
-    return matched.where((F.col("source") != NEWS) & recent)
+    return matched.where(F.col("in_forum") & recent).drop("in_forum")
+
+
+def pickups_table(spark: SparkSession, folder: str) -> BatchTable:
+    """The table that ``start_pickups`` keeps. Of a message's matches the latest news counts."""
+
+    def best_match(rows: DataFrame) -> DataFrame:
+        message = rows.groupBy("message_id", "source", "headline", "event_time")
+        return message.agg(F.max("news_time").alias("news_time"))
+
+    schema = (
+        "message_id BIGINT, source STRING, headline STRING, event_time TIMESTAMP, "
+        "news_time TIMESTAMP"
+    )
+    return BatchTable(spark, folder, schema, best_match)
 
 
 def start_pickups(
@@ -139,13 +159,8 @@ def start_pickups(
     """
     spark = messages.sparkSession
     sightings = headline_sightings(wire.decode(messages))
-    remembered = BatchTable(spark, f"{folder}/_sightings", sightings.schema)
-
-    def best_match(rows: DataFrame) -> DataFrame:
-        message = rows.groupBy("message_id", "source", "headline", "event_time")
-        return message.agg(F.max("news_time").alias("news_time"))
-
-    table = BatchTable(spark, folder, StructType.fromDDL(_PICKUP_SCHEMA), best_match)
+    remembered = BatchTable(spark, f"{folder}/_sightings", sightings.schema.toDDL())
+    table = pickups_table(spark, folder)
 
     def match(batch_id: int, batch: DataFrame) -> None:
         remembered.commit(batch_id, batch)
@@ -153,7 +168,7 @@ def start_pickups(
         if not table.is_new():
             fresh = remembered.read_newest()
             nearby = context.where(near_in_time(fresh, "timestamp", reach + 1))
-            context = nearby.join(fresh.select("headline").distinct(), "headline", "left_semi")
+            context = join_lookup(nearby, fresh.select("headline").distinct(), ["headline"], "left_semi")
         table.commit(batch_id, pickups(context, reach))
 
     return runner.start_batches(sightings, "story_pickups", table, trigger, match)
@@ -169,11 +184,20 @@ def title_variety(records: DataFrame, window: str = "60 minutes") -> DataFrame:
     )
 
 
+def variety_table(spark: SparkSession, folder: str) -> BatchTable:
+    """The table that ``start_title_variety`` keeps."""
+    schema = (
+        "window_start TIMESTAMP, window_end TIMESTAMP, source STRING, messages BIGINT, "
+        "distinct_titles BIGINT"
+    )
+    return BatchTable(spark, folder, schema, latest_by("window_start", "source"))
+
+
 def start_title_variety(messages: DataFrame, folder: str, trigger: str = EVERY_MINUTE) -> Output:
     """Keep ``title_variety`` current. The state per window and source is one bounded sketch."""
     variety = title_variety(wire.decode(messages))
-    keys = ("window_start", "source")
-    return runner.start_upserting(variety, "title_variety", folder, trigger, keys)
+    table = variety_table(messages.sparkSession, folder)
+    return runner.start_upserting(variety, "title_variety", table, trigger)
 
 
 def stream_story_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

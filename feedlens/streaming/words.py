@@ -5,7 +5,6 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from feedlens.functions.times import FIRST_SECOND, MICROS_PER_SECOND
 from feedlens.operators import wire
@@ -22,8 +21,6 @@ log = logging.getLogger(__name__)
 
 WATERMARK_DELAY = "10 minutes"
 
-_BOARD_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, rank INT, word STRING, count BIGINT"
-
 
 def closed_window_words(
     records: DataFrame, window: str = CONTENT_WINDOW, delay: str = WATERMARK_DELAY
@@ -73,32 +70,42 @@ def word_totals(records: DataFrame, streamed: bool) -> DataFrame:
     )
 
 
+def _combine_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("word").agg(
+        F.sum("total").alias("total"),
+        F.sum("streamed").alias("streamed"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
+
+
+def totals_table(spark: SparkSession, folder: str) -> BatchTable:
+    """The table that ``start_word_totals`` keeps."""
+    schema = "word STRING, total BIGINT, streamed BIGINT, first_seen TIMESTAMP, last_seen TIMESTAMP"
+    return BatchTable(spark, folder, schema, latest_by("word"))
+
+
 def start_word_totals(
     messages: DataFrame, folder: str, trigger: str = EVERY_MINUTE, stored: DataFrame | None = None
 ) -> Output:
     """Keep all-time word totals current, starting from those of the ``stored`` records."""
-    records = wire.decode(messages).select("content", "timestamp")
-    schema = word_totals(records, streamed=True).schema
-    table = BatchTable(messages.sparkSession, folder, schema, latest_by("word"))
+    table = totals_table(messages.sparkSession, folder)
     if stored is not None:
         table.seed(word_totals(stored, streamed=False))
 
     def upsert(batch_id: int, batch: DataFrame) -> None:
-        known = table.read().select("word", F.struct("*").alias("known"))
-        both = word_totals(batch, streamed=True).join(known, "word", "left")
-        updated = both.withColumns(
-            {
-                "total": F.col("total") + F.zeroifnull("known.total"),
-                "streamed": F.col("streamed") + F.zeroifnull("known.streamed"),
-                "first_seen": F.least("first_seen", "known.first_seen"),
-                "last_seen": F.greatest("last_seen", "known.last_seen"),
-            }
-        )
-        table.commit(batch_id, updated)
+        table.upsert(batch_id, word_totals(batch, streamed=True), ["word"], _combine_totals)
 
+    records = wire.decode(messages).select("content", "timestamp")
     return runner.start_batches(records, "word_totals", table, trigger, upsert)
 
 
+def leaderboard_table(spark: SparkSession, folder: str) -> BatchTable:
+    """The table that ``start_leaderboard`` keeps. A batch replaces the windows that it changed."""
+    schema = "window_start TIMESTAMP, window_end TIMESTAMP, rank INT, word STRING, count BIGINT"
+    return BatchTable(spark, folder, schema, latest_by("window_start"))
+
+
 def start_leaderboard(
     messages: DataFrame,
     folder: str,
@@ -114,8 +121,7 @@ def start_leaderboard(
     """
     found = explode_words(wire.decode(messages), "title", "event_time")
     counts = flatten_window(found.groupBy(F.window("event_time", window, slide), "word").count())
-    schema = StructType.fromDDL(_BOARD_SCHEMA)
-    board = BatchTable(messages.sparkSession, folder, schema, latest_by("window_start"))
+    board = leaderboard_table(messages.sparkSession, folder)
 
     def leaders(rows: DataFrame) -> DataFrame:
         return top_ranked(rows, ["window_start"], [F.desc("count"), "word"], size)

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from feedlens.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests import awkward
+from tests.support import LARGE_INPUT_SETTINGS, write_tables
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -50,5 +50,17 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str | None], None]
 @pytest.fixture
 def as_on_large_input(configure: Callable[[str, str], None]) -> None:
     """Plans small inputs as large ones are planned: many partitions and shuffle joins."""
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for key, value in LARGE_INPUT_SETTINGS.items():
+        configure(key, value)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder of small input tables that are full of odd rows."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder of input tables without rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"))

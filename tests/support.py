@@ -3,7 +3,9 @@
 import json
 import math
 import os
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -20,6 +22,36 @@ from feedlens.schemas import TABLE_SCHEMAS
 # 10 March 2025, 00:00 UTC. Test times are seconds after this.
 START = 1_741_564_800
 
+# Small inputs are then planned as large ones are: many partitions and shuffle joins.
+LARGE_INPUT_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
+
+def side_by_side(
+    spark: SparkSession,
+    tasks: Mapping[str, Callable[[SparkSession], object]],
+    settings: Mapping[str, str] | None = None,
+) -> dict[str, Future]:
+    """Run tasks to their end, each in a session of its own. One alone leaves most cores idle."""
+
+    def run(task: Callable[[SparkSession], object]) -> object:
+        session = spark.newSession()
+        for key, value in (settings or {}).items():
+            session.conf.set(key, value)
+        return task(session)
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(run, task) for name, task in tasks.items()}
+
+
+def content_words(text: str | None) -> list[str]:
+    """The words of a text, worked out in plain Python."""
+    tokens = re.split(r"[ \t\n\v\f\r]+", (text or "").lower())
+    common = {"this", "that", "with", "from", "have", "your"}
+    return [token for token in tokens if len(token) > 3 and token not in common]
+
 
 def data_dir(name: str) -> str:
     """One of the shared folders of input tables."""
@@ -67,6 +99,11 @@ def messages(spark: SparkSession, values: Iterable[dict | str | None]) -> DataFr
     return frame(spark, "feed_messages", message_rows(values))
 
 
+def read_rows(folder: str, table: str) -> list[dict]:
+    """An input table as dicts."""
+    return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
+
+
 def write_tables(folder: Path, **tables: Iterable[Sequence | dict]) -> str:
     """Write a folder of input tables. Those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
