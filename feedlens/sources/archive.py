@@ -43,8 +43,12 @@ class Archive:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path
-        self.columns = StructType.fromDDL(schema).names
-        self._file_schema = f"{schema}, full_source STRING"
+        declared = StructType.fromDDL(schema)
+        self.columns = declared.names
+        # Spark moves the partition column to the end once there are files. A stream that began on
+        # an empty archive must have it there already.
+        in_files = StructType([field for field in declared if field.name != "source"])
+        self._file_schema = in_files.add("full_source", "string").add("source", "string")
         self._generations = f"{path}/_compacted/generations"
 
     def append(self, records: DataFrame) -> None:
