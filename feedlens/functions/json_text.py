@@ -20,8 +20,11 @@ _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": FAULT}
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` evaluated once however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
+    """``body(value)``, with ``value`` evaluated once however often ``body`` uses it.
+
+    This is a fold over no elements, which hands its start value to ``body`` without copying it.
+    """
+    return F.aggregate(F.array(), value, lambda same, _: same, body)
 
 
 def parse(text: Column, *fields: str) -> Column:
@@ -85,9 +88,15 @@ def is_string(value: Column) -> Column:
     return F.schema_of_variant(value).eqNullSafe("STRING")
 
 
+def unquoted_number(number: Column, typed: Column) -> Column:
+    """A value parsed as a number, or null if ``typed`` shows that it was a string such as "NaN"."""
+    is_special = number.isNotNull() & (F.abs(number) >= float("inf"))
+    return F.when(is_special & is_string(typed), None).otherwise(number)
+
+
 def has_escaped_emoji(text: Column) -> Column:
-    """Whether a text spells out a surrogate escape, as nested values with emoji do."""
-    return text.contains(r"\uD")
+    """Whether a text spells out a surrogate escape, as nested values with emoji do. Never null."""
+    return text.isNotNull() & text.contains(r"\uD")
 
 
 def compact_text(text: Column, typed: Column) -> Column:

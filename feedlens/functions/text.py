@@ -17,39 +17,37 @@ ASCII_WHITE_SPACE = " \t\n\v\f\r"
 UNICODE_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3000 + 1))))
 
 
-def long_tokens(text: Column | str) -> Column:
-    """The lower-cased pieces between ASCII white space that are long enough to be words."""
-    return F.regexp_extract_all(F.lower(text), F.lit(rf"\S{{{MIN_WORD_LENGTH},}}"), 0)
+def pieces(text: Column | str) -> Column:
+    """Every piece between blanks, empty ones included. Case is kept."""
+    return F.split(text, " ")
 
 
-def words(text: Column | str, stop_words: Sequence[str] = STOP_WORDS) -> Column:
-    """The words of a text in their order: its long tokens without the stop words."""
-    return F.filter(long_tokens(text), lambda token: ~token.isin(*stop_words))
+def tokens(text: Column | str) -> Column:
+    """Every lower-cased piece between ASCII white space, empty ones included.
 
+    Splitting at one character needs no pattern matching, so the others are made blanks first.
+    """
+    return pieces(F.regexp_replace(F.lower(text), r"[\t-\r]", " "))
 
-def distinct_words(text: Column | str, stop_words: Sequence[str] = STOP_WORDS) -> Column:
-    """The words of a text, each once."""
-    return F.array_except(long_tokens(text), F.lit(list(stop_words)))
 
+def is_word(token: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column:
+    """Whether a token is long enough to be a word and is no stop word."""
+    return (F.length(token) >= MIN_WORD_LENGTH) & ~token.isin(*stop_words)
 
-def word_slots(text: Column | str, stop_words: Sequence[str] = STOP_WORDS) -> Column:
-    """Every lower-cased token in its place, with null where the token is not a word."""
-    return F.transform(
-        F.regexp_extract_all(F.lower(text), F.lit(r"\S+"), 0),
-        lambda token: F.when(
-            (F.length(token) >= MIN_WORD_LENGTH) & ~token.isin(*stop_words), token
-        ),
-    )
 
+def words(text: Column | str) -> Column:
+    """The words of a text in their order."""
+    return F.filter(tokens(text), lambda token: is_word(token))
 
-def pieces(text: Column | str) -> Column:
-    """Every piece between blanks, empty ones included. Case is kept."""
-    return F.split(text, " ")
+
+def distinct_words(text: Column | str) -> Column:
+    """The words of a text, each once."""
+    return F.array_distinct(words(text))
 
 
-def long_pieces(text: Column | str) -> Column:
-    """The pieces between blanks that are long enough to be words. Case is kept."""
-    return F.regexp_extract_all(text, F.lit(f"[^ ]{{{MIN_WORD_LENGTH},}}"), 0)
+def word_slots(text: Column | str) -> Column:
+    """Every non-empty token in its place, with null where the token is not a word."""
+    return F.transform(F.array_remove(tokens(text), ""), lambda one: F.when(is_word(one), one))
 
 
 def line_pieces(line: Column) -> Column:

@@ -10,8 +10,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.text import STOP_WORDS, long_pieces, long_tokens, pieces
-from feedlens.schemas import DATASET, HACKERNEWS, KNOWN_SOURCES, NEWS, REDDIT, WIKIPEDIA
+from feedlens.functions.text import MIN_WORD_LENGTH, STOP_WORDS, is_word, pieces, tokens
+from feedlens.schemas import (
+    API_SOURCES,
+    DATASET,
+    HACKERNEWS,
+    KNOWN_SOURCES,
+    NEWS,
+    REDDIT,
+    WIKIPEDIA,
+)
 
 # Window lengths.
 STATS_WINDOW = "5 minutes"
@@ -32,8 +40,18 @@ def explode_words(
     rows: DataFrame, text: str, *keep: Column | str, stop_words: Sequence[str] = STOP_WORDS
 ) -> DataFrame:
     """One row per occurrence of a ``word`` in the column ``text``, with the columns ``keep``."""
-    tokens = rows.select(*keep, F.explode(long_tokens(text)).alias("word"))
-    return tokens.where(~F.col("word").isin(*stop_words))
+    found = rows.select(*keep, F.explode(tokens(text)).alias("word"))
+    return found.where(is_word(F.col("word"), stop_words))
+
+
+def content_words_by(records: DataFrame, *keys: str) -> DataFrame:
+    """The ``count`` of each content ``word`` per ``keys``, for groups that span many polls.
+
+    Such a group holds most texts many times, so each is split once and weighted by its copies.
+    """
+    texts = records.groupBy(*keys, "content").count()
+    found = explode_words(texts, "content", *keys, "count")
+    return found.groupBy(*keys, "word").agg(F.sum("count").alias("count"))
 
 
 def flatten_window(rows: DataFrame) -> DataFrame:
@@ -75,26 +93,22 @@ def source_stats(records: DataFrame, window: str = STATS_WINDOW) -> DataFrame:
     )
 
 
-def source_words(source: str) -> Column:
-    """The case-sensitive words that count in a record of an API source.
+def source_word_counts(
+    records: DataFrame, sources: Sequence[str] = API_SOURCES, window: str = SOURCE_WINDOW
+) -> DataFrame:
+    """Occurrences of each case-sensitive ``word`` per API source and window.
 
     Headlines count their long words. A forum post counts those of title and body, or none if
     either is null. Page titles are short, so every piece of them counts.
     """
-    if source == WIKIPEDIA:
-        return pieces("title")
-    if source == REDDIT:
-        return long_pieces(F.concat("title", F.lit(" "), "content"))
-    return long_pieces("title")
-
-
-def source_word_counts(records: DataFrame, source: str, window: str = SOURCE_WINDOW) -> DataFrame:
-    """Occurrences of each of ``source_words`` per window, for one API source."""
-    word = WORD_COLUMNS[source]
-    own = records.where(F.col("source") == source)
-    windowed = own.select(F.window("event_time", window), "title", "content")
-    found = windowed.select(F.explode(source_words(source)).alias(word), "window")
-    return flatten_window(found.groupBy(word, "window").count())
+    source, text = F.col("source"), F.col("title")
+    if REDDIT in sources:
+        text = F.when(source == REDDIT, F.concat(text, F.lit(" "), "content")).otherwise(text)
+    own = records.where(source.isin(*sources))
+    windowed = own.select("source", F.window("event_time", window), text.alias("text"))
+    found = windowed.select("source", F.explode(pieces("text")).alias("word"), "window")
+    counted = found.where((source == WIKIPEDIA) | (F.length("word") >= MIN_WORD_LENGTH))
+    return flatten_window(counted.groupBy("source", "word", "window").count())
 
 
 def dataset_counts(records: DataFrame, window: str = DATASET_WINDOW) -> DataFrame:
@@ -112,7 +126,8 @@ def other_source_counts(records: DataFrame, window: str = SOURCE_WINDOW) -> Data
 def source_analysis(records: DataFrame, source: str) -> DataFrame:
     """The analysis that suits a source: its words, its datasets, or else just its volume."""
     if source in WORD_COLUMNS:
-        return source_word_counts(records, source)
+        counts = source_word_counts(records, [source]).drop("source")
+        return counts.withColumnRenamed("word", WORD_COLUMNS[source])
     if source == DATASET:
         return dataset_counts(records)
     return other_source_counts(records.where(F.col("source") == source)).drop("source")

@@ -46,6 +46,16 @@ def field_count(line: Column | str) -> Column:
     return separator_count(line, ",") + 1
 
 
+def record_counts(files: DataFrame) -> DataFrame:
+    """How many ``records`` each download gives. No text is shuffled and no record is built."""
+
+    def fitting(fields: Column) -> Column:
+        return F.size(F.filter(fields, lambda own: own == fields[0])) - 1
+
+    records = bind(F.transform(F.split("text", "\n"), field_count), fitting).alias("records")
+    return landed_texts(files).select("download_id", "cycle_id", records).distinct()
+
+
 def dataset_records(files: DataFrame) -> DataFrame:
     """One record per line of ``downloads`` that has as many fields as its header.
 

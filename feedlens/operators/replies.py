@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feedlens.functions import json_text
 from feedlens.functions.json_text import TEXT_FIELDS, TYPED_FIELDS, bind
 from feedlens.functions.reuse import built_once
-from feedlens.operators.rows import once_per
+from feedlens.operators.rows import computed_once, once_per
 from feedlens.schemas import API_SOURCES, HACKERNEWS, NEWS, REDDIT, WIKIPEDIA
 
 # How many ids at the top of a ranked story list are looked up.
@@ -125,7 +125,7 @@ def _leading_ids(size: int) -> Column:
 
 
 @built_once
-def _looked_up_story() -> Column:
+def _story() -> Column:
     """The item that a lookup found: null unless its status is 200 and its body an object."""
     found = F.when(F.col("status") == 200, json_text.object_fields(F.col("body")))
     return bind(found, lambda fields: F.when(fields.isNotNull(), item(fields, "text")))
@@ -142,38 +142,41 @@ def front_pages(
 def listing_replies(
     responses: DataFrame, endpoints: DataFrame, sources: Sequence[str] = tuple(LISTINGS)
 ) -> DataFrame:
-    """The replies of listing endpoints. Only the parsed items are shuffled, not the payloads."""
-    items = per_listing(Listing.items, sources).alias("items")
-    parsed = answered(responses, endpoints, sources).select(*REQUEST_COLUMNS, items)
-    return once_per(parsed, "fetch_id")
+    """The replies of listing endpoints. A payload that landed many times is parsed once."""
+    requests = once_per(answered(responses, endpoints, sources), "fetch_id")
+    parsed = computed_once(requests, items=per_listing(Listing.items, sources))
+    return parsed.select(*REQUEST_COLUMNS, "items")
+
+
+def last_lookups(lookups: DataFrame) -> DataFrame:
+    """One row per ``fetch_id`` and ``item_id``: the reply to its last try."""
+    reply = (F.max_by(name, "lookup_id").alias(name) for name in ("fetch_time", "status", "body"))
+    return lookups.groupBy("fetch_id", "item_id").agg(*reply)
 
 
 def story_replies(pages: DataFrame, lookups: DataFrame) -> DataFrame:
     """The replies of story lists: each id of ``front_pages`` joined to its last lookup.
 
     A lookup that got no reply, or status 200 without an object, voids the list. Ids with another
-    status or with no lookup are skipped.
+    status or with no lookup are skipped. Only the lookups that count are parsed.
     """
-    is_needed = F.coalesce(F.col("status") == 200, F.lit(True))
-    outcome = F.struct(is_needed.alias("is_needed"), _looked_up_story().alias("story"))
-    last_tries = (
-        lookups.withColumn("outcome", outcome)
-        .groupBy("fetch_id", "item_id")
-        .agg(F.max_by("outcome", "lookup_id").alias("lookup"))
-    )
     listed = pages.select(
-        *REQUEST_COLUMNS,
+        "fetch_id",
+        F.struct(*REQUEST_COLUMNS).alias("request"),
         F.col("ids").isNull().alias("broken_list"),
         F.posexplode_outer("ids").alias("index", "item_id"),
     )
-    story = F.col("lookup.story")
-    voids = F.col("broken_list") | (F.col("lookup.is_needed").eqNullSafe(True) & story.isNull())
+    # Repeated bodies compress so well that Spark could take millions of them for a small table.
+    tries = last_lookups(lookups).withColumn("no_reply", F.col("status").isNull()).hint("merge")
+    found = computed_once(listed.join(tries, ["fetch_id", "item_id"], "left"), story=_story())
+
+    story = F.col("story")
+    voids = F.col("broken_list") | F.col("no_reply") | ((F.col("status") == 200) & story.isNull())
     # A group holds one front page, so the list is as short as that.
     stories = F.collect_list(story.withField("position", F.col("index") + 1))
-    return (
-        listed.join(last_tries, ["fetch_id", "item_id"], "left")
-        .groupBy(*REQUEST_COLUMNS)
-        .agg(F.when(~F.bool_or(voids), stories).alias("items"))
+    request = (F.first(f"request.{name}").alias(name) for name in REQUEST_COLUMNS[1:])
+    return found.groupBy("fetch_id").agg(
+        *request, F.when(F.count_if(voids) == 0, stories).alias("items")
     )
 
 

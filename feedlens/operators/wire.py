@@ -9,6 +9,8 @@ from feedlens.functions.text import ASCII_WHITE_SPACE
 from feedlens.functions.times import event_time, finite, is_event_time
 from feedlens.schemas import DATASET, KNOWN_SOURCES, WIRE_FIELDS, WIRE_SCHEMA, WIRE_TYPES
 
+_PARSED = "_parsed"
+
 
 def message_text() -> Column:
     """A message's ``value``, bytes or text, as text without leading white space."""
@@ -21,30 +23,22 @@ def decode(messages: DataFrame) -> DataFrame:
     No message is lost and none fails the job. One that does not begin with a complete JSON object
     gets nulls throughout; a time that is not a JSON number is null on its own.
     """
+    parsed = messages.withColumn(_PARSED, json_text.parse(message_text(), WIRE_SCHEMA))
     # Filters are not pushed through a generator, so they cannot repeat the parse.
-    decoded = messages.select("*", _wire_fields())
+    decoded = parsed.select(*messages.columns, F.inline(F.array(_record())))
     return decoded.withColumn("event_time", event_time(F.col("timestamp")))
 
 
 @built_once
-def _wire_fields() -> Column:
-    text = message_text()
-    parsed = F.array(json_text.parse(text, WIRE_SCHEMA))
-    return F.inline(F.transform(parsed, lambda fields: _checked_record(fields, text)))
-
-
-def _checked_record(parsed: Column, text: Column) -> Column:
-    """The parsed fields, corrected in the rare cases where ``from_json`` is too lenient."""
+def _record() -> Column:
+    """The parsed fields. A message is parsed again only if ``from_json`` may have misread it."""
+    parsed, text = F.col(_PARSED), message_text()
     fields = []
     for name, data_type in WIRE_TYPES.items():
         value = parsed[name]
         typed = json_text.parse(text, f"{name} VARIANT")[name]
-        if data_type == "STRING":
-            checked = json_text.compact_text(value, typed)
-        else:
-            is_plain = value.eqNullSafe(finite(value))
-            checked = F.when(is_plain | ~json_text.is_string(typed), value)
-        fields.append(checked.alias(name))
+        check = json_text.compact_text if data_type == "STRING" else json_text.unquoted_number
+        fields.append(check(value, typed).alias(name))
     readable = parsed[json_text.FAULT].isNull() | json_text.begins_with_object(text)
     return F.when(readable, F.struct(*fields))
 

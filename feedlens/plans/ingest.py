@@ -8,7 +8,7 @@ from feedlens.sources.tables import read_table
 
 
 def _listing_records(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
-    responses = read_table(spark, data_dir, "api_responses", spread=True)
+    responses = read_table(spark, data_dir, "api_responses")
     endpoints = read_table(spark, data_dir, "feed_endpoints")
     return replies.reply_records(replies.listing_replies(responses, endpoints, [source]))
 
@@ -33,13 +33,13 @@ def ingest_hackernews_stories(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = replies.front_pages(
         read_table(spark, data_dir, "api_responses"), read_table(spark, data_dir, "feed_endpoints")
     )
-    lookups = read_table(spark, data_dir, "story_items", spread=True)
+    lookups = read_table(spark, data_dir, "story_items")
     return replies.reply_records(replies.story_replies(pages, lookups))
 
 
 def ingest_dataset_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn downloaded CSV files into records whose content maps header name to cell."""
-    files = datasets.downloads(read_table(spark, data_dir, "dataset_files", spread=True))
+    files = datasets.downloads(read_table(spark, data_dir, "dataset_files"))
     return datasets.dataset_records(files).drop("cycle_id")
 
 

@@ -136,9 +136,9 @@ def poll_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of each endpoint's reply is new, to tune the polling interval."""
     return freshness(
         replies.api_replies(
-            read_table(spark, data_dir, "api_responses", spread=True),
+            read_table(spark, data_dir, "api_responses"),
             read_table(spark, data_dir, "feed_endpoints"),
-            read_table(spark, data_dir, "story_items", spread=True),
+            read_table(spark, data_dir, "story_items"),
         )
     )
 

@@ -1,14 +1,14 @@
 """The producer: each polling cycle's landed replies become one batch of messages on the topic."""
 
 import logging
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.times import utc_date
 from feedlens.operators import datasets, replies, wire
-from feedlens.operators.rows import join_lookup, sample_per_group
+from feedlens.operators.rows import sample_per_group
 from feedlens.schemas import DATASET, WIRE_FIELDS
 from feedlens.sources import folders
 from feedlens.sources.tables import Landing, read_records
@@ -41,6 +41,28 @@ class BatchRules:
 DEFAULT_RULES = BatchRules()
 
 
+def _sized_cycles(landing: Landing, answers: DataFrame, fallback_threshold: int) -> DataFrame:
+    """The known cycles with the sizes of their pools, from one aggregation of counts."""
+    from_apis = answers.select("cycle_id", F.array_size("items").alias("api"))
+    from_files = datasets.record_counts(landing.files).withColumnRenamed("records", "csv")
+    counts = from_apis.unionByName(from_files, allowMissingColumns=True)
+    api, csv = (F.zeroifnull(F.sum(name)) for name in ("api", "csv"))
+    fell_back = api < fallback_threshold
+    return (
+        counts.unionByName(landing.cycles, allowMissingColumns=True)
+        .groupBy("cycle_id")
+        .agg(
+            F.max("producer_id").alias("producer_id"),
+            F.max("send_time").alias("send_time"),
+            utc_date(F.max("started_at")).alias("run_date"),
+            api.alias("api_records"),
+            fell_back.alias("fell_back"),
+            F.when(fell_back, api + csv).otherwise(api).alias("pool_size"),
+        )
+        .where(F.col("run_date").isNotNull())
+    )
+
+
 @dataclass(frozen=True)
 class Pools:
     """What the polling cycles have to choose from.
@@ -61,32 +83,17 @@ class Pools:
         """
         answers = replies.api_replies(landing.responses, landing.endpoints, landing.lookups)
         answers = folders.checkpointed(answers.select("cycle_id", "fetch_id", "source", "items"))
-        totals = answers.groupBy("cycle_id").agg(F.sum(F.array_size("items")).alias("records"))
-        api_records = F.zeroifnull("records")
-        cycles = landing.cycles.join(totals, "cycle_id", "left").select(
-            "cycle_id",
-            "producer_id",
-            "send_time",
-            utc_date("started_at").alias("run_date"),
-            api_records.alias("api_records"),
-            (api_records < fallback_threshold).alias("fell_back"),
-        )
+        cycles = folders.checkpointed(_sized_cycles(landing, answers, fallback_threshold))
 
         starved = cycles.where("fell_back").select("cycle_id")
-        files = datasets.downloads(join_lookup(landing.files, starved, ["cycle_id"], "left_semi"))
+        files = datasets.downloads(landing.files.join(starved, "cycle_id", "left_semi"))
         fallback = datasets.dataset_records(files).withColumnRenamed("download_id", "fetch_id")
-        sized = cycles.join(fallback.groupBy("cycle_id").count(), "cycle_id", "left")
-        pool_size = F.col("api_records") + F.zeroifnull("count")
-
         from_apis = replies.reply_records(answers, "cycle_id")
-        return cls(
-            sized.withColumn("pool_size", pool_size).drop("count"),
-            from_apis.unionByName(fallback, allowMissingColumns=True),
-        )
+        return cls(cycles, from_apis.unionByName(fallback, allowMissingColumns=True))
 
     def records(self) -> DataFrame:
         """One row per record in the pool of a cycle."""
-        return join_lookup(self.offered, self.cycles.select("cycle_id"), ["cycle_id"], "left_semi")
+        return self.offered.join(self.cycles, "cycle_id", "left_semi")
 
     def draw(self, batch_size: int = BATCH_SIZE, seed: int = 0) -> DataFrame:
         """Every cycle's messages: a uniform draw from its pool, stamped with its send time.
@@ -131,7 +138,6 @@ def produce(
     ``delivery`` may name the deliveries, also by ``run_date``; a folder topic takes each once.
     """
     pools = Pools.gather(landing, rules.fallback_threshold)
-    pools = replace(pools, cycles=folders.checkpointed(pools.cycles))
     topic.send(pools.draw(rules.batch_size, rules.seed), delivery)
     report = pools.report(rules.batch_size)
     log.info(

@@ -24,6 +24,9 @@ STATS_GRAINS = (5, 60, 1440)
 
 _STORE_SCHEMA = f"origin STRING, origin_id BIGINT, {WIRE_SCHEMA}, processing_timestamp BIGINT"
 
+# What makes two records the same. The times lead, so that sorting seldom has to compare texts.
+_RECORD_KEY = ("timestamp", "producer_timestamp", "source", "dataset_url", "title", "content")
+
 
 class RecordStore:
     """Stored records, into which messages from the topic are merged without making copies."""
@@ -39,14 +42,14 @@ class RecordStore:
     def merge(self, messages: DataFrame) -> None:
         """Insert each dated message whose six wire fields no record has; of equals, the first."""
         first = F.min(F.struct("arrived_at", "message_id")).alias("first")
-        offered = wire.dated(wire.decode(messages)).groupBy(*WIRE_FIELDS).agg(first)
+        offered = wire.dated(wire.decode(messages)).groupBy(*_RECORD_KEY).agg(first)
         rows = offered.select("*", "first.*").select(
             F.lit("topic").alias("origin"),
             F.col("message_id").alias("origin_id"),
             *WIRE_FIELDS,
             arrival_clock().alias("processing_timestamp"),
         )
-        self._table.insert_new(self._table.next_batch(), rows, WIRE_FIELDS, "timestamp")
+        self._table.insert_new(self._table.next_batch(), rows, _RECORD_KEY, "timestamp")
 
     def read(self) -> DataFrame:
         """All records, each with where it came from."""

@@ -9,7 +9,8 @@ from feedlens.sources import folders
 from feedlens.sources.results import BatchTable, latest_by
 from feedlens.sources.tables import read_records, read_table
 
-_STORY = ["source", "title"]
+# The title leads, because a sort decides most comparisons by the first bytes of its first key.
+_STORY = ["title", "source"]
 _CATALOG_SCHEMA = (
     "source STRING, title STRING, first_seen TIMESTAMP, last_seen TIMESTAMP, sightings BIGINT, "
     "latest_content STRING, change STRING"
@@ -68,7 +69,8 @@ def revisions(records: DataFrame) -> DataFrame:
     """Each story's history: one row per run of fetches with equal content, and when it held."""
     sightings = wire.story_sightings(records)
     return collapse_runs(sightings, _STORY, ["event_time", "record_id"], "content").select(
-        *_STORY,
+        "source",
+        "title",
         F.col("run").alias("revision"),
         "content",
         F.col("first.event_time").alias("valid_from"),

@@ -7,10 +7,9 @@ from feedlens.functions import text
 from feedlens.functions.json_text import bind
 from feedlens.functions.times import HOUR, floor_time, utc_date
 from feedlens.operators import analyses
-from feedlens.operators.analyses import explode_words, flatten_window
+from feedlens.operators.analyses import content_words_by, flatten_window
 from feedlens.operators.rows import join_lookup, top_ranked
 from feedlens.operators.wire import dated
-from feedlens.schemas import API_SOURCES
 from feedlens.sources import folders
 from feedlens.sources.tables import read_records, read_table
 
@@ -40,12 +39,7 @@ def window_leaders(records: DataFrame, size: int = 20) -> DataFrame:
 
 def source_leaders(records: DataFrame, size: int = 20) -> DataFrame:
     """The leading (word, window) rows of every API source's word analysis, from one scan."""
-    source = F.col("source")
-    words = F.coalesce(*(F.when(source == s, analyses.source_words(s)) for s in API_SOURCES))
-    own = dated(records).where(source.isin(*API_SOURCES))
-    windowed = own.select("*", F.window("event_time", analyses.SOURCE_WINDOW))
-    found = windowed.select("source", F.explode(words).alias("word"), "window")
-    counts = flatten_window(found.groupBy("source", "word", "window").count())
+    counts = analyses.source_word_counts(dated(records))
     ranked = top_ranked(counts, ["source"], [F.desc("count"), "word", "window_start"], size)
     return ranked.select("source", "rank", "word", "window_start", "window_end", "count")
 
@@ -57,7 +51,7 @@ def daily_word_counts(records: DataFrame, stop_list: DataFrame) -> DataFrame:
     to the finished counts, where no word is hot, and broadcast only if Spark finds it small.
     """
     days = dated(records).withColumn("event_date", utc_date("event_time"))
-    counts = explode_words(days, "content", "event_date").groupBy("event_date", "word").count()
+    counts = content_words_by(days, "event_date")
     entries = stop_list.select(F.trim(F.lower("word")).alias("word")).distinct()
     # An anti-join would be pushed below the aggregation, onto every occurrence of every word.
     flagged = counts.join(entries.withColumn("stopped", F.lit(True)), "word", "left")
@@ -92,8 +86,7 @@ def rising_words(records: DataFrame, hours: int = 6, size: int = 10) -> DataFram
 
 def distinctive_words(records: DataFrame, size: int = 20) -> DataFrame:
     """Per source, the words that add most to its divergence from the feed as a whole."""
-    tagged = records.where(F.col("source").isNotNull())
-    counts = explode_words(tagged, "content", "source").groupBy("source", "word").count()
+    counts = content_words_by(records.where(F.col("source").isNotNull()), "source")
     # After counting, a word has one row per source.
     in_feed = F.sum("count").over(Window.partitionBy("word"))
     counts = folders.checkpointed(counts.withColumn("in_feed", in_feed))
@@ -128,10 +121,9 @@ def recurring_phrases(records: DataFrame, min_texts: int = 3) -> DataFrame:
 def vocabulary_by_day(records: DataFrame) -> DataFrame:
     """Per source and UTC day: words used, words never used before, and words known so far."""
     days = dated(records).withColumn("event_date", utc_date("event_time"))
-    found = explode_words(days, "content", "source", "event_date")
-    counts = found.groupBy("source", "event_date", "word").count()
+    counts = content_words_by(days, "source", "event_date")
     # Both windows run over one row per day.
-    first_day = F.min("event_date").over(Window.partitionBy("source", "word"))
+    first_day = F.min("event_date").over(Window.partitionBy("word", "source"))
     daily = (
         counts.withColumn("is_new", F.col("event_date") == first_day)
         .groupBy("source", "event_date")
@@ -158,7 +150,7 @@ def top_source_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def content_words_custom_stop_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count content words per day, leaving out those in the table of stop lists."""
     stop_list = read_table(spark, data_dir, "stop_words")
-    return daily_word_counts(read_records(spark, data_dir, spread=True), stop_list)
+    return daily_word_counts(read_records(spark, data_dir), stop_list)
 
 
 def content_words_once_per_story(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +165,7 @@ def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinctive_source_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the 20 content words that most set each source apart from the whole feed."""
-    return distinctive_words(read_records(spark, data_dir, spread=True))
+    return distinctive_words(read_records(spark, data_dir))
 
 
 def content_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,4 +175,4 @@ def content_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track how many new words each source brings every day."""
-    return vocabulary_by_day(read_records(spark, data_dir, spread=True))
+    return vocabulary_by_day(read_records(spark, data_dir))

@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
+# Otherwise every stream gets a class loader of its own and compiles all generated code anew.
+_SHARED_GENERATED_CODE = {"spark.sql.artifact.isolation.enabled": "false"}
+
 _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -16,6 +19,7 @@ _SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **_SHARED_GENERATED_CODE,
 }
 
 # Window state holds every word of every window, which outgrows the heap of an executor.
@@ -34,6 +38,7 @@ _LOCAL_STREAM_SETTINGS = {
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    **_SHARED_GENERATED_CODE,
 }
 
 

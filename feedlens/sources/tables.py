@@ -78,7 +78,7 @@ class Landing:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Landing":
         """Read the five landing tables."""
-        return cls(*(read_table(spark, data_dir, name, spread=True) for name in LANDING_TABLES))
+        return cls(*(read_table(spark, data_dir, name) for name in LANDING_TABLES))
 
     def of_cycles(self, cycles: DataFrame) -> "Landing":
         """The part that belongs to some cycles, so that no other reply is parsed."""

@@ -38,7 +38,7 @@ def start_ingest(
 
     def ingest(batch_id: int, batch: DataFrame) -> None:
         endpoints = read_table(batch.sparkSession, data_dir, "feed_endpoints")
-        lookups = read_table(batch.sparkSession, data_dir, "story_items", spread=True)
+        lookups = read_table(batch.sparkSession, data_dir, "story_items")
         with cached(batch):
             answers = api_replies(batch, endpoints, narrowed_to(lookups, batch, "fetch_id"))
             records = reply_records(answers, "fetch_time")

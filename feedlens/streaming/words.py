@@ -60,14 +60,21 @@ def dropped_as_late(query: StreamingQuery) -> int:
 
 
 def word_totals(records: DataFrame, streamed: bool) -> DataFrame:
-    """Each content word's occurrences in dated records, and when it was first and last seen."""
-    found = explode_words(wire.dated(records), "content", "event_time")
-    return found.groupBy("word").agg(
-        F.count("*").alias("total"),
-        F.count_if(F.lit(streamed)).alias("streamed"),
-        F.min("event_time").alias("first_seen"),
-        F.max("event_time").alias("last_seen"),
+    """Each content word's occurrences in dated records, and when it was first and last seen.
+
+    Polling repeats its texts, so the totals are taken per text first and each is split once.
+    """
+    texts = (
+        wire.dated(records)
+        .groupBy("content")
+        .agg(
+            F.count("*").alias("total"),
+            F.count_if(F.lit(streamed)).alias("streamed"),
+            F.min("event_time").alias("first_seen"),
+            F.max("event_time").alias("last_seen"),
+        )
     )
+    return _combine_totals(explode_words(texts, "content", "*"))
 
 
 def _combine_totals(rows: DataFrame) -> DataFrame:
@@ -155,7 +162,7 @@ def stream_closed_window_words(spark: SparkSession, data_dir: str, portions: int
 
 def stream_upsert_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert each batch of the stream into a table of all-time word totals."""
-    stored = read_records(spark, data_dir, spread=True)
+    stored = read_records(spark, data_dir)
     return runner.run_on_recorded_topic(spark, data_dir, start_word_totals, stored=stored)
 
 
