@@ -1,6 +1,7 @@
 """Time arithmetic on the epoch, so that no result depends on the session's time zone."""
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -55,6 +56,12 @@ def arrival_clock() -> Column:
     return F.unix_seconds("arrived_at")
 
 
+def arrival_order() -> Column:
+    """A message's arrival time and then its id as one number, which hash aggregation can hold."""
+    micros = F.unix_micros("arrived_at").cast("decimal(18, 0)")
+    return micros * F.lit(Decimal(2**64)) + F.col("message_id")
+
+
 def finite(number: Column) -> Column:
     """The number itself, or null if it is NaN or infinite."""
     return F.when(F.abs(number) < float("inf"), number)

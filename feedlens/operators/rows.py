@@ -20,7 +20,9 @@ def once_per(rows: DataFrame, key: str) -> DataFrame:
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns behind a generator, where later filters cannot evaluate them again."""
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    # A projection is compiled, whereas a generator would interpret these expressions.
+    computed = rows.withColumn("_computed", values)
+    return computed.select("*", F.inline(F.array("_computed"))).drop("_computed")
 
 
 @contextmanager
@@ -82,11 +84,10 @@ def join_lookup(
     return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` occurs in ``wanted``.
+def in_range_of(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` lies between the least and the greatest in ``wanted``.
 
-    Runs a job to find the range of those keys, by which Parquet skips most of a large table.
+    Runs a job to find that range, by which Parquet skips most of a large table.
     """
     least, greatest = wanted.agg(F.min(key), F.max(key)).first()
-    in_range = rows.where(F.col(key).between(least, greatest))
-    return join_lookup(in_range, wanted.select(key).distinct(), [key], "left_semi")
+    return rows.where(F.col(key).between(least, greatest))

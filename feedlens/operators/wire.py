@@ -7,6 +7,7 @@ from feedlens.functions import json_text
 from feedlens.functions.reuse import built_once
 from feedlens.functions.text import ASCII_WHITE_SPACE
 from feedlens.functions.times import event_time, finite, is_event_time
+from feedlens.operators.rows import computed_once
 from feedlens.schemas import DATASET, KNOWN_SOURCES, WIRE_FIELDS, WIRE_SCHEMA, WIRE_TYPES
 
 _PARSED = "_parsed"
@@ -24,9 +25,8 @@ def decode(messages: DataFrame) -> DataFrame:
     gets nulls throughout; a time that is not a JSON number is null on its own.
     """
     parsed = messages.withColumn(_PARSED, json_text.parse(message_text(), WIRE_SCHEMA))
-    # Filters are not pushed through a generator, so they cannot repeat the parse.
-    decoded = parsed.select(*messages.columns, F.inline(F.array(_record())))
-    return decoded.withColumn("event_time", event_time(F.col("timestamp")))
+    time = event_time(F.col("_record.timestamp")).alias("event_time")
+    return computed_once(parsed, _record=_record()).select(*messages.columns, "_record.*", time)
 
 
 @built_once

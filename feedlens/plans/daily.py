@@ -69,7 +69,7 @@ def run_daily(
         landing = landing.of_cycles(landing.cycles.where(utc_date("started_at") == F.lit(day)))
     report = producer.produce(landing, topic, rules, delivery=F.col("run_date"))
     outputs = process_feed(
-        topic.stream(spark), results, archive, triggers=AVAILABLE_NOW, shown_rows=0
+        topic.stream(spark), results, archive, triggers=AVAILABLE_NOW, shown_rows=0, parse_once=True
     )
 
     archived = _archived_per_day(outputs[ARCHIVE_QUERY].read(), landing.cycles)

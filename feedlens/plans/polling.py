@@ -7,6 +7,7 @@ from feedlens.functions.times import MINUTE, seconds_between, utc_date
 from feedlens.operators import replies
 from feedlens.operators.sequences import collapse_runs, with_previous
 from feedlens.schemas import WIKIPEDIA
+from feedlens.sources.folders import checkpointed
 from feedlens.sources.tables import read_table
 
 POLL_INTERVAL = MINUTE
@@ -64,7 +65,7 @@ def freshness(api_replies: DataFrame) -> DataFrame:
     """Per endpoint, how many of a poll's distinct titles the poll before did not have."""
     titles = F.array_distinct(F.array_compact("items.title")).alias("titles")
     polls = api_replies.select("url", "source", *_REQUEST_ORDER, titles).where(F.size("titles") > 0)
-    linked = with_previous(polls, ["url"], _REQUEST_ORDER, ["titles"])
+    linked = with_previous(checkpointed(polls), ["url"], _REQUEST_ORDER, ["titles"])
     compared = linked.where(F.col("previous").isNotNull()).withColumn(
         "new", F.size(F.array_except("titles", "previous.titles"))
     )

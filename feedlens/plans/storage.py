@@ -7,11 +7,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.functions.times import DAY, MINUTE, arrival_clock, floor_time, midnight, utc_date
+from feedlens.functions.times import (
+    DAY,
+    MINUTE,
+    arrival_clock,
+    arrival_order,
+    floor_time,
+    midnight,
+    utc_date,
+)
 from feedlens.operators import wire
 from feedlens.operators.analyses import content_length
 from feedlens.operators.rows import join_lookup, portion_number, sample_per_group
-from feedlens.schemas import ENRICHED_SCHEMA, REDDIT, TABLE_SCHEMAS, WIRE_FIELDS, WIRE_SCHEMA
+from feedlens.schemas import ENRICHED_SCHEMA, REDDIT, TABLE_SCHEMAS, WIRE_SCHEMA
 from feedlens.sources import folders
 from feedlens.sources.archive import DEFAULT_FILE_BYTES, Archive
 from feedlens.sources.results import BatchTable, DailyTable
@@ -41,13 +49,11 @@ class RecordStore:
 
     def merge(self, messages: DataFrame) -> None:
         """Insert each dated message whose six wire fields no record has; of equals, the first."""
-        first = F.min(F.struct("arrived_at", "message_id")).alias("first")
-        offered = wire.dated(wire.decode(messages)).groupBy(*_RECORD_KEY).agg(first)
-        rows = offered.select("*", "first.*").select(
+        offered = wire.dated(wire.decode(messages))
+        rows = offered.groupBy(*_RECORD_KEY).agg(
             F.lit("topic").alias("origin"),
-            F.col("message_id").alias("origin_id"),
-            *WIRE_FIELDS,
-            arrival_clock().alias("processing_timestamp"),
+            F.min_by("message_id", arrival_order()).alias("origin_id"),
+            F.min(arrival_clock()).alias("processing_timestamp"),
         )
         self._table.insert_new(self._table.next_batch(), rows, _RECORD_KEY, "timestamp")
 

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_POOL = "spark.scheduler.pool"
 
 # Otherwise every stream gets a class loader of its own and compiles all generated code anew.
 _SHARED_GENERATED_CODE = {"spark.sql.artifact.isolation.enabled": "false"}
@@ -13,6 +14,8 @@ _SHARED_GENERATED_CODE = {"spark.sql.artifact.isolation.enabled": "false"}
 _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Streams share the executors evenly, so a heavy batch does not hold up the light ones.
+    "spark.scheduler.mode": "FAIR",
     # Split a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark remove the checkpoint of an intermediate result once nothing refers to it.
@@ -80,3 +83,15 @@ def stream_defaults(spark: SparkSession) -> Iterator[None]:
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+@contextmanager
+def scheduler_pool(spark: SparkSession, name: str) -> Iterator[None]:
+    """Give the queries started inside a pool of their own, unless the caller has chosen one."""
+    context = spark.sparkContext
+    chosen = context.getLocalProperty(_POOL)
+    context.setLocalProperty(_POOL, chosen or name)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_POOL, chosen)

@@ -23,9 +23,9 @@ _NULL_FOLDER_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _folder_name(source: Column) -> Column:
-    """The source itself, or its digest if it cannot be the name of a folder."""
+    """The source itself, its digest if it cannot be the name of a folder, or null if empty."""
     unfit = (F.octet_length(source) > _MAX_FOLDER_NAME_BYTES) | (source == _NULL_FOLDER_NAME)
-    return F.when(unfit | source.contains("\0"), F.sha2(source, 256)).otherwise(source)
+    return F.when(unfit | source.contains("\0"), F.sha2(source, 256)).when(source != "", source)
 
 
 def _file_name(path: str) -> str:
@@ -64,10 +64,11 @@ class Archive:
 
     def read(self, source: str | None = None) -> DataFrame:
         """All records, or those of one source without opening the files of any other."""
-        return self._records(self._scan(), source)
+        records = self._records(self._scan(), source)
+        return records.withColumn("source", F.nullif("source", F.lit("")))
 
     def stream(self, source: str | None = None) -> DataFrame:
-        """The records as they are appended, optionally those of one source."""
+        """The records as they are appended, or those of one source. An empty source stays empty."""
         appended = self.spark.readStream.schema(self._file_schema).parquet(self.path)
         return self._records(appended, source)
 
@@ -116,7 +117,7 @@ class Archive:
         source = F.col("source")
         name = _folder_name(source)
         return records.select(*self.columns).withColumns(
-            {"source": name, "full_source": F.when(name != source, source)}
+            {"source": name, "full_source": F.when(~name.eqNullSafe(source), source)}
         )
 
     def _records(self, filed: DataFrame, source: str | None) -> DataFrame:

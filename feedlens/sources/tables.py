@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.operators.rows import narrowed_to
+from feedlens.operators.rows import in_range_of
 from feedlens.schemas import TABLE_SCHEMAS
 from feedlens.sources import folders
 
@@ -26,14 +26,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read an input table.
-
-    Jobs that parse or tokenise every row pass ``spread``. A table that is one small, well
-    compressed file is then dealt out to all cores. Any other table is left as Spark splits it.
-    """
+    """Read an input table. Jobs that parse or tokenise every row as they read it pass ``spread``."""
     path = table_path(data_dir, name)
     rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
-    return _spread(rows, folders.file_size(spark, path)) if spread else rows
+    return spread_small_file(rows, path) if spread else rows
 
 
 def read_records(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
@@ -45,12 +41,12 @@ def stream_files(
     spark: SparkSession, path: str, schema: str, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
     """Stream one Parquet file, or the Parquet files that land anywhere under a folder."""
-    size = folders.file_size(spark, path)
     reader = spark.readStream.schema(schema).options(
         recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes
     )
     # A file stream takes a folder or a pattern, but not the plain path of a file.
-    return _spread(reader.parquet(path if size is None else folders.literal_glob(path)), size)
+    is_file = folders.file_size(spark, path) is not None
+    return reader.parquet(folders.literal_glob(path) if is_file else path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -58,9 +54,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_files(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
 
 
-def _spread(rows: DataFrame, file_size: int | None) -> DataFrame:
+def spread_small_file(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the rows out to all cores if ``path`` is one file too small for Spark to split so."""
+    size = folders.file_size(rows.sparkSession, path)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if file_size is None or not _WORTH_SPREADING < file_size < cores * _SMALLEST_SPLIT:
+    if size is None or not _WORTH_SPREADING < size < cores * _SMALLEST_SPLIT / 2:
         return rows
     return rows.repartition(cores, rows.columns[0])
 
@@ -82,7 +80,9 @@ class Landing:
 
     def of_cycles(self, cycles: DataFrame) -> "Landing":
         """The part that belongs to some cycles, so that no other reply is parsed."""
-        responses = narrowed_to(self.responses, cycles, "cycle_id")
-        lookups = narrowed_to(self.lookups, responses, "fetch_id")
-        files = narrowed_to(self.files, cycles, "cycle_id")
+        responses, files = (
+            in_range_of(table, cycles, "cycle_id").join(cycles, "cycle_id", "left_semi")
+            for table in (self.responses, self.files)
+        )
+        lookups = in_range_of(self.lookups, responses, "fetch_id")
         return Landing(cycles, self.endpoints, responses, lookups, files)

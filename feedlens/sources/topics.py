@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from feedlens.operators.rows import portion_number
 from feedlens.schemas import TABLE_SCHEMAS
 from feedlens.sources import folders
-from feedlens.sources.tables import DEFAULT_BATCH_BYTES, stream_files, table_path
+from feedlens.sources.tables import DEFAULT_BATCH_BYTES, spread_small_file, stream_files, table_path
 
 MESSAGE_SCHEMA = f"{TABLE_SCHEMAS['feed_messages']}, headers MAP<STRING, STRING>"
 
@@ -120,7 +120,8 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as they arrive, beginning with those already there."""
-        return stream_files(spark, self.path, MESSAGE_SCHEMA, self.batch_bytes)
+        messages = stream_files(spark, self.path, MESSAGE_SCHEMA, self.batch_bytes)
+        return spread_small_file(messages, self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages delivered so far."""

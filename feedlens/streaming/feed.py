@@ -17,8 +17,8 @@ from feedlens.sources.tables import read_table
 from feedlens.sources.topics import FolderTopic
 from feedlens.streaming import runner
 from feedlens.streaming.analyses import (
-    BY_SOURCE,
     CONTENT_WORDS,
+    FEED_ANALYSES,
     SHOWN_ROWS,
     SOURCE_STATS,
     LiveAnalysis,
@@ -45,6 +45,13 @@ def start_archive(
     return Output(query, archive.read)
 
 
+def _keep_wiring(spark: SparkSession, results_folder: str, parse_once: bool) -> None:
+    """Refuse to resume an analysis on another input, which would count every message again."""
+    if folders.exists(spark, f"{results_folder}/_parse_once={not parse_once}"):
+        raise ValueError(f"{results_folder} was started with parse_once={not parse_once}")
+    folders.make_folder(spark, f"{results_folder}/_parse_once={parse_once}")
+
+
 def start_feed(
     messages: DataFrame,
     results_folder: str,
@@ -54,6 +61,7 @@ def start_feed(
     shown_rows: int = SHOWN_ROWS,
     late_limit: str | None = None,
     latest_first: bool = False,
+    parse_once: bool = False,
 ) -> dict[str, Output]:
     """Start all eight outputs and return them by name.
 
@@ -61,9 +69,13 @@ def start_feed(
     words and the statistics run every 30 seconds and the others every minute. With
     ``AVAILABLE_NOW`` the job ends once the present input is used up.
 
-    The two fast analyses read the topic. The five that look at one source follow the archive
-    instead, where each reads a few columns of its own partition and parses no JSON.
+    The five analyses of one source follow the archive, where each reads a few columns of its own
+    partition and parses no JSON. The two fast ones read the topic, so as not to wait for the
+    archive. With ``parse_once`` they follow it too, which suits a backlog or a very busy topic.
     """
+    spark = messages.sparkSession
+    _keep_wiring(spark, results_folder, parse_once)
+    on_topic = () if parse_once else (CONTENT_WORDS, SOURCE_STATS)
 
     def trigger_of(name: str) -> str | None:
         return triggers if isinstance(triggers, str) else (triggers or {}).get(name)
@@ -78,14 +90,14 @@ def start_feed(
     archiving = start_archive(messages, archive_folder, trigger_of(ARCHIVE_QUERY), clock)
     outputs = {ARCHIVE_QUERY: archiving}
     try:
-        records = wire.enrich(wire.decode(messages), clock)
-        for analysis in (CONTENT_WORDS, SOURCE_STATS):
-            start_analysis(analysis, records)
+        for analysis in on_topic:
+            start_analysis(analysis, analysis.records(messages, clock))
         if trigger_of(ARCHIVE_QUERY) == AVAILABLE_NOW:
             runner.supervise(outputs.values(), until=[archiving])
-        archive = message_archive(messages.sparkSession, archive_folder)
-        for source, analysis in BY_SOURCE.items():
-            start_analysis(analysis, archive.stream(source))
+        archive = message_archive(spark, archive_folder)
+        for analysis in FEED_ANALYSES:
+            if analysis not in on_topic:
+                start_analysis(analysis, archive.stream(analysis.source))
     except BaseException:
         for output in outputs.values():
             output.query.stop()
@@ -153,6 +165,7 @@ def process_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{folder}/archive",
         triggers=AVAILABLE_NOW,
         clock=arrival_clock(),
+        parse_once=True,
     )
     return summarize_outputs({name: output.read() for name, output in outputs.items()})
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators.replies import api_replies, reply_records
-from feedlens.operators.rows import cached, narrowed_to
+from feedlens.operators.rows import in_range_of
 from feedlens.plans import producer
 from feedlens.sources import folders
 from feedlens.sources.results import BatchTable
@@ -39,10 +39,8 @@ def start_ingest(
     def ingest(batch_id: int, batch: DataFrame) -> None:
         endpoints = read_table(batch.sparkSession, data_dir, "feed_endpoints")
         lookups = read_table(batch.sparkSession, data_dir, "story_items")
-        with cached(batch):
-            answers = api_replies(batch, endpoints, narrowed_to(lookups, batch, "fetch_id"))
-            records = reply_records(answers, "fetch_time")
-            table.insert_new(batch_id, records, ["fetch_id"], "fetch_time")
+        answers = api_replies(batch, endpoints, in_range_of(lookups, batch, "fetch_id"))
+        table.insert_new(batch_id, reply_records(answers, "fetch_time"), ["fetch_id"], "fetch_time")
 
     responses = stream_table(spark, data_dir, "api_responses")
     return runner.start_batches(responses, "ingest", table, trigger, ingest)

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from feedlens.session import stream_defaults
+from feedlens.session import scheduler_pool, stream_defaults
 from feedlens.sources import folders
 from feedlens.sources.results import BatchTable
 from feedlens.sources.topics import FolderTopic
@@ -45,7 +45,7 @@ def start(
     """Start a named query that checkpoints inside ``folder``."""
     pace = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}
     writer = writer.queryName(name).option("checkpointLocation", f"{folder}/_checkpoint")
-    with stream_defaults(spark):
+    with stream_defaults(spark), scheduler_pool(spark, name):
         return writer.trigger(**pace).start()
 
 
