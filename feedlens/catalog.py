@@ -10,6 +10,7 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedlens.plans.stories import catalog_table
 from feedlens.sources.archive import Archive
 from feedlens.sources.results import BatchTable
 from feedlens.streaming import feed, hygiene, stories, words
@@ -30,7 +31,11 @@ class TopicJob:
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """What the job has written to ``folder`` so far, from any application."""
-        return spark.read.parquet(folder) if self.table is None else self.table(spark, folder).read()
+        return self.table(spark, folder).read() if self.table else spark.read.parquet(folder)
+
+    def superseded(self, spark: SparkSession, folder: str) -> list[str]:
+        """The paths in ``folder`` that are no longer read."""
+        return self.table(spark, folder).superseded() if self.table else []
 
 
 # Each has the name of its streaming query.
@@ -40,6 +45,7 @@ TOPIC_JOBS = {
     "validation": TopicJob(hygiene.start_validation),
     "resend_filter": TopicJob(hygiene.start_resend_filter, hygiene.sends_table),
     "topic_health": TopicJob(hygiene.start_topic_health, hygiene.health_table),
+    "story_catalog": TopicJob(stories.start_catalog, catalog_table),
     "story_sessions": TopicJob(stories.start_sessions, stories.sessions_table),
     "silences": TopicJob(stories.start_silence_alerts, stories.silences_table),
     "story_pickups": TopicJob(stories.start_pickups, stories.pickups_table),

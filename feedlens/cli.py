@@ -16,6 +16,7 @@ from feedlens.sources.tables import read_records
 from feedlens.sources.topics import topic_at
 from feedlens.streaming import feed, ingest, runner
 from feedlens.streaming.analyses import SHOWN_ROWS
+from feedlens.streaming.poller import Poller
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | None]
@@ -32,6 +33,12 @@ def _pace(args: Arguments) -> dict[str, str]:
     return {} if args.trigger is None else {"trigger": args.trigger}
 
 
+def _poll(spark: SparkSession, args: Arguments) -> None:
+    """Request the registered endpoints and land their replies."""
+    poller = Poller(args.data_dir, args.dataset, args.producers, args.fallback_threshold)
+    runner.supervise([poller.start(spark, **_pace(args))])
+
+
 def _produce(spark: SparkSession, args: Arguments) -> None:
     """Send each landed polling cycle's batch of messages to the topic."""
     output = ingest.start_producer(
@@ -50,6 +57,7 @@ def _process(spark: SparkSession, args: Arguments) -> None:
         shown_rows=args.rows,
         late_limit=args.late_limit,
         latest_first=args.latest_first,
+        parse_once=args.parse_once,
     )
 
 
@@ -79,6 +87,12 @@ def _show(spark: SparkSession, args: Arguments) -> DataFrame:
     return catalog.TOPIC_JOBS[args.job].read(spark, args.folder)
 
 
+def _superseded(spark: SparkSession, args: Arguments) -> None:
+    """List the paths in a stream job's output that are no longer read."""
+    for path in catalog.TOPIC_JOBS[args.job].superseded(spark, args.folder):
+        print(path)
+
+
 def _replay(spark: SparkSession, args: Arguments) -> None:
     """Send the stored records to the topic again."""
     producer.replay(read_records(spark, args.data_dir), args.topic, args.send_time)
@@ -126,6 +140,9 @@ _ARGUMENTS = {
     },
     "--late-limit": {"help": "bound the state by dropping records later than, say, '6 hours'"},
     "--latest-first": {"action": "store_true", "help": "show the newest windows first"},
+    "--parse-once": {"action": "store_true", "help": "let all analyses follow the archive"},
+    "--dataset": {"action": "append", "default": [], "help": "the url of a fallback CSV file"},
+    "--producers": {"type": int, "default": 1, "help": "how many cycles share the endpoints"},
     "--send-time": {"type": float, "help": "epoch seconds to stamp instead of the wall clock"},
     "--file-mb": {"type": int, "default": DEFAULT_FILE_BYTES // _MEGABYTE, "help": "target size"},
     "--output": {"help": "a new folder for the whole result, as Parquet"},
@@ -149,13 +166,16 @@ def _parser() -> argparse.ArgumentParser:
 
     rules, pace = ("--batch-size", "--fallback-threshold", "--seed"), ("--trigger", "--once")
     topic_jobs = list(catalog.TOPIC_JOBS)
+    add("poll", _poll, "data_dir", "--dataset", "--producers", "--fallback-threshold", *pace)
     add("produce", _produce, "data_dir", "topic", "folder", *rules, *pace)
-    add("process", _process, "topic", "results", "archive", *pace, "--late-limit", "--latest-first")
+    tuning = ("--late-limit", "--latest-first", "--parse-once")
+    add("process", _process, "topic", "results", "archive", *pace, *tuning)
     add("daily", _daily, "data_dir", "folder", "--day", *rules)
     add("word-count", _word_count, "input", "folder", "--format")
     add("ingest", _ingest, "data_dir", "folder", *pace)
     add("follow", _follow, "topic", "folder", *pace, jobs=topic_jobs)
     add("show", _show, "folder", jobs=topic_jobs)
+    add("superseded", _superseded, "folder", jobs=topic_jobs)
     add("replay", _replay, "data_dir", "topic", "--send-time")
     add("compact", _compact, "folder", "--file-mb")
     add("backfill", _backfill, "data_dir", "folder", "--day")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedlens.operators.rows import join_lookup
 from feedlens.sources.folders import checkpointed
 
-_STEPS_PER_CHECKPOINT = 6
+_STEPS_PER_CHECKPOINT = 7
 
 # The links of a node with more than this many are joined in several lanes.
 _LINKS_PER_LANE = 100_000
@@ -38,10 +38,9 @@ def weighted_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.
     rather than 0.85. The scores are final once one more plain update would move none of them by
     over half of ``tolerance * (1 - damping)`` of its value.
     """
-    arcs = checkpointed(_both_ways(links, "weight"))
-    nodes = arcs.groupBy("node").agg(
-        F.sum("weight").alias("strength"), F.ceil(F.count("*") / _LINKS_PER_LANE).alias("lanes")
-    )
+    arcs = _both_ways(checkpointed(links), "weight")
+    lanes = F.ceil(F.count("*") / _LINKS_PER_LANE).alias("lanes")
+    nodes = checkpointed(arcs.groupBy("node").agg(F.sum("weight").alias("strength"), lanes))
     # A loop without share brings a node's own state into the aggregation that updates it.
     loops = nodes.select("node", F.lit(0).alias("lane"), F.col("node").alias("neighbour"))
     shares = join_lookup(arcs, nodes, ["node"]).select(
@@ -52,7 +51,9 @@ def weighted_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.
     )
     flows = checkpointed(shares.unionByName(loops, allowMissingColumns=True))
 
-    state = nodes.withColumns({"score": F.lit(1.0), "before": F.lit(1.0)})
+    # Scores are close to proportional to strength, so that is where they start.
+    guess = 1 - damping + damping * F.col("strength") / nodes.agg(F.avg("strength")).first()[0]
+    state = nodes.withColumns({"score": guess, "before": guess})
     boost = 2.0
     for step in count(1):
         if step > 1:

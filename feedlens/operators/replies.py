@@ -22,6 +22,9 @@ from feedlens.schemas import API_SOURCES, HACKERNEWS, NEWS, REDDIT, WIKIPEDIA
 # How many ids at the top of a ranked story list are looked up.
 FRONT_PAGE_SIZE = 20
 
+# The outcomes of ``listed_stories`` that cost a story list all its records.
+VOIDING_OUTCOMES = ("bad_list", "no_reply", "bad_body")
+
 REQUEST_COLUMNS = ("fetch_id", "cycle_id", "url", "source", "fetch_time")
 RECORD_COLUMNS = ("fetch_id", "position", "source", "title", "content", "timestamp")
 
@@ -148,36 +151,44 @@ def listing_replies(
     return parsed.select(*REQUEST_COLUMNS, "items")
 
 
-def last_lookups(lookups: DataFrame) -> DataFrame:
-    """One row per ``fetch_id`` and ``item_id``: the reply to its last try."""
-    reply = (F.max_by(name, "lookup_id").alias(name) for name in ("fetch_time", "status", "body"))
-    return lookups.groupBy("fetch_id", "item_id").agg(*reply)
-
-
-def story_replies(pages: DataFrame, lookups: DataFrame) -> DataFrame:
-    """The replies of story lists: each id of ``front_pages`` joined to its last lookup.
+def listed_stories(pages: DataFrame, lookups: DataFrame) -> DataFrame:
+    """One row per id of ``front_pages``, with the ``story`` and ``outcome`` of its last lookup.
 
-    A lookup that got no reply, or status 200 without an object, voids the list. Ids with another
-    status or with no lookup are skipped. Only the lookups that count are parsed.
+    The outcome is found, not_looked_up, refused (a status other than 200), no_reply or bad_body.
+    A list without ids keeps one row, as empty_list or bad_list. Only these lookups are parsed.
     """
     listed = pages.select(
         "fetch_id",
         F.struct(*REQUEST_COLUMNS).alias("request"),
-        F.col("ids").isNull().alias("broken_list"),
+        F.col("ids").isNull().alias("is_bad_list"),
         F.posexplode_outer("ids").alias("index", "item_id"),
     )
+    reply = (F.max_by(name, "lookup_id").alias(name) for name in ("fetch_time", "status", "body"))
+    last_tries = lookups.groupBy("fetch_id", "item_id").agg(*reply)
     # Repeated bodies compress so well that Spark could take millions of them for a small table.
-    tries = last_lookups(lookups).withColumn("no_reply", F.col("status").isNull()).hint("merge")
-    found = computed_once(listed.join(tries, ["fetch_id", "item_id"], "left"), story=_story())
+    joined = listed.join(last_tries.hint("merge"), ["fetch_id", "item_id"], "left")
+    outcome = (
+        F.when(F.col("story").isNotNull(), "found")
+        .when(F.col("is_bad_list"), "bad_list")
+        .when(F.col("item_id").isNull(), "empty_list")
+        .when(F.col("fetch_time").isNull(), "not_looked_up")
+        .when(F.col("status").isNull(), "no_reply")
+        .when(F.col("status") != 200, "refused")
+        .otherwise("bad_body")
+    )
+    story = F.col("story").withField("position", F.col("index") + 1)
+    return computed_once(joined, story=_story()).select(
+        "request.*", "item_id", outcome.alias("outcome"), story.alias("story")
+    )
+
 
-    story = F.col("story")
-    voids = F.col("broken_list") | F.col("no_reply") | ((F.col("status") == 200) & story.isNull())
+def story_replies(pages: DataFrame, lookups: DataFrame) -> DataFrame:
+    """The replies of story lists. An id that gives no story either is skipped or voids its list."""
+    is_sound = ~F.bool_or(F.col("outcome").isin(*VOIDING_OUTCOMES))
+    request = (F.first(name).alias(name) for name in REQUEST_COLUMNS if name != "fetch_id")
     # A group holds one front page, so the list is as short as that.
-    stories = F.collect_list(story.withField("position", F.col("index") + 1))
-    request = (F.first(f"request.{name}").alias(name) for name in REQUEST_COLUMNS[1:])
-    return found.groupBy("fetch_id").agg(
-        *request, F.when(F.count_if(voids) == 0, stories).alias("items")
-    )
+    items = F.when(is_sound, F.collect_list("story")).alias("items")
+    return listed_stories(pages, lookups).groupBy("fetch_id").agg(*request, items)
 
 
 def api_replies(

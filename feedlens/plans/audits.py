@@ -58,6 +58,25 @@ def response_outcomes(responses: DataFrame, endpoints: DataFrame, lookups: DataF
     )
 
 
+def lookup_outcomes(responses: DataFrame, endpoints: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Per story list url and outcome of a lookup: how many ids and lists had it, and when.
+
+    ``voids`` tells whether that outcome loses the whole list or only the one story.
+    """
+    listed = replies.listed_stories(replies.front_pages(responses, endpoints), lookups)
+    return (
+        listed.where(F.col("item_id").isNotNull())
+        .groupBy("url", "outcome")
+        .agg(
+            F.col("outcome").isin(*replies.VOIDING_OUTCOMES).alias("voids"),
+            F.count("*").alias("ids"),
+            F.count_distinct("fetch_id").alias("lists"),
+            F.min("fetch_time").alias("first_time"),
+            F.max("fetch_time").alias("last_time"),
+        )
+    )
+
+
 @built_once
 def _checked_items(listing: Listing) -> Column:
     """Every element of the item list, parsed on its own, with its text if it is bad."""
@@ -164,6 +183,12 @@ def audit_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return folders.stored(outcomes, folders.work_folder(spark, "response-audit"))
 
 
+def audit_story_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each story list why its front-page ids did or did not become records."""
+    names = ("api_responses", "feed_endpoints", "story_items")
+    return lookup_outcomes(*(read_table(spark, data_dir, name) for name in names))
+
+
 def salvage_voided_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the good items of replies that ingestion drops whole; set the bad ones aside."""
     return salvage(

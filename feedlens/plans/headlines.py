@@ -21,7 +21,7 @@ def _distinct_titles(records: DataFrame) -> DataFrame:
 def _word_sets(records: DataFrame) -> DataFrame:
     """The words of each distinct title that has any."""
     sets = _distinct_titles(records).select(
-        F.unhex(F.sha2("title", 256)).alias("set_id"), text.distinct_words("title").alias("words")
+        F.monotonically_increasing_id().alias("set_id"), text.distinct_words("title").alias("words")
     )
     return checkpointed(sets).where(F.size("words") > 0)
 

@@ -1,5 +1,7 @@
 WITH tokens AS (
-    SELECT content, place, if(length(token) > 3 AND token NOT IN {{common_words}}, token, NULL) AS word
+    SELECT
+        content, place,
+        if(length(token) > 3 AND token NOT IN {{common_words}}, token, NULL) AS word
     FROM (SELECT DISTINCT content FROM feed_records),
         unnest(regexp_split_to_array(lower(content), '[[:space:]]+'))
             WITH ORDINALITY AS t(token, place)

@@ -13,7 +13,8 @@ days AS (
 gaps AS (
     SELECT
         *,
-        (micros - lag(micros) OVER (PARTITION BY producer_id, run_date ORDER BY micros)) / 1e6 AS gap
+        (micros - lag(micros) OVER (PARTITION BY producer_id, run_date ORDER BY micros))
+            / 1e6 AS gap
     FROM days
 )
 SELECT

@@ -45,24 +45,20 @@ def _combine_stories(rows: DataFrame) -> DataFrame:
     )
 
 
-class StoryCatalog:
+def catalog_table(spark: SparkSession, folder: str) -> BatchTable:
     """One current row per story. ``change`` tells what the upserts have done to it."""
+    return BatchTable(spark, folder, _CATALOG_SCHEMA, latest_by(*_STORY))
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = BatchTable(spark, path, _CATALOG_SCHEMA, latest_by(*_STORY))
 
-    def load(self, records: DataFrame) -> None:
-        """Start the catalog with the stories of these records, unless it has been started."""
-        self._table.seed(summarize_stories(records).withColumn("change", F.lit("unchanged")))
+def load_catalog(catalog: BatchTable, records: DataFrame) -> None:
+    """Start the catalog with the stories of these records, unless it has been started."""
+    catalog.seed(summarize_stories(records).withColumn("change", F.lit("unchanged")))
 
-    def upsert(self, records: DataFrame, batch_id: int) -> None:
-        """Apply a numbered batch of sightings, at most once. Fits ``foreachBatch``."""
-        stories = summarize_stories(records).withColumn("change", F.lit("inserted"))
-        self._table.upsert(batch_id, stories, _STORY, _combine_stories)
 
-    def read(self) -> DataFrame:
-        """The current catalog."""
-        return self._table.read()
+def upsert_sightings(catalog: BatchTable, batch_id: int, records: DataFrame) -> None:
+    """Update the catalog's known stories and insert the new ones, at most once per batch."""
+    stories = summarize_stories(records).withColumn("change", F.lit("inserted"))
+    catalog.upsert(batch_id, stories, _STORY, _combine_stories)
 
 
 def revisions(records: DataFrame) -> DataFrame:
@@ -81,9 +77,10 @@ def revisions(records: DataFrame) -> DataFrame:
 
 def upsert_story_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the story catalog from the stored records and upsert the topic's sightings."""
-    catalog = StoryCatalog(spark, folders.work_folder(spark, "catalog"))
-    catalog.load(read_records(spark, data_dir))
-    catalog.upsert(wire.decode(read_table(spark, data_dir, "feed_messages", spread=True)), 0)
+    catalog = catalog_table(spark, folders.work_folder(spark, "catalog"))
+    load_catalog(catalog, read_records(spark, data_dir))
+    messages = read_table(spark, data_dir, "feed_messages", spread=True)
+    upsert_sightings(catalog, 0, wire.decode(messages))
     return catalog.read()
 
 

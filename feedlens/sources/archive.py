@@ -30,7 +30,7 @@ def _folder_name(source: Column) -> Column:
 
 def _file_name(path: str) -> str:
     """A file's source folder and name, which identify it wherever the archive is mounted."""
-    return "/".join(unquote(path).split("/")[-2:])
+    return "/".join(path.split("/")[-2:])
 
 
 class Archive:
@@ -68,7 +68,7 @@ class Archive:
         return records.withColumn("source", F.nullif("source", F.lit("")))
 
     def stream(self, source: str | None = None) -> DataFrame:
-        """The records as they are appended, or those of one source. An empty source stays empty."""
+        """The records, or those of one source, as they are appended. Empty sources stay empty."""
         appended = self.spark.readStream.schema(self._file_schema).parquet(self.path)
         return self._records(appended, source)
 
@@ -90,11 +90,15 @@ class Archive:
             (F.count_if(F.col("bin").isNull()) + F.count_distinct("bin")).alias("files_after"),
         )
 
-    def superseded(self) -> DataFrame:
-        """Every ``file`` that compaction has replaced, for a retention job to remove."""
+    def superseded(self) -> list[str]:
+        """The files that compaction has replaced, for a retention job to remove.
+
+        These are names only, which Spark itself holds in memory for any scan of the archive.
+        """
         names = folders.child_names(self.spark, self._generations)
         lists = (f"{self._generations}/{name}/_replaced/files" for name in names)
-        return self.spark.read.schema("file STRING").parquet(*lists)
+        files = self.spark.read.schema("file STRING").parquet(*lists)
+        return [unquote(file) for file in files.toArrow()["file"].to_pylist()]
 
     def _rewrite(self, rows: DataFrame, moved: DataFrame, bins: int) -> None:
         """Write one file per bin, check the row counts, and only then let the files take over."""
@@ -131,12 +135,11 @@ class Archive:
         """The rows of all files in use, with their ``file`` and its ``file_bytes``."""
         if not folders.child_names(self.spark, self._generations):
             return self._load(self.path, [self.path])
-        # These are file names only, which Spark holds in memory for any scan.
-        replaced = {_file_name(row.file) for row in self.superseded().collect()}
+        replaced = set(map(_file_name, self.superseded()))
         scans = []
         for base in (self.path, self._generations):
             listed = self._load(base, [base]).inputFiles()
-            live = [unquote(file) for file in listed if _file_name(file) not in replaced]
+            live = [file for file in map(unquote, listed) if _file_name(file) not in replaced]
             scans.append(self._load(base, [base] if len(live) == len(listed) else live))
         return reduce(DataFrame.unionByName, scans)
 

@@ -66,12 +66,23 @@ class _Part(NamedTuple):
 _SEED = _Part(-1, -1)
 
 
+def _uncovered(parts: Sequence[_Part]) -> list[_Part]:
+    """The parts, oldest first, whose batches no wider part holds."""
+    live: list[_Part] = []
+    for part in sorted(parts, key=lambda part: (part.first, -part.last)):
+        if not live or part.first > live[-1].last:
+            live.append(part)
+    return live
+
+
 class BatchTable:
     """A table that takes numbered batches, each at most once, as ``foreachBatch`` needs.
 
     A batch costs only its own rows: it is written to a folder of its own, and ``merge`` combines
     the folders when the table is read. Without ``merge`` batches are simply appended. Every
     ``fan_in`` folders are folded into one, so their number grows with the logarithm of the batches.
+
+    An object lists the folders once, and then sees the table as it was plus its own writes.
     """
 
     def __init__(
@@ -87,14 +98,15 @@ class BatchTable:
         self.schema = StructType.fromDDL(schema)
         self._merge = merge
         self._fan_in = fan_in
+        self._live = _uncovered(self._parts())
 
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
-        return not self._parts()
+        return not self._live
 
     def next_batch(self) -> int:
         """The first batch number that has not been used."""
-        return max((part.last for part in self._parts()), default=_SEED.last) + 1
+        return max((part.last for part in self._live), default=_SEED.last) + 1
 
     def has(self, batch_id: int) -> bool:
         """Whether this batch, or a later one, has been applied."""
@@ -102,13 +114,13 @@ class BatchTable:
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        parts = self._live_parts()
+        parts = self._live
         rows = self._scan(parts)
         return (self._merged(rows) if len(parts) > 1 else rows).select(*self.schema.names)
 
     def read_newest(self) -> DataFrame:
         """The rows written by the last batch, which may include some that it folded in."""
-        return self._scan(self._live_parts()[-1:]).drop(BATCH)
+        return self._scan(self._live[-1:]).drop(BATCH)
 
     def seed(self, rows: DataFrame) -> None:
         """Write the rows that the table starts with, unless it has been started."""
@@ -123,7 +135,7 @@ class BatchTable:
         while (batch_id + 1) % (span * self._fan_in) == 0:
             span *= self._fan_in
         part = _Part(batch_id + 1 - span, batch_id)
-        if folded := [old for old in self._live_parts() if old.first >= part.first]:
+        if folded := [old for old in self._live if old.first >= part.first]:
             tagged = rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
             rows = self._merged(tagged.unionByName(self._scan(folded)))
         self._write(part, rows)
@@ -143,7 +155,8 @@ class BatchTable:
             self.commit(batch_id, rows)
             return
         with cached(rows):
-            known = join_lookup(self._scan(self._live_parts()), rows.select(*keys), keys, "left_semi")
+            stored = self._scan(self._live)
+            known = join_lookup(stored, rows.select(*keys), keys, "left_semi")
             current = self._merged(known).select(*self.schema.names)
             self.commit(batch_id, combine(current.unionByName(rows)))
 
@@ -162,20 +175,13 @@ class BatchTable:
 
     def superseded(self) -> list[str]:
         """The folders that are no longer read, for a retention job to remove."""
-        unused = set(self._parts()) - set(self._live_parts())
+        unused = set(self._parts()) - set(self._live)
         return [f"{self.path}/{part.name}" for part in sorted(unused)]
 
     def _parts(self) -> list[_Part]:
         names = folders.child_names(self.spark, self.path)
         return [_Part(*map(int, name.split("_"))) for name in names]
 
-    def _live_parts(self) -> list[_Part]:
-        live: list[_Part] = []
-        for part in sorted(self._parts(), key=lambda part: (part.first, -part.last)):
-            if not live or part.first > live[-1].last:
-                live.append(part)
-        return live
-
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
         schema = StructType([*self.schema.fields, StructField(BATCH, LongType())])
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{p.name}" for p in parts))
@@ -188,6 +194,7 @@ class BatchTable:
         batch = F.lit(part.last).cast("long").alias(BATCH)
         rows.select(*self.schema.names, batch).write.parquet(staged)
         folders.publish(self.spark, staged, f"{self.path}/{part.name}")
+        self._live = _uncovered([*self._live, part])
 
 
 class DailyTable:

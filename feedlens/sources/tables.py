@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from feedlens.operators.rows import in_range_of
 from feedlens.schemas import TABLE_SCHEMAS
@@ -26,7 +27,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read an input table. Jobs that parse or tokenise every row as they read it pass ``spread``."""
+    """Read an input table. Jobs that parse or tokenise every row at once pass ``spread``."""
     path = table_path(data_dir, name)
     rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
     return spread_small_file(rows, path) if spread else rows
@@ -37,6 +38,12 @@ def read_records(spark: SparkSession, data_dir: str, spread: bool = False) -> Da
     return read_table(spark, data_dir, "feed_records", spread)
 
 
+def append_to_table(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Add rows to an input table that is a folder, in its declared columns and types."""
+    declared = rows.to(StructType.fromDDL(TABLE_SCHEMAS[name]))
+    declared.hint("rebalance").write.mode("append").parquet(table_path(data_dir, name))
+
+
 def stream_files(
     spark: SparkSession, path: str, schema: str, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:

@@ -1,8 +1,10 @@
-"""Following stories and sources on the stream: sessions, silences, pickups and variety.
+"""Following stories and sources on the stream: catalog, sessions, silences, pickups and variety.
 
 A late message may change any earlier result, so none of these jobs drops input by a watermark.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from feedlens.operators import wire
 from feedlens.operators.analyses import flatten_window
 from feedlens.operators.rows import cached, join_lookup
 from feedlens.operators.sequences import with_running_max
+from feedlens.plans.stories import catalog_table, load_catalog, upsert_sightings
 from feedlens.schemas import HACKERNEWS, NEWS, REDDIT
 from feedlens.sources.results import BatchTable, latest_by, near_in_time
 from feedlens.streaming import runner
@@ -26,6 +29,18 @@ FORUMS = (REDDIT, HACKERNEWS)
 _TITLE_SKETCH_BITS = 14
 
 
+def start_catalog(
+    messages: DataFrame, folder: str, trigger: str = EVERY_MINUTE, stored: DataFrame | None = None
+) -> Output:
+    """Keep the story catalog current, starting from the stories of the ``stored`` records."""
+    table = catalog_table(messages.sparkSession, folder)
+    if stored is not None:
+        load_catalog(table, stored)
+    records = wire.decode(messages).select("source", "title", "content", "timestamp")
+    upsert = partial(upsert_sightings, table)
+    return runner.start_batches(records, "story_catalog", table, trigger, upsert)
+
+
 def spans(records: DataFrame, keys: list[str], gap: int) -> DataFrame:
     """First and last sighting of each key per period of ``gap`` seconds.
 
@@ -42,7 +57,7 @@ def spans(records: DataFrame, keys: list[str], gap: int) -> DataFrame:
 
 def join_sessions(story_spans: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Join each story's spans, which may overlap, unless over ``gap`` seconds lie between."""
-    in_order = Window.partitionBy("source", "title").orderBy("first_seen")
+    in_order = Window.partitionBy("title", "source").orderBy("first_seen")
     reached = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = story_spans.withColumn("starts", seconds_between(reached, "first_seen") > gap)
     numbered = marked.withColumn("session", F.count_if("starts").over(in_order))
@@ -168,7 +183,8 @@ def start_pickups(
         if not table.is_new():
             fresh = remembered.read_newest()
             nearby = context.where(near_in_time(fresh, "timestamp", reach + 1))
-            context = join_lookup(nearby, fresh.select("headline").distinct(), ["headline"], "left_semi")
+            headlines = fresh.select("headline").distinct()
+            context = join_lookup(nearby, headlines, ["headline"], "left_semi")
         table.commit(batch_id, pickups(context, reach))
 
     return runner.start_batches(sightings, "story_pickups", table, trigger, match)

@@ -19,6 +19,7 @@ _ODD_SOURCES = (
     *("__HIVE_DEFAULT_PARTITION__", "long" * 80),
 )
 _ODD_TIMES = (None, NAN, INF, -INF, 0.0, -0.5, -86400.0, 1e300, START * 1000.0, -6e10, 2.5e11)
+_CELLS = ('{"n":"1","m":" -2.5\\r"}', '{"n ":"","m":"n/a"}', '{"n":1}', '{"n":"1","n":"2"}', "[]")
 
 _UNREADABLE_VALUES = (
     *(None, "", " \t\n", "not json", "null", "5", '"text"', "[]", '[{"source":"reddit"}]'),
@@ -39,7 +40,8 @@ _UNUSUAL_VALUES = (
     '{"source":"news_api","timestamp":true,"extra":{"source":"nested"},"more":null}',
     '{"source":7,"title":12345,"content":true,"dataset_url":[1, "a b"],"timestamp":1741564806}',
     '{"source":"public_dataset","timestamp":1.741564807E9,"content":{"z": "\\u00e9", "a": "x y"}}',
-    '{"source":"public_dataset","timestamp":1741564808,"content":{"face": "\\ud83d\\ude42 \\\\uD8"}}',
+    '{"source":"public_dataset","timestamp":1741564808,'
+    '"content":{"face": "\\ud83d\\ude42 \\\\uD8"}}',
     '{"source":"wikipedia","title":"spelled \\\\uD83D out","timestamp":1741564809}',
 )
 
@@ -56,7 +58,6 @@ def wire_records(seed: int, size: int = 400) -> list[dict]:
     draw = random.Random(seed)
     titles = ["Pinned post of the week"] * 8 + [_text(draw, 5) for _ in range(30)]
     contents = [_text(draw, 12) for _ in range(40)]
-    cells = ('{"n":"1","m":" -2.5\\r"}', '{"n ":"","m":"n/a"}', '{"n":1}', '{"n":"1","n":"2"}', "[]")
     records = []
     for _ in range(size):
         source = draw.choice(_USUAL_SOURCES if draw.random() < 0.85 else _ODD_SOURCES)
@@ -64,14 +65,15 @@ def wire_records(seed: int, size: int = 400) -> list[dict]:
         row = record(seconds + draw.choice((0, 0, 0.25, -0.25)), source=source)
         row["producer_timestamp"] = draw.choice((None, START + seconds + 1.5, START + 9e4))
         if source == "public_dataset":
-            row |= {"dataset_url": draw.choice((None, "a.csv")), "content": draw.choice(cells)}
+            row |= {"dataset_url": draw.choice((None, "a.csv")), "content": draw.choice(_CELLS)}
         else:
             row |= {"title": draw.choice(titles), "content": draw.choice(contents)}
         records.append(row)
     for time, row in zip(_ODD_TIMES, records):
         records += [{**row, "timestamp": time}, {**row, "producer_timestamp": time}]
     records += [record(5, source=source, title="Tagged oddly") for source in _ODD_SOURCES]
-    records += [record(9, source="rss", title=f"Alpha{n // 2} Alpha{n // 2 + 1} {n}") for n in range(9)]
+    chained = (f"Alpha{n // 2} Alpha{n // 2 + 1} {n}" for n in range(9))
+    records += [record(9, source="rss", title=title) for title in chained]
     return records + draw.sample(records, 20)
 
 
@@ -94,7 +96,9 @@ def _listing_payloads(source: str) -> list[str | None]:
     def listing(items) -> dict:
         if source == "news_api":
             return {"articles": items}
-        return {"data": {"children": items}} if source == "reddit" else {"query": {"recentchanges": items}}
+        if source == "reddit":
+            return {"data": {"children": items}}
+        return {"query": {"recentchanges": items}}
 
     good = item(title="Harbor storm", content="Some text", user="ann")
     unusual = [
@@ -120,15 +124,17 @@ def _listing_payloads(source: str) -> list[str | None]:
 
 
 def _story_lists() -> list[str | None]:
-    lists = [[1, 2, 3], [3, 1, 3, 4], [], [9], [2, 5], [2, 6], [2, 7], [8, 1], list(range(40, 0, -1))]
-    lists += [list(range(10, 30)) + [5], [1, None], [1, "2"], [1, 2.5], [[1]], {"ids": [1]}, None]
+    lists = [[1, 2, 3], [3, 1, 3, 4], [], [9], [2, 5], [2, 6], [2, 7], [8, 1]]
+    lists += [list(range(40, 0, -1)), list(range(10, 30)) + [5]]
+    lists += [[1, None], [1, "2"], [1, 2.5], [[1]], {"ids": [1]}, None]
     return [*map(json.dumps, lists), "[1, 2", "[1] x", "", None]
 
 
 def _lookups(fetch_id: int, ids: count) -> list[tuple]:
     """Ids 5, 6 and 7 void a list, 4 and 9 are skipped, and the last try of 8 succeeds."""
     story = json.dumps({"title": f"Story {fetch_id % 3}", "text": "Body"})
-    tries = [(1, 200, story), (2, 200, "{}"), (3, 200, '{"title":null,"text":[1, "\\ud83d\\ude42"]}')]
+    unusual = '{"title":null,"text":[1, "\\ud83d\\ude42"]}'
+    tries = [(1, 200, story), (2, 200, "{}"), (3, 200, unusual)]
     tries += [(4, 404, story), (5, None, None), (6, 200, "null"), (7, 200, story[:-3])]
     tries += [(8, None, None), (8, 200, story), *((n, 200, story) for n in range(10, 41))]
     return [(next(ids), fetch_id, item, START + item / 4, *reply) for item, *reply in tries]
@@ -141,7 +147,8 @@ def _landing() -> dict[str, list]:
     for source in (*types, "unregistered"):
         listed = source if source in types[:3] else "news_api"
         payloads = _story_lists() if source == "hackernews" else _listing_payloads(listed)
-        requests += [(source, 200, payload) for payload in payloads[: 99 if source in types[:4] else 2]]
+        answered = payloads if source in types[:4] else payloads[:2]
+        requests += [(source, 200, payload) for payload in answered]
         requests += [(source, status, payloads[0]) for status in (None, 204, 399, 400, 599, 600)]
     draw.shuffle(requests)
 

@@ -30,6 +30,8 @@ def test_produce_process_compact_and_show(spark, run, awkward_dir, tmp_path):
     run("produce", awkward_dir, topic, tmp_path / "report", "--once", "--batch-size", 5)
     assert "reddit_analysis, batch 0" in run("process", topic, results, archive, "--once")
     assert "files_after" in run("compact", archive)
+    replaced = run("superseded", "parquet_sink", archive).splitlines()
+    assert all(str(archive) in path for path in replaced)
     assert "record_count" in run("show", "stats_analysis", results / "stats_analysis")
 
     pools = expected_of("polling_cycle_report", awkward_dir)["pool_size"].to_pylist()
@@ -48,10 +50,12 @@ def test_replay_and_follow(spark, run, awkward_dir, tmp_path):
 
 def test_batch_commands(spark, run, awkward_dir, tmp_path):
     run("run", "trending_words", awkward_dir, "--output", tmp_path / "trends")
-    assert_rows(spark.read.parquet(f"{tmp_path}/trends"), expected_of("trending_words", awkward_dir))
+    trends = spark.read.parquet(f"{tmp_path}/trends")
+    assert_rows(trends, expected_of("trending_words", awkward_dir))
 
     run("backfill", awkward_dir, tmp_path / "stats", "--day", "2025-03-11")
-    assert [path.name for path in tmp_path.glob("stats/*/event_date=*")] == ["event_date=2025-03-11"]
+    days = [path.name for path in tmp_path.glob("stats/*/event_date=*")]
+    assert days == ["event_date=2025-03-11"]
 
     (tmp_path / "lines.txt").write_text("hello hello")
     assert "|hello|2 " in run("word-count", tmp_path / "lines.txt", tmp_path / "counts")

@@ -171,7 +171,8 @@ def test_related_words_come_from_the_same_planted_subject(spark):
     planted = [[f"{letter}word{n}" for n in range(15)] for letter in "abcdef"]
     filler = [f"filler{n}" for n in range(10)]
     texts = [" ".join(draw.choices(draw.choice(planted) + filler, k=12)) for _ in range(1500)]
-    records = [record(title=text) for text in texts[:500]] + [record(content=t) for t in texts[500:]]
+    records = [record(title=text) for text in texts[:500]]
+    records += [record(content=text) for text in texts[500:]]
     odd = [record(), record(title="", content="a"), record(title="once only")]
     vectors = word_vectors.learn_vectors(stored_records(spark, records + odd))
     rows = rows_of(word_vectors.nearest_words(vectors))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedlens.operators.rows import sample_per_group
 from feedlens.plans import daily, producer, storage
-from feedlens.schemas import TABLE_SCHEMAS, WIRE_FIELDS
+from feedlens.schemas import DATASET, TABLE_SCHEMAS, WIRE_FIELDS
 from feedlens.sources.tables import LANDING_TABLES, Landing, read_records
 from feedlens.sources.topics import FolderTopic
 from feedlens.streaming import ingest, runner
@@ -40,7 +40,7 @@ def finite(number):
 def assert_drawn_from_pools(sent, folder: str) -> None:
     """Small pools are sent whole and in order, and larger ones as 50 different records."""
     pooled = expected_of("ingest_with_fallback", folder).to_pylist()
-    pooled.sort(key=lambda row: (row["source"] == "public_dataset", row["fetch_id"], row["position"]))
+    pooled.sort(key=lambda row: (row["source"] == DATASET, row["fetch_id"], row["position"]))
     pools, batches = defaultdict(list), defaultdict(list)
     for row in pooled:
         pools[row["cycle_id"]].append(tuple(row[name] for name in SENT_FIELDS))
@@ -89,7 +89,7 @@ def test_rules_are_parameters_and_the_totals_are_reported(spark, tmp_path, caplo
     assert "3 cycles, of which 2 fell back and 1 sent nothing; 4 messages sent" in caplog.text
     values = [json.loads(row.value) for row in topic.read(spark).collect()]
     stamps = {"timestamp": 2.0, "producer_timestamp": 9.5}
-    assert {"source": "public_dataset", "dataset_url": "a.csv", "content": {"a": "1"}, **stamps} in values
+    assert {"source": DATASET, "dataset_url": "a.csv", "content": {"a": "1"}, **stamps} in values
 
 
 def test_the_continuous_producer_sends_each_cycle_once(spark, awkward_dir, tmp_path):
@@ -167,7 +167,8 @@ def test_a_run_that_is_not_ready_writes_nothing(spark, tmp_path):
     folder = Path(write_tables(tmp_path / "landing"))
     (folder / "story_items.parquet").unlink()
     pq.write_table(arrow_table("url STRING", []), folder / "feed_endpoints.parquet")
-    with pytest.raises(daily.NotReadyError, match="lacks source_type; there is no table at .*story"):
+    problems = "lacks source_type; there is no table at .*story"
+    with pytest.raises(daily.NotReadyError, match=problems):
         daily.run_daily(spark, str(folder), f"{tmp_path}/output")
     assert not (tmp_path / "output").exists()
 

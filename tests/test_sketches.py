@@ -106,6 +106,8 @@ def test_distinct_titles_on_the_stream(spark, folder):
     groups = defaultdict(list)
     for time, row in dated(folder):
         groups[time.replace(minute=0, second=0, microsecond=0), row["source"]].append(row["title"])
-    expected = {key: (len(found), about(len(set(found) - {None, ""}))) for key, found in groups.items()}
+    expected = {
+        key: (len(found), about(len(set(found) - {None, ""}))) for key, found in groups.items()
+    }
     rows = rows_of(stories.stream_approx_distinct_titles(spark, folder))
     assert len(rows) == len(expected) and {(row[0], row[2]): row[3:] for row in rows} == expected

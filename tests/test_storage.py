@@ -7,8 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlens.operators import wire
-from feedlens.plans import storage
-from feedlens.plans.stories import StoryCatalog
+from feedlens.plans import storage, stories
 from feedlens.sources import folders, topics
 from feedlens.sources.archive import Archive
 from feedlens.sources.results import BatchTable, latest_by
@@ -67,10 +66,10 @@ def test_merging_the_same_messages_again_inserts_nothing(spark, awkward_dir, tmp
 
 def test_the_catalog_takes_each_batch_once(spark, awkward_dir, tmp_path):
     sightings = wire.decode(read_table(spark, awkward_dir, "feed_messages"))
-    catalog = StoryCatalog(spark, str(tmp_path))
-    catalog.load(read_records(spark, awkward_dir))
+    catalog = stories.catalog_table(spark, str(tmp_path))
+    stories.load_catalog(catalog, read_records(spark, awkward_dir))
     for batch in (0, 1, 1, 0):
-        catalog.upsert(sightings.where(F.col("message_id") % 2 == batch), batch)
+        stories.upsert_sightings(catalog, batch, sightings.where(F.col("message_id") % 2 == batch))
     assert_rows(catalog.read(), expected_of("upsert_story_catalog", awkward_dir))
 
 
@@ -107,7 +106,7 @@ def test_one_source_is_read_from_its_own_files_alone(archive, tmp_path):
 def test_compaction_changes_no_row_and_can_be_repeated(spark, archive):
     before = rows_of(archive.read())
     assert_rows(archive.compact().select("files_before", "files_after"), [(4, 1)] * 5)
-    assert len(archive.read().inputFiles()) == 5 and archive.superseded().count() == 20
+    assert len(archive.read().inputFiles()) == 5 and len(archive.superseded()) == 20
     assert_rows(archive.compact().select("files_before", "files_after"), [(1, 1)] * 5)
     assert_rows(archive.read(), before)
 
@@ -164,8 +163,8 @@ def test_a_stream_keeps_filling_a_compacted_archive(spark, tmp_path):
         feed.start_archive(topic.stream(spark), folder, AVAILABLE_NOW).finish()
         if number == 1:
             assert_rows(archive.compact(), [("a", 2, 1)])
-            for row in archive.superseded().collect():
-                Path(row.file.removeprefix("file:")).unlink()
+            for file in archive.superseded():
+                Path(file.removeprefix("file:")).unlink()
     assert archive.read("a").select("message_id").distinct().count() == archive.read().count() == 3
     with pytest.raises(ValueError, match="filled by a stream"):
         archive.append(archive.read())
@@ -174,7 +173,8 @@ def test_a_stream_keeps_filling_a_compacted_archive(spark, tmp_path):
 def test_a_named_delivery_is_sent_once(spark, tmp_path):
     topic = FolderTopic(str(tmp_path))
     for days in (["mon"], ["mon", "tue"]):
-        sent = frame(spark, "value STRING, day STRING", [(f"{day} of {len(days)}", day) for day in days])
+        rows = [(f"{day} of {len(days)}", day) for day in days]
+        sent = frame(spark, "value STRING, day STRING", rows)
         topic.send(sent.select("*", topics.headers_from("day")), F.col("day"))
     found = topic.read(spark).select("value", topics.header("day", "STRING"))
     assert_rows(found, [("mon of 1", "mon"), ("tue of 2", "tue")])
@@ -182,7 +182,8 @@ def test_a_named_delivery_is_sent_once(spark, tmp_path):
 
 def test_topic_addresses():
     assert topic_at("s3a://feeds/topic") == FolderTopic("s3a://feeds/topic")
-    assert topic_at("kafka://one:9092,two:9092") == KafkaTopic("one:9092,two:9092", "web-data-stream")
+    servers = "one:9092,two:9092"
+    assert topic_at(f"kafka://{servers}") == KafkaTopic(servers, "web-data-stream")
     topic = topic_at("kafka://one:9092/feeds?startingOffsets=earliest")
     assert topic.read_options()["subscribe"] == topic.write_options()["topic"] == "feeds"
     assert topic.read_options()["startingOffsets"] == "earliest"
@@ -203,7 +204,8 @@ def test_kafka_defaults():
 def test_messages_survive_the_shape_of_the_kafka_connector(spark):
     sent = frame(spark, "value STRING, seq INT", [('{"title":"é🙂"}', 4)])
     rows = topics.to_kafka(sent.select("value", topics.headers_from("seq")))
-    assert rows.dtypes == [("value", "binary"), ("headers", "array<struct<key:string,value:binary>>")]
+    headers = "array<struct<key:string,value:binary>>"
+    assert rows.dtypes == [("value", "binary"), ("headers", headers)]
     brokered = rows.withColumns(
         {
             "partition": F.lit(2),

@@ -45,6 +45,7 @@ FINAL_RESULTS = {
     "validation": "quarantine_bad_messages",
     "resend_filter": "stream_drop_resent_messages",
     "topic_health": "stream_topic_health",
+    "story_catalog": "upsert_story_catalog",
     "story_sessions": "stream_story_sessions",
     "silences": "stream_source_silences",
     "story_pickups": "stream_story_pickups",
@@ -91,6 +92,7 @@ def interrupted(spark, awkward_dir, tmp_path_factory):
             "parquet_sink": {"clock": arrival_clock()},
             "stats_analysis": {"clock": arrival_clock()},
             "word_totals": {"stored": read_records(session, awkward_dir)},
+            "story_catalog": {"stored": read_records(session, awkward_dir)},
         }.get(name, {})
         for portion in range(3):
             deliver(folder / "topic", rows[portion::3])
@@ -125,7 +127,8 @@ def test_validation_puts_every_message_in_exactly_one_output(spark, interrupted,
 def test_a_response_that_lands_again_later_gives_its_records_once(spark, awkward_dir, tmp_path):
     responses = pq.read_table(f"{awkward_dir}/api_responses.parquet")
     lookups = pq.read_table(f"{awkward_dir}/story_items.parquet")
-    land(tmp_path / "feed_endpoints.parquet", pq.read_table(f"{awkward_dir}/feed_endpoints.parquet"))
+    endpoints = pq.read_table(f"{awkward_dir}/feed_endpoints.parquet")
+    land(tmp_path / "feed_endpoints.parquet", endpoints)
     for portion in (responses.slice(0, 90), responses.slice(60)):
         own = [fetch_id in portion["fetch_id"] for fetch_id in lookups["fetch_id"]]
         land(tmp_path / "story_items.parquet", lookups.filter(own))
@@ -135,7 +138,8 @@ def test_a_response_that_lands_again_later_gives_its_records_once(spark, awkward
 
 
 def test_a_late_message_joins_two_sessions(spark, tmp_path):
-    first, late = ([record(s, source="a", title="T") for s in times] for times in ((0, 3600), (1800,)))
+    seen = partial(record, source="a", title="T")
+    first, late = [seen(0), seen(3600)], [seen(1800)]
     assert list(run_in_steps(spark, stories.start_sessions, tmp_path, first, late)) == [
         [("a", "T", at(0), at(0), 1), ("a", "T", at(3600), at(3600), 1)],
         [("a", "T", at(0), at(3600), 3)],
@@ -143,7 +147,8 @@ def test_a_late_message_joins_two_sessions(spark, tmp_path):
 
 
 def test_an_alert_is_raised_closed_and_withdrawn(spark, tmp_path):
-    steps = [record(0, source="a"), record(901)], [record(1000, source="a")], [record(900, source="a")]
+    seen = partial(record, source="a")
+    steps = [seen(0), record(901)], [seen(1000)], [seen(900)]
     assert list(run_in_steps(spark, stories.start_silence_alerts, tmp_path, *steps)) == [
         [("a", at(0), None)],
         [("a", at(0), at(1000))],
@@ -191,7 +196,8 @@ def test_closed_windows_count_all_but_late_messages(spark, awkward_dir, tables):
 def test_late_records_count_unless_a_limit_is_set(spark, tmp_path):
     steps = [[record(seconds, source="a")] for seconds in (0, 7200, 30)]
     for name, limit, expected in (("all", None, [2, 1]), ("limited", "10 minutes", [1, 1])):
-        *_, rows = run_in_steps(spark, SOURCE_STATS.start, tmp_path / name, *steps, late_limit=limit)
+        start = partial(SOURCE_STATS.start, late_limit=limit)
+        *_, rows = run_in_steps(spark, start, tmp_path / name, *steps)
         assert [row[3] for row in rows] == expected
 
 
@@ -259,6 +265,15 @@ def test_the_main_job_has_its_own_pace_for_each_output(spark, tmp_path):
     assert seconds == {**dict.fromkeys(outputs, 60), **fast}
 
 
+def test_results_are_not_resumed_on_another_input(spark, tmp_path):
+    deliver(tmp_path / "topic", [])
+    messages = FolderTopic(f"{tmp_path}/topic").stream(spark)
+    places = (f"{tmp_path}/results", f"{tmp_path}/archive")
+    feed.start_feed(messages, *places, shown_rows=0, parse_once=True)
+    with pytest.raises(ValueError, match="was started with parse_once=True"):
+        feed.start_feed(messages, *places)
+
+
 def test_one_failure_stops_all_outputs(spark, tmp_path):
     deliver(tmp_path / "topic", message_rows([record(0, source="reddit")]))
     messages = FolderTopic(f"{tmp_path}/topic").stream(spark)

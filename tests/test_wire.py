@@ -24,7 +24,11 @@ DECODED = {
         "source": "a",
         "producer_timestamp": 2.0,
     },
-    '{"title":5,"content":true,"timestamp":1e3}': {"title": "5", "content": "true", "timestamp": 1e3},
+    '{"title":5,"content":true,"timestamp":1e3}': {
+        "title": "5",
+        "content": "true",
+        "timestamp": 1e3,
+    },
     '{"content":{"z": "\\u00e9\\n", "a": [1, null]}}': {"content": '{"z":"é\\n","a":[1,null]}'},
     '{"content":["\\ud83d\\ude42", "\\\\uD83D"]}': {"content": '["🙂","\\\\uD83D"]'},
     '{"content":"[\\"\\\\uD83D\\\\uDE42\\"]"}': {"content": '["\\uD83D\\uDE42"]'},
