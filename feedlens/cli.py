@@ -1,6 +1,7 @@
 """The command line. Each command is one call into the library."""
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -23,6 +24,9 @@ Command = Callable[[SparkSession, Arguments], DataFrame | None]
 
 _MEGABYTE = 1024 * 1024
 
+# How a job's parameter of each type is read from text.
+_READERS = {int: int, float: float, str: str, date: date.fromisoformat}
+
 
 def _rules(args: Arguments) -> producer.BatchRules:
     return producer.BatchRules(args.batch_size, args.fallback_threshold, args.seed)
@@ -108,9 +112,21 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
     storage.backfill_stats(read_records(spark, args.data_dir), args.folder, args.day)
 
 
+def _job_parameters(job: catalog.Job, settings: Sequence[str]) -> dict[str, object]:
+    """``NAME=VALUE`` texts as keyword arguments, each of the type that the job declares."""
+    declared = inspect.signature(job).parameters.values()
+    optional = [one for one in declared if one.default is not one.empty]
+    readers = {one.name: _READERS[one.annotation] for one in optional if one.annotation in _READERS}
+    texts = dict(setting.partition("=")[::2] for setting in settings)
+    if unknown := texts.keys() - readers.keys():
+        raise SystemExit(f"{job.__name__} takes {sorted(readers)}, not {sorted(unknown)}")
+    return {name: readers[name](text) for name, text in texts.items()}
+
+
 def _run(spark: SparkSession, args: Arguments) -> DataFrame | None:
     """Run a job over a folder of input tables, and print or store its result."""
-    result = catalog.jobs()[args.job](spark, args.data_dir)
+    job = catalog.jobs()[args.job]
+    result = job(spark, args.data_dir, **_job_parameters(job, args.set))
     return result if args.output is None else result.write.parquet(args.output)
 
 
@@ -145,6 +161,7 @@ _ARGUMENTS = {
     "--producers": {"type": int, "default": 1, "help": "how many cycles share the endpoints"},
     "--send-time": {"type": float, "help": "epoch seconds to stamp instead of the wall clock"},
     "--file-mb": {"type": int, "default": DEFAULT_FILE_BYTES // _MEGABYTE, "help": "target size"},
+    "--set": {"action": "append", "default": [], "help": "a parameter of the job, as NAME=VALUE"},
     "--output": {"help": "a new folder for the whole result, as Parquet"},
 }
 
@@ -179,7 +196,7 @@ def _parser() -> argparse.ArgumentParser:
     add("replay", _replay, "data_dir", "topic", "--send-time")
     add("compact", _compact, "folder", "--file-mb")
     add("backfill", _backfill, "data_dir", "folder", "--day")
-    add("run", _run, "data_dir", "--output", jobs=list(catalog.jobs()))
+    add("run", _run, "data_dir", "--set", "--output", jobs=list(catalog.jobs()))
     return parser
 
 

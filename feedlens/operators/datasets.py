@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from feedlens.functions.json_text import bind
 from feedlens.functions.text import UNICODE_WHITE_SPACE
 from feedlens.operators.replies import request_failed
-from feedlens.operators.rows import computed_once, once_per
+from feedlens.operators.rows import once_per
 from feedlens.schemas import DATASET
 
+_LINES_PER_BLOCK = 5000
+
 
 def landed_texts(files: DataFrame) -> DataFrame:
     """The successful downloads, with their stripped body as ``text``. Copies are still there."""
@@ -21,11 +23,6 @@ def landed_texts(files: DataFrame) -> DataFrame:
     return usable.select("download_id", "cycle_id", "url", "fetch_time", text)
 
 
-def downloads(files: DataFrame) -> DataFrame:
-    """``landed_texts`` with one row per download."""
-    return once_per(landed_texts(files), "download_id")
-
-
 def header_line(text: Column | str) -> Column:
     """The first line of a file."""
     return F.substring_index(text, "\n", 1)
@@ -57,37 +54,63 @@ def record_counts(files: DataFrame) -> DataFrame:
 
 
 def dataset_records(files: DataFrame) -> DataFrame:
-    """One record per line of ``downloads`` that has as many fields as its header.
+    """One record per line of a download that has as many fields as its header.
 
     The content is a JSON object from header name to cell. A repeated name keeps its first place
     and its last cell.
     """
-    layout = F.col("layout")
-    laid_out = computed_once(files, layout=bind(F.split(header_line("text"), ","), _layout))
-    lines = numbered_lines(laid_out, "cycle_id", "download_id", "url", "fetch_time", "layout")
-    kept = lines.where((F.col("position") > 0) & (field_count("line") == layout["fields"]))
-    cells = bind(
-        F.split("line", ","),
-        lambda row: F.transform(layout["places"], lambda place: F.element_at(row, place)),
-    )
-    return kept.select(
+    layout, lines = F.col("layout"), F.col("lines")
+    blocks = _line_blocks(files).withColumn("layout", bind(F.split("header", ","), _layout))
+
+    def content(line: Column) -> Column:
+        cells = bind(F.split(line, ","), lambda row: _cells_at(row, layout["places"]))
+        fits = field_count(line) == layout["fields"]
+        return F.when(fits, F.to_json(F.map_from_arrays(layout["names"], cells)))
+
+    contents = F.posexplode(F.transform(F.split(lines, "\n"), content)).alias("index", "content")
+    records = blocks.select("*", contents).select(
         "cycle_id",
         "download_id",
-        "position",
+        (F.col("first_line") + F.col("index")).alias("position"),
         F.lit(DATASET).alias("source"),
         F.col("url").alias("dataset_url"),
-        F.to_json(F.map_from_arrays(layout["names"], cells)).alias("content"),
+        "content",
         F.col("fetch_time").alias("timestamp"),
     )
+    return records.where((F.col("position") > 0) & F.col("content").isNotNull())
+
+
+def _line_blocks(files: DataFrame) -> DataFrame:
+    """Each download once, as blocks of ``lines`` from ``first_line`` on, with its ``header``.
+
+    The shuffle that removes the copies also deals the blocks of a long file out to many tasks.
+    """
+
+    def cut(lines: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(lines), F.lit(_LINES_PER_BLOCK))
+        parts = F.transform(starts, lambda start: F.slice(lines, start, _LINES_PER_BLOCK))
+        return F.transform(parts, lambda part: F.array_join(part, "\n"))
+
+    is_long = separator_count("text", "\n") >= _LINES_PER_BLOCK
+    texts = F.when(is_long, bind(F.split("text", "\n"), cut)).otherwise(F.array("text"))
+    headed = landed_texts(files).withColumn("header", header_line("text"))
+    blocks = headed.select("*", F.posexplode(texts).alias("block", "lines")).drop("text")
+    once = once_per(blocks, "download_id", "block")
+    return once.withColumn("first_line", F.col("block") * _LINES_PER_BLOCK)
 
 
 def _layout(header: Column) -> Column:
-    """A header's distinct names and, counted from the end of a line, the last place of each."""
+    """A header's distinct names and, if some repeat, the last place of each from a line's end."""
     names = F.array_distinct(header)
-    places = bind(
+    last_places = bind(
         F.reverse(header),
         lambda backwards: F.transform(
             names, lambda name: -F.array_position(backwards, name).cast("int")
         ),
     )
+    places = F.when(F.size(names) < F.size(header), last_places)
     return F.struct(F.size(header).alias("fields"), names.alias("names"), places.alias("places"))
+
+
+def _cells_at(row: Column, places: Column) -> Column:
+    return F.coalesce(F.transform(places, lambda place: F.element_at(row, place)), row)

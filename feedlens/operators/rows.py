@@ -7,14 +7,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def once_per(rows: DataFrame, key: str) -> DataFrame:
-    """Keep one of the rows that share ``key``, which must all be copies of each other.
+def once_per(rows: DataFrame, *keys: str) -> DataFrame:
+    """Keep one of the rows that share ``keys``, which must all be copies of each other.
 
-    Copies are merged before the shuffle. The other columns travel as one struct, so consumers
-    that need different columns still share that shuffle and the work that led up to it.
+    Copies are merged before the shuffle, and only the keys are ever compared.
     """
-    rest = F.struct(*(name for name in rows.columns if name != key))
-    return rows.groupBy(key).agg(F.first(rest).alias("rest")).select(key, "rest.*")
+    rest = (F.first(name).alias(name) for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*rest)
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -163,9 +163,9 @@ def field_usage(messages: DataFrame) -> DataFrame:
         F.when(json_text.is_string(tag), tag.cast("string")).otherwise(as_decoded).alias("source"),
         "fields",
     )
-    types = F.transform_values("fields", lambda _, value: json_text.json_type(value))
-    keys = tagged.select("source", "arrived_at", F.explode(types).alias("field", "json_type"))
-    return keys.groupBy("source", "field", "json_type").agg(
+    entries = tagged.select("source", "arrived_at", F.explode("fields").alias("field", "value"))
+    json_type = json_text.json_type(F.col("value")).alias("json_type")
+    return entries.groupBy("source", "field", json_type).agg(
         F.col("field").isin(*WIRE_FIELDS).alias("declared"),
         F.count("*").alias("messages"),
         F.min("arrived_at").alias("first_arrival"),

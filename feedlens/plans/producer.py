@@ -79,14 +79,14 @@ class Pools:
         """Take each cycle's API records, plus its CSV records if the APIs gave too few.
 
         Payloads are parsed once, for both the counts and the records. Only the files of cycles
-        that fall back are split into lines.
+        that fall back are turned into records.
         """
         answers = replies.api_replies(landing.responses, landing.endpoints, landing.lookups)
         answers = folders.checkpointed(answers.select("cycle_id", "fetch_id", "source", "items"))
         cycles = folders.checkpointed(_sized_cycles(landing, answers, fallback_threshold))
 
         starved = cycles.where("fell_back").select("cycle_id")
-        files = datasets.downloads(landing.files.join(starved, "cycle_id", "left_semi"))
+        files = landing.files.join(starved, "cycle_id", "left_semi")
         fallback = datasets.dataset_records(files).withColumnRenamed("download_id", "fetch_id")
         from_apis = replies.reply_records(answers, "cycle_id")
         return cls(cycles, from_apis.unionByName(fallback, allowMissingColumns=True))

@@ -25,6 +25,9 @@ _SESSION_SETTINGS = {
     **_SHARED_GENERATED_CODE,
 }
 
+# With a file open per source, a task need not sort its rows before it writes the archive.
+_STREAM_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 # Window state holds every word of every window, which outgrows the heap of an executor.
 _CLUSTER_STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -72,9 +75,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in unset streaming settings while a query starts; the query keeps its own copy."""
     if is_local(spark):
-        wanted = {**_LOCAL_STREAM_SETTINGS, _PARTITIONS: str(shuffle_partitions(spark))}
+        partitions = {_PARTITIONS: str(shuffle_partitions(spark))}
+        wanted = _STREAM_SETTINGS | _LOCAL_STREAM_SETTINGS | partitions
     else:
-        wanted = _CLUSTER_STREAM_SETTINGS
+        wanted = _STREAM_SETTINGS | _CLUSTER_STREAM_SETTINGS
     unset = [key for key in wanted if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, wanted[key])

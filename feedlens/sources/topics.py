@@ -4,6 +4,7 @@ Both kinds take messages with a JSON ``value`` and a map of ``headers``, and bot
 ``MESSAGE_SCHEMA``, so no job needs to know which one it works on.
 """
 
+import logging
 import uuid
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
@@ -17,6 +18,8 @@ from feedlens.schemas import TABLE_SCHEMAS
 from feedlens.sources import folders
 from feedlens.sources.tables import DEFAULT_BATCH_BYTES, spread_small_file, stream_files, table_path
 
+log = logging.getLogger(__name__)
+
 MESSAGE_SCHEMA = f"{TABLE_SCHEMAS['feed_messages']}, headers MAP<STRING, STRING>"
 
 # The topic that producers and consumers use unless told otherwise.
@@ -148,7 +151,9 @@ class FolderTopic:
         )
         delivered = set(folders.child_names(spark, self.path))
         for name in folders.child_names(spark, staged):
-            if name not in delivered:
+            if name in delivered:
+                log.warning("%s already has %s, which is not sent again", self.path, name)
+            else:
                 folders.publish(spark, f"{staged}/{name}", f"{self.path}/{name}")
 
     def replay(self, messages: DataFrame, portions: int) -> Iterator[int]:

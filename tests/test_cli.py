@@ -61,5 +61,12 @@ def test_batch_commands(spark, run, awkward_dir, tmp_path):
     assert "|hello|2 " in run("word-count", tmp_path / "lines.txt", tmp_path / "counts")
 
 
+def test_a_job_takes_its_parameters_from_the_command_line(run, awkward_dir):
+    forecast = run("run", "forecast_source_volume", awkward_dir, "--set", "day=2025-03-12")
+    assert "2025-03-12" in forecast and "2025-03-09" not in forecast
+    with pytest.raises(SystemExit, match=r"takes \['seed', 'size'\], not \['rows'\]"):
+        run("run", "sample_records", awkward_dir, "--set", "rows=5")
+
+
 def test_a_daily_run_without_input_says_so(run, tmp_path):
     assert "not ready: there is no table" in run("daily", tmp_path, tmp_path / "out", status=1)

@@ -77,7 +77,9 @@ def downloads(spark, *bodies):
     return frame(spark, "dataset_files", rows * 2)
 
 
-def test_csv_files_are_split_naively(spark):
+@pytest.mark.parametrize("lines_per_block", [1, 2, 5000])
+def test_csv_files_are_split_naively(spark, monkeypatch, lines_per_block):
+    monkeypatch.setattr(datasets, "_LINES_PER_BLOCK", lines_per_block)
     files = downloads(
         spark, 'a,b,c\n4,5\n"x,y",6\n7,,\n\n', "a,b\r\n1,2\r\n", "b,a,b\n1,2,3", "a\n\n2", "", None
     )
@@ -89,8 +91,10 @@ def test_csv_files_are_split_naively(spark):
         (3, 1, '{"a":""}'),
         (3, 2, '{"a":"2"}'),
     ]
-    found = datasets.dataset_records(datasets.downloads(files))
+    found = datasets.dataset_records(files)
     assert_rows(found.select("download_id", "position", "content"), expected)
+    counts = datasets.record_counts(files).drop("cycle_id")
+    assert_rows(counts, enumerate([2, 1, 1, 2, 0]))
 
 
 def test_dropped_csv_lines_go_to_quarantine(spark, tmp_path):

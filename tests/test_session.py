@@ -41,3 +41,12 @@ def test_state_survives_restarts_under_the_cluster_settings(spark, awkward_dir,
     monkeypatch.setattr(session, "is_local", lambda _: False)
     expected = expected_of("resume_feed_stream", awkward_dir)
     assert_rows(resume_feed_stream(spark, awkward_dir), expected)
+
+
+def test_a_stream_gets_a_scheduler_pool_unless_the_caller_chose_one(spark):
+    def pool() -> str | None:
+        return spark.sparkContext.getLocalProperty("spark.scheduler.pool")
+
+    with session.scheduler_pool(spark, "outer"), session.scheduler_pool(spark, "inner"):
+        assert pool() == "outer"
+    assert pool() is None
