@@ -5,8 +5,9 @@ ranges of (keys, order) of about equal size, so a hot key spans many slices even
 carry the same time. The window then runs inside each slice. Only the rows on the edges of a slice
 meet the rest of their key, and there are at most two of those per slice.
 
-Every plan is a single chain over one range shuffle. Nothing reads the slices twice, so it does not
-matter that Spark picks their bounds from a random sample.
+Every plan is a single chain after one range shuffle. Nothing reads the slices twice, so it does not
+matter that Spark picks their bounds from a random sample. The later shuffles send each slice on to
+one task of its own, which keeps the tasks even and makes few, large blocks.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,21 +16,34 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feedlens.operators.rows import join_lookup
+from feedlens.session import shuffle_partitions
 
-_SLICE = "_slice"
+_SLICE, _ON_EDGE, _TASK = _ROUTING = ("_slice", "_on_edge", "_task")
 
 
 def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    return rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+    return _slices_together(ranges.withColumn(_SLICE, F.spark_partition_id()))
+
+
+def _slices_together(rows: DataFrame) -> DataFrame:
+    """Prepares for ``_inside``: one slice per task."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), _SLICE)
 
 
 def _inside(keys: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(_SLICE, *keys)
+    return Window.partitionBy(*keys, _SLICE)
+
+
+def _edges_together(rows: DataFrame, keys: Sequence[str], on_edge: Column) -> DataFrame:
+    """Prepares for ``_across``: a key's edge rows meet, and all others stay with their slice."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    task = F.when(on_edge, F.pmod(F.hash(F.lit(0), *keys), tasks)).otherwise(F.col(_SLICE))
+    return rows.withColumns({_ON_EDGE: on_edge, _TASK: task}).repartitionById(tasks, _TASK)
 
 
-def _across(keys: Sequence[str], on_edge: Column) -> WindowSpec:
-    """Brings the edge rows of a key together and leaves all other rows with their slice."""
-    return Window.partitionBy(*keys, F.when(~on_edge, F.col(_SLICE)))
+def _across(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys, _ON_EDGE, _TASK)
 
 
 def with_previous(
@@ -44,9 +58,9 @@ def with_previous(
     local = _sliced(rows, keys, order).withColumns(
         {"previous": F.lag(value).over(inside), "_last": F.lead(_SLICE).over(inside).isNull()}
     )
-    across = _across(keys, F.col("previous").isNull() | F.col("_last")).orderBy(*order)
-    previous = F.coalesce("previous", F.lag(value).over(across))
-    return local.withColumn("previous", previous).drop(_SLICE, "_last")
+    edged = _edges_together(local, keys, F.col("previous").isNull() | F.col("_last"))
+    previous = F.coalesce("previous", F.lag(value).over(_across(keys).orderBy(*order)))
+    return edged.withColumn("previous", previous).drop(*_ROUTING, "_last")
 
 
 def with_running_max(
@@ -82,10 +96,11 @@ def _with_running(
         {name: aggregate(value).over(inside), "_last": F.lead(_SLICE).over(inside).isNull()}
     )
     last = F.col("_last")
-    earlier = _across(keys, last).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    fetched = local.withColumn("_carried", F.when(last, aggregate(F.col(name)).over(earlier)))
+    earlier = _across(keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.when(last, aggregate(F.col(name)).over(earlier))
+    fetched = _slices_together(_edges_together(local, keys, last).withColumn("_carried", carried))
     total = combine(F.col(name), F.max("_carried").over(_inside(keys)))
-    return fetched.withColumn(name, total).drop(_SLICE, "_last", "_carried")
+    return fetched.withColumn(name, total).drop(*_ROUTING, "_last", "_carried")
 
 
 def collapse_runs(
@@ -114,7 +129,7 @@ def collapse_runs(
         _sliced(rows.select(*keys, *order, value, *sums), keys, order)
         .withColumns({"_starts": starts_run(inside), "next": F.lead(place).over(inside)})
         .withColumns({"_piece": F.sum("_starts").over(inside), "length": F.lit(1)})
-        .groupBy(_SLICE, *keys, "_piece")
+        .groupBy(*keys, _SLICE, "_piece")
         .agg(
             F.first(value).alias(value),
             F.min(place).alias("first"),
@@ -125,8 +140,8 @@ def collapse_runs(
     )
 
     # The first and last pieces of the slices tell how many runs precede each slice.
-    edged = pieces.withColumn("_on_edge", (piece == 1) | F.col("next").isNull())
-    across = _across(keys, F.col("_on_edge")).orderBy(_SLICE, "_piece")
+    edged = _edges_together(pieces, keys, (piece == 1) | F.col("next").isNull())
+    across = _across(keys).orderBy(_SLICE, "_piece")
     stitched = edged.withColumns(
         {
             "_starts": F.when(piece == 1, starts_run(across)).otherwise(piece - 1),
@@ -134,7 +149,8 @@ def collapse_runs(
         }
     ).withColumn("_before", F.when(piece == 1, F.sum("_starts").over(across) - 1))
 
-    numbered = stitched.withColumn("run", F.max("_before").over(_inside(keys)) + piece)
+    run = F.max("_before").over(_inside(keys)) + piece
+    numbered = _slices_together(stitched).withColumn("run", run)
     return numbered.groupBy(*keys, "run").agg(
         F.first(value).alias(value),
         F.min("first").alias("first"),
