@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from feedlens.functions import json_text
 from feedlens.functions.json_text import TEXT_FIELDS, TYPED_FIELDS, bind
 from feedlens.functions.reuse import built_once
-from feedlens.operators.rows import computed_once, once_per
+from feedlens.functions.text import ASCII_WHITE_SPACE
+from feedlens.operators.rows import computed_once, fits_broadcast, once_per
 from feedlens.schemas import API_SOURCES, HACKERNEWS, NEWS, REDDIT, WIKIPEDIA
 
 # How many ids at the top of a ranked story list are looked up.
@@ -118,11 +119,22 @@ def answered(responses: DataFrame, endpoints: DataFrame, sources: Sequence[str])
     return responses.where(~request_failed()).join(wanted, "url")
 
 
+def answered_once(responses: DataFrame, endpoints: DataFrame, sources: Sequence[str]) -> DataFrame:
+    """``answered`` without the copies, for one shuffle of the payloads at any size of registry."""
+    wanted = answered(responses, endpoints, sources)
+    if fits_broadcast(endpoints):
+        return once_per(wanted, "fetch_id")
+    # Only ids take part in the join by url, and meet their payloads where the copies are merged.
+    types = wanted.select("fetch_id", "source").distinct()
+    return once_per(responses.where(~request_failed()), "fetch_id").join(types, "fetch_id")
+
+
 @built_once
 def _leading_ids(size: int) -> Column:
     """The first ids of the ``payload``, or null if it is not an array of integers."""
+    is_array = F.ltrim("payload", F.lit(ASCII_WHITE_SPACE)).startswith("[")
     return bind(
-        json_text.document(F.col("payload"), "ARRAY<BIGINT>"),
+        F.when(is_array, json_text.document(F.col("payload"), "ARRAY<BIGINT>")),
         lambda ids: F.when(F.forall(ids, F.isnotnull), F.slice(ids, 1, size)),
     )
 
@@ -137,16 +149,19 @@ def _story() -> Column:
 def front_pages(
     responses: DataFrame, endpoints: DataFrame, size: int = FRONT_PAGE_SIZE
 ) -> DataFrame:
-    """One row per successful request for a story list, with its leading ``ids``."""
-    lists = answered(responses, endpoints, [HACKERNEWS])
-    return once_per(lists.select(*REQUEST_COLUMNS, _leading_ids(size).alias("ids")), "fetch_id")
+    """One row per successful request for a story list, with its leading ``ids``.
+
+    The ids are taken where the responses are read, so no payload is shuffled.
+    """
+    lists = answered(responses.withColumn("ids", _leading_ids(size)), endpoints, [HACKERNEWS])
+    return once_per(lists.select(*REQUEST_COLUMNS, "ids"), "fetch_id")
 
 
 def listing_replies(
     responses: DataFrame, endpoints: DataFrame, sources: Sequence[str] = tuple(LISTINGS)
 ) -> DataFrame:
     """The replies of listing endpoints. A payload that landed many times is parsed once."""
-    requests = once_per(answered(responses, endpoints, sources), "fetch_id")
+    requests = answered_once(responses, endpoints, sources)
     parsed = computed_once(requests, items=per_listing(Listing.items, sources))
     return parsed.select(*REQUEST_COLUMNS, "items")
 

@@ -69,6 +69,12 @@ def portion_number(rows: DataFrame, order: Column, portions: int) -> Column:
     return sum(((order > end).cast("int") for end in ends[:-1]), F.lit(0))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark estimates the rows to be within its size limit for a broadcast join."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

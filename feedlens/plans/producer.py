@@ -1,7 +1,7 @@
 """The producer: each polling cycle's landed replies become one batch of messages on the topic."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -68,11 +68,12 @@ class Pools:
     """What the polling cycles have to choose from.
 
     ``cycles`` has each cycle's ``api_records``, its ``pool_size`` and whether it ``fell_back``.
-    ``offered`` has the records by ``cycle_id``, still with those of cycles that are not known.
+    ``answers`` has the API replies, and ``fallback`` the CSV records of the cycles that need them.
     """
 
     cycles: DataFrame
-    offered: DataFrame
+    answers: DataFrame
+    fallback: DataFrame
 
     @classmethod
     def gather(cls, landing: Landing, fallback_threshold: int = FALLBACK_THRESHOLD) -> "Pools":
@@ -88,12 +89,17 @@ class Pools:
         starved = cycles.where("fell_back").select("cycle_id")
         files = landing.files.join(starved, "cycle_id", "left_semi")
         fallback = datasets.dataset_records(files).withColumnRenamed("download_id", "fetch_id")
-        from_apis = replies.reply_records(answers, "cycle_id")
-        return cls(cycles, from_apis.unionByName(fallback, allowMissingColumns=True))
+        return cls(cycles, answers, fallback)
+
+    def offered(self) -> DataFrame:
+        """The records by ``cycle_id``, still with those of cycles that are not known."""
+        from_apis = replies.reply_records(self.answers, "cycle_id")
+        return from_apis.unionByName(self.fallback, allowMissingColumns=True)
 
     def records(self) -> DataFrame:
         """One row per record in the pool of a cycle."""
-        return self.offered.join(self.cycles, "cycle_id", "left_semi")
+        known = self.answers.join(self.cycles, "cycle_id", "left_semi")
+        return replace(self, answers=known).offered()
 
     def draw(self, batch_size: int = BATCH_SIZE, seed: int = 0) -> DataFrame:
         """Every cycle's messages: a uniform draw from its pool, stamped with its send time.
@@ -101,7 +107,7 @@ class Pools:
         They are numbered in ``seq``, API records before CSV records and then as they were fetched.
         """
         place = ["is_fallback", "fetch_id", "position"]
-        offered = self.offered.withColumn("is_fallback", F.col("source") == DATASET)
+        offered = self.offered().withColumn("is_fallback", F.col("source") == DATASET)
         drawn = sample_per_group(offered, ["cycle_id"], place, batch_size, seed)
         in_order = Window.partitionBy("cycle_id").orderBy(*place)
         batches = drawn.withColumn("seq", F.row_number().over(in_order))
@@ -162,7 +168,7 @@ def sampling_loss(pools: Pools, batch_size: int = BATCH_SIZE) -> DataFrame:
 
     Every count downstream of the topic is too low by the factor ``sent_share``.
     """
-    counts = pools.offered.groupBy("cycle_id", "source").count()
+    counts = pools.offered().groupBy("cycle_id", "source").count()
     # This window holds one row per source.
     pool_size = F.sum("count").over(Window.partitionBy("cycle_id"))
     chances = counts.withColumn("chance", F.least(batch_size / pool_size, F.lit(1)))
