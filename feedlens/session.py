@@ -20,6 +20,8 @@ _SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark remove the checkpoint of an intermediate result once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One batch of all eight streams needs more generated classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     **_SHARED_GENERATED_CODE,

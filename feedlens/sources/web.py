@@ -29,7 +29,7 @@ Get = Callable[[str], Reply]
 
 
 def http_get(url: str) -> Reply:
-    """Request a url. Nothing is raised, and no scheme but HTTP and HTTPS is followed."""
+    """Request an HTTP or HTTPS url. Nothing is raised, and any other url gets no reply."""
     if not url.lower().startswith(("http://", "https://")):
         return None, None
     try:

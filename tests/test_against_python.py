@@ -5,6 +5,7 @@ The damaged texts are made up for the tests, by random edits to those of the sha
 
 import json
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -35,7 +36,7 @@ def with_one_value_replaced(value, draw: random.Random):
 
 def damaged(text: str | None, draw: random.Random, share: float) -> str | None:
     """Some texts with another value in one place, or with a splinter at a structural character."""
-    marks = [place for place, character in enumerate(text or "") if character in '{}[]":']
+    marks = [mark.start() for mark in re.finditer(r'[{}\[\]":]', text or "")]
     if not marks or draw.random() > share:
         return text
     if draw.random() < 0.5 and loaded(text) is not None:

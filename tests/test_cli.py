@@ -1,5 +1,7 @@
 """The command line, on the session of the tests."""
 
+from pathlib import Path
+
 import pytest
 
 from feedlens import catalog, cli
@@ -25,6 +27,11 @@ def test_every_job_is_listed_with_its_purpose(run):
     assert [name for name, _ in lines] == list(catalog.jobs())
 
 
+def test_every_job_is_described_in_the_guide():
+    guide = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
+    assert [name for name in catalog.jobs() if f"`{name}`" not in guide] == []
+
+
 def test_produce_process_compact_and_show(spark, run, awkward_dir, tmp_path):
     topic, results, archive = (tmp_path / name for name in ("topic", "results", "archive"))
     run("produce", awkward_dir, topic, tmp_path / "report", "--once", "--batch-size", 5)
