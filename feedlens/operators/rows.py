@@ -3,9 +3,11 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+_BYTES_PER_FIELD = 8
+
 
 def once_per(rows: DataFrame, *keys: str) -> DataFrame:
     """Keep one of the rows that share ``keys``, which must all be copies of each other.
@@ -71,8 +73,21 @@ def portion_number(rows: DataFrame, order: Column, portions: int) -> Column:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark estimates the rows to be within its size limit for a broadcast join."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= _broadcast_limit(rows.sparkSession)
+
+
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Count narrow rows of fixed width, and mark them for broadcast if they are few enough.
+
+    This is for a checkpoint, whose size Spark does not know when it plans a join.
+    """
+    size = rows.count() * _BYTES_PER_FIELD * (len(rows.columns) + 1)
+    return F.broadcast(rows) if size <= _broadcast_limit(rows.sparkSession) else rows
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def join_lookup(

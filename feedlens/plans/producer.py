@@ -2,13 +2,14 @@
 
 import logging
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.times import utc_date
 from feedlens.operators import datasets, replies, wire
-from feedlens.operators.rows import sample_per_group
+from feedlens.operators.rows import broadcast_if_few, sample_per_group
 from feedlens.schemas import DATASET, WIRE_FIELDS
 from feedlens.sources import folders
 from feedlens.sources.tables import Landing, read_records
@@ -68,12 +69,12 @@ class Pools:
     """What the polling cycles have to choose from.
 
     ``cycles`` has each cycle's ``api_records``, its ``pool_size`` and whether it ``fell_back``.
-    ``answers`` has the API replies, and ``fallback`` the CSV records of the cycles that need them.
+    ``answers`` has the parsed API replies, and ``files`` the landed CSV downloads.
     """
 
     cycles: DataFrame
     answers: DataFrame
-    fallback: DataFrame
+    files: DataFrame
 
     @classmethod
     def gather(cls, landing: Landing, fallback_threshold: int = FALLBACK_THRESHOLD) -> "Pools":
@@ -85,20 +86,23 @@ class Pools:
         answers = replies.api_replies(landing.responses, landing.endpoints, landing.lookups)
         answers = folders.checkpointed(answers.select("cycle_id", "fetch_id", "source", "items"))
         cycles = folders.checkpointed(_sized_cycles(landing, answers, fallback_threshold))
+        return cls(cycles, answers, landing.files)
 
-        starved = cycles.where("fell_back").select("cycle_id")
-        files = landing.files.join(starved, "cycle_id", "left_semi")
-        fallback = datasets.dataset_records(files).withColumnRenamed("download_id", "fetch_id")
-        return cls(cycles, answers, fallback)
+    @cached_property
+    def cycles_to_join(self) -> DataFrame:
+        """The cycles as one side of a join, which spares the other a shuffle if they are few."""
+        return broadcast_if_few(self.cycles)
 
     def offered(self) -> DataFrame:
         """The records by ``cycle_id``, still with those of cycles that are not known."""
+        files = self.files.join(self.cycles_to_join.where("fell_back"), "cycle_id", "left_semi")
+        fallback = datasets.dataset_records(files).withColumnRenamed("download_id", "fetch_id")
         from_apis = replies.reply_records(self.answers, "cycle_id")
-        return from_apis.unionByName(self.fallback, allowMissingColumns=True)
+        return from_apis.unionByName(fallback, allowMissingColumns=True)
 
     def records(self) -> DataFrame:
         """One row per record in the pool of a cycle."""
-        known = self.answers.join(self.cycles, "cycle_id", "left_semi")
+        known = self.answers.join(self.cycles_to_join, "cycle_id", "left_semi")
         return replace(self, answers=known).offered()
 
     def draw(self, batch_size: int = BATCH_SIZE, seed: int = 0) -> DataFrame:
@@ -112,7 +116,7 @@ class Pools:
         in_order = Window.partitionBy("cycle_id").orderBy(*place)
         batches = drawn.withColumn("seq", F.row_number().over(in_order))
         stamped = wire.encode(
-            batches.join(self.cycles, "cycle_id"), F.col("send_time"), nest_datasets=True
+            batches.join(self.cycles_to_join, "cycle_id"), F.col("send_time"), nest_datasets=True
         )
         headers = headers_from("run_date", "cycle_id", "seq", "pool_size")
         return stamped.select("value", headers, "run_date")
@@ -174,7 +178,7 @@ def sampling_loss(pools: Pools, batch_size: int = BATCH_SIZE) -> DataFrame:
     chances = counts.withColumn("chance", F.least(batch_size / pool_size, F.lit(1)))
     expected = F.sum(F.col("count") * F.col("chance"))
     return (
-        chances.join(pools.cycles.select("cycle_id", "run_date"), "cycle_id")
+        chances.join(pools.cycles_to_join, "cycle_id")
         .groupBy("run_date", "source")
         .agg(
             F.sum("count").alias("gathered"),

@@ -39,6 +39,7 @@ _CLUSTER_STREAM_SETTINGS = {
 }
 
 # A local disk renames atomically, keeps checksums itself, and is listed faster than a job starts.
+# Its files also open so fast that tasks are better filled by bytes than by their number of files.
 _LOCAL_STREAM_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing."
@@ -46,6 +47,7 @@ _LOCAL_STREAM_SETTINGS = {
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.sql.files.openCostInBytes": "32k",
     **_SHARED_GENERATED_CODE,
 }
 

@@ -75,8 +75,8 @@ class Archive:
     def compact(self, file_bytes: int = DEFAULT_FILE_BYTES) -> DataFrame:
         """Pack each source's small files into files of about ``file_bytes``.
 
-        Files that are large enough are not read. Returns ``files_before`` and ``files_after`` for
-        each source folder.
+        Of a file that is large enough only the footer is read. Returns ``files_before`` and
+        ``files_after`` for each source folder.
         """
         rows = self._scan()
         files = folders.checkpointed(_packed(rows, file_bytes))
@@ -132,7 +132,7 @@ class Archive:
         return filed.withColumn("source", original).select(*self.columns)
 
     def _scan(self) -> DataFrame:
-        """The rows of all files in use, with their ``file`` and its ``file_bytes``."""
+        """The rows of all files in use, with their ``file``, its ``file_bytes`` and ``row``."""
         if not folders.child_names(self.spark, self._generations):
             return self._load(self.path, [self.path])
         replaced = set(map(_file_name, self.superseded()))
@@ -150,14 +150,16 @@ class Archive:
             "full_source",
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_size").alias("file_bytes"),
+            F.col("_metadata.row_index").alias("row"),
         )
 
 
 def _packed(rows: DataFrame, file_bytes: int) -> DataFrame:
-    """One row per file: its ``count`` of rows, its ``bin`` if small, and whether it ``moves``."""
+    """One row per file: whether it ``moves`` and, if small, its ``bin`` and ``count`` of rows."""
     size = F.col("file_bytes")
     small = F.when(size < file_bytes, size)
     filled = F.sum(small).over(Window.partitionBy("source").orderBy("file_bytes", "file")) - small
-    files = rows.groupBy("source", "file", "file_bytes").count()
+    needed = rows.where((size < file_bytes) | (F.col("row") == 0))
+    files = needed.groupBy("source", "file", "file_bytes").count()
     binned = files.withColumn("bin", F.floor(filled / file_bytes))
     return binned.withColumn("moves", F.count("bin").over(Window.partitionBy("source", "bin")) > 1)

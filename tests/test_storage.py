@@ -123,6 +123,11 @@ def test_compaction_aims_at_the_target_size(archive, tmp_path):
     assert_rows(archive.read(), before)
 
 
+def test_files_that_are_large_enough_stay_as_they_are(archive):
+    assert_rows(archive.compact(file_bytes=1).select("files_before", "files_after"), [(4, 4)] * 5)
+    assert archive.superseded() == []
+
+
 def test_an_interrupted_compaction_leaves_the_archive_whole(archive, monkeypatch):
     def die(*_):
         raise InterruptedError
