@@ -67,7 +67,8 @@ def _process(spark: SparkSession, args: Arguments) -> None:
 
 def _daily(spark: SparkSession, args: Arguments) -> DataFrame:
     """Check, produce, process and archive one day or all days, then stop."""
-    return daily.run_daily(spark, args.data_dir, args.folder, args.day, _rules(args))
+    totals = daily.run_daily(spark, args.data_dir, args.folder, args.day, _rules(args))
+    return totals.orderBy("run_date")
 
 
 def _word_count(spark: SparkSession, args: Arguments) -> DataFrame:

@@ -59,7 +59,7 @@ def dataset_records(files: DataFrame) -> DataFrame:
     The content is a JSON object from header name to cell. A repeated name keeps its first place
     and its last cell.
     """
-    layout, lines = F.col("layout"), F.col("lines")
+    layout = F.col("layout")
     blocks = _line_blocks(files).withColumn("layout", bind(F.split("header", ","), _layout))
 
     def content(line: Column) -> Column:
@@ -67,8 +67,8 @@ def dataset_records(files: DataFrame) -> DataFrame:
         fits = field_count(line) == layout["fields"]
         return F.when(fits, F.to_json(F.map_from_arrays(layout["names"], cells)))
 
-    contents = F.posexplode(F.transform(F.split(lines, "\n"), content)).alias("index", "content")
-    records = blocks.select("*", contents).select(
+    contents = F.posexplode(F.transform(F.split("lines", "\n"), content))
+    records = blocks.select("*", contents.alias("index", "content")).select(
         "cycle_id",
         "download_id",
         (F.col("first_line") + F.col("index")).alias("position"),
@@ -113,4 +113,5 @@ def _layout(header: Column) -> Column:
 
 
 def _cells_at(row: Column, places: Column) -> Column:
+    """The cells at ``places``, or all of them if that is null."""
     return F.coalesce(F.transform(places, lambda place: F.element_at(row, place)), row)

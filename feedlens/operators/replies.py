@@ -170,7 +170,8 @@ def listed_stories(pages: DataFrame, lookups: DataFrame) -> DataFrame:
     """One row per id of ``front_pages``, with the ``story`` and ``outcome`` of its last lookup.
 
     The outcome is found, not_looked_up, refused (a status other than 200), no_reply or bad_body.
-    A list without ids keeps one row, as empty_list or bad_list. Only these lookups are parsed.
+    A list without ids keeps one row, as empty_list or bad_list. Earlier tries, and lookups of ids
+    that are not on the page, are never parsed.
     """
     listed = pages.select(
         "fetch_id",

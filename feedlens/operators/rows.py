@@ -6,8 +6,15 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedlens.session import unless_set
+
 _BYTES_PER_FIELD = 8
 
+# Without this a small batch would be cached, and then written, as one piece per shuffle partition.
+_MERGE_SMALL_CACHED_PARTITIONS = {
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"
+}
+
 
 def once_per(rows: DataFrame, *keys: str) -> DataFrame:
     """Keep one of the rows that share ``keys``, which must all be copies of each other.
@@ -29,8 +36,10 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several actions use them."""
+    with unless_set(rows.sparkSession, _MERGE_SMALL_CACHED_PARTITIONS):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

@@ -19,14 +19,15 @@ def message_text() -> Column:
 
 
 def decode(messages: DataFrame) -> DataFrame:
-    """Add the six wire fields and ``event_time`` to messages.
+    """Add the six wire fields and ``event_time`` to messages, replacing columns of those names.
 
     No message is lost and none fails the job. One that does not begin with a complete JSON object
     gets nulls throughout; a time that is not a JSON number is null on its own.
     """
     parsed = messages.withColumn(_PARSED, json_text.parse(message_text(), WIRE_SCHEMA))
     time = event_time(F.col("_record.timestamp")).alias("event_time")
-    return computed_once(parsed, _record=_record()).select(*messages.columns, "_record.*", time)
+    kept = [name for name in messages.columns if name not in (*WIRE_FIELDS, "event_time")]
+    return computed_once(parsed, _record=_record()).select(*kept, "_record.*", time)
 
 
 @built_once

@@ -1,7 +1,7 @@
 """Session settings that suit the jobs, applied only where the user has not chosen otherwise."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,9 +27,6 @@ _SESSION_SETTINGS = {
     **_SHARED_GENERATED_CODE,
 }
 
-# With a file open per source, a task need not sort its rows before it writes the archive.
-_STREAM_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
-
 # Window state holds every word of every window, which outgrows the heap of an executor.
 _CLUSTER_STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -76,16 +73,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in unset streaming settings while a query starts; the query keeps its own copy."""
-    if is_local(spark):
-        partitions = {_PARTITIONS: str(shuffle_partitions(spark))}
-        wanted = _STREAM_SETTINGS | _LOCAL_STREAM_SETTINGS | partitions
-    else:
-        wanted = _STREAM_SETTINGS | _CLUSTER_STREAM_SETTINGS
-    unset = [key for key in wanted if spark.conf.get(key, None) is None]
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in those of the settings that the user has not chosen, and take them back afterwards."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, wanted[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
@@ -93,6 +85,13 @@ def stream_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def stream_defaults(spark: SparkSession) -> AbstractContextManager[None]:
+    """The streaming settings, for the moment in which a query starts and takes its own copy."""
+    if not is_local(spark):
+        return unless_set(spark, _CLUSTER_STREAM_SETTINGS)
+    return unless_set(spark, _LOCAL_STREAM_SETTINGS | {_PARTITIONS: str(shuffle_partitions(spark))})
+
+
 @contextmanager
 def scheduler_pool(spark: SparkSession, name: str) -> Iterator[None]:
     """Give the queries started inside a pool of their own, unless the caller has chosen one."""

@@ -6,7 +6,7 @@ step. Starting a query again on the same output resumes it.
 
 import logging
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -26,18 +26,34 @@ EVERY_HALF_MINUTE = "30 seconds"
 _WATCH_SECONDS = 1
 
 
-@dataclass(frozen=True)
+@dataclass
 class Output:
     """A running query and the way to read what it has written so far."""
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
+    _logged_batch: int = field(default=-1, init=False)
 
     def finish(self) -> DataFrame:
         """Wait until the query ends and return its output."""
         supervise([self])
         return self.read()
 
+    def log_progress(self) -> None:
+        """Log the batches finished since the last call, with what they dropped as late."""
+        if not log.isEnabledFor(logging.INFO):
+            return
+        for progress in self.query.recentProgress:
+            if progress.batchId > self._logged_batch and "addBatch" in progress.durationMs:
+                self._logged_batch = progress.batchId
+                log.info(
+                    "%s batch %d: %d input rows, %d groups dropped as late",
+                    progress.name,
+                    progress.batchId,
+                    progress.numInputRows,
+                    sum(state.numRowsDroppedByWatermark for state in progress.stateOperators),
+                )
+
 
 def start(
     spark: SparkSession, writer: DataStreamWriter, name: str, folder: str, trigger: str
@@ -87,42 +103,25 @@ def start_upserting(aggregate: DataFrame, name: str, table: BatchTable, trigger:
 
 def supervise(outputs: Iterable[Output], until: Iterable[Output] | None = None) -> None:
     """Wait for all outputs, or for those in ``until``. If any fails, stop all and raise."""
-    queries = [output.query for output in outputs]
-    awaited = queries if until is None else [output.query for output in until]
-    reported: dict[str, int] = {}
+    outputs = list(outputs)
+    awaited = [output.query for output in (outputs if until is None else until)]
     try:
         while True:
             active = [query for query in awaited if query.isActive]
-            for query in queries:
-                if (error := query.exception()) is not None:
+            for output in outputs:
+                if (error := output.query.exception()) is not None:
                     raise error
-                _report_progress(query, reported)
+                output.log_progress()
             if not active:
                 return
             active[0].awaitTermination(_WATCH_SECONDS)
     except BaseException as error:
-        log.error("stopping all %d queries: %s", len(queries), error)
-        for query in queries:
-            query.stop()
+        log.error("stopping all %d queries: %s", len(outputs), error)
+        for output in outputs:
+            output.query.stop()
         raise
 
 
-def _report_progress(query: StreamingQuery, reported: dict[str, int]) -> None:
-    """Log the batches finished since the last call, with what they dropped as late."""
-    if not log.isEnabledFor(logging.INFO):
-        return
-    for progress in query.recentProgress:
-        if progress.batchId > reported.get(query.id, -1) and "addBatch" in progress.durationMs:
-            reported[query.id] = progress.batchId
-            log.info(
-                "%s batch %d: %d input rows, %d groups dropped as late",
-                query.name,
-                progress.batchId,
-                progress.numInputRows,
-                sum(state.numRowsDroppedByWatermark for state in progress.stateOperators),
-            )
-
-
 def run_on_recorded_topic(
     spark: SparkSession, data_dir: str, start_job: Callable[..., Output], **options
 ) -> DataFrame:

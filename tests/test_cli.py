@@ -5,8 +5,9 @@ from pathlib import Path
 import pytest
 
 from feedlens import catalog, cli
+from feedlens.schemas import TABLE_SCHEMAS
 from feedlens.sources.topics import FolderTopic
-from tests.support import assert_rows, expected_of, read_rows
+from tests.support import arrow_table, assert_rows, expected_of, land, read_rows
 
 
 @pytest.fixture
@@ -46,6 +47,15 @@ def test_produce_process_compact_and_show(spark, run, awkward_dir, tmp_path):
     assert archived.count() == sum(min(5, size) for size in pools)
 
 
+def test_a_poll_without_any_reply_still_lands_its_cycle(run, tmp_path):
+    registry = arrow_table(TABLE_SCHEMAS["feed_endpoints"], [("not a url", "reddit")])
+    land(tmp_path / "feed_endpoints.parquet", registry)
+    run("poll", tmp_path, "--dataset", "no url either", "--once")
+    for table in ("api_responses", "dataset_files"):
+        assert [row["status"] for row in read_rows(tmp_path, table)] == [None]
+    assert len(read_rows(tmp_path, "poll_cycles")) == 1
+
+
 def test_replay_and_follow(spark, run, awkward_dir, tmp_path):
     run("replay", awkward_dir, tmp_path / "topic", "--send-time", 5)
     run("follow", "topic_health", tmp_path / "topic", tmp_path / "health", "--once")

@@ -55,6 +55,15 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert_rows(table.read(), [("a", 1)])
 
 
+def test_a_small_batch_is_one_file_however_many_shuffle_partitions(spark, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", "100")
+    table = BatchTable(spark, str(tmp_path), "time DOUBLE")
+    for batch, size in enumerate((1, 500)):
+        rows = spark.range(size, numPartitions=1).select(F.col("id").cast("double").alias("time"))
+        table.insert_new(batch, rows.distinct(), ["time"], "time")
+    assert table.read().count() == 500 and len(table.read_newest().inputFiles()) == 1
+
+
 def test_merging_the_same_messages_again_inserts_nothing(spark, awkward_dir, tmp_path):
     messages = read_table(spark, awkward_dir, "feed_messages")
     store = storage.RecordStore(spark, str(tmp_path))

@@ -52,6 +52,11 @@ def test_bytes_that_are_not_utf8_do_not_fail_the_job(spark):
     assert_rows(wire.decode(raw).select("source", "timestamp"), [("a�", 1.0), (None, None)])
 
 
+def test_the_fetch_time_replaces_the_timestamp_of_the_broker(spark):
+    raw = frame(spark, "value STRING, timestamp BIGINT", [('{"timestamp":1}', 2)])
+    assert_rows(wire.enrich(wire.decode(raw)).select("timestamp"), [(1.0,)])
+
+
 def test_a_message_cut_anywhere_is_unreadable(spark):
     whole = '{"source":"a","timestamp":12,"content":{"k":["v"]},"title":"t"}'
     decoded = wire.decode(messages(spark, [whole[:end] for end in range(len(whole))]))
