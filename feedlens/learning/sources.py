@@ -108,4 +108,4 @@ def suggest_sources(records: DataFrame, holdout_from: int = HOLDOUT_FROM) -> Dat
 
 def classify_record_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each API source's wording and suggest a source for records that have none."""
-    return suggest_sources(read_records(spark, data_dir, spread=True))
+    return suggest_sources(read_records(spark, data_dir))

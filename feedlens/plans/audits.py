@@ -176,7 +176,7 @@ def field_usage(messages: DataFrame) -> DataFrame:
 def audit_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a table that says for every API request whether it gave records, and why not."""
     outcomes = response_outcomes(
-        read_table(spark, data_dir, "api_responses", spread=True),
+        read_table(spark, data_dir, "api_responses"),
         read_table(spark, data_dir, "feed_endpoints"),
         read_table(spark, data_dir, "story_items"),
     )
@@ -192,7 +192,7 @@ def audit_story_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 def salvage_voided_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the good items of replies that ingestion drops whole; set the bad ones aside."""
     return salvage(
-        read_table(spark, data_dir, "api_responses", spread=True),
+        read_table(spark, data_dir, "api_responses"),
         read_table(spark, data_dir, "feed_endpoints"),
         folders.work_folder(spark, "bad-items"),
     )
@@ -206,4 +206,4 @@ def audit_dataset_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the keys and JSON types that each source really sends, declared or not."""
-    return field_usage(read_table(spark, data_dir, "feed_messages", spread=True))
+    return field_usage(read_table(spark, data_dir, "feed_messages"))

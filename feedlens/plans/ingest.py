@@ -45,5 +45,5 @@ def ingest_dataset_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every recorded message into the six wire fields and an event time."""
-    messages = read_table(spark, data_dir, "feed_messages", spread=True)
+    messages = read_table(spark, data_dir, "feed_messages")
     return wire.decode(messages).select("message_id", *WIRE_FIELDS, "event_time")

@@ -226,6 +226,6 @@ def replay_records_to_topic(
 ) -> DataFrame:
     """Send all stored records to a folder topic again; return the messages read back."""
     topic = FolderTopic(folders.work_folder(spark, "topic"))
-    replay(read_records(spark, data_dir, spread=True), topic, send_time)
+    replay(read_records(spark, data_dir), topic, send_time)
     messages = wire.decode(topic.read(spark))
     return messages.select(header("record_id", "BIGINT"), "value", *WIRE_FIELDS)

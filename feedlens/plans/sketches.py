@@ -82,7 +82,7 @@ def heavy_words(records: DataFrame, share: float = 0.002) -> DataFrame:
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate vocabulary size per source and day from stored sketches that merge into totals."""
-    sketches = vocabulary_sketches(read_records(spark, data_dir, spread=True))
+    sketches = vocabulary_sketches(read_records(spark, data_dir))
     return vocabulary_sizes(folders.stored(sketches, folders.work_folder(spark, "vocabulary")))
 
 
@@ -93,4 +93,4 @@ def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the words that dominate each source without keeping a count for every word."""
-    return heavy_words(read_records(spark, data_dir, spread=True))
+    return heavy_words(read_records(spark, data_dir))

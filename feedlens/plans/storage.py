@@ -143,7 +143,7 @@ def merge_messages_into_archive(spark: SparkSession, data_dir: str) -> DataFrame
     """Backfill the stored records from the topic, inserting only what is not stored yet."""
     store = RecordStore(spark, folders.work_folder(spark, "store"))
     store.load(read_records(spark, data_dir))
-    store.merge(read_table(spark, data_dir, "feed_messages", spread=True))
+    store.merge(read_table(spark, data_dir, "feed_messages"))
     return store.read()
 
 

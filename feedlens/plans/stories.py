@@ -79,7 +79,7 @@ def upsert_story_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the story catalog from the stored records and upsert the topic's sightings."""
     catalog = catalog_table(spark, folders.work_folder(spark, "catalog"))
     load_catalog(catalog, read_records(spark, data_dir))
-    messages = read_table(spark, data_dir, "feed_messages", spread=True)
+    messages = read_table(spark, data_dir, "feed_messages")
     upsert_sightings(catalog, 0, wire.decode(messages))
     return catalog.read()
 

@@ -67,7 +67,7 @@ def volume_verdicts(records: DataFrame, factor: float = 2, margin: float = 5) ->
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many messages of each source would be late under several watermark delays."""
-    return lateness(read_table(spark, data_dir, "feed_messages", spread=True))
+    return lateness(read_table(spark, data_dir, "feed_messages"))
 
 
 def source_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

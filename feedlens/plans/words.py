@@ -139,12 +139,12 @@ def vocabulary_by_day(records: DataFrame) -> DataFrame:
 
 def top_words_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the 20 commonest content words of every 10-minute window."""
-    return window_leaders(read_records(spark, data_dir, spread=True))
+    return window_leaders(read_records(spark, data_dir))
 
 
 def top_source_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the 20 leading rows of each per-source word analysis."""
-    return source_leaders(read_records(spark, data_dir, spread=True))
+    return source_leaders(read_records(spark, data_dir))
 
 
 def content_words_custom_stop_list(spark: SparkSession, data_dir: str) -> DataFrame:

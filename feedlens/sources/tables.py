@@ -14,28 +14,20 @@ LANDING_TABLES = ("poll_cycles", "feed_endpoints", "api_responses", "story_items
 # A backlog is worked off in micro-batches of at most this size, so a failure repeats little work.
 DEFAULT_BATCH_BYTES = 256 * 1024**3
 
-# Spark does not split a file into pieces smaller than this.
-_SMALLEST_SPLIT = 4 * 1024 * 1024
-
-# For a smaller file, a shuffle costs more than the idle cores do.
-_WORTH_SPREADING = 256 * 1024
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read an input table. Jobs that parse or tokenise every row at once pass ``spread``."""
-    path = table_path(data_dir, name)
-    rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
-    return spread_small_file(rows, path) if spread else rows
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input table in its declared columns."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_records(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the records that earlier runs have stored."""
-    return read_table(spark, data_dir, "feed_records", spread)
+    return read_table(spark, data_dir, "feed_records")
 
 
 def append_to_table(rows: DataFrame, data_dir: str, name: str) -> None:
@@ -61,15 +53,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_files(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
 
 
-def spread_small_file(rows: DataFrame, path: str) -> DataFrame:
-    """Deal the rows out to all cores if ``path`` is one file too small for Spark to split so."""
-    size = folders.file_size(rows.sparkSession, path)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if size is None or not _WORTH_SPREADING < size < cores * _SMALLEST_SPLIT / 2:
-        return rows
-    return rows.repartition(cores, rows.columns[0])
-
-
 @dataclass(frozen=True)
 class Landing:
     """What the pollers have landed: their cycles, the endpoint registry and all replies."""

@@ -178,7 +178,7 @@ def resume_feed_stream(spark: SparkSession, data_dir: str, portions: int = 3) ->
     folder = folders.work_folder(spark, "resume")
     topic = FolderTopic(f"{folder}/topic")
     options = {"trigger": AVAILABLE_NOW, "clock": arrival_clock()}
-    for _ in topic.replay(read_table(spark, data_dir, "feed_messages", spread=True), portions):
+    for _ in topic.replay(read_table(spark, data_dir, "feed_messages"), portions):
         messages = topic.stream(spark)
         archive = start_archive(messages, f"{folder}/archive", **options)
         stats = SOURCE_STATS.start(messages, f"{folder}/stats", shown_rows=0, **options)

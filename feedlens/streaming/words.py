@@ -152,7 +152,7 @@ def stream_closed_window_words(spark: SparkSession, data_dir: str, portions: int
     folder = folders.work_folder(spark, "closed-windows")
     topic = FolderTopic(f"{folder}/topic")
     dropped = 0
-    for _ in topic.replay(read_table(spark, data_dir, "feed_messages", spread=True), portions):
+    for _ in topic.replay(read_table(spark, data_dir, "feed_messages"), portions):
         output = start_closed_windows(topic.stream(spark), f"{folder}/words", AVAILABLE_NOW)
         runner.supervise([output])
         dropped += dropped_as_late(output.query)
