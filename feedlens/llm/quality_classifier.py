@@ -199,4 +199,5 @@ def _gram_product(examples: DataFrame, space: LatentSpace) -> np.ndarray:
         yield ([product.tobytes()],)
 
     shares = map_batches(examples, share, "product BINARY").collect()
-    return sum(np.frombuffer(row.product) for row in shares).reshape(space.axes.shape)
+    products = (np.frombuffer(row.product).reshape(space.axes.shape) for row in shares)
+    return sum(products, np.zeros_like(space.axes))
