@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +20,10 @@ log = logging.getLogger(__name__)
 # Records processed from 8 March 2025, 00:00 UTC, are held out of the training.
 HOLDOUT_FROM = 1_741_392_000
 
-_MAX_FEATURES = 1 << 18
-_MIN_TEXTS_PER_FEATURE = 3
+HASH_WIDTH = 1 << 18
+
+# Most slots of a wide model stay empty, so the usual 1 for each would drown the real counts.
+_SMOOTHING = 0.1
 
 
 def _features() -> Column:
@@ -39,13 +41,13 @@ def _features() -> Column:
 
 @dataclass(frozen=True)
 class SourceClassifier:
-    """Naive Bayes over title and content. The model is bounded by its number of features."""
+    """Naive Bayes over title and content. Every token is hashed into a model of a fixed width."""
 
     labels: list[str]
     model: PipelineModel | None
 
     @classmethod
-    def fit(cls, labelled: DataFrame) -> "SourceClassifier":
+    def fit(cls, labelled: DataFrame, width: int = HASH_WIDTH) -> "SourceClassifier":
         """Learn from each distinct text once, giving every source the same total weight."""
         texts = labelled.select("source", "title", "content").distinct()
         with cached(texts.select("source", _features().alias("tokens"))) as examples:
@@ -55,13 +57,9 @@ class SourceClassifier:
             labels, total = sorted(sizes), sum(sizes.values())
             label = F.array_position(F.lit(labels), F.col("source")).cast("int") - 1
             weight = F.lit([total / len(labels) / sizes[name] for name in labels])[label]
-            vectorizer = CountVectorizer(
-                inputCol="tokens",
-                outputCol="features",
-                vocabSize=_MAX_FEATURES,
-                minDF=min(_MIN_TEXTS_PER_FEATURE, total),
-            )
-            stages = Pipeline(stages=[vectorizer, NaiveBayes(weightCol="weight")])
+            hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=width)
+            bayes = NaiveBayes(weightCol="weight", smoothing=_SMOOTHING)
+            stages = Pipeline(stages=[hashing, bayes])
             return cls(labels, stages.fit(examples.withColumns({"label": label, "weight": weight})))
 
     def predict(self, records: DataFrame) -> DataFrame:
@@ -86,7 +84,9 @@ def recall_by_source(predictions: DataFrame) -> DataFrame:
     return predictions.groupBy("source").agg(F.avg(hit.cast("int")).alias("recall"))
 
 
-def suggest_sources(records: DataFrame, holdout_from: int = HOLDOUT_FROM) -> DataFrame:
+def suggest_sources(
+    records: DataFrame, holdout_from: int = HOLDOUT_FROM, width: int = HASH_WIDTH
+) -> DataFrame:
     """Train on the API records processed before a time; predict the later and the untagged ones.
 
     The recall on the later ones is logged per source.
@@ -94,7 +94,7 @@ def suggest_sources(records: DataFrame, holdout_from: int = HOLDOUT_FROM) -> Dat
     labelled = F.col("source").isin(*API_SOURCES)
     held_out = F.col("processing_timestamp") >= holdout_from
     untagged = F.col("source").isNull() | (F.col("source") == "")
-    classifier = SourceClassifier.fit(records.where(labelled & ~held_out))
+    classifier = SourceClassifier.fit(records.where(labelled & ~held_out), width)
 
     role = F.when(untagged, "untagged").otherwise("holdout").alias("role")
     predicted = classifier.predict(records.where((labelled & held_out) | untagged))
@@ -106,6 +106,8 @@ def suggest_sources(records: DataFrame, holdout_from: int = HOLDOUT_FROM) -> Dat
     return predictions.drop("source")
 
 
-def classify_record_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_record_source(
+    spark: SparkSession, data_dir: str, holdout_from: int = HOLDOUT_FROM, width: int = HASH_WIDTH
+) -> DataFrame:
     """Learn each API source's wording and suggest a source for records that have none."""
-    return suggest_sources(read_records(spark, data_dir))
+    return suggest_sources(read_records(spark, data_dir), holdout_from, width)

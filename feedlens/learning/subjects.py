@@ -1,11 +1,13 @@
 """What the stories are about: clusters of texts and topics of words."""
 
+import numpy as np
 from pyspark.ml.clustering import LDA, KMeans
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, HashingTF, IndexToString
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.text import distinct_words
+from feedlens.operators.rows import top_ranked
 from feedlens.schemas import API_SOURCES
 from feedlens.session import shuffle_partitions
 from feedlens.sources.folders import checkpointed
@@ -13,12 +15,16 @@ from feedlens.sources.tables import read_records
 
 SUBJECTS = 12
 
-# Both models are this many numbers per subject, whatever the size of the feed.
-_HASHED_FEATURES = 1 << 14
-_TOPIC_VOCABULARY = 1 << 12
+# Every word is hashed into so many slots, so a model's size does not depend on that of the feed.
+CLUSTER_WIDTH = 1 << 14
+TOPIC_WIDTH = 1 << 16
 
-# Words in more than this share of the texts belong to no topic in particular.
-_BACKGROUND_SHARE = 0.1
+# K-means has converged when no centre moves by a greater cosine distance.
+TOLERANCE = 1e-6
+_UNTIL_CONVERGED = 2**31 - 1
+
+# Words in more than this share of the texts belong to no topic in particular, and weigh ever less.
+_BACKGROUND_SHARE = 0.05
 
 
 def story_texts(records: DataFrame) -> DataFrame:
@@ -37,41 +43,68 @@ def story_texts(records: DataFrame) -> DataFrame:
     return checkpointed(tokenised).where(F.size("words") > 0)
 
 
+def _hashing(width: int) -> HashingTF:
+    return HashingTF(inputCol="words", outputCol="features", numFeatures=width, binary=True)
+
+
 def cluster_texts(
-    texts: DataFrame, clusters: int = SUBJECTS, seed: int = 0, passes: int = 10
+    texts: DataFrame,
+    clusters: int = SUBJECTS,
+    seed: int = 0,
+    width: int = CLUSTER_WIDTH,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
-    """Add a ``cluster`` to each text by k-means on the cosine between hashed word sets."""
+    """Add a ``cluster`` to each text by k-means, to convergence, on the cosine of hashed word sets."""
     if texts.isEmpty():
         return texts.withColumn("cluster", F.lit(0))
-    hashing = HashingTF(
-        inputCol="words", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True
-    )
-    vectors = hashing.transform(texts)
+    vectors = _hashing(width).transform(texts)
     k_means = KMeans(
-        k=clusters, seed=seed, maxIter=passes, distanceMeasure="cosine", predictionCol="cluster"
+        k=clusters,
+        seed=seed,
+        maxIter=_UNTIL_CONVERGED,
+        tol=tolerance,
+        distanceMeasure="cosine",
+        predictionCol="cluster",
     )
     return k_means.fit(vectors).transform(vectors).drop("features")
 
 
-def _topic_vocabulary(texts: DataFrame, text_count: int, wanted: int) -> list[str]:
-    """The commonest words, without one-offs and background words if ``wanted`` others remain."""
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features")
-    vectorizer.setVocabSize(_TOPIC_VOCABULARY)
-    selective = {vectorizer.minDF: 2.0, vectorizer.maxDF: max(2.0, _BACKGROUND_SHARE * text_count)}
-    vocabulary = vectorizer.fit(texts, selective).vocabulary
-    return sorted(vocabulary if len(vocabulary) >= wanted else vectorizer.fit(texts).vocabulary)
+def _without_background(vectors: DataFrame) -> DataFrame:
+    """Scale down the slots that many texts share. All keep some weight, by one rule at any size."""
+    frequencies = IDF(inputCol="features").fit(vectors)
+    shares = np.array(frequencies.docFreq) / frequencies.numDocs
+    weights = (_BACKGROUND_SHARE / np.maximum(shares, _BACKGROUND_SHARE)) ** 2
+    scaling = ElementwiseProduct(scalingVec=weights, inputCol="features", outputCol="weighted")
+    return scaling.transform(vectors).select(F.col("weighted").alias("features"))
+
+
+def _slot_shares(texts: DataFrame, hashing: HashingTF) -> DataFrame:
+    """Every ``word`` with its ``slot`` and its ``share`` of all uses of that slot."""
+    uses = texts.select(F.explode("words").alias("word")).groupBy("word").count()
+    hashed = hashing.transform(uses.withColumn("words", F.array("word")))
+    slots = hashed.withColumn("slot", F.unwrap_udt("features")["indices"][0])
+    totals = slots.groupBy("slot").agg(F.sum("count").alias("total"))
+    share = (F.col("count") / F.col("total")).alias("share")
+    return slots.join(totals, "slot").select("word", "slot", share)
 
 
 def describe_topics(
-    texts: DataFrame, topics: int = SUBJECTS, size: int = 10, seed: int = 0, passes: int = 8
+    texts: DataFrame,
+    topics: int = SUBJECTS,
+    size: int = 10,
+    seed: int = 0,
+    passes: int = 8,
+    width: int = TOPIC_WIDTH,
 ) -> DataFrame:
-    """Learn topics by latent Dirichlet allocation; return each one's ``size`` likeliest words."""
-    text_count = texts.count()
-    if text_count == 0:
+    """Learn topics by latent Dirichlet allocation; return each one's ``size`` likeliest words.
+
+    Topics are learned over hashed slots, so every word takes part. A slot's probability is then
+    shared among its words by their use.
+    """
+    if texts.isEmpty():
         schema = "topic INT, rank INT, word STRING, weight DOUBLE"
         return texts.sparkSession.createDataFrame([], schema)
-    vocabulary = _topic_vocabulary(texts, text_count, topics * size)
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(texts)
+    hashing = _hashing(width)
     allocation = LDA(
         k=topics,
         seed=seed,
@@ -80,19 +113,30 @@ def describe_topics(
         learningOffset=1.0,
         optimizeDocConcentration=False,
     )
-    terms = F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("index", "term")
-    leading = allocation.fit(vectors).describeTopics(size).select("topic", terms)
-    naming = IndexToString(inputCol="termIndices", outputCol="word", labels=vocabulary)
-    return naming.transform(leading.select("*", "term.*")).select(
-        "topic", (F.col("index") + 1).alias("rank"), "word", F.col("termWeights").alias("weight")
-    )
-
-
-def cluster_stories(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    model = allocation.fit(_without_background(hashing.transform(texts)))
+    terms = F.inline(F.arrays_zip("termIndices", "termWeights")).alias("slot", "probability")
+    slots = model.describeTopics(width).select("topic", terms)
+    weight = F.col("probability") * F.col("share")
+    weighted = slots.join(_slot_shares(texts, hashing), "slot").withColumn("weight", weight)
+    leading = top_ranked(weighted, ["topic"], [F.desc("weight"), "word"], size)
+    return leading.select("topic", "rank", "word", "weight")
+
+
+def cluster_stories(
+    spark: SparkSession,
+    data_dir: str,
+    seed: int = 0,
+    width: int = CLUSTER_WIDTH,
+    tolerance: float = TOLERANCE,
+) -> DataFrame:
     """Sort story texts into 12 clusters by their wording, to browse the feed by subject."""
-    return cluster_texts(story_texts(read_records(spark, data_dir)), seed=seed).drop("words")
+    texts = story_texts(read_records(spark, data_dir))
+    return cluster_texts(texts, seed=seed, width=width, tolerance=tolerance).drop("words")
 
 
-def learn_content_topics(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+def learn_content_topics(
+    spark: SparkSession, data_dir: str, seed: int = 0, passes: int = 8, width: int = TOPIC_WIDTH
+) -> DataFrame:
     """Learn 12 topics from the stored texts and describe each by its ten leading words."""
-    return describe_topics(story_texts(read_records(spark, data_dir)), seed=seed)
+    texts = story_texts(read_records(spark, data_dir))
+    return describe_topics(texts, seed=seed, passes=passes, width=width)

@@ -1,38 +1,32 @@
 """Word vectors from the company that words keep, and each frequent word's nearest words.
 
 The vectors are a truncated SVD of positive pointwise mutual information, which is what word2vec
-approximates (Levy and Goldberg, 2014). Unlike word2vec it only counts, so it takes two passes over
-the texts and gives the same result on any number of tasks.
+approximates (Levy and Goldberg, 2014). The matrix and the vectors are tables, and a product of the two
+is a join and a sum. So no vocabulary is too large, and only small summaries leave the executors.
 """
 
-import sys
-from collections.abc import Iterator
+import math
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions import text
-from feedlens.sources.folders import checkpointed
+from feedlens.operators.rows import join_lookup, top_ranked
+from feedlens.sources.folders import checkpointed, scratch_folder, stored
 from feedlens.sources.tables import read_records
 
-# Tasks carry this module's helpers with them, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+MIN_COUNT = 5
 
-# A word is frequent from this many occurrences and this share of all, so at most 50,000 are.
-_MIN_OCCURRENCES = 5
-_MIN_SHARE = 1 / 50_000
+_POWER_ITERATIONS = 2
 
-# Words are described by how often these many commonest words stand near them.
-_CONTEXT_WORDS = 1000
+# A task compares about so many words with about as many others at a time.
+_TILE = 2048
 
-# Flattens the frequencies of context words, so that rare ones do not look too telling.
-_CONTEXT_SMOOTHING = 0.75
-
-_ROWS_PER_PRODUCT = 256
+_NEIGHBOUR_SCHEMA = "word STRING, occurrences BIGINT, related_word STRING, similarity DOUBLE"
 
 
 def word_sequences(records: DataFrame) -> DataFrame:
@@ -41,136 +35,152 @@ def word_sequences(records: DataFrame) -> DataFrame:
     return texts.select(text.words("text").alias("words"))
 
 
-def frequent_words(sequences: DataFrame) -> DataFrame:
-    """Every frequent ``word`` with its ``occurrences``."""
-    found = sequences.select(F.explode("words").alias("word"))
-    counts = checkpointed(found.groupBy("word").agg(F.count("*").alias("occurrences")))
-    least = counts.agg(F.greatest(F.sum("occurrences") * _MIN_SHARE, F.lit(_MIN_OCCURRENCES)))
-    return counts.where(F.col("occurrences") >= least.first()[0])
+def pair_counts(sequences: DataFrame, reach: int) -> DataFrame:
+    """The ``count`` of each ``word`` and ``context`` word up to ``reach`` places apart."""
+    anchors = sequences.select("words", F.posexplode("words").alias("index", "word"))
+    offsets = (offset for offset in range(-reach, reach + 1) if offset)
+    nearby = F.array(*(F.get("words", F.col("index") + offset) for offset in offsets))
+    pairs = anchors.select("word", F.explode(nearby).alias("context")).dropna()
+    return pairs.groupBy("word", "context").count()
 
 
-def context_profiles(
-    sequences: DataFrame, vocabulary: DataFrame, contexts: dict[str, int], reach: int
-) -> DataFrame:
-    """Per frequent word, the ``places`` in ``contexts`` of the words near it, and their PPMI."""
-    weights = np.array(list(contexts.values())) ** _CONTEXT_SMOOTHING
-    table = pa.table(
-        {"context": list(contexts), "place": range(len(contexts)), "usual": weights / weights.sum()}
-    )
-    known = F.broadcast(sequences.sparkSession.createDataFrame(table))
+def associations(counts: DataFrame) -> DataFrame:
+    """A symmetric matrix from ``pair_counts``: the ``value`` of each ``word`` and ``context``.
 
-    offsets = [offset for offset in range(-reach, reach + 1) if offset]
-    anchors = sequences.select("words", F.posexplode("words").alias("index", "context"))
-    nearby = F.array(*(F.get("words", F.col("index") + offset) for offset in offsets))
-    pairs = anchors.join(known, "context").select("place", "usual", F.explode(nearby).alias("word"))
-    counts = pairs.groupBy("word", "place", "usual").count().join(vocabulary, "word")
+    It is their mutual information, where that is positive. Pairs that were seen only a few times are
+    discounted (Pantel and Lin, 2002), or the rarest words would look the most telling.
+    """
+    totals = checkpointed(counts.groupBy("word").agg(F.sum("count").alias("total")))
+    everything = float(totals.agg(F.zeroifnull(F.sum("total"))).first()[0])
 
-    # A word has at most one row per context word.
-    rows = counts.groupBy("word", "occurrences").agg(
-        F.collect_list(F.struct("place", "usual", "count")).alias("cells"),
-        F.sum("count").alias("total"),
-    )
-    lifts = F.transform("cells", lambda cell: cell["count"] / F.col("total") / cell["usual"])
-    information = F.transform(lifts, lambda lift: F.ln(F.greatest(lift, F.lit(1))))
-    return rows.select(
-        "word", "occurrences", F.col("cells.place").alias("places"), information.alias("values")
+    both = join_lookup(
+        join_lookup(counts, totals, ["word"]), totals.toDF("context", "context_total"), ["context"]
     )
+    count, rarer = F.col("count"), F.least("total", "context_total")
+    information = F.ln(count * everything / F.col("total") / F.col("context_total"))
+    value = information * count / (count + 1) * rarer / (rarer + 2 * reach)
+    return both.select("word", "context", value.alias("value")).where(F.col("value") > 0)
 
 
-def _unit_rows(matrix: np.ndarray) -> np.ndarray:
-    return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-12)
+def _summed_by_word(cells: DataFrame, coordinates: list[str]) -> DataFrame:
+    """Each word's ``vector``: the sum of its cells' ``value`` times each SQL coordinate."""
+    sums = ", ".join(f"sum(value * ({coordinate}))" for coordinate in coordinates)
+    return checkpointed(cells.groupBy("word").agg(F.expr(f"array({sums})").alias("vector")))
 
 
-def _profile_matrix(batch: pa.RecordBatch, width: int) -> np.ndarray:
-    matrix = np.zeros((batch.num_rows, width))
-    rows = np.repeat(np.arange(batch.num_rows), batch["places"].value_lengths())
-    matrix[rows, batch["places"].flatten().to_numpy()] = batch["values"].flatten().to_numpy()
-    return _unit_rows(matrix)
+def _orthonormal(vectors: DataFrame, dimensions: int) -> DataFrame:
+    """The same span with orthonormal coordinates, from a Gram matrix that Spark adds up."""
 
+    def partial_gram(batches):
+        for batch in batches:
+            matrix = batch["vector"].flatten().to_numpy().reshape(-1, dimensions)
+            yield pa.record_batch({"cell": range(dimensions**2), "sum": (matrix.T @ matrix).ravel()})
 
-def _main_directions(profiles: DataFrame, width: int, dimensions: int) -> np.ndarray:
-    """The leading right singular vectors, from a Gram matrix of which each task adds up a part."""
+    parts = vectors.select("vector").mapInArrow(partial_gram, "cell BIGINT, sum DOUBLE")
+    gram = np.zeros(dimensions**2)
+    for cell, total in parts.groupBy("cell").sum("sum").collect():
+        gram[cell] = total
+    scales, axes = np.linalg.eigh(gram.reshape(dimensions, dimensions))
+    whitening = axes / np.sqrt(np.where(scales > 1e-12 * scales.max(), scales, np.inf))
 
-    def partial_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gram = np.zeros((width, width))
-        for batch in batches:
-            matrix = _profile_matrix(batch, width)
-            gram += matrix.T @ matrix
-        yield pa.record_batch({"gram": [gram.tobytes()]})
+    @F.arrow_udf("ARRAY<DOUBLE>")
+    def whitened(vector: pa.Array) -> pa.Array:
+        return pa.array(list(vector.flatten().to_numpy().reshape(-1, dimensions) @ whitening))
 
-    # The profiles are bounded by the vocabulary, so a few tasks, and matrices, are enough.
-    parts = profiles.coalesce(8).mapInArrow(partial_gram, "gram BINARY").toArrow()["gram"]
-    gram = sum(np.frombuffer(part.as_buffer()) for part in parts).reshape(width, width)
-    return np.linalg.eigh(gram).eigenvectors[:, -dimensions:]
+    return vectors.withColumn("vector", whitened("vector"))
 
 
-def learn_vectors(records: DataFrame, dimensions: int = 48, reach: int = 5) -> DataFrame:
-    """A unit ``vector`` for every frequent word, from the words up to ``reach`` places away."""
-    spark = records.sparkSession
-    schema = "word STRING, occurrences BIGINT, vector ARRAY<DOUBLE>"
+def learn_vectors(
+    records: DataFrame, dimensions: int = 48, reach: int = 5, min_count: int = MIN_COUNT
+) -> DataFrame:
+    """``word``, ``occurrences`` and a unit ``vector``, from all words up to ``reach`` places away.
+
+    Every word is context for others. Those with at least ``min_count`` occurrences in distinct texts
+    get a row, unless they stand beside no word more often than by chance.
+    """
     sequences = checkpointed(word_sequences(records))
-    vocabulary = frequent_words(sequences)
-    contexts = dict(vocabulary.orderBy(F.desc("occurrences"), "word").take(_CONTEXT_WORDS))
-    if not contexts:
-        return spark.createDataFrame([], schema)
-    profiles = checkpointed(context_profiles(sequences, vocabulary, contexts, reach))
-    if profiles.isEmpty():
-        return spark.createDataFrame([], schema)
-    directions = _main_directions(profiles, len(contexts), dimensions)
-
-    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = _unit_rows(_profile_matrix(batch, len(directions)) @ directions)
-            words = batch.select(["word", "occurrences"])
-            yield words.append_column("vector", pa.array(list(vectors)))
+    # Subspace iteration starts from random signs, which a hash of the context supplies.
+    signs = [f"getbit(xxhash64(context, {n // 64}), {n % 64}) * 2 - 1" for n in range(dimensions)]
+    with scratch_folder(records.sparkSession, "word-pairs") as scratch:
+        pairs = stored(pair_counts(sequences, reach), f"{scratch}/pairs")
+        cells = stored(associations(pairs), f"{scratch}/cells")
+        vectors = _summed_by_word(cells, signs)
+        for _ in range(_POWER_ITERATIONS):
+            basis = _orthonormal(vectors, dimensions).toDF("context", "vector")
+            products = join_lookup(cells, basis.hint("shuffle_hash"), ["context"])
+            vectors = _summed_by_word(products, [f"vector[{n}]" for n in range(dimensions)])
 
-    return checkpointed(profiles.mapInArrow(project, schema))
+    found = sequences.select(F.explode("words").alias("word"))
+    counts = found.groupBy("word").agg(F.count("*").alias("occurrences"))
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    frequent = counts.where(F.col("occurrences") >= min_count).join(vectors, "word")
+    measured = frequent.withColumn("length", length).where(F.col("length") > 0)
+    unit = F.transform("vector", lambda x: x / F.col("length")).alias("vector")
+    return checkpointed(measured.select("word", "occurrences", unit))
 
 
-def nearest_words(vectors: DataFrame, size: int = 10) -> DataFrame:
-    """The ``size`` most similar other words of every word of ``learn_vectors``, exactly.
+def nearest_words(vectors: DataFrame, size: int = 10, probes: int = 24) -> DataFrame:
+    """The ``size`` most similar other words that a bucketed search finds for each word.
 
-    The vectors of the at most 50,000 frequent words are broadcast as one matrix.
+    The n words are put into the square root of n buckets around k-means centres, and each word is
+    compared only with those in its ``probes`` nearest buckets. A crowded bucket is cut into tiles.
     """
-    model = vectors.select("word", "vector").toArrow().sort_by("word")
-    shared = vectors.sparkSession.sparkContext.broadcast(model)
-    size = min(size, model.num_rows - 1)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if size < 1:
-            return
-        words = shared.value["word"].combine_chunks()
-        matrix = np.stack(shared.value["vector"].to_numpy())
-        for batch in batches:
-            for start in range(0, batch.num_rows, _ROWS_PER_PRODUCT):
-                yield _nearest(batch.slice(start, _ROWS_PER_PRODUCT), words, matrix, size)
-
-    schema = "word STRING, occurrences BIGINT, rank INT, related_word STRING, similarity DOUBLE"
-    return vectors.select("word", "occurrences").mapInArrow(search, schema)
-
-
-def _nearest(
-    batch: pa.RecordBatch, words: pa.Array, matrix: np.ndarray, size: int
-) -> pa.RecordBatch:
-    rows = np.arange(batch.num_rows)
-    own = pc.index_in(batch["word"], words).to_numpy()
-    distances = -(matrix[own] @ matrix.T)
-    distances[rows, own] = np.inf
-    nearest = np.sort(np.argpartition(distances, size - 1)[:, :size])
-    order = np.argsort(np.take_along_axis(distances, nearest, axis=1), kind="stable")
-    ranked = np.take_along_axis(nearest, order, axis=1).ravel()
-    each = np.repeat(rows, size)
-    return pa.record_batch(
-        {
-            "word": batch["word"].take(each),
-            "occurrences": batch["occurrences"].take(each),
-            "rank": np.tile(np.arange(1, size + 1, dtype=np.int32), len(rows)),
-            "related_word": words.take(ranked),
-            "similarity": np.clip(-distances[each, ranked], -1, 1),
-        }
+    keys = ["bucket", "row", "column"]
+    probing = checkpointed(vectors.withColumn("buckets", _nearest_buckets(vectors, probes)))
+    seekers = probing.select("*", F.posexplode("buckets").alias("probe", "bucket")).drop("buckets")
+    grids = seekers.groupBy("bucket").agg(
+        F.ceil(F.count("*") / _TILE).alias("rows"),
+        F.ceil(F.count_if(F.col("probe") == 0) / _TILE).alias("columns"),
     )
-
-
-def learn_related_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    placed = join_lookup(seekers, grids.where(F.col("columns") > 0), ["bucket"])
+
+    def in_tiles(words: DataFrame, own: str, every: str) -> DataFrame:
+        # The aliases give each side of the cogroup columns of its own.
+        return words.select(
+            F.pmod(F.xxhash64("word"), f"{own}s").alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(f"{every}s") - 1)).alias(every),
+            *(F.col(name).alias(name) for name in ("bucket", "word", "occurrences", "vector")),
+        )
+
+    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        offered = offered.sort_by("word")
+        products = np.zeros((len(asking), len(offered)))
+        if products.size:
+            left, right = (np.stack(side["vector"].to_numpy()) for side in (asking, offered))
+            products = (left @ right.T).round(9)
+        best = np.argsort(-products, axis=1, kind="stable")[:, : size + 1]
+        each, best = np.repeat(np.arange(len(asking)), best.shape[1]), best.ravel()
+        found = {"related_word": offered["word"].take(best), "similarity": products[each, best]}
+        return pa.table({name: asking[name].take(each) for name in ("word", "occurrences")} | found)
+
+    members = in_tiles(placed.where(F.col("probe") == 0), "column", "row").groupBy(*keys)
+    tiles = in_tiles(placed, "row", "column").groupBy(*keys).cogroup(members)
+    others = tiles.applyInArrow(search, _NEIGHBOUR_SCHEMA).where("word != related_word")
+    ranked = top_ranked(others, ["word"], [F.desc("similarity"), "related_word"], size)
+    return ranked.select("word", "occurrences", "rank", "related_word", "similarity")
+
+
+def _nearest_buckets(vectors: DataFrame, probes: int) -> Column:
+    """The numbers of the centres nearest to ``vector``. Rough centres do, as they only file words."""
+    buckets = math.isqrt(vectors.count())
+    if buckets < 2:
+        return F.lit([0]).cast("array<long>")
+    k_means = KMeans(k=buckets, seed=0, maxIter=5, initMode="random", distanceMeasure="cosine")
+    in_order = vectors.repartition(buckets // 32 + 1, "word").sortWithinPartitions("word")
+    features = in_order.select(array_to_vector("vector").alias("features"))
+    centres = np.array(k_means.fit(features).clusterCenters())
+
+    @F.arrow_udf("ARRAY<BIGINT>")
+    def nearest(vector: pa.Array) -> pa.Array:
+        matrix = vector.flatten().to_numpy().reshape(len(vector), -1)
+        return pa.array([np.argsort(-(centres @ row))[:probes].copy() for row in matrix])
+
+    return nearest("vector")
+
+
+def learn_related_words(
+    spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT, probes: int = 24
+) -> DataFrame:
     """Learn word vectors and list each frequent word's ten nearest, to widen keyword tracking."""
-    return nearest_words(learn_vectors(read_records(spark, data_dir)))
+    vectors = learn_vectors(read_records(spark, data_dir), min_count=min_count)
+    return nearest_words(vectors, probes=probes)

@@ -9,6 +9,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import HashingTF
 
 from feedlens.learning import sources, subjects, volume, word_vectors
 from feedlens.schemas import API_SOURCES, KNOWN_SOURCES
@@ -65,6 +66,14 @@ def test_held_out_labels_never_reach_the_model(spark):
     assert predicted[-1][2] in ("reddit", "wikipedia")
 
 
+def test_a_token_of_one_single_text_reaches_the_classifier(spark):
+    titles = {source: [f"{source[0]}{n}" for n in range(20)] for source in ("reddit", "wikipedia")}
+    rows = [record(source=source, title=title) for source in titles for title in titles[source]]
+    records = stored_records(spark, rows)
+    predicted = sources.SourceClassifier.fit(records).predict(records)
+    assert predicted.where("predicted_source = source").count() == 40
+
+
 @pytest.mark.parametrize("training", [[], [record(source="reddit")]], ids=["none", "one"])
 def test_suggestions_from_next_to_no_training(spark, training):
     records = stored_records(spark, [record(title="Untagged"), *training])
@@ -133,6 +142,18 @@ def test_clusters_depend_on_the_seed_alone(spark):
     assert_rows(one, other)
 
 
+def test_every_text_ends_in_the_cluster_with_the_nearest_centre(spark):
+    texts = subjects.story_texts(read_records(spark, data_dir("sf0.1")))
+    hashing = HashingTF(inputCol="words", numFeatures=subjects.CLUSTER_WIDTH, binary=True)
+    rows = hashing.transform(subjects.cluster_texts(texts)).collect()
+    centres = np.zeros((12, subjects.CLUSTER_WIDTH))
+    for *_, cluster, features in rows:
+        centres[cluster, features.indices] += len(features.indices) ** -0.5
+    centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+    nearest = [centres[:, row[-1].indices].sum(axis=1).argmax() for row in rows]
+    assert nearest == [row.cluster for row in rows]
+
+
 def assert_topics(rows: list[tuple], size: int) -> None:
     assert [row[:2] for row in rows] == [(t, rank + 1) for t in range(12) for rank in range(size)]
     for topic in range(12):
@@ -156,6 +177,15 @@ def test_the_words_of_a_topic_go_together(spark):
     assert len({row[2] for row in rows}) >= 60 and statistics.median(lifts) >= 2
 
 
+def test_every_word_has_a_place_in_every_topic_however_narrow_the_model(spark):
+    contents = [f"storm rare{n} word{n % 7}" for n in range(200)]
+    records = stored_records(spark, [record(source="reddit", content=text) for text in contents])
+    topics = subjects.describe_topics(subjects.story_texts(records), size=500, width=32)
+    rows = rows_of(topics)
+    assert_topics(rows, 208)
+    assert sum(row[3] for row in rows) == pytest.approx(12)
+
+
 def test_subjects_of_very_few_words(spark):
     contents = ("storm", "Storm", "storm harbor river", "a the", "", None)
     texts = subjects.story_texts(
@@ -185,6 +215,26 @@ def test_related_words_come_from_the_same_planted_subject(spark):
         assert [row[4] for row in rows if row[0] == word] == pytest.approx(others[:10])
 
 
+def test_unrelated_text_never_removes_a_word(spark):
+    texts = [record(title=f"storm harbor news{n}") for n in range(5)]
+    own = stored_records(spark, texts).select("title", "content")
+    noise = "concat(repeat('aaaa bbbb ', 100), repeat('cccc dddd ', 100), id % 1000) AS title"
+    unrelated = spark.range(1000).selectExpr(noise, "NULL AS content")
+    for records in (own, own.union(unrelated)):
+        found = word_vectors.learn_vectors(records, dimensions=4).where("occurrences = 5")
+        assert_rows(found.select("word"), [("harbor",), ("storm",)])
+
+
+def test_the_bucketed_search_finds_nine_in_ten_of_the_nearest_words(spark, monkeypatch):
+    monkeypatch.setattr(word_vectors, "_TILE", 256)
+    vectors = word_vectors.learn_vectors(read_records(spark, data_dir("sf0.1")))
+    words, matrix = map(np.array, zip(*vectors.select("word", "vector").collect()))
+    tenth = {word: np.partition(matrix @ vector, -11)[-11] for word, vector in zip(words, matrix)}
+    rows = rows_of(word_vectors.nearest_words(vectors))
+    assert len({(row[0], row[3]) for row in rows}) == len(rows) == 10 * len(words) > 70_000
+    assert statistics.mean(row[4] >= float(tenth[row[0]]) - 1e-8 for row in rows) >= 0.9
+
+
 @pytest.mark.parametrize(
     "job",
     [
