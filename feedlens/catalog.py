@@ -11,7 +11,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.plans.stories import catalog_table
-from feedlens.sources.archive import Archive
+from feedlens.sources.archive import message_archive
 from feedlens.sources.results import BatchTable
 from feedlens.streaming import feed, hygiene, stories, words
 from feedlens.streaming.analyses import FEED_ANALYSES, OTHER_SOURCES
@@ -24,33 +24,42 @@ _PACKAGES = ("feedlens.plans", "feedlens.streaming", "feedlens.learning")
 
 @dataclass(frozen=True)
 class TopicJob:
-    """A job that follows the topic into a folder, and the table in it if it is no plain Parquet."""
+    """A job that follows the topic into a folder.
+
+    ``table`` is its result, unless Spark's own file sink writes that, and ``memory`` a table that it
+    keeps for its own use.
+    """
 
     start: Callable[..., Output]
-    table: Callable[[SparkSession, str], BatchTable | Archive] | None = None
+    table: Callable[[SparkSession, str], BatchTable] | None = None
+    memory: Callable[[SparkSession, str], BatchTable] | None = None
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """What the job has written to ``folder`` so far, from any application."""
         return self.table(spark, folder).read() if self.table else spark.read.parquet(folder)
 
-    def superseded(self, spark: SparkSession, folder: str) -> list[str]:
-        """The paths in ``folder`` that are no longer read."""
-        return self.table(spark, folder).superseded() if self.table else []
+    def tables(self, spark: SparkSession, folder: str) -> list[BatchTable]:
+        """The tables in ``folder`` that gain small files with every batch."""
+        return [table(spark, folder) for table in (self.table, self.memory) if table]
 
 
 # Each has the name of its streaming query.
 TOPIC_JOBS = {
     **{one.name: TopicJob(one.start, one.table) for one in (*FEED_ANALYSES, OTHER_SOURCES)},
-    feed.ARCHIVE_QUERY: TopicJob(feed.start_archive, feed.message_archive),
+    feed.ARCHIVE_QUERY: TopicJob(feed.start_archive, message_archive),
     "validation": TopicJob(hygiene.start_validation),
     "resend_filter": TopicJob(hygiene.start_resend_filter, hygiene.sends_table),
     "topic_health": TopicJob(hygiene.start_topic_health, hygiene.health_table),
     "story_catalog": TopicJob(stories.start_catalog, catalog_table),
     "story_sessions": TopicJob(stories.start_sessions, stories.sessions_table),
-    "silences": TopicJob(stories.start_silence_alerts, stories.silences_table),
-    "story_pickups": TopicJob(stories.start_pickups, stories.pickups_table),
+    "silences": TopicJob(
+        stories.start_silence_alerts, stories.silences_table, stories.activity_table
+    ),
+    "story_pickups": TopicJob(
+        stories.start_pickups, stories.pickups_table, stories.sightings_table
+    ),
     "title_variety": TopicJob(stories.start_title_variety, stories.variety_table),
-    "closed_windows": TopicJob(words.start_closed_windows),
+    "closed_windows": TopicJob(words.start_closed_windows, memory=words.arrivals_table),
     "word_totals": TopicJob(words.start_word_totals, words.totals_table),
     "leaderboard": TopicJob(words.start_leaderboard, words.leaderboard_table),
 }

@@ -5,17 +5,18 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens import catalog
-from feedlens.plans import daily, producer, storage, word_count
+from feedlens.plans import daily, producer, registry, search, storage, word_count
 from feedlens.session import build_session
-from feedlens.sources.archive import DEFAULT_FILE_BYTES
+from feedlens.sources.results import DEFAULT_FILE_BYTES
 from feedlens.sources.tables import read_records
 from feedlens.sources.topics import topic_at
-from feedlens.streaming import feed, ingest, runner
+from feedlens.streaming import feed, ingest, runner, words
 from feedlens.streaming.analyses import SHOWN_ROWS
 from feedlens.streaming.poller import Poller
 
@@ -37,6 +38,19 @@ def _pace(args: Arguments) -> dict[str, str]:
     return {} if args.trigger is None else {"trigger": args.trigger}
 
 
+def _endpoint(pair: str) -> tuple[str, str]:
+    """``URL=TYPE``, split at the last equals sign, since a url may have its own."""
+    url, _, source_type = pair.rpartition("=")
+    if not url:
+        raise argparse.ArgumentTypeError(f"{pair!r} is not URL=TYPE")
+    return url, source_type
+
+
+def _register(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Add endpoints to the registry, or change their types."""
+    return registry.register(spark, args.data_dir, args.endpoints).orderBy("url")
+
+
 def _poll(spark: SparkSession, args: Arguments) -> None:
     """Request the registered endpoints and land their replies."""
     poller = Poller(args.data_dir, args.dataset, args.producers, args.fallback_threshold)
@@ -45,8 +59,9 @@ def _poll(spark: SparkSession, args: Arguments) -> None:
 
 def _produce(spark: SparkSession, args: Arguments) -> None:
     """Send each landed polling cycle's batch of messages to the topic."""
+    rules = replace(_rules(args), wall_clock=args.wall_clock)
     output = ingest.start_producer(
-        spark, args.data_dir, args.topic, args.folder, rules=_rules(args), **_pace(args)
+        spark, args.data_dir, args.topic, args.folder, rules=rules, **_pace(args)
     )
     runner.supervise([output])
 
@@ -67,7 +82,7 @@ def _process(spark: SparkSession, args: Arguments) -> None:
 
 def _daily(spark: SparkSession, args: Arguments) -> DataFrame:
     """Check, produce, process and archive one day or all days, then stop."""
-    totals = daily.run_daily(spark, args.data_dir, args.folder, args.day, _rules(args))
+    totals = daily.run_daily(spark, args.data_dir, args.folder, args.day, _rules(args), args.topic)
     return totals.orderBy("run_date")
 
 
@@ -84,7 +99,10 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 def _follow(spark: SparkSession, args: Arguments) -> None:
     """Run one stream job over the topic."""
     start = catalog.TOPIC_JOBS[args.job].start
-    runner.supervise([start(args.topic.stream(spark), args.folder, **_pace(args))])
+    limit = {} if args.late_limit is None else {"late_limit": args.late_limit}
+    if limit and inspect.signature(start).parameters.keys().isdisjoint({"late_limit", "options"}):
+        raise SystemExit(f"{args.job} keeps no state that --late-limit could bound")
+    runner.supervise([start(args.topic.stream(spark), args.folder, **_pace(args), **limit)])
 
 
 def _show(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -94,8 +112,14 @@ def _show(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _superseded(spark: SparkSession, args: Arguments) -> None:
     """List the paths in a stream job's output that are no longer read."""
-    for path in catalog.TOPIC_JOBS[args.job].superseded(spark, args.folder):
-        print(path)
+    for table in catalog.TOPIC_JOBS[args.job].tables(spark, args.folder):
+        for path in table.superseded():
+            print(path)
+
+
+def _dropped(spark: SparkSession, args: Arguments) -> None:
+    """Print how many words the job closed_windows has dropped as late."""
+    print(words.dropped_as_late(spark, args.folder))
 
 
 def _replay(spark: SparkSession, args: Arguments) -> None:
@@ -103,9 +127,10 @@ def _replay(spark: SparkSession, args: Arguments) -> None:
     producer.replay(read_records(spark, args.data_dir), args.topic, args.send_time)
 
 
-def _compact(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Pack the archive's small files into large ones."""
-    return feed.message_archive(spark, args.folder).compact(args.file_mb * _MEGABYTE)
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Pack the small files of the archive, or of another stream job's output, into large ones."""
+    for table in catalog.TOPIC_JOBS[args.job].tables(spark, args.folder):
+        table.compact(args.file_mb * _MEGABYTE, args.keep_batches).show(args.rows, truncate=False)
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
@@ -113,6 +138,16 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
     storage.backfill_stats(read_records(spark, args.data_dir), args.folder, args.day)
 
 
+def _index(spark: SparkSession, args: Arguments) -> None:
+    """Build a keyword index over the stored stories in a new folder."""
+    search.write_index(read_records(spark, args.data_dir), args.folder)
+
+
+def _search(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Rank the stories of an index for some words."""
+    return search.search(search.read_index(spark, args.folder), args.words, args.rows)
+
+
 def _job_parameters(job: catalog.Job, settings: Sequence[str]) -> dict[str, object]:
     """``NAME=VALUE`` texts as keyword arguments, each of the type that the job declares."""
     declared = inspect.signature(job).parameters.values()
@@ -133,12 +168,18 @@ def _run(spark: SparkSession, args: Arguments) -> DataFrame | None:
 
 # Every argument once; a command names those that it takes.
 _ARGUMENTS = {
-    "data_dir": {"help": "the folder of input tables"},
+    "data_dir": {"help": "the folder of input tables; for stored records, also an archive"},
     "topic": {"type": topic_at, "help": "kafka://SERVERS[/NAME], or a folder standing for a topic"},
     "folder": {"help": "where the output and its checkpoint are kept"},
     "results": {"help": "the folder for the seven results"},
     "archive": {"help": "the folder for the archive"},
     "input": {"help": "a file, a folder or a glob pattern"},
+    "endpoints": {"type": _endpoint, "nargs": "+", "metavar": "URL=TYPE"},
+    "words": {"nargs": "+", "help": "what to look for"},
+    "--topic": {"type": topic_at, "help": "the topic to use instead of a folder in the output"},
+    "--job": {"choices": catalog.TOPIC_JOBS, "default": feed.ARCHIVE_QUERY, "metavar": "JOB"},
+    "--keep-batches": {"type": int, "default": 0, "help": "leave the newest to running streams"},
+    "--wall-clock": {"action": "store_true", "help": "stamp the real send time, not the due time"},
     "--format": {"default": "text", "help": "text, or a format with a column named line"},
     "--day": {"type": date.fromisoformat, "help": "one UTC day, as YYYY-MM-DD"},
     "--batch-size": {"type": int, "default": producer.BATCH_SIZE, "help": "messages per cycle"},
@@ -184,19 +225,23 @@ def _parser() -> argparse.ArgumentParser:
 
     rules, pace = ("--batch-size", "--fallback-threshold", "--seed"), ("--trigger", "--once")
     topic_jobs = list(catalog.TOPIC_JOBS)
+    add("register", _register, "data_dir", "endpoints")
     add("poll", _poll, "data_dir", "--dataset", "--producers", "--fallback-threshold", *pace)
-    add("produce", _produce, "data_dir", "topic", "folder", *rules, *pace)
+    add("produce", _produce, "data_dir", "topic", "folder", *rules, "--wall-clock", *pace)
     tuning = ("--late-limit", "--latest-first", "--parse-once")
     add("process", _process, "topic", "results", "archive", *pace, *tuning)
-    add("daily", _daily, "data_dir", "folder", "--day", *rules)
+    add("daily", _daily, "data_dir", "folder", "--day", "--topic", *rules)
     add("word-count", _word_count, "input", "folder", "--format")
     add("ingest", _ingest, "data_dir", "folder", *pace)
-    add("follow", _follow, "topic", "folder", *pace, jobs=topic_jobs)
+    add("follow", _follow, "topic", "folder", *pace, "--late-limit", jobs=topic_jobs)
     add("show", _show, "folder", jobs=topic_jobs)
     add("superseded", _superseded, "folder", jobs=topic_jobs)
+    add("dropped", _dropped, "folder")
     add("replay", _replay, "data_dir", "topic", "--send-time")
-    add("compact", _compact, "folder", "--file-mb")
+    add("compact", _compact, "folder", "--job", "--file-mb", "--keep-batches")
     add("backfill", _backfill, "data_dir", "folder", "--day")
+    add("index", _index, "data_dir", "folder")
+    add("search", _search, "folder", "words")
     add("run", _run, "data_dir", "--set", "--output", jobs=list(catalog.jobs()))
     return parser
 

@@ -5,6 +5,7 @@ broken documents, and escapes emoji when it turns a nested value into text. The
 close those gaps. Whatever needs a second parse sits in a branch that ordinary rows never enter.
 """
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -18,6 +19,9 @@ TYPED_FIELDS = "MAP<STRING, VARIANT>"
 
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": FAULT}
 
+# The keys of the frame around a document. They are random, so that no text can imitate them.
+_OPENING_KEY, _CLOSING_KEY = uuid.uuid4().hex, uuid.uuid4().hex
+
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` evaluated once however often ``body`` uses it.
@@ -51,16 +55,18 @@ def leading_object(text: Column, data_type: str) -> Column:
 def document(text: Column, data_type: str) -> Column:
     """``text`` as ``data_type`` if all of it is one JSON value of that shape, otherwise null.
 
-    The text is parsed inside a frame, which trailing text or a second value would break.
+    The text is parsed inside a frame, which trailing text or a second value would break. A text that
+    closes the frame itself leaves it with other keys than its own two.
     """
-    framed = F.concat(F.lit('{"found":['), text, F.lit('],"closed":true}'))
-    return bind(
-        parse(framed, f"found ARRAY<{data_type}>", "closed BOOLEAN"),
-        lambda frame: F.when(
-            frame[FAULT].isNull() & frame["closed"] & (F.size(frame["found"]) == 1),
-            frame["found"][0],
-        ),
-    )
+    opening, closing = f'{{"frame":{{"{_OPENING_KEY}":[', f'],"{_CLOSING_KEY}":[]}}}}'
+    framed = F.concat(F.lit(opening), text, F.lit(closing))
+
+    def only_value(parsed: Column) -> Column:
+        is_whole = F.map_keys(parsed["frame"]) == F.lit([_OPENING_KEY, _CLOSING_KEY])
+        values = parsed["frame"][_OPENING_KEY]
+        return F.when(parsed[FAULT].isNull() & is_whole & (F.size(values) == 1), values[0])
+
+    return bind(parse(framed, f"frame MAP<STRING, ARRAY<{data_type}>>"), only_value)
 
 
 def is_document(text: Column) -> Column:

@@ -6,6 +6,7 @@ Both become *replies*: one row per request, with the records it gave in the arra
 bad item voids its whole reply, which makes ``items`` null.
 """
 
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -17,7 +18,7 @@ from feedlens.functions import json_text
 from feedlens.functions.json_text import TEXT_FIELDS, TYPED_FIELDS, bind
 from feedlens.functions.reuse import built_once
 from feedlens.functions.text import ASCII_WHITE_SPACE
-from feedlens.operators.rows import computed_once, fits_broadcast, once_per
+from feedlens.operators.rows import computed_once, once_per
 from feedlens.schemas import API_SOURCES, HACKERNEWS, NEWS, REDDIT, WIKIPEDIA
 
 # How many ids at the top of a ranked story list are looked up.
@@ -46,6 +47,15 @@ class Listing:
             good &= F.map_contains_key(fields, self.content_key)
         return good
 
+    def may_fit(self) -> Column:
+        """Whether the ``payload`` can have this layout, told by its keys and without a parse."""
+        payload = F.col("payload")
+        # Any letter of a key may be written as an escape.
+        spellings = (rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in self.list_path[-1])
+        has_escapes = payload.contains(r"\u006") | payload.contains(r"\u007")
+        is_escaped = has_escapes & payload.rlike("".join(spellings))
+        return payload.contains(f'"{self.list_path[-1]}"') | is_escaped
+
     @built_once
     def entries(self) -> Column:
         """The fields of every item of the ``payload``; null if it is broken or has a bad item."""
@@ -119,14 +129,16 @@ def answered(responses: DataFrame, endpoints: DataFrame, sources: Sequence[str])
     return responses.where(~request_failed()).join(wanted, "url")
 
 
-def answered_once(responses: DataFrame, endpoints: DataFrame, sources: Sequence[str]) -> DataFrame:
-    """``answered`` without the copies, for one shuffle of the payloads at any size of registry."""
-    wanted = answered(responses, endpoints, sources)
-    if fits_broadcast(endpoints):
-        return once_per(wanted, "fetch_id")
-    # Only ids take part in the join by url, and meet their payloads where the copies are merged.
-    types = wanted.select("fetch_id", "source").distinct()
-    return once_per(responses.where(~request_failed()), "fetch_id").join(types, "fetch_id")
+def _listings_once(responses: DataFrame, endpoints: DataFrame, sources: Sequence[str]) -> DataFrame:
+    """``answered`` without the copies, and without payloads that cannot hold a wanted listing.
+
+    Those of other types are dropped where they are read, at any size of registry. Only ids take part
+    in the join by url, and they meet their payloads where the copies are merged.
+    """
+    types = answered(responses, endpoints, sources).select("fetch_id", "source")
+    may_fit = reduce(operator.or_, (LISTINGS[source].may_fit() for source in sources))
+    payloads = once_per(responses.where(~request_failed() & may_fit), "fetch_id")
+    return payloads.join(once_per(types, "fetch_id").hint("merge"), "fetch_id")
 
 
 @built_once
@@ -160,8 +172,8 @@ def front_pages(
 def listing_replies(
     responses: DataFrame, endpoints: DataFrame, sources: Sequence[str] = tuple(LISTINGS)
 ) -> DataFrame:
-    """The replies of listing endpoints. A payload that landed many times is parsed once."""
-    requests = answered_once(responses, endpoints, sources)
+    """The replies of listing endpoints that may hold a list. Copies of one are parsed once."""
+    requests = _listings_once(responses, endpoints, sources)
     parsed = computed_once(requests, items=per_listing(Listing.items, sources))
     return parsed.select(*REQUEST_COLUMNS, "items")
 
@@ -222,6 +234,20 @@ def api_replies(
     return reduce(DataFrame.unionByName, parts)
 
 
+def record_counts(responses: DataFrame, endpoints: DataFrame, lookups: DataFrame) -> DataFrame:
+    """How many ``records`` each reply gives. They are counted where the payloads are read."""
+    counts = {
+        source: F.when(listing.may_fit(), F.array_size(listing.entries()))
+        for source, listing in LISTINGS.items()
+    }
+    typed = answered(responses.withColumns(counts), endpoints, tuple(LISTINGS))
+    own = F.coalesce(*(F.when(F.col("source") == source, F.col(source)) for source in LISTINGS))
+    stories = story_replies(front_pages(responses, endpoints), lookups)
+    request = ("fetch_id", "cycle_id", "source")
+    listed = typed.select(*request, own.alias("records")).distinct()
+    return listed.union(stories.select(*request, F.array_size("items")))
+
+
 def reply_records(replies: DataFrame, *keep: str) -> DataFrame:
     """One row per record of the replies, after the reply columns named in ``keep``."""
     records = replies.select(*keep, "fetch_id", "source", F.inline("items"))

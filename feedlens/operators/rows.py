@@ -6,9 +6,10 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlens.session import unless_set
+from feedlens.session import shuffle_partitions, unless_set
 
 _BYTES_PER_FIELD = 8
+_ROWS_PER_CUT = 100
 
 # Without this a small batch would be cached, and then written, as one piece per shuffle partition.
 _MERGE_SMALL_CACHED_PARTITIONS = {
@@ -54,8 +55,13 @@ def top_ranked(
     """The first ``size`` rows of each group, numbered from 1 in the column ``rank``.
 
     Spark cuts each task's rows to ``size`` per group before the shuffle, so a huge group is never
-    gathered. It does so up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000) rows.
+    gathered. It does so only up to a set ``size``; beyond that, a group is first cut in many lanes.
     """
+    spark = rows.sparkSession
+    if size > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        lot = F.xxhash64(*(name for name, kind in rows.dtypes if "map<" not in kind))
+        lane = Window.partitionBy(*keys, F.pmod(lot, shuffle_partitions(spark))).orderBy(*order)
+        rows = rows.withColumn(rank, F.row_number().over(lane)).where(F.col(rank) <= size)
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, number).where(F.col(rank) <= size)
 
@@ -73,17 +79,16 @@ def sample_per_group(
     return drawn.drop("_lot")
 
 
-def portion_number(rows: DataFrame, order: Column, portions: int) -> Column:
-    """Numbers about equal ranges of the numeric ``order`` from 0. Runs a job to find them."""
-    shares = [step / portions for step in range(1, portions + 1)]
-    ends = rows.agg(F.percentile_approx(order, shares, 100)).first()[0] or []
-    return sum(((order > end).cast("int") for end in ends[:-1]), F.lit(0))
+def portion_number(rows: DataFrame, order: Sequence[Column], portions: int) -> Column:
+    """Numbers about equal ranges of the integer ``order`` columns from 0.
 
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark estimates the rows to be within its size limit for a broadcast join."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= _broadcast_limit(rows.sparkSession)
+    Runs a job that draws a few rows to place the cuts. No range is empty unless rows run out.
+    """
+    place = F.array(*(column.cast("long") for column in order))
+    drawn = rows.select(place.alias("place")).orderBy(F.xxhash64("place"))
+    places = sorted(row.place for row in drawn.take(_ROWS_PER_CUT * portions))
+    starts = [places[len(places) * step // portions] for step in range(1, portions) if places]
+    return sum(((place >= F.lit(start)).cast("int") for start in starts), F.lit(0))
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:

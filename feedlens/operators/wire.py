@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feedlens.functions import json_text
 from feedlens.functions.reuse import built_once
 from feedlens.functions.text import ASCII_WHITE_SPACE
-from feedlens.functions.times import event_time, finite, is_event_time
+from feedlens.functions.times import event_time, is_event_time
 from feedlens.operators.rows import computed_once
 from feedlens.schemas import DATASET, KNOWN_SOURCES, WIRE_FIELDS, WIRE_SCHEMA, WIRE_TYPES
 
@@ -92,19 +92,22 @@ def encode(
 ) -> DataFrame:
     """Stamp records with ``send_time`` (the wall clock by default) and add their JSON ``value``.
 
-    Null fields are left out, and so are times that standard JSON cannot express. With
-    ``nest_datasets``, the content of dataset records is written as an object, not as its text.
+    Null fields are left out. A time that is not finite is written as a bare NaN or Infinity, which
+    ``decode`` reads although standard JSON lacks them. With ``nest_datasets``, the content of
+    dataset records is written as an object, not as its text.
     """
     send_time = F.current_timestamp() if send_time is None else send_time
-    stamped = records.withColumns(
-        {
-            "timestamp": finite(F.col("timestamp")),
-            "producer_timestamp": finite(send_time.cast("double")),
-        }
-    )
-    record = F.struct(*WIRE_FIELDS)
+    stamped = records.withColumn("producer_timestamp", send_time.cast("double"))
+    times = [name for name in WIRE_FIELDS if WIRE_TYPES[name] == "DOUBLE"]
+    record = F.struct(*times, *(name for name in WIRE_FIELDS if name not in times))
     value = F.to_json(record)
     if nest_datasets:
         nested = record.withField("content", F.from_json("content", json_text.TEXT_FIELDS))
         value = F.when(F.col("source") == DATASET, F.to_json(nested)).otherwise(value)
-    return stamped.withColumn("value", value)
+
+    # Spark quotes such times. They open the object, where no nested key can be taken for them.
+    opening = F.rtrim(F.to_json(F.struct(*times)), F.lit("}"))
+    unquoted = F.regexp_replace(opening, '"(NaN|-?Infinity)"', "$1")
+    is_special = F.greatest(*map(F.abs, times)) >= float("inf")
+    bare = F.concat(unquoted, F.substr(value, F.length(opening) + 1))
+    return stamped.withColumn("value", F.when(is_special, bare).otherwise(value))

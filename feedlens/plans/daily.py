@@ -1,5 +1,6 @@
 """The daily run, end to end: check, produce, process, archive, stop. Any scheduler can call it."""
 
+import uuid
 from collections.abc import Iterator
 from datetime import date
 
@@ -8,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedlens.functions.times import finite, utc_date
+from feedlens.functions.times import utc_date
 from feedlens.plans import producer
 from feedlens.schemas import TABLE_SCHEMAS
 from feedlens.sources import folders
+from feedlens.sources.archive import message_archive
 from feedlens.sources.tables import LANDING_TABLES, Landing, table_path
-from feedlens.sources.topics import FolderTopic, header
-from feedlens.streaming.feed import ARCHIVE_QUERY, process_feed
+from feedlens.sources.topics import FolderTopic, Topic, header
+from feedlens.streaming.feed import process_feed
 from feedlens.streaming.runner import AVAILABLE_NOW
 
 
@@ -54,35 +56,64 @@ def run_daily(
     output_dir: str,
     day: date | None = None,
     rules: producer.BatchRules = producer.DEFAULT_RULES,
+    topic: Topic | None = None,
 ) -> DataFrame:
     """Produce and process the cycles that started on one UTC day, or on all days.
 
-    ``output_dir`` gets the folders ``topic``, ``results`` and ``archive``. Each day is one
-    delivery to the topic and the stream job resumes from its checkpoints, so running a day again,
-    also after a failure half way, adds no second copy. Returns one row of totals per day.
-    """
-    sent, results, archive = (f"{output_dir}/{name}" for name in ("topic", "results", "archive"))
-    check_ready(spark, data_dir, [output_dir, sent, results, archive])
+    ``output_dir`` gets the folders ``results`` and ``archive``, and ``topic`` unless one is given. A
+    run sends only the messages that neither topic nor archive has, and the stream job resumes from
+    its checkpoints. So a day may be run while it is still landing, or again after a failure.
 
-    landing, topic = Landing.read(spark, data_dir), FolderTopic(sent)
+    Returns one row of totals per day, with the messages counted on the topic and in the archive.
+    Raises if those two counts differ.
+    """
+    if rules.wall_clock:
+        raise ValueError("the daily run finds its archived messages by their cycles' send times")
+    results, archive = f"{output_dir}/results", f"{output_dir}/archive"
+    topic = (topic or FolderTopic(f"{output_dir}/topic")).from_start()
+    topic_folders = [topic.path] if isinstance(topic, FolderTopic) else []
+    check_ready(spark, data_dir, [output_dir, *topic_folders, results, archive])
+
+    landing = Landing.read(spark, data_dir)
     if day is not None:
         landing = landing.of_cycles(landing.cycles.where(utc_date("started_at") == F.lit(day)))
-    report = producer.produce(landing, topic, rules, delivery=F.col("run_date"))
-    outputs = process_feed(
+    # This range, like the names of the deliveries, lets Spark skip what other days have sent.
+    send_times = landing.cycles.agg(F.min("send_time"), F.max("send_time")).first()
+
+    def sent_so_far() -> DataFrame:
+        archived = message_archive(spark, archive).read()
+        return _whereabouts(
+            topic.read(spark, "*" if day is None else f"{day}-*"),
+            archived.where(F.col("producer_timestamp").between(*send_times)),
+        )
+
+    delivery = F.concat_ws("-", "run_date", F.lit(uuid.uuid4().hex))
+    report = producer.produce(landing, topic, rules, delivery, already_sent=sent_so_far())
+    process_feed(
         topic.stream(spark), results, archive, triggers=AVAILABLE_NOW, shown_rows=0, parse_once=True
     )
+    totals = folders.checkpointed(_totals(report, sent_so_far()))
+    if wrong := totals.where(F.col("sent_messages") != F.col("archived_rows")).take(5):
+        raise RuntimeError(f"{archive} does not hold each sent message once: {wrong}")
+    return totals
 
-    archived = _archived_per_day(outputs[ARCHIVE_QUERY].read(), landing.cycles)
-    totals = report.groupBy("run_date").agg(*producer.report_totals())
-    return totals.join(archived, "run_date", "left").fillna(0)
 
+def _whereabouts(on_topic: DataFrame, archived: DataFrame) -> DataFrame:
+    """A row for each message on the topic and, with ``is_archived``, for each in the archive."""
+    place = (header("run_date", "DATE"), header("cycle_id", "BIGINT"), header("seq", "INT"))
+    return on_topic.select("message_id", *place, F.lit(False).alias("is_archived")).union(
+        archived.select("message_id", *place, F.lit(True))
+    )
 
-def _archived_per_day(archive: DataFrame, cycles: DataFrame) -> DataFrame:
-    """The range of the cycles' send times lets Parquet skip what other runs have archived."""
-    send_time, stamp = finite(F.col("send_time")), F.col("producer_timestamp")
-    earliest, latest = cycles.agg(F.min(send_time), F.max(send_time)).first()
-    candidates = archive.where(stamp.between(earliest, latest) | stamp.isNull())
-    return candidates.groupBy(header("run_date", "DATE")).agg(F.count("*").alias("archived_rows"))
+
+def _totals(report: DataFrame, whereabouts: DataFrame) -> DataFrame:
+    """An archived message counts as sent even if the topic's retention has removed it since."""
+    counted = whereabouts.groupBy("run_date").agg(
+        F.count_distinct("message_id").alias("sent_messages"),
+        F.count_if("is_archived").alias("archived_rows"),
+    )
+    cycles = report.groupBy("run_date").agg(*producer.report_totals()).drop("sent_messages")
+    return cycles.join(counted, "run_date", "left").fillna(0)
 
 
 def daily_feed_run(spark: SparkSession, data_dir: str) -> DataFrame:

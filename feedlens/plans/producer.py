@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.times import utc_date
+from feedlens.functions.times import finite, utc_date
 from feedlens.operators import datasets, replies, wire
 from feedlens.operators.rows import broadcast_if_few, sample_per_group
 from feedlens.schemas import DATASET, WIRE_FIELDS
@@ -32,25 +32,33 @@ REPORT_SCHEMA = (
 
 @dataclass(frozen=True)
 class BatchRules:
-    """How a cycle's batch is chosen."""
+    """How a cycle's batch is chosen, and whether the ``wall_clock`` stamps it, not its due time."""
 
     batch_size: int = BATCH_SIZE
     fallback_threshold: int = FALLBACK_THRESHOLD
     seed: int = 0
+    wall_clock: bool = False
 
 
 DEFAULT_RULES = BatchRules()
 
 
-def _sized_cycles(landing: Landing, answers: DataFrame, fallback_threshold: int) -> DataFrame:
+def _offers(landing: Landing, reply_counts: DataFrame | None = None) -> DataFrame:
+    """``cycle_id``, ``source`` and the number of ``records`` of every reply and every download."""
+    if reply_counts is None:
+        reply_counts = replies.record_counts(landing.responses, landing.endpoints, landing.lookups)
+    from_files = datasets.record_counts(landing.files).withColumn("source", F.lit(DATASET))
+    columns = ("cycle_id", "source", "records")
+    return reply_counts.select(*columns).union(from_files.select(*columns))
+
+
+def _sized_cycles(cycles: DataFrame, offers: DataFrame, fallback_threshold: int) -> DataFrame:
     """The known cycles with the sizes of their pools, from one aggregation of counts."""
-    from_apis = answers.select("cycle_id", F.array_size("items").alias("api"))
-    from_files = datasets.record_counts(landing.files).withColumnRenamed("records", "csv")
-    counts = from_apis.unionByName(from_files, allowMissingColumns=True)
-    api, csv = (F.zeroifnull(F.sum(name)) for name in ("api", "csv"))
+    is_csv, records = F.col("source") == DATASET, F.col("records")
+    api, csv = (F.zeroifnull(F.sum(F.when(side, records))) for side in (~is_csv, is_csv))
     fell_back = api < fallback_threshold
     return (
-        counts.unionByName(landing.cycles, allowMissingColumns=True)
+        offers.unionByName(cycles, allowMissingColumns=True)
         .groupBy("cycle_id")
         .agg(
             F.max("producer_id").alias("producer_id"),
@@ -77,16 +85,20 @@ class Pools:
     files: DataFrame
 
     @classmethod
-    def gather(cls, landing: Landing, fallback_threshold: int = FALLBACK_THRESHOLD) -> "Pools":
+    def gather(
+        cls, landing: Landing, folder: str, fallback_threshold: int = FALLBACK_THRESHOLD
+    ) -> "Pools":
         """Take each cycle's API records, plus its CSV records if the APIs gave too few.
 
-        Payloads are parsed once, for both the counts and the records. Only the files of cycles
-        that fall back are turned into records.
+        Payloads are parsed once into a table in ``folder``, of which the counts read no text. Only
+        the files of cycles that fall back are turned into records.
         """
-        answers = replies.api_replies(landing.responses, landing.endpoints, landing.lookups)
-        answers = folders.checkpointed(answers.select("cycle_id", "fetch_id", "source", "items"))
-        cycles = folders.checkpointed(_sized_cycles(landing, answers, fallback_threshold))
-        return cls(cycles, answers, landing.files)
+        parsed = replies.api_replies(landing.responses, landing.endpoints, landing.lookups)
+        records = F.array_size("items").alias("records")
+        counted = parsed.select("cycle_id", "fetch_id", "source", records, "items")
+        answers = folders.stored(counted, f"{folder}/replies")
+        cycles = _sized_cycles(landing.cycles, _offers(landing, answers), fallback_threshold)
+        return cls(folders.checkpointed(cycles), answers, landing.files)
 
     @cached_property
     def cycles_to_join(self) -> DataFrame:
@@ -105,30 +117,36 @@ class Pools:
         known = self.answers.join(self.cycles_to_join, "cycle_id", "left_semi")
         return replace(self, answers=known).offered()
 
-    def draw(self, batch_size: int = BATCH_SIZE, seed: int = 0) -> DataFrame:
+    def draw(self, rules: BatchRules = DEFAULT_RULES) -> DataFrame:
         """Every cycle's messages: a uniform draw from its pool, stamped with its send time.
 
         They are numbered in ``seq``, API records before CSV records and then as they were fetched.
         """
         place = ["is_fallback", "fetch_id", "position"]
         offered = self.offered().withColumn("is_fallback", F.col("source") == DATASET)
-        drawn = sample_per_group(offered, ["cycle_id"], place, batch_size, seed)
+        drawn = sample_per_group(offered, ["cycle_id"], place, rules.batch_size, rules.seed)
         in_order = Window.partitionBy("cycle_id").orderBy(*place)
         batches = drawn.withColumn("seq", F.row_number().over(in_order))
-        stamped = wire.encode(
-            batches.join(self.cycles_to_join, "cycle_id"), F.col("send_time"), nest_datasets=True
-        )
+        send_time = None if rules.wall_clock else F.col("send_time")
+        known = batches.join(self.cycles_to_join, "cycle_id")
+        stamped = wire.encode(known, send_time, nest_datasets=True)
         headers = headers_from("run_date", "cycle_id", "seq", "pool_size")
-        return stamped.select("value", headers, "run_date")
+        return stamped.select("value", headers, "run_date", "cycle_id", "seq")
+
+
+def _report(sized_cycles: DataFrame, batch_size: int) -> DataFrame:
+    sent = F.least("pool_size", F.lit(batch_size))
+    return sized_cycles.drop("send_time").withColumn("sent_messages", sent)
+
 
-    def report(self, batch_size: int = BATCH_SIZE) -> DataFrame:
-        """One row per cycle, as ``REPORT_SCHEMA``: what it gathered and how much of it is sent."""
-        sent = F.least("pool_size", F.lit(batch_size))
-        return self.cycles.drop("send_time").withColumn("sent_messages", sent)
+def cycle_report(landing: Landing, rules: BatchRules = DEFAULT_RULES) -> DataFrame:
+    """One row per cycle, as ``REPORT_SCHEMA``: what it gathers and sends. It keeps no text."""
+    cycles = _sized_cycles(landing.cycles, _offers(landing), rules.fallback_threshold)
+    return _report(cycles, rules.batch_size)
 
 
 def report_totals() -> list[Column]:
-    """Aggregates over ``Pools.report``."""
+    """Aggregates over a ``cycle_report``."""
     return [
         F.count("*").alias("cycles"),
         F.count_if("fell_back").alias("fallback_cycles"),
@@ -142,14 +160,20 @@ def produce(
     topic: Topic,
     rules: BatchRules = DEFAULT_RULES,
     delivery: Column | None = None,
+    already_sent: DataFrame | None = None,
 ) -> DataFrame:
-    """Send every cycle's batch to the topic, log the totals and return ``Pools.report``.
+    """Send every cycle's batch to the topic, log the totals and return the ``cycle_report``.
 
-    ``delivery`` may name the deliveries, also by ``run_date``; a folder topic takes each once.
+    ``delivery`` may name the deliveries, also by ``run_date``; a folder topic takes each name once.
+    Messages whose ``cycle_id`` and ``seq`` are in ``already_sent`` are left out.
     """
-    pools = Pools.gather(landing, rules.fallback_threshold)
-    topic.send(pools.draw(rules.batch_size, rules.seed), delivery)
-    report = pools.report(rules.batch_size)
+    with folders.scratch_folder(landing.cycles.sparkSession, "pools") as scratch:
+        pools = Pools.gather(landing, scratch, rules.fallback_threshold)
+        messages = pools.draw(rules)
+        if already_sent is not None and not already_sent.isEmpty():
+            messages = messages.join(already_sent, ["cycle_id", "seq"], "left_anti")
+        topic.send(messages, delivery)
+    report = _report(pools.cycles, rules.batch_size)
     log.info(
         "%d cycles, of which %d fell back and %d sent nothing; %d messages sent",
         *report.agg(*report_totals()).first(),
@@ -167,19 +191,23 @@ def sent_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def sampling_loss(pools: Pools, batch_size: int = BATCH_SIZE) -> DataFrame:
+def sampling_loss(landing: Landing, rules: BatchRules = DEFAULT_RULES) -> DataFrame:
     """Per UTC day and source: the records gathered, and how many of them a draw sends on average.
 
     Every count downstream of the topic is too low by the factor ``sent_share``.
     """
-    counts = pools.offered().groupBy("cycle_id", "source").count()
+    offers = _offers(landing).groupBy("cycle_id", "source").agg(F.sum("records").alias("count"))
     # This window holds one row per source.
-    pool_size = F.sum("count").over(Window.partitionBy("cycle_id"))
-    chances = counts.withColumn("chance", F.least(batch_size / pool_size, F.lit(1)))
+    cycle, is_csv = Window.partitionBy("cycle_id"), F.col("source") == DATASET
+    api = F.zeroifnull(F.sum(F.when(~is_csv, F.col("count"))).over(cycle))
+    is_pooled = (F.col("count") > 0) & (~is_csv | (api < rules.fallback_threshold))
+    counts = offers.withColumn("is_pooled", is_pooled).where("is_pooled")
+    chance = F.least(rules.batch_size / F.sum("count").over(cycle), F.lit(1))
+    chances = counts.withColumn("chance", chance)
     expected = F.sum(F.col("count") * F.col("chance"))
     return (
-        chances.join(pools.cycles_to_join, "cycle_id")
-        .groupBy("run_date", "source")
+        chances.join(landing.cycles, "cycle_id")
+        .groupBy(utc_date("started_at").alias("run_date"), "source")
         .agg(
             F.sum("count").alias("gathered"),
             F.count_if(F.col("chance") < 1).alias("sampled_cycles"),
@@ -190,8 +218,9 @@ def sampling_loss(pools: Pools, batch_size: int = BATCH_SIZE) -> DataFrame:
 
 
 def replay(records: DataFrame, topic: Topic, send_time: float | None = None) -> None:
-    """Send stored records again, stamped with ``send_time`` or else the wall clock."""
-    messages = wire.encode(records, None if send_time is None else F.lit(send_time))
+    """Send stored records again as standard JSON, stamped with ``send_time`` or the wall clock."""
+    standard = records.withColumn("timestamp", finite(F.col("timestamp")))
+    messages = wire.encode(standard, None if send_time is None else F.lit(send_time))
     topic.send(messages.select("value", headers_from("record_id")))
 
 
@@ -199,7 +228,8 @@ def ingest_with_fallback(
     spark: SparkSession, data_dir: str, fallback_threshold: int = FALLBACK_THRESHOLD
 ) -> DataFrame:
     """Gather each cycle's API records, adding its CSV records if the APIs gave fewer than 10."""
-    return Pools.gather(Landing.read(spark, data_dir), fallback_threshold).records()
+    folder = folders.work_folder(spark, "pools")
+    return Pools.gather(Landing.read(spark, data_dir), folder, fallback_threshold).records()
 
 
 def produce_feed_batches(
@@ -213,12 +243,12 @@ def produce_feed_batches(
 
 def polling_cycle_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each polling cycle what it gathered, whether it fell back and how much it sends."""
-    return Pools.gather(Landing.read(spark, data_dir)).report()
+    return cycle_report(Landing.read(spark, data_dir))
 
 
 def sampling_loss_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per day and source what share of the gathered records the batch size lets through."""
-    return sampling_loss(Pools.gather(Landing.read(spark, data_dir)))
+    return sampling_loss(Landing.read(spark, data_dir))
 
 
 def replay_records_to_topic(

@@ -21,8 +21,8 @@ from feedlens.operators.analyses import content_length
 from feedlens.operators.rows import join_lookup, portion_number, sample_per_group
 from feedlens.schemas import ENRICHED_SCHEMA, REDDIT, TABLE_SCHEMAS, WIRE_SCHEMA
 from feedlens.sources import folders
-from feedlens.sources.archive import DEFAULT_FILE_BYTES, Archive
-from feedlens.sources.results import BatchTable, DailyTable
+from feedlens.sources.archive import Archive
+from feedlens.sources.results import DEFAULT_FILE_BYTES, DailyTable, TimedTable
 from feedlens.sources.tables import read_records, read_table
 
 log = logging.getLogger(__name__)
@@ -40,12 +40,12 @@ class RecordStore:
     """Stored records, into which messages from the topic are merged without making copies."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = BatchTable(spark, path, _STORE_SCHEMA)
+        self.table = TimedTable(spark, path, _STORE_SCHEMA, "timestamp")
 
     def load(self, records: DataFrame) -> None:
         """Start the store with these records, unless it has been started."""
         origin = {"origin": F.lit("stored"), "origin_id": F.col("record_id")}
-        self._table.seed(records.withColumns(origin))
+        self.table.seed(records.withColumns(origin))
 
     def merge(self, messages: DataFrame) -> None:
         """Insert each dated message whose six wire fields no record has; of equals, the first."""
@@ -55,11 +55,11 @@ class RecordStore:
             F.min_by("message_id", arrival_order()).alias("origin_id"),
             F.min(arrival_clock()).alias("processing_timestamp"),
         )
-        self._table.insert_new(self._table.next_batch(), rows, _RECORD_KEY, "timestamp")
+        self.table.insert_new(self.table.next_batch(), rows, _RECORD_KEY)
 
     def read(self) -> DataFrame:
         """All records, each with where it came from."""
-        return self._table.read()
+        return self.table.read()
 
 
 def stats_at_grains(records: DataFrame, grains: Sequence[int] = STATS_GRAINS) -> DataFrame:
@@ -131,7 +131,7 @@ def compact_archive(
     """Archive the stored records in several appends, compact the archive and return it."""
     records = read_records(spark, data_dir)
     archive = Archive(spark, folders.work_folder(spark, "archive"), TABLE_SCHEMAS["feed_records"])
-    portion = portion_number(records, F.col("record_id"), appends)
+    portion = portion_number(records, [F.col("record_id")], appends)
     for number in range(appends):
         archive.append(records.where(portion == number))
     for source in archive.compact(file_bytes).toLocalIterator():

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators import wire
+from feedlens.operators.rows import once_per
 from feedlens.operators.sequences import collapse_runs
 from feedlens.sources import folders
-from feedlens.sources.results import BatchTable, latest_by
+from feedlens.sources.results import BatchTable
 from feedlens.sources.tables import read_records, read_table
 
 # The title leads, because a sort decides most comparisons by the first bytes of its first key.
@@ -33,21 +34,21 @@ def summarize_stories(records: DataFrame) -> DataFrame:
 
 
 def _combine_stories(rows: DataFrame) -> DataFrame:
-    """A story's catalog row and its new sightings as one row. Late content never wins."""
+    """A story's rows from several batches as one row. Late content never wins."""
     latest = F.max(F.struct("last_seen", "latest_content"))
-    was_loaded = F.bool_or(F.col("change") != "inserted")
+    change = F.when(F.min("change") == F.max("change"), F.min("change")).otherwise("updated")
     return rows.groupBy(*_STORY).agg(
         F.min("first_seen").alias("first_seen"),
         latest["last_seen"].alias("last_seen"),
         F.sum("sightings").alias("sightings"),
         latest["latest_content"].alias("latest_content"),
-        F.when(was_loaded, "updated").otherwise("inserted").alias("change"),
+        change.alias("change"),
     )
 
 
 def catalog_table(spark: SparkSession, folder: str) -> BatchTable:
     """One current row per story. ``change`` tells what the upserts have done to it."""
-    return BatchTable(spark, folder, _CATALOG_SCHEMA, latest_by(*_STORY))
+    return BatchTable(spark, folder, _CATALOG_SCHEMA, _combine_stories)
 
 
 def load_catalog(catalog: BatchTable, records: DataFrame) -> None:
@@ -56,15 +57,26 @@ def load_catalog(catalog: BatchTable, records: DataFrame) -> None:
 
 
 def upsert_sightings(catalog: BatchTable, batch_id: int, records: DataFrame) -> None:
-    """Update the catalog's known stories and insert the new ones, at most once per batch."""
+    """Update the catalog's known stories and insert the new ones, at most once per batch.
+
+    Only the batch's own summary is written. The table combines it with the stored rows.
+    """
     stories = summarize_stories(records).withColumn("change", F.lit("inserted"))
-    catalog.upsert(batch_id, stories, _STORY, _combine_stories)
+    catalog.commit(batch_id, stories)
 
 
 def revisions(records: DataFrame) -> DataFrame:
-    """Each story's history: one row per run of fetches with equal content, and when it held."""
-    sightings = wire.story_sightings(records)
-    return collapse_runs(sightings, _STORY, ["event_time", "record_id"], "content").select(
+    """Each story's history: one row per run of fetches with equal content, and when it held.
+
+    The runs are found on digests. Each distinct content is shuffled once, to be joined back.
+    """
+    digest = F.unhex(F.sha2("content", 256))
+    sightings = wire.story_sightings(records).withColumn("digest", digest)
+    runs = collapse_runs(sightings, _STORY, ["event_time", "record_id"], "digest")
+    # With the story in the key, a content that very many stories share is no hot key.
+    version = [*_STORY, "digest"]
+    contents = once_per(sightings.select(*version, "content"), *version)
+    return runs.join(contents.hint("merge"), version, "left").select(
         "source",
         "title",
         F.col("run").alias("revision"),

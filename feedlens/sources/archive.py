@@ -1,25 +1,23 @@
-"""The archive: a Parquet folder partitioned by source, and its compaction.
+"""The archive: records in Parquet, partitioned by source within every batch or compacted period.
 
-Compaction never touches a file that readers may be using. It writes larger files to a numbered
-generation under ``_compacted``, together with the names of the files that they replace, and
-renames that generation into place. ``Archive.read`` skips the replaced files from then on.
+Any Parquet reader can read its folder, before and after a compaction.
 """
 
-from functools import reduce
-from urllib.parse import unquote
+import re
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
+from feedlens.schemas import ENRICHED_SCHEMA
 from feedlens.sources import folders
+from feedlens.sources.results import BatchTable
 
-DEFAULT_FILE_BYTES = 128 * 1024 * 1024
+MESSAGE_ARCHIVE_SCHEMA = f"message_id BIGINT, {ENRICHED_SCHEMA}, headers MAP<STRING, STRING>"
 
 # Escaping may triple a name's bytes, and file systems take 255.
 _MAX_FOLDER_NAME_BYTES = 80
 _NULL_FOLDER_NAME = "__HIVE_DEFAULT_PARTITION__"
+_UNESCAPED_NAME = re.compile(f"[a-z][a-z_]{{0,{_MAX_FOLDER_NAME_BYTES - 1}}}")
 
 
 def _folder_name(source: Column) -> Column:
@@ -28,138 +26,70 @@ def _folder_name(source: Column) -> Column:
     return F.when(unfit | source.contains("\0"), F.sha2(source, 256)).when(source != "", source)
 
 
-def _file_name(path: str) -> str:
-    """A file's source folder and name, which identify it wherever the archive is mounted."""
-    return "/".join(path.split("/")[-2:])
-
-
-class Archive:
+class Archive(BatchTable):
     """Records of one declared schema, filed by ``source``.
 
     It is filled either by one stream or by batch appends. An empty source reads back as null, and
     any other source as the same text.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark = spark
-        self.path = path
-        declared = StructType.fromDDL(schema)
-        self.columns = declared.names
-        # Spark moves the partition column to the end once there are files. A stream that began on
-        # an empty archive must have it there already.
-        in_files = StructType([field for field in declared if field.name != "source"])
-        self._file_schema = in_files.add("full_source", "string").add("source", "string")
-        self._generations = f"{path}/_compacted/generations"
+    _partition_by = ("source",)
 
     def append(self, records: DataFrame) -> None:
         """Add records without a shuffle, so a hot source is written by all tasks."""
-        if folders.exists(self.spark, f"{self.path}/_spark_metadata"):
-            raise ValueError(f"{self.path} is filled by a stream, whose log would hide an append")
-        self._filed(records).write.mode("append").partitionBy("source").parquet(self.path)
-
-    def stream_writer(self, records: DataFrame) -> DataStreamWriter:
-        """A writer that appends a stream of records exactly once."""
-        writer = self._filed(records).writeStream.format("parquet")
-        return writer.partitionBy("source").option("path", self.path)
+        if is_filled_by_stream(self.spark, self.path):
+            raise ValueError(f"{self.path} is filled by a stream, which numbers its batches itself")
+        self.commit(self.next_batch(), records)
 
     def read(self, source: str | None = None) -> DataFrame:
         """All records, or those of one source without opening the files of any other."""
-        records = self._records(self._scan(), source)
-        return records.withColumn("source", F.nullif("source", F.lit("")))
-
-    def stream(self, source: str | None = None) -> DataFrame:
-        """The records, or those of one source, as they are appended. Empty sources stay empty."""
-        appended = self.spark.readStream.schema(self._file_schema).parquet(self.path)
-        return self._records(appended, source)
+        filed = self._scan(*(part.name for part in self._live_parts()))
+        if source is not None:
+            in_folder = F.col("source") == _folder_name(F.lit(source))
+            filed = filed.where(in_folder & (F.col("full_source") == source))
+        return self._unfiled(filed).withColumn("source", F.nullif("source", F.lit("")))
 
-    def compact(self, file_bytes: int = DEFAULT_FILE_BYTES) -> DataFrame:
-        """Pack each source's small files into files of about ``file_bytes``.
+    def stream(self, follower: str, source: str | None = None) -> DataFrame:
+        """The records, or those of one source, each once however the archive is compacted.
 
-        Of a file that is large enough only the footer is read. Returns ``files_before`` and
-        ``files_after`` for each source folder.
+        ``follower`` is the output folder of the stream, which remembers the last compaction before
+        its first start. It reads the files of that time, and after them only batches as they were
+        appended, in ``_superseded`` if need be. Empty sources stay empty.
         """
-        rows = self._scan()
-        files = folders.checkpointed(_packed(rows, file_bytes))
-        moved = files.where("moves")
-        bins_per_source = moved.groupBy("source").agg((F.max("bin") + 1).alias("bins"))
-        if bins := bins_per_source.agg(F.sum("bins")).first()[0]:
-            small = rows.where(F.col("file_bytes") < file_bytes)
-            self._rewrite(small.join(moved.select("file", "bin"), "file"), moved, bins)
-        return files.groupBy("source").agg(
-            F.count("*").alias("files_before"),
-            (F.count_if(F.col("bin").isNull()) + F.count_distinct("bin")).alias("files_after"),
+        latest = max((part.compaction for part in self._parts()), default=0)
+        start = folders.remembered(self.spark, f"{follower}/_follows_compaction", f"{latest:06d}")
+        sources = source if source and _UNESCAPED_NAME.fullmatch(source) else "*"
+        files = f"batches=*_{folders.any_of([start, *_numbers(start, -1)])}/source={sources}"
+        retired = f"{folders.SUPERSEDED}/{folders.any_of(_numbers(start, 1))}/{files}"
+        reader = self.spark.readStream.schema(self._file_schema()).options(
+            recursiveFileLookup=True, fileNameOnly=True, maxFileAge=folders.ANY_FILE_AGE
         )
+        pattern = f"{folders.escaped(self.path)}/{folders.any_of([files, retired])}"
+        records = self._unfiled(reader.parquet(pattern))
+        return records if source is None else records.where(F.col("source") == source)
 
-    def superseded(self) -> list[str]:
-        """The files that compaction has replaced, for a retention job to remove.
-
-        These are names only, which Spark itself holds in memory for any scan of the archive.
-        """
-        names = folders.child_names(self.spark, self._generations)
-        lists = (f"{self._generations}/{name}/_replaced/files" for name in names)
-        files = self.spark.read.schema("file STRING").parquet(*lists)
-        return [unquote(file) for file in files.toArrow()["file"].to_pylist()]
-
-    def _rewrite(self, rows: DataFrame, moved: DataFrame, bins: int) -> None:
-        """Write one file per bin, check the row counts, and only then let the files take over."""
-        staged = folders.staging_folder(self.path)
-        task = F.pmod(F.hash("source") + F.col("bin"), bins).cast("int")
-        packed = rows.repartitionById(bins, task).select(*self.columns, "full_source")
-        packed.write.partitionBy("source").parquet(staged)
-
-        written = self.spark.read.schema(self._file_schema).parquet(staged)
-        balance = moved.select("source", "count").union(written.select("source", F.lit(-1)))
-        differences = balance.groupBy("source").agg(F.sum("count").alias("lost")).where("lost != 0")
-        if wrong := differences.take(5):
-            raise RuntimeError(f"compacting {self.path} would change row counts: {wrong}")
-
-        moved.select("file").write.parquet(f"{staged}/_replaced/files")
-        number = len(folders.child_names(self.spark, self._generations))
-        folders.publish(self.spark, staged, f"{self._generations}/generation={number}")
-
-    def _filed(self, records: DataFrame) -> DataFrame:
+    def _filing_columns(self) -> dict[str, tuple[str, Column]]:
         source = F.col("source")
-        name = _folder_name(source)
-        return records.select(*self.columns).withColumns(
-            {"source": name, "full_source": F.when(~name.eqNullSafe(source), source)}
-        )
+        return {"full_source": ("STRING", source), "source": ("STRING", _folder_name(source))}
 
-    def _records(self, filed: DataFrame, source: str | None) -> DataFrame:
-        original = F.coalesce("full_source", "source")
-        if source is not None:
-            in_folder = F.col("source") == _folder_name(F.lit(source))
-            filed = filed.where(in_folder & (original == source))
-        return filed.withColumn("source", original).select(*self.columns)
-
-    def _scan(self) -> DataFrame:
-        """The rows of all files in use, with their ``file``, its ``file_bytes`` and ``row``."""
-        if not folders.child_names(self.spark, self._generations):
-            return self._load(self.path, [self.path])
-        replaced = set(map(_file_name, self.superseded()))
-        scans = []
-        for base in (self.path, self._generations):
-            listed = self._load(base, [base]).inputFiles()
-            live = [file for file in map(unquote, listed) if _file_name(file) not in replaced]
-            scans.append(self._load(base, [base] if len(live) == len(listed) else live))
-        return reduce(DataFrame.unionByName, scans)
-
-    def _load(self, base: str, paths: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(self._file_schema).option("basePath", base)
-        return reader.parquet(*paths).select(
-            *self.columns,
-            "full_source",
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_size").alias("file_bytes"),
-            F.col("_metadata.row_index").alias("row"),
-        )
+    def _unfiled(self, filed: DataFrame) -> DataFrame:
+        return super()._unfiled(filed.withColumn("source", F.col("full_source")))
+
+
+def _numbers(number: str, direction: int) -> list[str]:
+    """Glob patterns for all numbers of as many digits below (-1) or above (1) this one."""
+    patterns = []
+    for place, digit in enumerate(map(int, number)):
+        if others := "".join(str(other) for other in range(10) if (other - digit) * direction > 0):
+            patterns.append(f"{number[:place]}[{others}]{'?' * len(number[place + 1 :])}")
+    return patterns
+
+
+def message_archive(spark: SparkSession, folder: str) -> Archive:
+    """The archive into which the stream job puts every message."""
+    return Archive(spark, folder, MESSAGE_ARCHIVE_SCHEMA)
 
 
-def _packed(rows: DataFrame, file_bytes: int) -> DataFrame:
-    """One row per file: whether it ``moves`` and, if small, its ``bin`` and ``count`` of rows."""
-    size = F.col("file_bytes")
-    small = F.when(size < file_bytes, size)
-    filled = F.sum(small).over(Window.partitionBy("source").orderBy("file_bytes", "file")) - small
-    needed = rows.where((size < file_bytes) | (F.col("row") == 0))
-    files = needed.groupBy("source", "file", "file_bytes").count()
-    binned = files.withColumn("bin", F.floor(filled / file_bytes))
-    return binned.withColumn("moves", F.count("bin").over(Window.partitionBy("source", "bin")) > 1)
+def is_filled_by_stream(spark: SparkSession, folder: str) -> bool:
+    """Whether a stream job keeps its checkpoint in this folder."""
+    return folders.exists(spark, f"{folder}/{folders.CHECKPOINT}")

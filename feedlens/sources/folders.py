@@ -1,17 +1,26 @@
 """Folders on any Hadoop file system, and the shared scratch space.
 
 Results are written to a hidden staging folder and then renamed into place, so readers see all of
-a write or none of it. Nothing here deletes or overwrites anything.
+a write or none of it. Nothing is overwritten, and only ``scratch_folder`` removes what it has made.
 """
 
 import re
 import tempfile
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.session import is_local
 
+# Hidden folders inside an output: its stream's checkpoint, and what has been replaced in it.
+CHECKPOINT = "_checkpoint"
+SUPERSEDED = "_superseded"
+
+# By default a file stream skips any file that is a week older than the newest one it has seen.
+ANY_FILE_AGE = "3650000d"
+
 
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -30,6 +39,18 @@ def file_size(spark: SparkSession, path: str) -> int | None:
     return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
 
 
+def total_size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a glob pattern."""
+    file_system, location = _resolve(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder, without those that Spark treats as hidden."""
     file_system, location = _resolve(spark, path)
@@ -61,10 +82,48 @@ def publish(spark: SparkSession, staged: str, target: str) -> None:
         raise OSError(f"cannot rename {staged} to {target}")
 
 
+def replace(spark: SparkSession, staged: str, parent: str, name: str) -> None:
+    """Make a staged folder the child ``name`` of ``parent``. One that is there is superseded.
+
+    Readers never find both, but between the two renames they find neither.
+    """
+    target, retired = f"{parent}/{name}", f"{parent}/{SUPERSEDED}/{uuid.uuid4().hex}/{name}"
+    if exists(spark, target):
+        publish(spark, target, retired)
+    try:
+        publish(spark, staged, target)
+    except BaseException:
+        if exists(spark, retired) and not exists(spark, target):
+            publish(spark, retired, target)
+        raise
+
+
+def superseded(spark: SparkSession, path: str) -> list[str]:
+    """The folders with what has been replaced in ``path``."""
+    return [f"{path}/{SUPERSEDED}/{name}" for name in child_names(spark, f"{path}/{SUPERSEDED}")]
+
+
+def remembered(spark: SparkSession, path: str, value: str) -> str:
+    """The value that was first noted at ``path``, which is ``value`` if this is the first time."""
+    if noted := child_names(spark, path):
+        return noted[0]
+    make_folder(spark, f"{path}/{value}")
+    return value
+
+
+def escaped(path: str) -> str:
+    """A path as the literal part of a glob pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def any_of(patterns: Iterable[str]) -> str:
+    """A glob pattern that matches what any of these do."""
+    return "{" + ",".join(patterns) + "}"
+
+
 def literal_glob(path: str) -> str:
     """A glob pattern that matches ``path`` and nothing else."""
-    escaped = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path[:-1])
-    return f"{escaped}[{path[-1]}]"
+    return f"{escaped(path[:-1])}[{path[-1]}]"
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -89,6 +148,18 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Make a new folder in the shared scratch space, and remove that folder afterwards."""
+    path = work_folder(spark, label)
+    make_folder(spark, path)
+    try:
+        yield path
+    finally:
+        file_system, location = _resolve(spark, path)
+        file_system.delete(location, True)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in the shared scratch space, safe from executor loss."""
     scratch_root(rows.sparkSession)

@@ -1,18 +1,16 @@
-"""Result tables that change over time, kept as plain Parquet folders.
+"""Result tables that change over time, kept as ordinary partitioned Parquet folders.
 
-Every change is a new folder that is renamed into place. So a reader always sees a whole state, and
-a write that is cut short leaves the table as it was. Each table has one writer at a time.
+Every change is a new folder that is renamed into place, so a write that is cut short leaves the
+table as it was. Folders that it replaces move to ``_superseded``, where readers do not look.
 """
 
-import operator
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from feedlens.functions.times import DAY
 from feedlens.operators.rows import cached, join_lookup
@@ -21,10 +19,12 @@ from feedlens.sources import folders
 # The column that tells a merge function which batch a row came from.
 BATCH = "_batch"
 
-Merge = Callable[[DataFrame], DataFrame]
+DEFAULT_FILE_BYTES = 128 * 1024 * 1024
+
+# The rows that a table starts with come before a stream's batch 0.
+_SEED = -1
 
-# Rows spread over more days than this are compared with the whole table.
-_MAX_TIME_RANGES = 64
+Merge = Callable[[DataFrame], DataFrame]
 
 
 def latest_by(*keys: str) -> Merge:
@@ -37,39 +37,22 @@ def latest_by(*keys: str) -> Merge:
     return merge
 
 
-def near_in_time(rows: DataFrame, seconds: str, margin: float = 0.0) -> Column:
-    """A filter that holds at least within ``margin`` of the rows' epoch ``seconds``.
-
-    It is one range per day, so a few stray times do not widen it, and Parquet can skip by it.
-    """
-    time = F.col(seconds)
-    days = rows.groupBy(F.floor(time / DAY)).agg(F.min(time), F.max(time))
-    ranges = days.take(_MAX_TIME_RANGES + 1)
-    if len(ranges) > _MAX_TIME_RANGES:
-        return F.lit(True)
-    within = (time.between(least - margin, most + margin) for _, least, most in ranges)
-    return reduce(operator.or_, within, F.lit(False))
-
-
 class _Part(NamedTuple):
-    """A folder with the rows of the batches ``first`` to ``last``."""
+    """A folder with the batches ``first`` to ``last``, and the compaction, if any, that made it."""
 
     first: int
     last: int
+    compaction: int = 0
 
     @property
     def name(self) -> str:
-        return f"{self.first:010d}_{self.last:010d}"
-
-
-# The rows that a table starts with come before a stream's batch 0.
-_SEED = _Part(-1, -1)
+        return f"batches={self.first:010d}_{self.last:010d}_{self.compaction:06d}"
 
 
 def _uncovered(parts: Sequence[_Part]) -> list[_Part]:
-    """The parts, oldest first, whose batches no wider part holds."""
+    """The parts, oldest first, whose batches no wider or later part holds."""
     live: list[_Part] = []
-    for part in sorted(parts, key=lambda part: (part.first, -part.last)):
+    for part in sorted(parts, key=lambda part: (part.first, -part.last, -part.compaction)):
         if not live or part.first > live[-1].last:
             live.append(part)
     return live
@@ -78,123 +61,218 @@ def _uncovered(parts: Sequence[_Part]) -> list[_Part]:
 class BatchTable:
     """A table that takes numbered batches, each at most once, as ``foreachBatch`` needs.
 
-    A batch costs only its own rows: it is written to a folder of its own, and ``merge`` combines
-    the folders when the table is read. Without ``merge`` batches are simply appended. Every
-    ``fan_in`` folders are folded into one, so their number grows with the logarithm of the batches.
-
-    An object lists the folders once, and then sees the table as it was plus its own writes.
+    A batch only writes its own rows to a folder of its own. ``merge`` combines the batches when the
+    table is read or compacted, and must be associative. Without it they are simply appended. One
+    writer and one compaction may work on a table at a time.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        merge: Merge | None = None,
-        fan_in: int = 16,
-    ):
+    # The partition column within a batch's folder, if a subclass has one.
+    _partition_by: tuple[str, ...] = ()
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Merge | None = None):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self._merge = merge
-        self._fan_in = fan_in
-        self._live = _uncovered(self._parts())
+        self._next = max((part.last + 1 for part in self._parts()), default=_SEED)
 
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
-        return not self._live
+        return not self.has(_SEED)
 
     def next_batch(self) -> int:
         """The first batch number that has not been used."""
-        return max((part.last for part in self._live), default=_SEED.last) + 1
+        return max(self._next, 0)
 
     def has(self, batch_id: int) -> bool:
         """Whether this batch, or a later one, has been applied."""
-        return batch_id < self.next_batch()
+        return batch_id < self._next
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        parts = self._live
-        rows = self._scan(parts)
-        return (self._merged(rows) if len(parts) > 1 else rows).select(*self.schema.names)
+        return self._rows_of(self._live_parts())
 
     def read_newest(self) -> DataFrame:
-        """The rows written by the last batch, which may include some that it folded in."""
-        return self._scan(self._live[-1:]).drop(BATCH)
+        """The rows of the batch that has just been committed."""
+        return self._rows_of([_Part(self._next - 1, self._next - 1)])
 
     def seed(self, rows: DataFrame) -> None:
         """Write the rows that the table starts with, unless it has been started."""
-        if self.is_new():
-            self._write(_SEED, rows)
+        self.commit(_SEED, rows)
 
     def commit(self, batch_id: int, rows: DataFrame) -> None:
         """Add a batch whose own rows need no merging, unless it has been applied."""
-        if self.has(batch_id):
-            return
-        span = 1
-        while (batch_id + 1) % (span * self._fan_in) == 0:
-            span *= self._fan_in
-        part = _Part(batch_id + 1 - span, batch_id)
-        if folded := [old for old in self._live if old.first >= part.first]:
-            tagged = rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
-            rows = self._merged(tagged.unionByName(self._scan(folded)))
-        self._write(part, rows)
+        if not self.has(batch_id):
+            self._add(_Part(batch_id, batch_id), rows)
 
     def replace(self, batch_id: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, unless this batch has been applied."""
         if not self.has(batch_id):
-            self._write(_Part(_SEED.first, batch_id), rows)
+            self._add(_Part(_SEED, batch_id), rows)
+            self._retire_covered()
 
-    def upsert(self, batch_id: int, rows: DataFrame, keys: Sequence[str], combine: Merge) -> None:
-        """Insert the rows with new ``keys``, and ``combine`` the others with their stored row.
+    def compact(self, file_bytes: int = DEFAULT_FILE_BYTES, keep_batches: int = 0) -> DataFrame:
+        """Merge the batches since the last compaction into files of about ``file_bytes``.
 
-        The table must keep the ``latest_by`` those keys. Only the stored rows that the batch
-        touches are merged and written again.
+        An earlier compaction's folder joins them while it is smaller than one such file. The newest
+        ``keep_batches`` stay as they are, for streams that may be reading them. The new files take
+        over only if each partition has all its rows. Returns ``files_before`` and ``files_after``
+        of each partition of the merged period.
         """
-        if self.is_new() or self.has(batch_id):
-            self.commit(batch_id, rows)
-            return
-        with cached(rows):
-            stored = self._scan(self._live)
-            known = join_lookup(stored, rows.select(*keys), keys, "left_semi")
-            current = self._merged(known).select(*self.schema.names)
-            self.commit(batch_id, combine(current.unionByName(rows)))
-
-    def insert_new(self, batch_id: int, rows: DataFrame, keys: Sequence[str], time: str) -> None:
-        """Add those rows whose ``keys`` the table does not have yet. Null equals null.
-
-        Equal keys must imply equal epoch seconds in the column ``time``. Then only the stored rows
-        from around the same times have to be read.
-        """
-        if self.is_new() or self.has(batch_id):
-            self.commit(batch_id, rows)
-            return
-        with cached(rows):
-            known = self.read().where(near_in_time(rows, time)).select(*keys).distinct()
-            self.commit(batch_id, join_lookup(rows, known, keys, "left_anti"))
+        self._retire_covered()
+        parts = self._parts()
+        period = self._open_period(parts, file_bytes, keep_batches)
+        plan = folders.stored(self._plan(period, file_bytes), folders.work_folder(self.spark, "plan"))
+        before, after = plan.agg(F.sum("files_before"), F.sum("files_after")).first()
+        if after != before:
+            number = max(part.compaction for part in parts) + 1
+            staged = folders.staging_folder(self.path)
+            rows = self._filed(self._rows_of(period), period[-1].last)
+            self._write(self._packed(rows, plan, after), staged)
+            self._check_counts(rows, self.spark.read.schema(self._file_schema()).parquet(staged))
+            merged = _Part(period[0].first, period[-1].last, number)
+            folders.publish(self.spark, staged, f"{self.path}/{merged.name}")
+            self._retire_covered()
+        return plan
 
     def superseded(self) -> list[str]:
         """The folders that are no longer read, for a retention job to remove."""
-        unused = set(self._parts()) - set(self._live)
-        return [f"{self.path}/{part.name}" for part in sorted(unused)]
+        return folders.superseded(self.spark, self.path)
+
+    def _filing_columns(self) -> dict[str, tuple[str, Column]]:
+        """The type and value of each column that a subclass adds to the rows, or changes in them."""
+        return {}
+
+    def _unfiled(self, filed: DataFrame) -> DataFrame:
+        return filed.select(*self.schema.names)
+
+    def _filed(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        added = {name: value.cast(kind) for name, (kind, value) in self._filing_columns().items()}
+        batch = {BATCH: F.lit(batch_id).cast("long")} if self._merge else {}
+        return rows.select(*self.schema.names).withColumns(batch | added)
+
+    def _file_schema(self) -> str:
+        types = {field.name: field.dataType.simpleString() for field in self.schema}
+        types |= {name: kind for name, (kind, _) in self._filing_columns().items()}
+        return ", ".join(f"`{name}` {kind}" for name, kind in {**types, BATCH: "BIGINT"}.items())
 
     def _parts(self) -> list[_Part]:
         names = folders.child_names(self.spark, self.path)
-        return [_Part(*map(int, name.split("_"))) for name in names]
+        return sorted(_Part(*map(int, name.removeprefix("batches=").split("_"))) for name in names)
 
-    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
-        schema = StructType([*self.schema.fields, StructField(BATCH, LongType())])
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{p.name}" for p in parts))
+    def _live_parts(self) -> list[_Part]:
+        return _uncovered(self._parts())
 
-    def _merged(self, rows: DataFrame) -> DataFrame:
-        return rows if self._merge is None else self._merge(rows)
+    def _scan(self, *patterns: str) -> DataFrame:
+        reader = self.spark.read.schema(self._file_schema())
+        if patterns:
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*(f"{folders.escaped(self.path)}/{one}" for one in patterns))
 
-    def _write(self, part: _Part, rows: DataFrame) -> None:
+    def _rows_of(self, parts: Sequence[_Part]) -> DataFrame:
+        rows = self._scan(*(part.name for part in parts))
+        return self._unfiled(self._merge(rows) if self._merge and len(parts) > 1 else rows)
+
+    def _write(self, filed: DataFrame, folder: str) -> None:
+        filed.write.partitionBy(*self._partition_by).parquet(folder)
+
+    def _add(self, part: _Part, rows: DataFrame) -> None:
         staged = folders.staging_folder(self.path)
-        batch = F.lit(part.last).cast("long").alias(BATCH)
-        rows.select(*self.schema.names, batch).write.parquet(staged)
+        self._write(self._filed(rows, part.last), staged)
         folders.publish(self.spark, staged, f"{self.path}/{part.name}")
-        self._live = _uncovered([*self._live, part])
+        self._next = part.last + 1
+
+    def _retire_covered(self) -> None:
+        parts = self._parts()
+        place = f"{self.path}/{folders.SUPERSEDED}"
+        compaction = max((part.compaction for part in parts), default=0)
+        for part in set(parts) - set(_uncovered(parts)):
+            target = f"{place}/{compaction:06d}/{part.name}"
+            folders.publish(self.spark, f"{self.path}/{part.name}", target)
+
+    def _open_period(self, parts: list[_Part], file_bytes: int, keep_batches: int) -> list[_Part]:
+        period = [part for part in parts if part.last <= parts[-1].last - keep_batches]
+        for place, part in reversed(list(enumerate(period))):
+            folder = f"{self.path}/{part.name}"
+            if part.compaction and folders.total_size(self.spark, folder) >= file_bytes:
+                return period[place + 1 :]
+        return period
+
+    def _plan(self, period: list[_Part], file_bytes: int) -> DataFrame:
+        rows = self._scan(*(part.name for part in period))
+        files = rows.where(F.col("_metadata.row_index") == 0)
+        wanted = F.greatest(F.round(F.sum("_metadata.file_size") / file_bytes), F.lit(1))
+        return files.groupBy(*self._partition_by).agg(
+            F.count("*").alias("files_before"),
+            F.least(F.count("*"), wanted.cast("long")).alias("files_after"),
+        )
+
+    def _packed(self, rows: DataFrame, plan: DataFrame, tasks: int) -> DataFrame:
+        """Deal each partition's rows evenly to as many tasks as it is to have files."""
+        if not self._partition_by:
+            return rows.repartition(tasks)
+        lot = F.xxhash64(*(name for name, kind in rows.dtypes if not kind.startswith("map")))
+        task = F.pmod(F.hash(*self._partition_by) + F.pmod(lot, "files_after"), tasks)
+        planned = join_lookup(rows, plan, self._partition_by)
+        return planned.repartitionById(tasks, task.cast("int")).select(*rows.columns)
+
+    def _check_counts(self, wanted: DataFrame, written: DataFrame) -> None:
+        keys = self._partition_by
+        both = wanted.select(*keys, F.lit(1).alias("lost")).union(written.select(*keys, F.lit(-1)))
+        if wrong := both.groupBy(*keys).agg(F.sum("lost").alias("lost")).where("lost != 0").take(5):
+            raise RuntimeError(f"compacting {self.path} would change row counts: {wrong}")
+
+
+class TimedTable(BatchTable):
+    """A table filed by the ``day`` of the column ``time``, a timestamp or epoch seconds.
+
+    So a batch can look up the stored rows of its own times without opening those of other days.
+    """
+
+    _partition_by = ("day",)
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, time: str, merge: Merge | None = None
+    ):
+        super().__init__(spark, path, schema, merge)
+        self._seconds = F.col(time).cast("double")
+
+    def read_near(self, rows: DataFrame, margin: float = 0.0) -> DataFrame:
+        """At least the stored rows within ``margin`` seconds of any of ``rows``, not yet merged.
+
+        Runs a job to find one range of times per day, by which Parquet skips the rest of that day.
+        While a compaction is under way, a row may come twice.
+        """
+        earliest, latest = self._seconds - margin, self._seconds + margin
+        days = rows.select(
+            F.explode(F.sequence(_day(earliest), _day(latest))).alias("day"),
+            earliest.alias("earliest"),
+            latest.alias("latest"),
+        )
+        ends = (F.min("earliest").cast("string"), F.max("latest").cast("string"))
+        ranges = days.groupBy("day").agg(*ends).collect()
+        pattern = f"batches=*/day={folders.any_of(str(day) for day, _, _ in ranges)}"
+        if not folders.matches(self.spark, f"{folders.escaped(self.path)}/{pattern}"):
+            return self._rows_of([])
+        within = (f"_seconds BETWEEN double('{low}') AND double('{high}')" for _, low, high in ranges)
+        return self._unfiled(self._scan(pattern).where(" OR ".join(within)))
+
+    def insert_new(self, batch_id: int, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add the rows with ``keys`` that are new to the table. Equal keys must have equal times."""
+        if self.is_new() or self.has(batch_id):
+            self.commit(batch_id, rows)
+            return
+        with cached(rows):
+            known = self.read_near(rows).select(*keys).distinct()
+            self.commit(batch_id, join_lookup(rows, known, keys, "left_anti"))
+
+    def _filing_columns(self) -> dict[str, tuple[str, Column]]:
+        return {"_seconds": ("DOUBLE", self._seconds), "day": ("INT", _day(self._seconds))}
+
+
+def _day(seconds: Column) -> Column:
+    """Days since 1970. Stray times before then, or centuries ahead, share the first or last day."""
+    return F.floor(F.least(F.greatest(seconds / DAY, F.lit(0)), F.lit(99_999)))
 
 
 class DailyTable:
@@ -211,18 +289,9 @@ class DailyTable:
         rows.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(staged)
         if day is not None:
             folders.make_folder(self.spark, f"{staged}/event_date={day}")
-        runs = folders.child_names(self.spark, self.path)
-        number = int(runs[-1].removeprefix("run=")) + 1 if runs else 0
-        folders.publish(self.spark, staged, f"{self.path}/run={number:010d}")
+        for name in folders.child_names(self.spark, staged):
+            folders.replace(self.spark, f"{staged}/{name}", self.path, name)
 
     def read(self) -> DataFrame:
-        """Every day as its last run wrote it."""
-        newest = {
-            day: f"{self.path}/{run}/{day}"
-            for run in folders.child_names(self.spark, self.path)
-            for day in folders.child_names(self.spark, f"{self.path}/{run}")
-        }
-        reader = self.spark.read.schema(self.schema)
-        if newest:
-            reader = reader.option("basePath", self.path)
-        return reader.parquet(*newest.values()).select(*self.schema.names)
+        """Every day as its last run wrote it, which is what any Parquet reader finds."""
+        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from feedlens.operators.rows import in_range_of
 from feedlens.schemas import TABLE_SCHEMAS
 from feedlens.sources import folders
+from feedlens.sources.archive import is_filled_by_stream, message_archive
 
 LANDING_TABLES = ("poll_cycles", "feed_endpoints", "api_responses", "story_items", "dataset_files")
 
@@ -26,8 +27,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the records that earlier runs have stored."""
-    return read_table(spark, data_dir, "feed_records")
+    """Read the stored records: the table ``feed_records``, or else the archive of the stream job.
+
+    For that, pass the archive's own folder. Its ``message_id`` then serves as ``record_id``.
+    """
+    if not is_filled_by_stream(spark, data_dir):
+        return read_table(spark, data_dir, "feed_records")
+    archived = message_archive(spark, str(data_dir)).read()
+    columns = StructType.fromDDL(TABLE_SCHEMAS["feed_records"]).names
+    return archived.withColumnRenamed("message_id", "record_id").select(*columns)
 
 
 def append_to_table(rows: DataFrame, data_dir: str, name: str) -> None:
@@ -41,7 +49,7 @@ def stream_files(
 ) -> DataFrame:
     """Stream one Parquet file, or the Parquet files that land anywhere under a folder."""
     reader = spark.readStream.schema(schema).options(
-        recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes
+        recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes, maxFileAge=folders.ANY_FILE_AGE
     )
     # A file stream takes a folder or a pattern, but not the plain path of a file.
     is_file = folders.file_size(spark, path) is not None

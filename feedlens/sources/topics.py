@@ -7,7 +7,7 @@ Both kinds take messages with a JSON ``value`` and a map of ``headers``, and bot
 import logging
 import uuid
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -78,6 +78,15 @@ class KafkaTopic:
         """The messages as they arrive."""
         return from_kafka(spark.readStream.format("kafka").options(**self.read_options()).load())
 
+    def from_start(self) -> "KafkaTopic":
+        """The same topic for a new stream that also needs the messages that are already there."""
+        return replace(self, options={**self.options, "startingOffsets": "earliest"})
+
+    def read(self, spark: SparkSession, deliveries: str = "*") -> DataFrame:
+        """All messages that the brokers still hold. Kafka cannot select ``deliveries``."""
+        reader = spark.read.format("kafka").options(**self.from_start().read_options())
+        return from_kafka(reader.load())
+
     def send(self, messages: DataFrame, delivery: Column | None = None) -> None:
         """Send messages without a key, at least once: Kafka cannot tell a repeated ``delivery``."""
         to_kafka(messages).write.format("kafka").options(**self.write_options()).save()
@@ -125,10 +134,17 @@ class FolderTopic:
         """The messages as they arrive, beginning with those already there."""
         return stream_files(spark, self.path, MESSAGE_SCHEMA, self.batch_bytes)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All messages delivered so far."""
+    def from_start(self) -> "FolderTopic":
+        """The topic itself, since a new stream begins with its first message anyway."""
+        return self
+
+    def read(self, spark: SparkSession, deliveries: str = "*") -> DataFrame:
+        """The messages so far, or only those of the ``deliveries`` that a glob pattern names."""
         reader = spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true")
-        return reader.parquet(self.path)
+        if deliveries == "*":
+            return reader.parquet(self.path)
+        pattern = f"{folders.escaped(self.path)}/delivery={deliveries}"
+        return reader.parquet(pattern) if folders.matches(spark, pattern) else reader.parquet()
 
     def send(self, messages: DataFrame, delivery: Column | None = None) -> None:
         """Send messages, which get an id, a partition and an arrival time as from a broker.
@@ -161,7 +177,8 @@ class FolderTopic:
         Each step of the iterator delivers one portion and yields its number.
         """
         spark = messages.sparkSession
-        portion = portion_number(messages, F.unix_micros("arrived_at"), portions)
+        order = [F.unix_micros("arrived_at"), F.col("message_id")]
+        portion = portion_number(messages, order, portions)
         staged = self._stage(messages.withColumn("delivery", portion))
         label = uuid.uuid4().hex
         for number in range(portions):

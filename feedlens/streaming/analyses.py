@@ -76,9 +76,7 @@ class LiveAnalysis:
         By default a record counts however late it comes, so every window stays in the state. A
         ``late_limit`` such as "6 hours" bounds the state, and later records are dropped.
         """
-        if late_limit is not None:
-            records = records.withWatermark("event_time", late_limit)
-        result = self.aggregate(records)
+        result = self.aggregate(runner.limit_lateness(records, "event_time", late_limit))
         table = self.table(records.sparkSession, folder)
         leaders = Leaders(self, table, shown_rows)
 

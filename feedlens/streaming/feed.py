@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from feedlens.functions.times import arrival_clock
 from feedlens.operators import wire
 from feedlens.operators.rows import join_lookup
-from feedlens.schemas import ENRICHED_SCHEMA
 from feedlens.session import stream_defaults
 from feedlens.sources import folders
-from feedlens.sources.archive import Archive
+from feedlens.sources.archive import message_archive
 from feedlens.sources.tables import read_table
 from feedlens.sources.topics import FolderTopic
 from feedlens.streaming import runner
@@ -26,30 +25,24 @@ from feedlens.streaming.analyses import (
 from feedlens.streaming.runner import AVAILABLE_NOW, EVERY_MINUTE, Output
 
 ARCHIVE_QUERY = "parquet_sink"
-MESSAGE_ARCHIVE_SCHEMA = f"message_id BIGINT, {ENRICHED_SCHEMA}, headers MAP<STRING, STRING>"
-
-
-def message_archive(spark: SparkSession, folder: str) -> Archive:
-    """The archive that ``start_archive`` fills."""
-    return Archive(spark, folder, MESSAGE_ARCHIVE_SCHEMA)
 
 
 def start_archive(
     messages: DataFrame, folder: str, trigger: str | None = None, clock: Column | None = None
 ) -> Output:
     """Append every message, parsed and enriched, to the archive; unreadable ones as nulls."""
-    spark = messages.sparkSession
-    archive = message_archive(spark, folder)
-    writer = archive.stream_writer(wire.enrich(wire.decode(messages), clock))
-    query = runner.start(spark, writer, ARCHIVE_QUERY, folder, trigger or EVERY_MINUTE)
-    return Output(query, archive.read)
+    archive = message_archive(messages.sparkSession, folder)
+    records = wire.enrich(wire.decode(messages), clock).select(*archive.schema.names)
+    return runner.start_batches(
+        records, ARCHIVE_QUERY, archive, trigger or EVERY_MINUTE, archive.commit
+    )
 
 
 def _keep_wiring(spark: SparkSession, results_folder: str, parse_once: bool) -> None:
     """Refuse to resume an analysis on another input, which would count every message again."""
-    if folders.exists(spark, f"{results_folder}/_parse_once={not parse_once}"):
-        raise ValueError(f"{results_folder} was started with parse_once={not parse_once}")
-    folders.make_folder(spark, f"{results_folder}/_parse_once={parse_once}")
+    first = folders.remembered(spark, f"{results_folder}/_parse_once", str(parse_once))
+    if first != str(parse_once):
+        raise ValueError(f"{results_folder} was started with parse_once={first}")
 
 
 def start_feed(
@@ -80,8 +73,12 @@ def start_feed(
     def trigger_of(name: str) -> str | None:
         return triggers if isinstance(triggers, str) else (triggers or {}).get(name)
 
-    def start_analysis(analysis: LiveAnalysis, records: DataFrame) -> None:
+    def start_analysis(analysis: LiveAnalysis) -> None:
         folder = f"{results_folder}/{analysis.name}"
+        if analysis in on_topic:
+            records = analysis.records(messages, clock)
+        else:
+            records = message_archive(spark, archive_folder).stream(folder, analysis.source)
         shown = analysis.latest_first() if latest_first else analysis
         outputs[analysis.name] = shown.start_on_records(
             records, folder, trigger_of(analysis.name), shown_rows, late_limit
@@ -91,13 +88,12 @@ def start_feed(
     outputs = {ARCHIVE_QUERY: archiving}
     try:
         for analysis in on_topic:
-            start_analysis(analysis, analysis.records(messages, clock))
+            start_analysis(analysis)
         if trigger_of(ARCHIVE_QUERY) == AVAILABLE_NOW:
             runner.supervise(outputs.values(), until=[archiving])
-        archive = message_archive(spark, archive_folder)
         for analysis in FEED_ANALYSES:
             if analysis not in on_topic:
-                start_analysis(analysis, archive.stream(analysis.source))
+                start_analysis(analysis)
     except BaseException:
         for output in outputs.values():
             output.query.stop()

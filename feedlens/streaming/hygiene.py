@@ -9,7 +9,7 @@ from feedlens.operators import wire
 from feedlens.operators.analyses import STATS_WINDOW, flatten_window
 from feedlens.operators.rows import computed_once
 from feedlens.schemas import WIRE_FIELDS
-from feedlens.sources.results import BatchTable, latest_by
+from feedlens.sources.results import BatchTable, TimedTable, latest_by
 from feedlens.streaming import runner
 from feedlens.streaming.runner import EVERY_MINUTE, Output
 
@@ -68,18 +68,14 @@ def distinct_sends(messages: DataFrame) -> DataFrame:
         "source",
         "event_time",
         "message_id",
-        "timestamp",
         F.unhex(F.sha2("value", 256)).alias("digest"),
     )
 
 
-def sends_table(spark: SparkSession, folder: str) -> BatchTable:
+def sends_table(spark: SparkSession, folder: str) -> TimedTable:
     """The messages that ``start_resend_filter`` has passed on."""
-    schema = (
-        "value STRING, source STRING, event_time TIMESTAMP, message_id BIGINT, timestamp DOUBLE, "
-        "digest BINARY"
-    )
-    return BatchTable(spark, folder, schema)
+    schema = "value STRING, source STRING, event_time TIMESTAMP, message_id BIGINT, digest BINARY"
+    return TimedTable(spark, folder, schema, "event_time")
 
 
 def start_resend_filter(messages: DataFrame, folder: str, trigger: str = EVERY_MINUTE) -> Output:
@@ -91,7 +87,7 @@ def start_resend_filter(messages: DataFrame, folder: str, trigger: str = EVERY_M
     table = sends_table(messages.sparkSession, folder)
 
     def append_new(batch_id: int, batch: DataFrame) -> None:
-        table.insert_new(batch_id, distinct_sends(batch), ["digest"], "timestamp")
+        table.insert_new(batch_id, distinct_sends(batch), ["digest"])
 
     return runner.start_batches(messages, "resend_filter", table, trigger, append_new)
 
@@ -119,10 +115,13 @@ def health_table(spark: SparkSession, folder: str) -> BatchTable:
     return BatchTable(spark, folder, schema, latest_by("topic_partition", "window_start"))
 
 
-def start_topic_health(messages: DataFrame, folder: str, trigger: str = EVERY_MINUTE) -> Output:
-    """Keep ``topic_health`` current."""
+def start_topic_health(
+    messages: DataFrame, folder: str, trigger: str = EVERY_MINUTE, late_limit: str | None = None
+) -> Output:
+    """Keep ``topic_health`` current. A ``late_limit`` on the arrival time bounds the state."""
+    health = topic_health(runner.limit_lateness(messages, "arrived_at", late_limit))
     table = health_table(messages.sparkSession, folder)
-    return runner.start_upserting(topic_health(messages), "topic_health", table, trigger)
+    return runner.start_upserting(health, "topic_health", table, trigger)
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +132,7 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_drop_resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the copies that producer retries put on the topic."""
     sends = runner.run_on_recorded_topic(spark, data_dir, start_resend_filter)
-    return sends.drop("timestamp", "digest")
+    return sends.drop("digest")
 
 
 def stream_topic_health(spark: SparkSession, data_dir: str) -> DataFrame:

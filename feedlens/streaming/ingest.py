@@ -11,20 +11,20 @@ from feedlens.operators.replies import api_replies, reply_records
 from feedlens.operators.rows import in_range_of
 from feedlens.plans import producer
 from feedlens.sources import folders
-from feedlens.sources.results import BatchTable
+from feedlens.sources.results import BatchTable, TimedTable
 from feedlens.sources.tables import Landing, read_table, stream_table
 from feedlens.sources.topics import FolderTopic, Topic
 from feedlens.streaming import runner
 from feedlens.streaming.runner import AVAILABLE_NOW, EVERY_MINUTE, Output
 
 
-def records_table(spark: SparkSession, folder: str) -> BatchTable:
+def records_table(spark: SparkSession, folder: str) -> TimedTable:
     """The records that ``start_ingest`` appends."""
     schema = (
         "fetch_id BIGINT, position INT, source STRING, title STRING, content STRING, "
         "timestamp DOUBLE, fetch_time DOUBLE"
     )
-    return BatchTable(spark, folder, schema)
+    return TimedTable(spark, folder, schema, "fetch_time")
 
 
 def start_ingest(
@@ -40,7 +40,7 @@ def start_ingest(
         endpoints = read_table(batch.sparkSession, data_dir, "feed_endpoints")
         lookups = read_table(batch.sparkSession, data_dir, "story_items")
         answers = api_replies(batch, endpoints, in_range_of(lookups, batch, "fetch_id"))
-        table.insert_new(batch_id, reply_records(answers, "fetch_time"), ["fetch_id"], "fetch_time")
+        table.insert_new(batch_id, reply_records(answers, "fetch_time"), ["fetch_id"])
 
     responses = stream_table(spark, data_dir, "api_responses")
     return runner.start_batches(responses, "ingest", table, trigger, ingest)

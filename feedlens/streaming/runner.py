@@ -28,10 +28,11 @@ _WATCH_SECONDS = 1
 
 @dataclass
 class Output:
-    """A running query and the way to read what it has written so far."""
+    """A running query, the way to read what it has written so far, and any that run beside it."""
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
+    companions: tuple["Output", ...] = ()
     _logged_batch: int = field(default=-1, init=False)
 
     def finish(self) -> DataFrame:
@@ -60,11 +61,19 @@ def start(
 ) -> StreamingQuery:
     """Start a named query that checkpoints inside ``folder``."""
     pace = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}
-    writer = writer.queryName(name).option("checkpointLocation", f"{folder}/_checkpoint")
+    writer = writer.queryName(name).option("checkpointLocation", f"{folder}/{folders.CHECKPOINT}")
     with stream_defaults(spark), scheduler_pool(spark, name):
         return writer.trigger(**pace).start()
 
 
+def limit_lateness(rows: DataFrame, time: str, late_limit: str | None) -> DataFrame:
+    """With a limit such as "6 hours", windows of ``time`` close that long after their end.
+
+    Their state is then dropped, and so are later rows. Without one, every row counts for ever.
+    """
+    return rows if late_limit is None else rows.withWatermark(time, late_limit)
+
+
 def start_appending(
     rows: DataFrame, name: str, folder: str, trigger: str, partition_by: Iterable[str] = ()
 ) -> Output:
@@ -81,7 +90,6 @@ def start_batches(
     table: BatchTable,
     trigger: str,
     apply: Callable[[int, DataFrame], None],
-    mode: str = "update",
 ) -> Output:
     """Hand each micro-batch to ``apply``, unless ``table`` got it before a restart."""
 
@@ -92,7 +100,7 @@ def start_batches(
         else:
             apply(batch_id, batch)
 
-    writer = rows.writeStream.outputMode(mode).foreachBatch(on_batch)
+    writer = rows.writeStream.outputMode("update").foreachBatch(on_batch)
     return Output(start(rows.sparkSession, writer, name, table.path, trigger), table.read)
 
 
@@ -103,7 +111,7 @@ def start_upserting(aggregate: DataFrame, name: str, table: BatchTable, trigger:
 
 def supervise(outputs: Iterable[Output], until: Iterable[Output] | None = None) -> None:
     """Wait for all outputs, or for those in ``until``. If any fails, stop all and raise."""
-    outputs = list(outputs)
+    outputs = [one for output in outputs for one in (output, *output.companions)]
     awaited = [output.query for output in (outputs if until is None else until)]
     try:
         while True:

@@ -1,8 +1,9 @@
 """Following stories and sources on the stream: catalog, sessions, silences, pickups and variety.
 
-A late message may change any earlier result, so none of these jobs drops input by a watermark.
+A late message may change any earlier result, so by default none of these jobs drops input.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,7 +17,7 @@ from feedlens.operators.rows import cached, join_lookup
 from feedlens.operators.sequences import with_running_max
 from feedlens.plans.stories import catalog_table, load_catalog, upsert_sightings
 from feedlens.schemas import HACKERNEWS, NEWS, REDDIT
-from feedlens.sources.results import BatchTable, latest_by, near_in_time
+from feedlens.sources.results import BatchTable, TimedTable, latest_by
 from feedlens.streaming import runner
 from feedlens.streaming.runner import EVERY_MINUTE, Output
 
@@ -55,13 +56,15 @@ def spans(records: DataFrame, keys: list[str], gap: int) -> DataFrame:
     )
 
 
-def join_sessions(story_spans: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
-    """Join each story's spans, which may overlap, unless over ``gap`` seconds lie between."""
-    in_order = Window.partitionBy("title", "source").orderBy("first_seen")
+def join_sessions(
+    key_spans: DataFrame, gap: int = SESSION_GAP, keys: Sequence[str] = ("title", "source")
+) -> DataFrame:
+    """Join each key's spans, which may overlap, unless over ``gap`` seconds lie between."""
+    in_order = Window.partitionBy(*keys).orderBy("first_seen")
     reached = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = story_spans.withColumn("starts", seconds_between(reached, "first_seen") > gap)
+    marked = key_spans.withColumn("starts", seconds_between(reached, "first_seen") > gap)
     numbered = marked.withColumn("session", F.count_if("starts").over(in_order))
-    sessions = numbered.groupBy("source", "title", "session").agg(
+    sessions = numbered.groupBy(*keys, "session").agg(
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
         F.sum("sightings").alias("sightings"),
@@ -112,27 +115,37 @@ def silences_table(spark: SparkSession, folder: str) -> BatchTable:
     return BatchTable(spark, folder, "source STRING, silent_from TIMESTAMP, silent_until TIMESTAMP")
 
 
+def activity_table(spark: SparkSession, folder: str) -> BatchTable:
+    """The stretches that ``start_silence_alerts`` remembers inside its output ``folder``."""
+    schema = "source STRING, first_seen TIMESTAMP, last_seen TIMESTAMP, sightings BIGINT"
+    return BatchTable(spark, f"{folder}/_activity", schema)
+
+
 def start_silence_alerts(
     messages: DataFrame, folder: str, trigger: str = EVERY_MINUTE, gap: int = SILENCE
 ) -> Output:
-    """Keep a table of ``silences`` current. The state is one row per source and period."""
-    source_spans = spans(wire.dated(wire.decode(messages)), ["source"], gap)
+    """Keep a table of ``silences`` current.
+
+    The stream holds no state. It remembers each source's unbroken stretches of activity in a table,
+    which has one row per alert and source however long the feed has run.
+    """
+    times = wire.dated(wire.decode(messages)).select("source", "event_time")
     table = silences_table(messages.sparkSession, folder)
+    activity = activity_table(messages.sparkSession, folder)
 
-    def refresh(batch_id: int, all_spans: DataFrame) -> None:
-        with cached(all_spans):
-            table.replace(batch_id, silences(all_spans, gap))
+    def refresh(batch_id: int, batch: DataFrame) -> None:
+        known = spans(batch, ["source"], gap).drop("period").unionByName(activity.read())
+        activity.replace(batch_id, join_sessions(known, gap, ["source"]))
+        table.replace(batch_id, silences(activity.read(), gap))
 
-    return runner.start_batches(source_spans, "silences", table, trigger, refresh, mode="complete")
+    return runner.start_batches(times, "silences", table, trigger, refresh)
 
 
 def headline_sightings(records: DataFrame) -> DataFrame:
     """The dated news and forum messages that have a headline."""
     relevant = wire.dated(records).where(F.col("source").isin(NEWS, *FORUMS))
     titled = relevant.where(F.trim("title") != "")
-    return titled.select(
-        "message_id", "source", headline("title").alias("headline"), "timestamp", "event_time"
-    )
+    return titled.select("message_id", "source", headline("title").alias("headline"), "event_time")
 
 
 def pickups(sightings: DataFrame, reach: int = PICKUP_REACH) -> DataFrame:
@@ -164,6 +177,12 @@ def pickups_table(spark: SparkSession, folder: str) -> BatchTable:
     return BatchTable(spark, folder, schema, best_match)
 
 
+def sightings_table(spark: SparkSession, folder: str) -> TimedTable:
+    """The ``headline_sightings`` that ``start_pickups`` remembers inside its output ``folder``."""
+    schema = "message_id BIGINT, source STRING, headline STRING, event_time TIMESTAMP"
+    return TimedTable(spark, f"{folder}/_sightings", schema, "event_time")
+
+
 def start_pickups(
     messages: DataFrame, folder: str, trigger: str = EVERY_MINUTE, reach: int = PICKUP_REACH
 ) -> Output:
@@ -174,18 +193,15 @@ def start_pickups(
     """
     spark = messages.sparkSession
     sightings = headline_sightings(wire.decode(messages))
-    remembered = BatchTable(spark, f"{folder}/_sightings", sightings.schema.toDDL())
-    table = pickups_table(spark, folder)
+    remembered, table = sightings_table(spark, folder), pickups_table(spark, folder)
 
     def match(batch_id: int, batch: DataFrame) -> None:
-        remembered.commit(batch_id, batch)
-        context = remembered.read()
-        if not table.is_new():
-            fresh = remembered.read_newest()
-            nearby = context.where(near_in_time(fresh, "timestamp", reach + 1))
-            headlines = fresh.select("headline").distinct()
+        with cached(batch):
+            remembered.commit(batch_id, batch)
+            nearby = remembered.read_near(batch, reach + 1)
+            headlines = batch.select("headline").distinct()
             context = join_lookup(nearby, headlines, ["headline"], "left_semi")
-        table.commit(batch_id, pickups(context, reach))
+            table.commit(batch_id, pickups(context, reach))
 
     return runner.start_batches(sightings, "story_pickups", table, trigger, match)
 
@@ -209,9 +225,11 @@ def variety_table(spark: SparkSession, folder: str) -> BatchTable:
     return BatchTable(spark, folder, schema, latest_by("window_start", "source"))
 
 
-def start_title_variety(messages: DataFrame, folder: str, trigger: str = EVERY_MINUTE) -> Output:
-    """Keep ``title_variety`` current. The state per window and source is one bounded sketch."""
-    variety = title_variety(wire.decode(messages))
+def start_title_variety(
+    messages: DataFrame, folder: str, trigger: str = EVERY_MINUTE, late_limit: str | None = None
+) -> Output:
+    """Keep ``title_variety`` current, with one sketch per source and window within ``late_limit``."""
+    variety = title_variety(runner.limit_lateness(wire.decode(messages), "event_time", late_limit))
     table = variety_table(messages.sparkSession, folder)
     return runner.start_upserting(variety, "title_variety", table, trigger)
 

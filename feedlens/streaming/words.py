@@ -1,17 +1,18 @@
 """More word jobs on the stream: final windows, all-time totals and a leaderboard."""
 
 import logging
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from feedlens.functions import text
 from feedlens.functions.times import FIRST_SECOND, MICROS_PER_SECOND
 from feedlens.operators import wire
 from feedlens.operators.analyses import CONTENT_WINDOW, explode_words, flatten_window
-from feedlens.operators.rows import top_ranked
+from feedlens.operators.rows import cached, top_ranked
 from feedlens.sources import folders
-from feedlens.sources.results import BatchTable, latest_by
+from feedlens.sources.results import BatchTable, TimedTable, latest_by
 from feedlens.sources.tables import read_records, read_table
 from feedlens.sources.topics import FolderTopic
 from feedlens.streaming import runner
@@ -48,15 +49,50 @@ def closed_window_words(
 def start_closed_windows(
     messages: DataFrame, folder: str, trigger: str = EVERY_MINUTE, delay: str = WATERMARK_DELAY
 ) -> Output:
-    """Append each window's word counts once the watermark has passed it, and forget the window."""
-    counts = closed_window_words(wire.decode(messages), delay=delay)
-    return runner.start_appending(counts, "closed_windows", folder, trigger)
+    """Append each window's word counts once the watermark has passed it, and forget the window.
 
+    A second query, without state, notes the words that arrive for each window. ``dropped_as_late``
+    compares the two.
+    """
+    records = wire.decode(messages).select("content", "timestamp")
+    arrivals = arrivals_table(messages.sparkSession, folder)
+
+    def note(batch_id: int, batch: DataFrame) -> None:
+        sized = wire.dated(batch).select("event_time", F.size(text.words("content")).alias("words"))
+        last_seen = F.max(F.when(F.col("words") > 0, F.col("event_time")))
+        per_window = sized.groupBy(F.window("event_time", CONTENT_WINDOW)).agg(
+            F.sum(F.greatest("words", F.lit(0))).alias("words"),
+            (last_seen - F.lit(delay).cast("interval")).alias("watermark"),
+        )
+        arrivals.commit(batch_id, flatten_window(per_window))
+
+    counts = closed_window_words(records, delay=delay)
+    counting = runner.start_appending(counts, "closed_windows", folder, trigger)
+    noting = runner.start_batches(records, "closed_window_arrivals", arrivals, trigger, note)
+    return replace(counting, companions=(noting,))
+
+
+def arrivals_table(spark: SparkSession, folder: str) -> BatchTable:
+    """Per window, all words that reached ``start_closed_windows``, and the watermark they set."""
 
-def dropped_as_late(query: StreamingQuery) -> int:
-    """How many groups the query's recent batches dropped because their window had closed."""
-    batches = query.recentProgress
-    return sum(state.numRowsDroppedByWatermark for one in batches for state in one.stateOperators)
+    def add_up(rows: DataFrame) -> DataFrame:
+        totals = (F.sum("words").alias("words"), F.max("watermark").alias("watermark"))
+        return rows.groupBy("window_end").agg(*totals)
+
+    schema = "window_end TIMESTAMP, words BIGINT, watermark TIMESTAMP"
+    return BatchTable(spark, f"{folder}/_arrivals", schema, add_up)
+
+
+def dropped_as_late(spark: SparkSession, folder: str) -> int:
+    """How many words ``start_closed_windows`` has dropped since its first start in ``folder``.
+
+    The number is exact whenever both of its queries have caught up with the topic.
+    """
+    arrived = arrivals_table(spark, folder).read()
+    closed = arrived.where(F.col("window_end") <= arrived.agg(F.max("watermark")).scalar())
+    counted = spark.read.schema("count BIGINT").parquet(folder)
+    balance = closed.select("words").union(counted.select(-F.col("count")))
+    return balance.agg(F.zeroifnull(F.sum("words"))).first()[0]
 
 
 def word_totals(records: DataFrame, streamed: bool) -> DataFrame:
@@ -87,9 +123,9 @@ def _combine_totals(rows: DataFrame) -> DataFrame:
 
 
 def totals_table(spark: SparkSession, folder: str) -> BatchTable:
-    """The table that ``start_word_totals`` keeps."""
+    """The table that ``start_word_totals`` keeps. A batch adds its own totals to those stored."""
     schema = "word STRING, total BIGINT, streamed BIGINT, first_seen TIMESTAMP, last_seen TIMESTAMP"
-    return BatchTable(spark, folder, schema, latest_by("word"))
+    return BatchTable(spark, folder, schema, _combine_totals)
 
 
 def start_word_totals(
@@ -101,16 +137,16 @@ def start_word_totals(
         table.seed(word_totals(stored, streamed=False))
 
     def upsert(batch_id: int, batch: DataFrame) -> None:
-        table.upsert(batch_id, word_totals(batch, streamed=True), ["word"], _combine_totals)
+        table.commit(batch_id, word_totals(batch, streamed=True))
 
     records = wire.decode(messages).select("content", "timestamp")
     return runner.start_batches(records, "word_totals", table, trigger, upsert)
 
 
-def leaderboard_table(spark: SparkSession, folder: str) -> BatchTable:
+def leaderboard_table(spark: SparkSession, folder: str) -> TimedTable:
     """The table that ``start_leaderboard`` keeps. A batch replaces the windows that it changed."""
     schema = "window_start TIMESTAMP, window_end TIMESTAMP, rank INT, word STRING, count BIGINT"
-    return BatchTable(spark, folder, schema, latest_by("window_start"))
+    return TimedTable(spark, folder, schema, "window_start", latest_by("window_start"))
 
 
 def start_leaderboard(
@@ -120,13 +156,16 @@ def start_leaderboard(
     size: int = 10,
     window: str = "60 minutes",
     slide: str = "15 minutes",
+    late_limit: str | None = None,
 ) -> Output:
     """Keep the commonest title words of every sliding window current.
 
     Counts only grow, so a window's new leaders are among its old leaders and the words that the
-    batch changed. Only those are ranked, and only the windows that changed are written.
+    batch changed. Only those are ranked, and only the windows that changed are read and written. A
+    ``late_limit`` bounds the state.
     """
-    found = explode_words(wire.decode(messages), "title", "event_time")
+    records = runner.limit_lateness(wire.decode(messages), "event_time", late_limit)
+    found = explode_words(records, "title", "event_time")
     counts = flatten_window(found.groupBy(F.window("event_time", window, slide), "word").count())
     board = leaderboard_table(messages.sparkSession, folder)
 
@@ -134,15 +173,10 @@ def start_leaderboard(
         return top_ranked(rows, ["window_start"], [F.desc("count"), "word"], size)
 
     def update(batch_id: int, changed: DataFrame) -> None:
-        risen = leaders(changed)
-        if not board.is_new():
-            old = board.read().withColumn("changed", F.lit(False))
-            both = risen.withColumn("changed", F.lit(True)).unionByName(old)
-            touched = F.bool_or("changed").over(Window.partitionBy("window_start"))
-            rivals = both.withColumn("touched", touched).where("touched")
-            keys = ("window_start", "window_end", "word")
-            risen = leaders(rivals.groupBy(*keys).agg(F.max("count").alias("count")))
-        board.commit(batch_id, risen)
+        with cached(leaders(changed)) as risen:
+            old = board.read_near(risen).join(risen, "window_start", "left_semi")
+            rivals = risen.unionByName(old).groupBy("window_start", "window_end", "word")
+            board.commit(batch_id, leaders(rivals.agg(F.max("count").alias("count"))))
 
     return runner.start_batches(counts, "leaderboard", board, trigger, update)
 
@@ -151,12 +185,11 @@ def stream_closed_window_words(spark: SparkSession, data_dir: str, portions: int
     """Count content words with bounded state, emitting each window once it has closed."""
     folder = folders.work_folder(spark, "closed-windows")
     topic = FolderTopic(f"{folder}/topic")
-    dropped = 0
     for _ in topic.replay(read_table(spark, data_dir, "feed_messages"), portions):
         output = start_closed_windows(topic.stream(spark), f"{folder}/words", AVAILABLE_NOW)
         runner.supervise([output])
-        dropped += dropped_as_late(output.query)
-    log.info("%d (window, word) groups came after their window had closed", dropped)
+    dropped = dropped_as_late(spark, f"{folder}/words")
+    log.info("%d words came after their window had closed and were dropped", dropped)
     return output.read()
 
 

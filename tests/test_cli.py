@@ -5,9 +5,8 @@ from pathlib import Path
 import pytest
 
 from feedlens import catalog, cli
-from feedlens.schemas import TABLE_SCHEMAS
 from feedlens.sources.topics import FolderTopic
-from tests.support import arrow_table, assert_rows, expected_of, land, read_rows
+from tests.support import assert_rows, expected_of, read_rows, write_tables
 
 
 @pytest.fixture
@@ -48,14 +47,30 @@ def test_produce_process_compact_and_show(spark, run, awkward_dir, tmp_path):
 
 
 def test_a_poll_without_any_reply_still_lands_its_cycle(run, tmp_path):
-    registry = arrow_table(TABLE_SCHEMAS["feed_endpoints"], [("not a url", "reddit")])
-    land(tmp_path / "feed_endpoints.parquet", registry)
+    run("register", tmp_path, "not a url=reddit")
     run("poll", tmp_path, "--dataset", "no url either", "--once")
     for table in ("api_responses", "dataset_files"):
         assert [row["status"] for row in read_rows(tmp_path, table)] == [None]
     assert len(read_rows(tmp_path, "poll_cycles")) == 1
 
 
+def test_registering_a_known_url_replaces_its_type_and_keeps_the_others(run, tmp_path):
+    run("register", tmp_path, "a?page=2=reddit", "b=rss", "b=rss")
+    run("register", tmp_path, "b=news_api", " B =wikipedia")
+    with pytest.raises(ValueError, match="exactly one type"):
+        run("register", tmp_path, "c=reddit", "c=rss")
+    entries = {row["url"]: row["source_type"] for row in read_rows(tmp_path, "feed_endpoints")}
+    assert entries == {"a?page=2": "reddit", "b": "news_api", " B ": "wikipedia"}
+
+
+def test_a_search_ranks_stories_by_their_summed_weights(run, tmp_path):
+    titles = ("Storm warning", "Harbor storm", "Quiet river")
+    records = [{"record_id": n, "source": "reddit", "title": one} for n, one in enumerate(titles)]
+    run("index", write_tables(tmp_path / "tables", feed_records=records), tmp_path / "index")
+    lines = run("search", tmp_path / "index", "STORM", "harbor").splitlines()
+    assert [line.split("|")[1].strip() for line in lines if "|" in line] == ["record_id", "1", "0"]
+
+
 def test_replay_and_follow(spark, run, awkward_dir, tmp_path):
     run("replay", awkward_dir, tmp_path / "topic", "--send-time", 5)
     run("follow", "topic_health", tmp_path / "topic", tmp_path / "health", "--once")
@@ -71,7 +86,7 @@ def test_batch_commands(spark, run, awkward_dir, tmp_path):
     assert_rows(trends, expected_of("trending_words", awkward_dir))
 
     run("backfill", awkward_dir, tmp_path / "stats", "--day", "2025-03-11")
-    days = [path.name for path in tmp_path.glob("stats/*/event_date=*")]
+    days = [path.name for path in tmp_path.glob("stats/event_date=*")]
     assert days == ["event_date=2025-03-11"]
 
     (tmp_path / "lines.txt").write_text("hello hello")

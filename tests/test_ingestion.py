@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from feedlens.functions import json_text
 from feedlens.operators import datasets, replies
 from feedlens.plans import audits
 from feedlens.schemas import API_SOURCES
@@ -42,6 +43,21 @@ def test_an_absent_key_voids_a_news_reply_but_a_null_value_does_not(spark, endpo
     assert_rows(records(landed, endpoints), expected)
 
 
+def test_a_text_that_only_completes_a_frame_around_it_is_not_json(spark, endpoints):
+    good = json.dumps({"articles": [{"title": "T", "description": "D"}]})
+    endings = ('],"x":[', '],"closed":true}', '],"x":[]}}', ']},"y":{"x":[', f']}},"frame":{{"x":[{good}')
+    landed = responses(spark, "news_api", *(good + ending for ending in endings))
+    assert_rows(records(landed, endpoints), [])
+    assert landed.where(json_text.is_document(landed.payload)).isEmpty()
+
+
+def test_the_key_of_a_list_may_be_written_with_escapes(spark, endpoints):
+    items = '[{"title":"T","description":"D"}]'
+    keys = (r"\u0061rticles", r"artic\u006Ces", r"article\u0073")
+    landed = responses(spark, "news_api", *(f'{{"{key}":{items}}}' for key in keys))
+    assert_rows(records(landed, endpoints), [(n, 1, "T", "D", 5.0) for n in range(3)])
+
+
 def test_forum_posts_lie_one_level_deeper(spark, endpoints):
     post = {"title": 7, "selftext": ""}
     payloads = ({"data": {"children": children}} for children in ([{"data": post}], [post]))

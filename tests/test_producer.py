@@ -3,6 +3,7 @@
 import json
 import logging
 import math
+import time
 from collections import Counter, defaultdict
 from datetime import date
 from pathlib import Path
@@ -12,15 +13,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlens.operators.rows import sample_per_group
-from feedlens.plans import daily, producer, storage
+from feedlens.plans import daily, producer, storage, stories
 from feedlens.schemas import DATASET, TABLE_SCHEMAS, WIRE_FIELDS
+from feedlens.sources.archive import message_archive
 from feedlens.sources.tables import LANDING_TABLES, Landing, read_records
 from feedlens.sources.topics import FolderTopic
 from feedlens.streaming import ingest, runner
 from feedlens.streaming.analyses import SOURCE_STATS
 from tests.support import (
+    START,
     arrow_table,
     assert_rows,
+    at,
     data_dir,
     expected_of,
     land,
@@ -43,17 +47,17 @@ def assert_drawn_from_pools(sent, folder: str) -> None:
     pooled.sort(key=lambda row: (row["source"] == DATASET, row["fetch_id"], row["position"]))
     pools, batches = defaultdict(list), defaultdict(list)
     for row in pooled:
-        pools[row["cycle_id"]].append(tuple(row[name] for name in SENT_FIELDS))
+        pools[row["cycle_id"]].append(repr([row[name] for name in SENT_FIELDS]))
     for row in sorted(sent.toArrow().to_pylist(), key=lambda row: row["seq"]):
         batches[row["cycle_id"]].append(row)
-    stamps = {row["cycle_id"]: finite(row["send_time"]) for row in read_rows(folder, "poll_cycles")}
+    stamps = {row["cycle_id"]: repr(row["send_time"]) for row in read_rows(folder, "poll_cycles")}
 
     assert batches.keys() == pools.keys()
     assert min(map(len, pools.values())) <= 50 < max(map(len, pools.values()))
     for cycle, pool in pools.items():
-        places = [(m["seq"], m["pool_size"], m["producer_timestamp"]) for m in batches[cycle]]
+        places = [(m["seq"], m["pool_size"], repr(m["producer_timestamp"])) for m in batches[cycle]]
         assert places == [(n + 1, len(pool), stamps[cycle]) for n in range(min(50, len(pool)))]
-        drawn = [tuple(message[name] for name in SENT_FIELDS) for message in batches[cycle]]
+        drawn = [repr([message[name] for name in SENT_FIELDS]) for message in batches[cycle]]
         assert drawn == pool if len(pool) <= 50 else Counter(drawn) <= Counter(pool)
 
 
@@ -92,6 +96,30 @@ def test_rules_are_parameters_and_the_totals_are_reported(spark, tmp_path, caplo
     assert {"source": DATASET, "dataset_url": "a.csv", "content": {"a": "1"}, **stamps} in values
 
 
+def news_landing(folder: Path, times: list[float]) -> str:
+    """Cycles of one day with two articles each, fetched and due at the given times."""
+    payload = json.dumps({"articles": [{"title": title, "description": "D"} for title in "AB"]})
+    return write_tables(
+        folder,
+        poll_cycles=[(n, 0, at(n), seconds) for n, seconds in enumerate(times)],
+        feed_endpoints=[("news", "news_api")],
+        api_responses=[(n, n, "news", seconds, 200, payload) for n, seconds in enumerate(times)],
+    )
+
+
+def test_times_that_are_not_finite_are_sent_as_they_are(spark, tmp_path):
+    times = [math.nan, math.inf, -math.inf]
+    sent = producer.produce_feed_batches(spark, news_landing(tmp_path, times)).where("seq = 1")
+    stamps = sent.select("cycle_id", "timestamp", "producer_timestamp")
+    assert_rows(stamps, [(cycle, seconds, seconds) for cycle, seconds in enumerate(times)])
+
+
+def test_messages_can_be_stamped_with_the_real_send_time(spark, tmp_path):
+    before, rules = time.time(), producer.BatchRules(wall_clock=True)
+    sent = producer.produce_feed_batches(spark, news_landing(tmp_path, [5.0]), rules).first()
+    assert sent.timestamp == 5.0 and before <= sent.producer_timestamp <= time.time()
+
+
 def test_the_continuous_producer_sends_each_cycle_once(spark, awkward_dir, tmp_path):
     landing, topic = tmp_path / "landing", FolderTopic(f"{tmp_path}/topic")
     for name in LANDING_TABLES[1:]:
@@ -107,7 +135,7 @@ def test_the_continuous_producer_sends_each_cycle_once(spark, awkward_dir, tmp_p
     # As if the job had died after sending, before it recorded that.
     for trace in ("_checkpoint/commits/0", "_checkpoint/commits/.0.crc"):
         (tmp_path / "report" / trace).unlink(missing_ok=True)
-    next((tmp_path / "report").glob("0*")).rename(tmp_path / "report" / "_unfinished")
+    next((tmp_path / "report").glob("batches=*")).rename(tmp_path / "report" / "_unfinished")
     land(landing / "poll_cycles.parquet", arrow_table(TABLE_SCHEMAS["poll_cycles"], cycles[1::2]))
 
     assert_rows(catch_up(), expected_of("polling_cycle_report", awkward_dir))
@@ -119,7 +147,10 @@ def test_replayed_records_come_back_exactly(spark, awkward_dir):
     for row in stored:
         row |= {"timestamp": finite(row["timestamp"]), "producer_timestamp": 1741910400.0}
     expected = [(row["record_id"], *(row[name] for name in WIRE_FIELDS)) for row in stored]
-    assert_rows(producer.replay_records_to_topic(spark, awkward_dir).drop("value"), expected)
+    replayed = producer.replay_records_to_topic(spark, awkward_dir)
+    assert_rows(replayed.drop("value"), expected)
+    for row in replayed.collect():
+        assert set(json.loads(row.value, parse_constant=pytest.fail)) <= set(WIRE_FIELDS)
 
 
 def test_every_row_is_equally_likely_to_be_drawn(spark):
@@ -163,6 +194,59 @@ def test_running_a_day_again_adds_no_second_copy(spark, awkward_dir, tmp_path):
     assert stats.agg(F.sum("record_count")).first()[0] == sum(row[-1] for row in days)
 
 
+class StubBroker:
+    """Stands for Kafka: it knows no deliveries, and a send may break off half way."""
+
+    def __init__(self, path: str):
+        self.log, self.breaks = FolderTopic(path), False
+        Path(path).mkdir()
+
+    def from_start(self):
+        return self
+
+    def stream(self, spark):
+        return self.log.stream(spark)
+
+    def read(self, spark, deliveries="*"):
+        return self.log.read(spark)
+
+    def send(self, messages, delivery=None):
+        self.log.send(messages.where("seq = 1") if self.breaks else messages)
+        if self.breaks:
+            raise ConnectionError
+
+
+def test_a_day_that_is_still_landing_is_sent_whole_and_once(spark, tmp_path):
+    day, output = date(2025, 3, 10), f"{tmp_path}/output"
+    for run, cycles in enumerate((2, 5, 5)):
+        landing = news_landing(tmp_path / str(run), [START + n for n in range(cycles)])
+        totals = daily.run_daily(spark, landing, output, day)
+        assert_rows(totals, [(day, cycles, cycles, 0, 2 * cycles, 2 * cycles)])
+    sent = producer.sent_messages(FolderTopic(f"{output}/topic").read(spark))
+    assert_rows(sent.select("cycle_id", "seq"), [(n, seq) for n in range(5) for seq in (1, 2)])
+
+    history = stories.story_revisions(spark, f"{output}/archive")
+    assert_rows(history, [("news_api", title, 1, "D", at(0), None, 5) for title in "AB"])
+    stats = storage.backfill_source_stats(spark, f"{output}/archive")
+    assert_rows(stats.select("grain_minutes", "record_count"), [(5, 10), (60, 10), (1440, 10)])
+
+
+def test_a_daily_run_completes_a_broken_send_and_notices_a_wrong_archive(spark, tmp_path):
+    landing, output = news_landing(tmp_path / "landing", [START, START + 1]), f"{tmp_path}/output"
+    broker = StubBroker(f"{tmp_path}/broker")
+    broker.breaks = True
+    with pytest.raises(ConnectionError):
+        daily.run_daily(spark, landing, output, topic=broker)
+    broker.breaks = False
+    totals = daily.run_daily(spark, landing, output, topic=broker)
+    assert_rows(totals.select("sent_messages", "archived_rows"), [(4, 4)])
+
+    archive = message_archive(spark, f"{output}/archive")
+    archive.replace(archive.next_batch(), archive.read().where("title = 'A'"))
+    with pytest.raises(RuntimeError, match="sent_messages=4, archived_rows=2"):
+        daily.run_daily(spark, landing, output, topic=broker)
+
+
 def test_a_run_that_is_not_ready_writes_nothing(spark, tmp_path):
     folder = Path(write_tables(tmp_path / "landing"))
     (folder / "story_items.parquet").unlink()

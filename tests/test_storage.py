@@ -1,5 +1,7 @@
 """Result tables, the archive and topics."""
 
+import os
+import time
 from datetime import date
 from pathlib import Path
 
@@ -8,18 +10,22 @@ from pyspark.sql import functions as F
 
 from feedlens.operators import wire
 from feedlens.plans import storage, stories
+from feedlens.schemas import TABLE_SCHEMAS
 from feedlens.sources import folders, topics
-from feedlens.sources.archive import Archive
-from feedlens.sources.results import BatchTable, latest_by
+from feedlens.sources.archive import Archive, message_archive
+from feedlens.sources.results import BatchTable, TimedTable, latest_by
 from feedlens.sources.tables import read_records, read_table
 from feedlens.sources.topics import FolderTopic, KafkaTopic, topic_at
-from feedlens.streaming import feed
+from feedlens.streaming import feed, runner
 from feedlens.streaming.runner import AVAILABLE_NOW
 from tests.support import (
+    arrow_table,
     assert_rows,
     at,
     expected_of,
     frame,
+    land,
+    message_rows,
     record,
     rows_of,
     stored_records,
@@ -29,8 +35,16 @@ PAIRS = "key STRING, value INT"
 FILED = "id BIGINT, source STRING"
 
 
-def test_a_table_takes_each_batch_once_and_folds_its_folders(spark, tmp_path):
-    table = BatchTable(spark, str(tmp_path), PAIRS, latest_by("key"), fan_in=2)
+def spoil(paths: list[str]) -> None:
+    """Make every Parquet file under some folders fail whoever still reads it."""
+    assert paths
+    for path in paths:
+        for file in Path(path).rglob("*.parquet"):
+            file.write_text("not Parquet")
+
+
+def test_a_table_takes_each_batch_once_and_is_compacted_apart(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), PAIRS, latest_by("key"))
     assert_rows(table.read(), [])
     table.seed(frame(spark, PAIRS, [("seed", -1), (None, -1)]))
     for batch in range(5):
@@ -40,9 +54,16 @@ def test_a_table_takes_each_batch_once_and_folds_its_folders(spark, tmp_path):
 
     expected = [("seed", -1), (None, 4), *((f"own {batch}", batch) for batch in range(5))]
     assert_rows(table.read(), expected)
-    assert len(table.superseded()) == 3
-    read = {Path(file).parent.name for file in table.read().inputFiles()}
-    assert len(read) == 3 and read.isdisjoint(Path(path).name for path in table.superseded())
+    assert spark.read.parquet(table.path).count() == 12 and table.superseded() == []
+
+    table.compact(keep_batches=2)
+    spoil(table.superseded())
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+    assert_rows(table.read(), expected)
+    table.compact()
+    reopened = BatchTable(spark, str(tmp_path), PAIRS, latest_by("key"))
+    assert reopened.next_batch() == 5
+    assert_rows(spark.read.parquet(table.path).select("key", "value"), expected)
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
@@ -57,13 +78,28 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
 
 def test_a_small_batch_is_one_file_however_many_shuffle_partitions(spark, tmp_path, configure):
     configure("spark.sql.shuffle.partitions", "100")
-    table = BatchTable(spark, str(tmp_path), "time DOUBLE")
+    table = TimedTable(spark, str(tmp_path), "time DOUBLE", "time")
     for batch, size in enumerate((1, 500)):
         rows = spark.range(size, numPartitions=1).select(F.col("id").cast("double").alias("time"))
-        table.insert_new(batch, rows.distinct(), ["time"], "time")
+        table.insert_new(batch, rows.distinct(), ["time"])
     assert table.read().count() == 500 and len(table.read_newest().inputFiles()) == 1
 
 
+def test_a_lookup_by_time_opens_only_the_days_that_it_touches(spark, tmp_path):
+    def times(*seconds):
+        return frame(spark, "time DOUBLE", [(float(one),) for one in seconds])
+
+    table = TimedTable(spark, str(tmp_path), "time DOUBLE", "time")
+    stray = ("nan", "inf", "-inf", -5, 1e300)
+    days = [day * 86400 for day in range(1, 101)]
+    table.commit(0, times(*days, *stray))
+    spoil([path for path in tmp_path.glob("*/day=100")])
+    assert_rows(table.read_near(times(*days[:99])), times(*days[:99]))
+    assert_rows(table.read_near(times(86399), margin=1), times(86400))
+    assert_rows(table.read_near(times(*stray)), times(*stray))
+    assert table.read_near(times()).isEmpty() and table.read_near(times(1e9)).isEmpty()
+
+
 def test_merging_the_same_messages_again_inserts_nothing(spark, awkward_dir, tmp_path):
     messages = read_table(spark, awkward_dir, "feed_messages")
     store = storage.RecordStore(spark, str(tmp_path))
@@ -86,6 +122,7 @@ def test_a_backfill_replaces_its_day_and_leaves_the_others(spark, tmp_path):
     def daily_counts(times, day=None):
         records = stored_records(spark, (record(seconds) for seconds in times))
         stats = storage.backfill_stats(records, str(tmp_path), day).read()
+        assert_rows(spark.read.parquet(str(tmp_path)), stats)
         return rows_of(stats.where("grain_minutes = 1440").select("event_date", "record_count"))
 
     first, second = date(2025, 3, 10), date(2025, 3, 11)
@@ -94,6 +131,13 @@ def test_a_backfill_replaces_its_day_and_leaves_the_others(spark, tmp_path):
     assert daily_counts([], first) == [(second, 2)]
 
 
+def test_a_folder_that_cannot_be_replaced_stays(spark, tmp_path):
+    (tmp_path / "day" / "old").mkdir(parents=True)
+    with pytest.raises(Exception, match="missing"):
+        folders.replace(spark, f"{tmp_path}/missing", str(tmp_path), "day")
+    assert (tmp_path / "day" / "old").exists()
+
+
 @pytest.fixture
 def archive(spark, tmp_path) -> Archive:
     """Four small files for each of five sources."""
@@ -105,7 +149,7 @@ def archive(spark, tmp_path) -> Archive:
 
 
 def test_one_source_is_read_from_its_own_files_alone(archive, tmp_path):
-    for other in (tmp_path / "source=reddit").glob("*.parquet"):
+    for other in tmp_path.glob("*/source=reddit/*.parquet"):
         other.write_text("not Parquet")
     assert_rows(archive.read("007"), [(n, "007") for n in range(0, 200, 5)])
     assert archive.read("x" * 300).count() == 40
@@ -115,7 +159,8 @@ def test_one_source_is_read_from_its_own_files_alone(archive, tmp_path):
 def test_compaction_changes_no_row_and_can_be_repeated(spark, archive):
     before = rows_of(archive.read())
     assert_rows(archive.compact().select("files_before", "files_after"), [(4, 1)] * 5)
-    assert len(archive.read().inputFiles()) == 5 and len(archive.superseded()) == 20
+    assert len(archive.read().inputFiles()) == 5
+    assert len(list(Path(*archive.superseded()).rglob("*.parquet"))) == 20
     assert_rows(archive.compact().select("files_before", "files_after"), [(1, 1)] * 5)
     assert_rows(archive.read(), before)
 
@@ -125,9 +170,41 @@ def test_compaction_changes_no_row_and_can_be_repeated(spark, archive):
     assert_rows(archive.read(), [*before, (200, "007")])
 
 
+def follow(archive: Archive, folder: Path, source: str | None = None):
+    """All that a stream on the archive has received, after it has caught up."""
+    records = archive.stream(str(folder), source)
+    return runner.start_appending(records, "follower", str(folder), AVAILABLE_NOW).finish()
+
+
+def test_the_large_files_alone_serve_every_kind_of_reader(spark, archive, tmp_path_factory):
+    before = rows_of(archive.read())
+    archive.compact()
+    spoil(archive.superseded())
+    plain = spark.read.parquet(archive.path)
+    assert len(plain.inputFiles()) == 5
+    assert_rows(plain.select("id", "full_source"), before)
+    assert plain.where("source = 'a/b c%'").count() == 40
+    assert_rows(archive.read(), before)
+    assert_rows(follow(archive, tmp_path_factory.mktemp("new")), before)
+
+
+def test_streams_get_each_row_once_whenever_the_archive_is_compacted(
+    spark, archive, tmp_path_factory
+):
+    early, late = (tmp_path_factory.mktemp(name) for name in ("early", "late"))
+    follow(archive, early)
+    for number in (200, 201):
+        archive.append(frame(spark, FILED, [(number, "reddit"), (-number, "007")]))
+        archive.compact()
+        follow(archive, late, "reddit")
+    archive.append(frame(spark, FILED, [(202, "reddit")]))
+    assert_rows(follow(archive, early), archive.read())
+    assert_rows(follow(archive, late, "reddit"), archive.read("reddit"))
+
+
 def test_compaction_aims_at_the_target_size(archive, tmp_path):
     before = rows_of(archive.read())
-    sizes = [path.stat().st_size for path in (tmp_path / "source=reddit").glob("*.parquet")]
+    sizes = [path.stat().st_size for path in tmp_path.glob("*/source=reddit/*.parquet")]
     assert ("reddit", 4, 2) in rows_of(archive.compact(file_bytes=2 * min(sizes)))
     assert_rows(archive.read(), before)
 
@@ -137,23 +214,27 @@ def test_files_that_are_large_enough_stay_as_they_are(archive):
     assert archive.superseded() == []
 
 
-def test_an_interrupted_compaction_leaves_the_archive_whole(archive, monkeypatch):
+@pytest.mark.parametrize("renames", [0, 1, 2])
+def test_an_interrupted_compaction_leaves_the_archive_whole(spark, archive, monkeypatch, renames):
+    steps = iter([folders.publish] * renames)
+
     def die(*_):
         raise InterruptedError
 
+    archive.append(frame(spark, FILED, [(200, "007")]))
     before = rows_of(archive.read())
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(folders, "publish", die)
+        patch.setattr(folders, "publish", lambda *paths: next(steps, die)(*paths))
         archive.compact()
-    assert len(archive.read().inputFiles()) == 20
-    archive.compact()
     assert_rows(archive.read(), before)
+    archive.compact()
+    assert_rows(spark.read.parquet(archive.path).select("id", "full_source"), before)
 
 
 def test_files_that_lost_rows_never_take_over(archive, monkeypatch):
-    rewrite = Archive._rewrite
+    write = Archive._write
     monkeypatch.setattr(
-        Archive, "_rewrite", lambda self, rows, *rest: rewrite(self, rows.where("id != 5"), *rest)
+        Archive, "_write", lambda self, rows, folder: write(self, rows.where("id != 5"), folder)
     )
     with pytest.raises(RuntimeError, match="would change row counts"):
         archive.compact()
@@ -161,8 +242,9 @@ def test_files_that_lost_rows_never_take_over(archive, monkeypatch):
 
 
 def test_a_stream_may_follow_an_archive_that_is_still_empty(spark, tmp_path):
-    archive = Archive(spark, str(tmp_path), "source STRING, id BIGINT")
-    query = archive.stream("007").writeStream.format("memory").queryName("followed").start()
+    archive = Archive(spark, f"{tmp_path}/archive", "source STRING, id BIGINT")
+    followed = archive.stream(f"{tmp_path}/follower", "007")
+    query = followed.writeStream.format("memory").queryName("followed").start()
     archive.append(frame(spark, FILED, [(1, "007"), (2, "8")]))
     query.processAllAvailable()
     assert_rows(spark.table("followed"), [("007", 1)])
@@ -170,20 +252,37 @@ def test_a_stream_may_follow_an_archive_that_is_still_empty(spark, tmp_path):
 
 def test_a_stream_keeps_filling_a_compacted_archive(spark, tmp_path):
     topic, folder = FolderTopic(f"{tmp_path}/topic"), f"{tmp_path}/archive"
-    archive = feed.message_archive(spark, folder)
+    archive = message_archive(spark, folder)
     sent = frame(spark, "value STRING, n INT", [('{"source":"a"}', 1)])
     for number in range(3):
         topic.send(sent.select("value", topics.headers_from("n")))
         feed.start_archive(topic.stream(spark), folder, AVAILABLE_NOW).finish()
         if number == 1:
             assert_rows(archive.compact(), [("a", 2, 1)])
-            for file in archive.superseded():
-                Path(file.removeprefix("file:")).unlink()
+            spoil(archive.superseded())
     assert archive.read("a").select("message_id").distinct().count() == archive.read().count() == 3
     with pytest.raises(ValueError, match="filled by a stream"):
         archive.append(archive.read())
 
 
+def test_a_file_with_an_old_modification_time_is_still_archived(spark, tmp_path):
+    topic = FolderTopic(f"{tmp_path}/topic")
+    for number, age in enumerate((0, 30 * 86400)):
+        rows = message_rows([record()] * 5, first_id=5 * number)
+        land(tmp_path / "topic", arrow_table(TABLE_SCHEMAS["feed_messages"], rows))
+        os.utime(tmp_path / "topic" / f"{number}.parquet", (time.time() - age,) * 2)
+        output = feed.start_archive(topic.stream(spark), f"{tmp_path}/archive", AVAILABLE_NOW)
+        archived = output.finish()
+    assert_rows(archived.select("message_id"), [(number,) for number in range(10)])
+
+
+def test_messages_that_arrived_together_are_replayed_in_portions_by_id(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path))
+    recorded = frame(spark, "feed_messages", [(n, 0, at(0), "{}") for n in reversed(range(90))])
+    seen = [rows_of(topic.read(spark).select("message_id")) for _ in topic.replay(recorded, 3)]
+    assert seen == [[(n,) for n in range(size)] for size in (30, 60, 90)]
+
+
 def test_a_named_delivery_is_sent_once(spark, tmp_path):
     topic = FolderTopic(str(tmp_path))
     for days in (["mon"], ["mon", "tue"]):
@@ -206,6 +305,7 @@ def test_topic_addresses():
 def test_kafka_defaults():
     topic = KafkaTopic("broker:9092")
     assert topic.read_options()["startingOffsets"] == "latest"
+    assert topic.from_start().read_options()["startingOffsets"] == "earliest"
     assert topic.write_options() == {
         "kafka.bootstrap.servers": "broker:9092",
         "topic": "web-data-stream",

@@ -1,5 +1,6 @@
 """The stream jobs over several batches, stops, restarts and failures."""
 
+import json
 import random
 import time
 from functools import partial
@@ -176,10 +177,11 @@ def test_a_closed_window_is_emitted_once_and_forgotten(spark, tmp_path):
     first, second = (at(0), at(600), "storm", 2), (at(600), at(1200), "storm", 1)
     after = run_in_steps(spark, words.start_closed_windows, tmp_path, *steps)
     assert list(after) == [[], [first], [first, second]]
+    assert words.dropped_as_late(spark, f"{tmp_path}/output") == 1
 
-    deliver(tmp_path / "topic", message_rows(storms(2)))
+    deliver(tmp_path / "topic", message_rows(storms(2, 3, 4)))
     query = catch_up(spark, words.start_closed_windows, tmp_path).query
-    assert words.dropped_as_late(query) == 1
+    assert words.dropped_as_late(spark, f"{tmp_path}/output") == 4
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
@@ -201,6 +203,17 @@ def test_late_records_count_unless_a_limit_is_set(spark, tmp_path):
         assert [row[3] for row in rows] == expected
 
 
+@pytest.mark.parametrize(
+    ("name", "open_rows"), [("leaderboard", 4), ("topic_health", 1), ("title_variety", 1)]
+)
+def test_a_late_limit_bounds_the_state(spark, tmp_path, name, open_rows):
+    values = {seconds: json.dumps(record(seconds, title="storm")) for seconds in (0, 36000)}
+    deliver(tmp_path / "topic", [(n, 0, at(n), value) for n, value in values.items()])
+    output = catch_up(spark, TOPIC_JOBS[name].start, tmp_path, late_limit="10 minutes")
+    assert output.query.lastProgress.stateOperators[0].numRowsTotal == open_rows
+    assert output.read().count() == 2 * open_rows
+
+
 def shown_rows(output: str) -> list[list[str]]:
     """The cells of the last table that was printed."""
     lines = output.rsplit("window_end", 1)[1].splitlines()[2:]

@@ -117,17 +117,13 @@ def test_both_clocks_are_the_wall_clock_by_default(spark):
     assert before <= row.producer_timestamp <= time.time()
 
 
-def test_encoding_writes_standard_json_that_decodes_to_the_same_fields(spark):
-    def refuse(constant):
-        raise AssertionError(f"{constant} is not standard JSON")
-
+def test_encoding_writes_json_that_decodes_to_the_same_fields(spark):
     records = awkward.wire_records(seed=5)
     encoded = wire.encode(frame(spark, WIRE_SCHEMA, records), F.lit(7))
     for row in encoded.collect():
-        assert set(json.loads(row.value, parse_constant=refuse)) <= set(WIRE_FIELDS)
+        assert set(json.loads(row.value)) <= set(WIRE_FIELDS)
     for row in records:
-        is_finite = row["timestamp"] is not None and abs(row["timestamp"]) < INF
-        row |= {"timestamp": row["timestamp"] if is_finite else None, "producer_timestamp": 7.0}
+        row["producer_timestamp"] = 7.0
     decoded = wire.decode(encoded.select("value")).select(*WIRE_FIELDS)
     assert_rows(decoded, frame(spark, WIRE_SCHEMA, records))
 
@@ -141,3 +137,10 @@ def test_only_dataset_content_is_sent_as_an_object(spark):
         content,
     ]
     assert_rows(wire.decode(encoded.select("value")).select("content"), [(content,)] * 2)
+
+
+def test_a_cell_is_never_taken_for_a_time(spark):
+    cells = {"timestamp": "NaN", "producer_timestamp": "Infinity"}
+    row = record(None, source="public_dataset", content=json.dumps(cells), timestamp=-INF)
+    encoded = wire.encode(frame(spark, WIRE_SCHEMA, [row]), F.lit(None), nest_datasets=True)
+    assert json.loads(encoded.first().value) == row | {"content": cells}
