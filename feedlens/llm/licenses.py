@@ -2,7 +2,7 @@
 
 Sets of sizes ``a`` and ``b`` have a Dice coefficient of at most ``2 * min(a, b) / (a + b)``, so a
 passage is compared only with the templates of about its own size. Before that, texts and passages
-are skipped if they lack all cue words, which are chosen so that no match is lost.
+are skipped if they lack all cues: bigrams of which any match must have at least one.
 
 The scan is one expression of built-in Spark functions, without a join or a shuffle.
 """
@@ -21,7 +21,7 @@ _PASSAGE_ENDS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"[.!?;|]\s|\n")
 
 # A copyright statement up to the end of its line or sentence, and the number of a list item.
 _VARIABLE_PARTS = (
-    r"(?m)^[^\p{L}\p{N}\n]*+(?:copyright\s++(?:\(c\)|©|\d{4})[^\n.]*+|\d{1,2}[.)](?=\s))"
+    r"(?md)^[^\p{L}\p{N}\n]*+(?:copyright ++(?:\(c\)|©|\d{4})[^\n.!?;|]*+|\d{1,2}[.)](?!\S))"
 )
 
 _MATCHES = "ARRAY<STRUCT<license: STRING, dice: DOUBLE>>"
@@ -46,19 +46,19 @@ def scan_licenses(
         raise ValueError("min_dice must be above 0 and at most 1")
     prepared = _prepared(docs.sparkSession, templates)
     known = _literal(prepared, "ARRAY<STRUCT<license: STRING, bigrams: ARRAY<STRING>>>")
-    cue_words = {word for one in prepared for word in _cue_words(one["bigrams"], min_dice)}
-    cues = _literal(sorted(cue_words), "ARRAY<STRING>")
+    cue_bigrams = {cue for one in prepared for cue in _cues(one["bigrams"], min_dice)}
+    cues = _literal(sorted(cue_bigrams), "ARRAY<STRING>")
 
     def matches_in(text: Column) -> Column:
         passages = F.concat(F.array(text), *(F.split(text, end) for end in _PASSAGE_ENDS))
-        worded = F.transform(F.array_distinct(passages), _essential_words)
-        promising = F.filter(worded, lambda words: F.arrays_overlap(words, cues))
-        sets = F.transform(promising, _bigrams)
+        paired = F.transform(F.array_distinct(passages), _bigrams)
+        promising = F.filter(paired, lambda bigrams: F.arrays_overlap(bigrams, cues))
+        sets = F.transform(promising, F.array_distinct)
         best = F.transform(sets, lambda bigrams: _best_template(bigrams, known, min_dice))
         return let(F.sort_array(F.filter(best, lambda one: one["dice"] >= min_dice)), _once_each)
 
     def scan(text: Column) -> Column:
-        has_cue = F.arrays_overlap(_words(text), cues)
+        has_cue = F.arrays_overlap(_bigrams(text), cues)
         return F.when(has_cue, matches_in(text)).otherwise(F.array().cast(_MATCHES))
 
     def summary(matches: Column) -> Column:
@@ -77,35 +77,31 @@ def _folded(text: Column) -> Column:
     return F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
+def _bigrams(passage: Column) -> Column:
+    """Each word with the next, repeats included, without the parts that vary between copies."""
 
+    def paired(words: Column) -> Column:
+        following = F.slice(words, 2, F.size(words))
+        return F.transform(following, lambda word, before: F.concat_ws(" ", words[before], word))
 
-def _essential_words(passage: Column) -> Column:
-    return _words(F.regexp_replace(passage, _VARIABLE_PARTS, ""))
-
-
-def _bigrams(words: Column) -> Column:
-    following = F.slice(words, 2, F.size(words))
-    pairs = F.transform(following, lambda word, before: F.concat_ws(" ", words[before], word))
-    return F.array_distinct(pairs)
+    essential = F.regexp_replace(passage, _VARIABLE_PARTS, "")
+    return let(F.regexp_extract_all(essential, F.lit(r"[\p{L}\p{N}]+"), 0), paired)
 
 
 def _prepared(spark: SparkSession, templates: Sequence[Template]) -> list[dict]:
     """The templates' ``license`` and ``bigrams``, normalised by the same expressions as the texts."""
     given = [{"license": license, "text": text} for license, text in templates]
     listed = F.inline(_literal(given, "ARRAY<STRUCT<license: STRING, text: STRING>>"))
-    bigrams = let(_essential_words(_folded(F.col("text"))), _bigrams).alias("bigrams")
+    bigrams = F.array_distinct(_bigrams(_folded(F.col("text")))).alias("bigrams")
     rows = spark.range(0, 1, 1, 1).select(listed).select("license", bigrams).collect()
     return [row.asDict() for row in rows if row.bigrams]
 
 
-def _cue_words(bigrams: list[str], min_dice: float) -> list[str]:
-    """A template's longest words, so many that its other bigrams cannot reach ``min_dice``."""
-    cues, others = [], [bigram.split() for bigram in bigrams]
+def _cues(bigrams: list[str], min_dice: float) -> list[str]:
+    """A template's longest bigrams, so many that all its others cannot reach ``min_dice``."""
+    cues, others = [], sorted(bigrams, key=len)
     while 2 * len(others) / (len(others) + len(bigrams)) >= min_dice:
-        cues.append(max((word for pair in others for word in pair), key=len))
-        others = [pair for pair in others if cues[-1] not in pair]
+        cues.append(others.pop())
     return cues
 
 

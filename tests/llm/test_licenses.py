@@ -45,7 +45,7 @@ def test_licences_are_found_in_sentences_lines_comments_and_whole_files(spark):
 
 
 @pytest.mark.parametrize("min_dice", [0.5, 0.8, 1.0])
-def test_size_bounds_and_cue_words_lose_no_match(spark, min_dice):
+def test_size_bounds_and_cues_lose_no_match(spark, min_dice):
     draw = random.Random(0)
     vocabulary = re.findall(r"\w+", prose(0, 30))
     worded = {f"L{size:02d}": draw.choices(vocabulary, k=size) for size in range(2, 30)}
