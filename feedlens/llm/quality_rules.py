@@ -7,7 +7,7 @@ stays if it is probably good, even where some rule objects.
 Everything that touches a document is a built-in Spark function, and no text is shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -102,25 +102,38 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """Sorting a text's windows brings equal ones together, at a cost of n log n for n words."""
-    starts = F.sequence(F.lit(0), F.size(words) - 3)
-    windows = F.transform(starts, lambda at: F.concat_ws(" ", *(words[at + n] for n in range(3))))
-
-    def covered(in_order: Column) -> Column:
-        later = F.sequence(F.lit(1), F.size(in_order) - 1)
-        twins = F.filter(later, lambda at: in_order[at]["window"] == in_order[at - 1]["window"])
-        places = F.transform(
-            twins,
-            lambda at: F.array(*(in_order[at - i]["start"] + n for i in (0, 1) for n in range(3))),
-        )
-        return F.size(F.array_distinct(F.flatten(places)))
-
-    def count(windows: Column) -> Column:
-        placed = F.arrays_zip(windows, starts).cast("ARRAY<STRUCT<window: STRING, start: INT>>")
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(let(F.sort_array(placed), covered))
-
-    return F.when(F.size(words) < 4, 0).otherwise(let(windows, count))
+    """Sorting brings equal windows together: first by hash, and those that remain by their words."""
+
+    def window(start: Column) -> list[Column]:
+        return [words[start + step] for step in range(3)]
+
+    def start_of(hashed: Column) -> Column:
+        return hashed.bitwiseAND(0xFFFFFFFF).cast("int")
+
+    def spelled(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *window(start)).alias("window"), start.alias("start"))
+
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), 32).bitwiseOR(start)
+
+    by_hash = F.transform(F.sequence(F.lit(0), F.size(words) - 3), hashed)
+    suspects = _with_twins(by_hash, lambda one: F.shiftright(one, 32))
+    by_words = F.transform(suspects, lambda one: spelled(start_of(one)))
+    starts = _with_twins(by_words, lambda one: one["window"])["start"]
+    covered = F.flatten(F.transform(starts, lambda start: F.sequence(start, start + 2)))
+    return F.when(F.size(words) < 4, 0).otherwise(F.size(F.array_distinct(covered)))
+
+
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their ``key`` with another. They must sort by that key first."""
+
+    def among(in_order: Column) -> Column:
+        later = F.when(F.size(in_order) > 1, F.sequence(F.lit(1), F.size(in_order) - 1))
+        twins = F.filter(later, lambda at: key(in_order[at]) == key(in_order[at - 1]))
+        places = F.array_distinct(F.flatten(F.transform(twins, lambda at: F.array(at - 1, at))))
+        return F.transform(F.coalesce(places, F.array()), lambda at: in_order[at])
+
+    return let(F.sort_array(items), among)
 
 
 @dataclass(frozen=True)
