@@ -26,8 +26,8 @@ _PACKAGES = ("feedlens.plans", "feedlens.streaming", "feedlens.learning")
 class TopicJob:
     """A job that follows the topic into a folder.
 
-    ``table`` is its result, unless Spark's own file sink writes that, and ``memory`` a table that it
-    keeps for its own use.
+    ``table`` is its result, unless Spark's own file sink writes that, and ``memory`` a table that
+    it keeps for its own use.
     """
 
     start: Callable[..., Output]

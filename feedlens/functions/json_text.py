@@ -55,8 +55,8 @@ def leading_object(text: Column, data_type: str) -> Column:
 def document(text: Column, data_type: str) -> Column:
     """``text`` as ``data_type`` if all of it is one JSON value of that shape, otherwise null.
 
-    The text is parsed inside a frame, which trailing text or a second value would break. A text that
-    closes the frame itself leaves it with other keys than its own two.
+    The text is parsed inside a frame, which trailing text or a second value would break. A text
+    that closes the frame itself leaves it with other keys than its own two.
     """
     opening, closing = f'{{"frame":{{"{_OPENING_KEY}":[', f'],"{_CLOSING_KEY}":[]}}}}'
     framed = F.concat(F.lit(opening), text, F.lit(closing))

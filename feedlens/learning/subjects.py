@@ -54,7 +54,7 @@ def cluster_texts(
     width: int = CLUSTER_WIDTH,
     tolerance: float = TOLERANCE,
 ) -> DataFrame:
-    """Add a ``cluster`` to each text by k-means, to convergence, on the cosine of hashed word sets."""
+    """Add each text's ``cluster``, by k-means on the cosine of hashed words, to convergence."""
     if texts.isEmpty():
         return texts.withColumn("cluster", F.lit(0))
     vectors = _hashing(width).transform(texts)

@@ -1,8 +1,9 @@
 """Word vectors from the company that words keep, and each frequent word's nearest words.
 
 The vectors are a truncated SVD of positive pointwise mutual information, which is what word2vec
-approximates (Levy and Goldberg, 2014). The matrix and the vectors are tables, and a product of the two
-is a join and a sum. So no vocabulary is too large, and only small summaries leave the executors.
+approximates (Levy and Goldberg, 2014). The matrix and the vectors are tables, and a product of the
+two is a join and a sum. So no vocabulary is too large, and only small summaries leave the
+executors.
 """
 
 import math
@@ -47,8 +48,8 @@ def pair_counts(sequences: DataFrame, reach: int) -> DataFrame:
 def associations(counts: DataFrame) -> DataFrame:
     """A symmetric matrix from ``pair_counts``: the ``value`` of each ``word`` and ``context``.
 
-    It is their mutual information, where that is positive. Pairs that were seen only a few times are
-    discounted (Pantel and Lin, 2002), or the rarest words would look the most telling.
+    It is their mutual information, where that is positive. Pairs that were seen only a few times
+    are discounted (Pantel and Lin, 2002), or the rarest words would look the most telling.
     """
     totals = checkpointed(counts.groupBy("word").agg(F.sum("count").alias("total")))
     everything = float(totals.agg(F.zeroifnull(F.sum("total"))).first()[0])
@@ -74,7 +75,8 @@ def _orthonormal(vectors: DataFrame, dimensions: int) -> DataFrame:
     def partial_gram(batches):
         for batch in batches:
             matrix = batch["vector"].flatten().to_numpy().reshape(-1, dimensions)
-            yield pa.record_batch({"cell": range(dimensions**2), "sum": (matrix.T @ matrix).ravel()})
+            sums = (matrix.T @ matrix).ravel()
+            yield pa.record_batch({"cell": range(len(sums)), "sum": sums})
 
     parts = vectors.select("vector").mapInArrow(partial_gram, "cell BIGINT, sum DOUBLE")
     gram = np.zeros(dimensions**2)
@@ -95,8 +97,8 @@ def learn_vectors(
 ) -> DataFrame:
     """``word``, ``occurrences`` and a unit ``vector``, from all words up to ``reach`` places away.
 
-    Every word is context for others. Those with at least ``min_count`` occurrences in distinct texts
-    get a row, unless they stand beside no word more often than by chance.
+    Every word is context for others. Those with at least ``min_count`` occurrences in distinct
+    texts get a row, unless they stand beside no word more often than by chance.
     """
     sequences = checkpointed(word_sequences(records))
     # Subspace iteration starts from random signs, which a hash of the context supplies.
@@ -161,7 +163,7 @@ def nearest_words(vectors: DataFrame, size: int = 10, probes: int = 24) -> DataF
 
 
 def _nearest_buckets(vectors: DataFrame, probes: int) -> Column:
-    """The numbers of the centres nearest to ``vector``. Rough centres do, as they only file words."""
+    """The centres nearest to ``vector``, by number. Rough ones do, as they only file words."""
     buckets = math.isqrt(vectors.count())
     if buckets < 2:
         return F.lit([0]).cast("array<long>")

@@ -132,8 +132,8 @@ def answered(responses: DataFrame, endpoints: DataFrame, sources: Sequence[str])
 def _listings_once(responses: DataFrame, endpoints: DataFrame, sources: Sequence[str]) -> DataFrame:
     """``answered`` without the copies, and without payloads that cannot hold a wanted listing.
 
-    Those of other types are dropped where they are read, at any size of registry. Only ids take part
-    in the join by url, and they meet their payloads where the copies are merged.
+    Those of other types are dropped where they are read, at any size of registry. Only ids take
+    part in the join by url, and they meet their payloads where the copies are merged.
     """
     types = answered(responses, endpoints, sources).select("fetch_id", "source")
     may_fit = reduce(operator.or_, (LISTINGS[source].may_fit() for source in sources))

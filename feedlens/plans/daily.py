@@ -60,9 +60,9 @@ def run_daily(
 ) -> DataFrame:
     """Produce and process the cycles that started on one UTC day, or on all days.
 
-    ``output_dir`` gets the folders ``results`` and ``archive``, and ``topic`` unless one is given. A
-    run sends only the messages that neither topic nor archive has, and the stream job resumes from
-    its checkpoints. So a day may be run while it is still landing, or again after a failure.
+    ``output_dir`` gets the folders ``results`` and ``archive``, and ``topic`` unless one is given.
+    A run sends only the messages that neither topic nor archive has, and the stream job resumes
+    from its checkpoints. So a day may be run while it is still landing, or again after a failure.
 
     Returns one row of totals per day, with the messages counted on the topic and in the archive.
     Raises if those two counts differ.

@@ -1,4 +1,4 @@
-"""The registry of API endpoints, which tells the poller what to request and ingestion how to read."""
+"""The registry of API endpoints, which says what to request and how to read the replies."""
 
 from collections.abc import Iterable
 
@@ -17,8 +17,8 @@ def register(
 ) -> DataFrame:
     """Enter pairs of ``url`` and ``source_type`` in the registry of ``data_dir``, and return it.
 
-    Both are stored as they are, unknown types included. A known url gets its new type, and all other
-    entries stay. Nothing is written if a pair has a null or a url is given two types.
+    Both are stored as they are, unknown types included. A known url gets its new type, and all
+    other entries stay. Nothing is written if a pair has a null or a url is given two types.
     """
     if not isinstance(pairs, DataFrame):
         pairs = spark.createDataFrame(list(pairs), TABLE_SCHEMAS[_REGISTRY])

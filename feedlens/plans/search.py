@@ -17,7 +17,7 @@ _K1, _B = 1.2, 0.75
 
 
 def story_words(records: DataFrame) -> DataFrame:
-    """The ``count`` of each ``word`` in each story's latest record, and that record's ``length``."""
+    """The ``count`` of each ``word`` in each story's latest record, and its ``length``."""
     stories = records.where((F.col("source") != "") & (F.col("title") != ""))
     newest_first = [F.desc("processing_timestamp"), F.desc("record_id")]
     latest = top_ranked(stories, ["title", "source"], newest_first, 1)
@@ -50,7 +50,7 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
 
 
 def search(index: DataFrame, words: Sequence[str], size: int = 20) -> DataFrame:
-    """The ``size`` best stories for some words, in any case: ``record_id``, ``matches``, ``score``."""
+    """The ``size`` best stories for words in any case, with their ``matches`` and ``score``."""
     postings = index.where(F.col("word").isin(*(F.lower(F.lit(word)) for word in words)))
     scored = postings.groupBy("record_id").agg(
         F.count("*").alias("matches"), F.sum("weight").alias("score")

@@ -13,7 +13,8 @@ SELECT
     producer_id,
     CASE
         WHEN source_type IS NULL THEN 'unregistered'
-        WHEN source_type NOT IN ('news_api', 'reddit', 'wikipedia', 'hackernews') THEN 'unknown_type'
+        WHEN source_type NOT IN ('news_api', 'reddit', 'wikipedia', 'hackernews')
+            THEN 'unknown_type'
         WHEN usage.requests IS NULL THEN 'idle'
         ELSE 'active'
     END AS state

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedlens.functions.times import DAY
-from feedlens.operators.rows import cached, join_lookup
+from feedlens.operators.rows import broadcast_if_few, cached, join_lookup
 from feedlens.sources import folders
 
 # The column that tells a merge function which batch a row came from.
@@ -122,7 +122,7 @@ class BatchTable:
         self._retire_covered()
         parts = self._parts()
         period = self._open_period(parts, file_bytes, keep_batches)
-        plan = folders.stored(self._plan(period, file_bytes), folders.work_folder(self.spark, "plan"))
+        plan = folders.checkpointed(self._plan(period, file_bytes))
         before, after = plan.agg(F.sum("files_before"), F.sum("files_after")).first()
         if after != before:
             number = max(part.compaction for part in parts) + 1
@@ -140,7 +140,7 @@ class BatchTable:
         return folders.superseded(self.spark, self.path)
 
     def _filing_columns(self) -> dict[str, tuple[str, Column]]:
-        """The type and value of each column that a subclass adds to the rows, or changes in them."""
+        """The type and value of each column that a subclass adds or changes when writing."""
         return {}
 
     def _unfiled(self, filed: DataFrame) -> DataFrame:
@@ -213,7 +213,7 @@ class BatchTable:
             return rows.repartition(tasks)
         lot = F.xxhash64(*(name for name, kind in rows.dtypes if not kind.startswith("map")))
         task = F.pmod(F.hash(*self._partition_by) + F.pmod(lot, "files_after"), tasks)
-        planned = join_lookup(rows, plan, self._partition_by)
+        planned = join_lookup(rows, broadcast_if_few(plan), self._partition_by)
         return planned.repartitionById(tasks, task.cast("int")).select(*rows.columns)
 
     def _check_counts(self, wanted: DataFrame, written: DataFrame) -> None:
@@ -254,11 +254,11 @@ class TimedTable(BatchTable):
         pattern = f"batches=*/day={folders.any_of(str(day) for day, _, _ in ranges)}"
         if not folders.matches(self.spark, f"{folders.escaped(self.path)}/{pattern}"):
             return self._rows_of([])
-        within = (f"_seconds BETWEEN double('{low}') AND double('{high}')" for _, low, high in ranges)
+        within = (f"_seconds BETWEEN double('{one[1]}') AND double('{one[2]}')" for one in ranges)
         return self._unfiled(self._scan(pattern).where(" OR ".join(within)))
 
     def insert_new(self, batch_id: int, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows with ``keys`` that are new to the table. Equal keys must have equal times."""
+        """Add the rows whose ``keys`` are new to the table. Equal keys must have equal times."""
         if self.is_new() or self.has(batch_id):
             self.commit(batch_id, rows)
             return

@@ -228,7 +228,7 @@ def variety_table(spark: SparkSession, folder: str) -> BatchTable:
 def start_title_variety(
     messages: DataFrame, folder: str, trigger: str = EVERY_MINUTE, late_limit: str | None = None
 ) -> Output:
-    """Keep ``title_variety`` current, with one sketch per source and window within ``late_limit``."""
+    """Keep ``title_variety`` current. A ``late_limit`` bounds the state, a sketch per row."""
     variety = title_variety(runner.limit_lateness(wire.decode(messages), "event_time", late_limit))
     table = variety_table(messages.sparkSession, folder)
     return runner.start_upserting(variety, "title_variety", table, trigger)

@@ -22,7 +22,7 @@ def rows_in(files) -> int:
 
 @pytest.fixture(scope="module")
 def costs(spark, tmp_path_factory):
-    """Per job and batch: the rows in all stored files that it opened, and the rows that it wrote."""
+    """Per job and batch: the rows in all stored files that it opened, and those that it wrote."""
     opened = {name: [] for name in JOBS}
     root, scan = tmp_path_factory.mktemp("costs"), BatchTable._scan
 

@@ -45,7 +45,8 @@ def test_an_absent_key_voids_a_news_reply_but_a_null_value_does_not(spark, endpo
 
 def test_a_text_that_only_completes_a_frame_around_it_is_not_json(spark, endpoints):
     good = json.dumps({"articles": [{"title": "T", "description": "D"}]})
-    endings = ('],"x":[', '],"closed":true}', '],"x":[]}}', ']},"y":{"x":[', f']}},"frame":{{"x":[{good}')
+    endings = ('],"x":[', '],"closed":true}', '],"x":[]}}', f']}},"frame":{{"x":[{good}')
+    endings += (']},"y":{"x":[',)
     landed = responses(spark, "news_api", *(good + ending for ending in endings))
     assert_rows(records(landed, endpoints), [])
     assert landed.where(json_text.is_document(landed.payload)).isEmpty()

@@ -6,20 +6,18 @@ import pytest
 from pyspark.sql import SparkSession
 
 from feedlens import catalog
-from tests.support import LARGE_INPUT_SETTINGS, assert_rows, expected_of, side_by_side
+from tests.support import (
+    LARGE_INPUT_SETTINGS,
+    assert_rows,
+    expected_of,
+    lose_executor,
+    side_by_side,
+)
 
 # Jobs whose results build on checkpoints, on sampled slices, on many passes and on a cache.
 JOBS = ("ingest_with_fallback", "story_revisions", "word_theme_groups", "upsert_story_catalog")
 
 
-def lose_executor(spark: SparkSession) -> None:
-    """Forget all shuffle output and cached blocks, as Spark does when their executor dies."""
-    environment = spark.sparkContext._jsc.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for rdd_id in spark.sparkContext._jsc.getPersistentRDDs():
-        environment.blockManager().master().removeRdd(rdd_id, True)
-
-
 @pytest.fixture(scope="module")
 def after_loss(spark, awkward_dir):
     """Each job's result, computed once and then left without its shuffles and caches."""
