@@ -1,7 +1,8 @@
 """Reads ARC files, the web archive format before WARC, in versions 1 and 2.
 
-A record is a header line of blank-separated fields and then as many bytes as its last field declares.
-A file opens with a ``filedesc:`` record, whose first word is the version of all that follow.
+A record is a header line of blank-separated fields and then as many bytes as its last field
+declares. A file opens with a ``filedesc:`` record, whose first word is the version of all that
+follow.
 """
 
 import re
@@ -51,12 +52,13 @@ class _Record(NamedTuple):
 def read_arc(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of the plain or gzipped ARC files under ``path``.
 
-    A row has ``file``, ``offset`` in the unpacked file, ``version``, the header's fields (null where
-    absent or ``-``), and the declared bytes as ``http_head`` and ``payload``.
+    A row has ``file``, ``offset`` in the unpacked file, ``version``, the header's fields (null
+    where absent or ``-``), and the declared bytes as ``http_head`` and ``payload``.
 
     Damage never stops the job, and is named in ``problem``: a record that ends early is
     ``truncated``; lines up to the next readable header are kept as a row with ``bad_header``; and a
-    last row with ``bad_gzip`` marks a file that cannot be unpacked further. Empty files give no rows.
+    last row with ``bad_gzip`` marks a file that cannot be unpacked further. Empty files give no
+    rows.
     """
     return parse_files(spark, path, _records, _SCHEMA)
 

@@ -1,8 +1,8 @@
 """Formats conversations as training windows within a token budget.
 
 Prefix sums of the turns' tokens choose spans of whole turns. Every later window of a conversation
-starts with its system turn and repeats a few turns of history. Only the assistant texts that are new
-in a window are under its loss mask, so each is learned exactly once.
+starts with its system turn and repeats a few turns of history. Only the assistant texts that are
+new in a window are under its loss mask, so each is learned exactly once.
 
 A window reads ``<s><<SYS>>rules<</SYS>>[INST]question[/INST][ANSWER]reply</s>``. Any other role
 is written as ``[ROLE]name[TURN]text[/TURN]``.
@@ -97,10 +97,10 @@ def format_conversations(
     turns of one are context. ``loss_spans`` are in code points of ``text``, end exclusive, and
     ``loss_mask`` marks the same texts among ``input_ids``. Markers and texts are tokenised apart.
 
-    A long conversation is cut into segments of ``segment_turns`` turn numbers, which different tasks
-    format; each gets copies of the first system turn and of the turns numbered just before it. No
-    text is ever cut: a turn that does not fit beside the system turn gets a window that is marked
-    ``over_budget``.
+    A long conversation is cut into segments of ``segment_turns`` turn numbers, which different
+    tasks format; each gets copies of the first system turn and of the turns numbered just before
+    it. No text is ever cut: a turn that does not fit beside the system turn gets a window that is
+    marked ``over_budget``.
 
     Null texts and roles are empty. Turns without a number come last, and equal numbers are ordered
     by role and text. Every row is a turn, repeated or not, and rows without a ``conv_id`` form one
@@ -131,8 +131,8 @@ def transcript_digests(windows: DataFrame) -> DataFrame:
     """Read windows back, to show per conversation that no turn was lost, changed or learned twice.
 
     ``turns_sha256`` covers role, line feed, text and line feed of each of the ``n_turns`` turns.
-    ``loss_sha256`` covers the ``loss_chars`` unescaped code points under the loss masks. The windows
-    stream through the digests in order, so no conversation is ever held whole.
+    ``loss_sha256`` covers the ``loss_chars`` unescaped code points under the loss masks. The
+    windows stream through the digests in order, so no conversation is ever held whole.
     """
 
     def digests(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -168,7 +168,7 @@ def _in_segments(turns: DataFrame, segment_turns: int, history_turns: int) -> Da
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
     is_system = F.col("role") == SYSTEM
-    is_history = ~is_system & (F.pmod("turn", F.lit(segment_turns)) >= segment_turns - history_turns)
+    is_history = ~is_system & (F.pmod("turn", segment_turns) >= segment_turns - history_turns)
     copies = F.when(is_history, F.lit([False, True])).otherwise(F.lit([False]))
     with_history = own.withColumn("is_copy", F.explode(copies)).withColumn(
         "segment", F.col("segment") + F.col("is_copy").cast("long")

@@ -1,4 +1,4 @@
-"""The corpus operators as jobs over a folder of tables, each with a compact report as its result."""
+"""The corpus operators as jobs over a folder of tables, each returning a compact report."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,11 +53,12 @@ def neighbour_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
     model = fit_neighbour_model(docs, labels.withColumnRenamed("quality", "label"))
     predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
-    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+    scored = score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the licences of every document: the best match, its Dice coefficient, and all of them."""
+    """Name every document's licences: the best match, its Dice coefficient, and all of them."""
     scanned = scan_licenses(read_corpus_table(spark, data_dir, "documents"))
     every = F.array_join("matches.license", ",").alias("licenses")
     return scanned.select("doc_id", "license", "dice", every)
@@ -70,9 +71,11 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kinds(*wanted: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*wanted))
 
+    def written(span: Column) -> Column:
+        return F.concat_ws(":", span["kind"], span["start"], span["end"])
+
     def listed(spans: Column) -> Column:
-        each = F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
-        return F.array_join(each, ",")
+        return F.array_join(F.transform(spans, written), ",")
 
     return find_pii(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
@@ -83,7 +86,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every document by weighed rules. One under 50 words or over half repeated never stays."""
+    """Judge every document by weighed rules. Under 50 words, or over half repeated, it goes."""
     judged = judge_by_rules(read_corpus_table(spark, data_dir, "documents"))
     words = F.col("n_words")
     base_failed = (words < 50) | (100 * F.col("n_repeat_words") > 50 * words)

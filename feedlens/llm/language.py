@@ -122,7 +122,7 @@ def keep_languages(
     wanted: tuple[str, ...] | None = None,
     min_score: float = 0.2,
 ) -> DataFrame:
-    """The rows, unchanged, that reach ``min_score`` in a ``wanted`` or else any learned language."""
+    """The rows, unchanged, that reach ``min_score`` in a ``wanted`` language, by default any."""
     shared = docs.sparkSession.sparkContext.broadcast(filters)
     accepted = set(filters.languages if wanted is None else wanted) - {UNDETERMINED}
 
@@ -181,7 +181,8 @@ def _typical_grams(examples: DataFrame, widths: tuple[int, ...], typicality: flo
     uses = counts.join(F.broadcast(totals), "language").groupBy("gram")
     listed = uses.agg(F.collect_list(use).alias("uses"))
     compared = listed.select("gram", F.array_max("uses.share").alias("highest"), F.inline("uses"))
-    return compared.where(F.col("share") >= typicality * F.col("highest")).select("gram", "language")
+    is_typical = F.col("share") >= typicality * F.col("highest")
+    return compared.where(is_typical).select("gram", "language")
 
 
 def _sliced_table(typical: DataFrame, languages: int, max_bytes: int) -> np.ndarray:

@@ -33,14 +33,14 @@ def scan_licenses(
     """Add the licences found in each row's whole ``text``: ``license``, ``dice`` and ``matches``.
 
     The passages of a text are the text itself and all its paragraphs, lines and sentences. Case,
-    punctuation, comment marks, list numbers, copyright statements and the spelling "licence" make no
-    difference. A passage matches its most similar template, if that reaches ``min_dice``.
+    punctuation, comment marks, list numbers, copyright statements and the spelling "licence" make
+    no difference. A passage matches its most similar template, if that reaches ``min_dice``.
     ``matches`` lists each licence once, best first, and ``license`` and ``dice`` repeat the best.
     Ties go to the longer template, and then to the first identifier.
 
-    A text without a match, null and empty ones included, has two nulls and an empty list. A template
-    of under two words matches nothing. Rows are scanned one by one, so repeated ones stay and none
-    give none. Columns with one of the three names are replaced; others stay.
+    A text without a match, null and empty ones included, has two nulls and an empty list. A
+    template of under two words matches nothing. Rows are scanned one by one, so repeated ones stay
+    and none give none. Columns with one of the three names are replaced; others stay.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
@@ -89,7 +89,7 @@ def _bigrams(passage: Column) -> Column:
 
 
 def _prepared(spark: SparkSession, templates: Sequence[Template]) -> list[dict]:
-    """The templates' ``license`` and ``bigrams``, normalised by the same expressions as the texts."""
+    """The templates' ``license`` and ``bigrams``, normalised exactly as the texts are."""
     given = [{"license": license, "text": text} for license, text in templates]
     listed = F.inline(_literal(given, "ARRAY<STRUCT<license: STRING, text: STRING>>"))
     bigrams = F.array_distinct(_bigrams(_folded(F.col("text")))).alias("bigrams")
@@ -106,7 +106,7 @@ def _cues(bigrams: list[str], min_dice: float) -> list[str]:
 
 
 def _best_template(bigrams: Column, known: Column, min_dice: float) -> Column:
-    """The most similar of the templates within the size bounds, as a struct that sorts best first."""
+    """The most similar template within the size bounds, as a struct that sorts best first."""
 
     def dice(template: Column, shared: Column) -> Column:
         return 2 * shared / (F.size(bigrams) + F.size(template["bigrams"]))

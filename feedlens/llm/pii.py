@@ -110,7 +110,11 @@ def passes_mod97(iban: str) -> bool:
 
 
 def _is_card(shortest: int, longest: int) -> Callable[[str], bool]:
-    return lambda value: shortest <= len(digits := _digits(value)) <= longest and passes_luhn(digits)
+    def confirm(value: str) -> bool:
+        digits = _digits(value)
+        return shortest <= len(digits) <= longest and passes_luhn(digits)
+
+    return confirm
 
 
 def _is_ipv4(value: str) -> bool:

@@ -1,7 +1,7 @@
 """A quality score from the labels of a document's nearest neighbours in latent semantic space.
 
-A document's terms are its words, the pairs of character classes that make up its look, and marks for
-repeated word sequences. Their TF-IDF vector is projected on the leading singular vectors of the
+A document's terms are its words, the pairs of character classes that make up its look, and marks
+for repeated word sequences. Their TF-IDF vector is projected on the leading singular vectors of the
 labelled examples. The examples' latent vectors are broadcast, and every task multiplies them with
 blocks of its own documents, so scoring is exact and needs no shuffle.
 """

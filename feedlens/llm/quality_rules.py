@@ -1,8 +1,8 @@
 """Quality filtering by weak supervision: fallible rules vote, and their votes are weighed.
 
 Each rule votes against a document, for it, or abstains. How far a rule can be trusted is learned
-without labels, by expectation-maximisation on how the rules agree (Dawid and Skene, 1979). A document
-stays if it is probably good, even where some rule objects.
+without labels, by expectation-maximisation on how the rules agree (Dawid and Skene, 1979). A
+document stays if it is probably good, even where some rule objects.
 
 Everything that touches a document is a built-in Spark function, and no text is shuffled.
 """
@@ -21,7 +21,7 @@ AGAINST, ABSTAIN, FOR = 0, 1, 2
 # The fit sees one row per pattern of votes, so at most 3 to the power of this.
 _MOST_RULES = 12
 
-# Imagined votes (against, abstaining, for) on bad and on good documents. They steady a small corpus.
+# Imagined votes (against, abstaining, for) on bad and good documents, which steady a small corpus.
 _PRIOR_VOTES = np.array([[3.0, 5.0, 2.0], [0.1, 4.9, 5.0]])
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -102,7 +102,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """Sorting brings equal windows together: first by hash, and those that remain by their words."""
+    """Sorting brings equal windows together: first by hash, then the suspects by their words."""
 
     def window(start: Column) -> list[Column]:
         return [words[start + step] for step in range(3)]

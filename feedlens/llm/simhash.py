@@ -1,9 +1,9 @@
 """Near duplicates by SimHash, joined exactly through the anchor points of a covering code.
 
 Every 31-bit word lies within one bit of exactly one codeword of the Hamming code, its home anchor.
-A word within ``t`` bits of it is therefore within ``1 + t`` bits of that anchor. So each fingerprint
-visits every anchor within the covering radius plus the threshold, and is compared with those that
-are at home there (Afrati et al., 2014).
+A word within ``t`` bits of it is therefore within ``1 + t`` bits of that anchor. So each
+fingerprint visits every anchor within the covering radius plus the threshold, and is compared with
+those that are at home there (Afrati et al., 2014).
 
 Over all 64 bits that would be many thousands of visits. But fingerprints within 4 bits differ in at
 most 2 bits of the lower half, or else in at most 1 of the upper half. Each half therefore has its
@@ -90,7 +90,7 @@ def drop_near_duplicates(
 def _prints_and_leaders(
     docs: DataFrame, shingle_words: int, max_distance: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Each row's ``key`` and ``fingerprint``; and for each fingerprint its group's ``leader`` key."""
+    """Each row's ``key`` and ``fingerprint``; and per fingerprint its group's ``leader`` key."""
     hashed = docs.select(row_key().alias("key"), simhash(shingle_words).alias("fingerprint"))
     prints = saved(hashed, "fingerprints")
     rank = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key")
@@ -138,7 +138,7 @@ def spanning_links(fingerprints: DataFrame, max_distance: int = 4, tile: int = 4
 
 
 def anchor_visits(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    """``fingerprint``, ``anchor`` and ``is_host``: a host at home, a visitor at all within reach."""
+    """``fingerprint``, ``anchor`` and ``is_host``: a host at home, a visitor within reach."""
     thresholds = (max_distance // 2, (max_distance - 1) // 2)
     reach = [_flips_to_anchors(_COVERING_RADIUS + share) for share in thresholds if share >= 0]
     # The nearest anchor comes twice, first for the host.
@@ -174,7 +174,7 @@ def _flips_to_anchors(radius: int) -> list[list[int]]:
 
 
 def _grids(fingerprints: DataFrame, max_distance: int, tile: int) -> DataFrame:
-    """``rows`` and ``columns`` of tiles per crowded ``anchor``. Estimates do, as any grid is right."""
+    """``rows`` and ``columns`` of tiles per crowded ``anchor``. Estimates do: no grid is wrong."""
     one_in = max(tile // _SAMPLES_PER_TILE, 1)
     counted = fingerprints.where(F.pmod(F.xxhash64("fingerprint"), F.lit(one_in)) == 0)
 

@@ -44,7 +44,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._classes = _byte_classes(self._tokenizer)
-        self._recent = pa.table({"chunk": pa.array([], pa.large_string()), "ids": pa.array([], _IDS)})
+        self._recent = pa.schema({"chunk": pa.large_string(), "ids": _IDS}).empty_table()
 
     def __reduce__(self):
         return Encoder, (self._definition,)

@@ -54,9 +54,9 @@ def convert_arc(
 
     Of the complete responses with equal payloads of at least ``min_revisit_bytes``, only the first
     keeps its payload. The others become ``revisit`` records with their HTTP head. The first is the
-    least by ``precedence``, an expression on the columns of ``read_warc`` with nulls last, by default
-    the date; then by file and offset. Repeated captures are thus revisits, empty payloads are not,
-    and an empty archive gives a folder without records.
+    least by ``precedence``, an expression on the columns of ``read_warc`` with nulls last, by
+    default the date; then by file and offset. Repeated captures are thus revisits, empty payloads
+    are not, and an empty archive gives a folder without records.
 
     The ARC files are read twice, first for the digests alone. Payloads are shuffled only if there
     are too many revisits to broadcast their ids.
@@ -97,8 +97,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """The responses and revisits of ``read_warc`` without payloads, but with their full measures.
 
     ``payload_bytes`` and ``payload_sha256`` are taken from the bytes of the response that holds the
-    payload, and a revisit has that response's head in ``original_http_head``. All three are null for
-    a revisit whose response is missing.
+    payload, and a revisit has that response's head in ``original_http_head``. All three are null
+    for a revisit whose response is missing.
     """
     captures = records.where(F.col("record_type").isin("response", "revisit")).withColumns(
         {

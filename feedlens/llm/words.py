@@ -71,7 +71,7 @@ def folding(digits: bool = True) -> np.ndarray:
 
 
 def translated(texts: list[str], table: np.ndarray) -> Runs:
-    """Each text's code points looked up in a table, with a blank before each text and at the end."""
+    """The code points looked up in a table, with a blank before each text and at the end."""
     points = np.frombuffer(" ".join(["", *texts, ""]).encode("utf-32-le"), "<u4")
     return Runs(table.take(points), starts_of([len(text) + 1 for text in texts]))
 

@@ -1 +1 @@
-"""Tests of the corpus operators. All texts, conversations and personal data are made up for them."""
+"""Tests of the corpus operators. Their texts, conversations and personal data are all made up."""

@@ -50,7 +50,7 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 
 def with_clashes(rows: DataFrame, names: str) -> DataFrame:
-    """Add columns with the given names, which an operator also uses, and one with an awkward name."""
+    """Add columns with names that an operator also uses, and one with an awkward name."""
     return rows.withColumns({name: F.lit("extra") for name in (*names.split(), "a.b c")})
 
 

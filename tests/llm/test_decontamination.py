@@ -57,7 +57,8 @@ def test_items_of_all_sizes_are_found_whole_cut_or_scattered(spark, block_bytes)
     assert_rows(found, expected)
 
 
-ODD_ITEMS = [(0, None), (1, ""), (2, "?!"), (3, "ONE"), (3, "ONE"), (4, "two"), (None, prose(1003, 9))]
+ODD_ITEMS = [(0, None), (1, ""), (2, "?!"), (3, "ONE"), (3, "ONE"), (4, "two")]
+ODD_ITEMS += [(None, prose(1003, 9))]
 
 
 def test_odd_rows_on_both_sides(spark):

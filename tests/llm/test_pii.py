@@ -42,7 +42,8 @@ def test_the_certain_kinds_are_exactly_the_plain_patterns(spark, tmp_path):
     bits = [*"@.-+ (1a0_é🙂\n٣", "255", "256", "1.2", ".00", "x@y.z", "4111 ", "1111", " version "]
     texts = ["".join(draw.choices(bits, k=draw.randint(0, 40))) for _ in range(20_000)]
     texts += [None, *(row["text"] for row in read_rows(data_dir("sf0.01"), "documents"))]
-    rows = sorted(jobs.personal_data(spark, write_corpus(tmp_path, documents=enumerate(texts))).collect())
+    folder = write_corpus(tmp_path, documents=enumerate(texts))
+    rows = sorted(jobs.personal_data(spark, folder).collect())
     expected = [plain_report(*row) for row in enumerate(texts)]
     assert [row[:-1] for row in rows] == [row[:-1] for row in expected]
     assert all(row.spans.startswith(plain[-1]) for row, plain in zip(rows, expected))

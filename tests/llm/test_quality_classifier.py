@@ -48,7 +48,8 @@ def test_a_score_is_the_similarity_weighted_vote_of_the_nearest_examples(spark):
     for row in scored.collect():
         cosines = model.vectors @ model.space.vector(*term_counts([row.text], model.word_slots)[0])
         nearest = np.argsort(-cosines)[:5]
-        assert row.score == pytest.approx(np.average(model.labels[nearest], weights=cosines[nearest]))
+        vote = np.average(model.labels[nearest], weights=cosines[nearest])
+        assert row.score == pytest.approx(vote)
 
 
 def test_all_examples_that_tie_vote(spark):

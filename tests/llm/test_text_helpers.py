@@ -9,7 +9,7 @@ from feedlens.llm import tokens, words
 from tests.llm.corpus import ODD_TEXTS, prose, token_ids, tokenizer_file
 
 FRAGMENTS = [*" \n\t\r.,!'<>1aZé\0\x1c\x85\xa0 　🙂", "  ", "'s", "the", "<|endoftext|>"]
-TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), max_size=5)
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -18,7 +18,7 @@ def encoder():
 
 
 @settings(max_examples=1000, deadline=None, database=None, derandomize=True)
-@given(texts=TEXTS.filter(len))
+@given(texts=st.lists(TEXTS, min_size=1, max_size=5))
 def test_cutting_texts_into_chunks_changes_no_id(encoder, texts):
     assert [ids.tolist() for ids in encoder.encode(texts).split()] == list(map(token_ids, texts))
 

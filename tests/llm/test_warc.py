@@ -101,7 +101,7 @@ def test_equal_payloads_revisit_the_first(spark, tmp_path, monkeypatch, by_url,
     large, small = b"x" * 100, b"y" * 99
     dates = {"urn:a": "20010101000000", "urn:b": "20000101000000", "urn:c": "20000101000000"}
     files = {
-        f"{url[-1]}.arc": b"".join(arc_record(url, HEAD + one, date) for one in (large, large, small))
+        url[-1]: b"".join(arc_record(url, HEAD + one, date) for one in (large, large, small))
         for url, date in dates.items()
     }
     records = converted(spark, tmp_path, files, precedence=F.col("url") if by_url else None)
@@ -144,7 +144,7 @@ def test_other_warc_files_are_read_unless_they_are_cut(spark, tmp_path):
     content = b"WARC/1.0\r\nwarc-type: resource\r\nContent-Type: a;\r\n b\r\nContent-Length: 2\r\n"
     (tmp_path / "whole.warc").write_bytes(content + b"\r\nok\r\n\r\n")
     (tmp_path / "cut.warc").write_bytes(content + b"\r\no")
-    whole = read_warc(spark, f"{tmp_path}/whole.warc")
-    assert_rows(whole.select("record_type", "content_type", "payload"), [("resource", "a; b", b"ok")])
+    whole = read_warc(spark, f"{tmp_path}/whole.warc").first()
+    assert (whole.record_type, whole.content_type, whole.payload) == ("resource", "a; b", b"ok")
     with pytest.raises(Exception, match="lacks its declared length"):
         read_warc(spark, f"{tmp_path}/cut.warc").collect()
