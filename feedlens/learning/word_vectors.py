@@ -45,7 +45,7 @@ def pair_counts(sequences: DataFrame, reach: int) -> DataFrame:
     return pairs.groupBy("word", "context").count()
 
 
-def associations(counts: DataFrame) -> DataFrame:
+def associations(counts: DataFrame, reach: int) -> DataFrame:
     """A symmetric matrix from ``pair_counts``: the ``value`` of each ``word`` and ``context``.
 
     It is their mutual information, where that is positive. Pairs that were seen only a few times
@@ -105,7 +105,7 @@ def learn_vectors(
     signs = [f"getbit(xxhash64(context, {n // 64}), {n % 64}) * 2 - 1" for n in range(dimensions)]
     with scratch_folder(records.sparkSession, "word-pairs") as scratch:
         pairs = stored(pair_counts(sequences, reach), f"{scratch}/pairs")
-        cells = stored(associations(pairs), f"{scratch}/cells")
+        cells = stored(associations(pairs, reach), f"{scratch}/cells")
         vectors = _summed_by_word(cells, signs)
         for _ in range(_POWER_ITERATIONS):
             basis = _orthonormal(vectors, dimensions).toDF("context", "vector")
