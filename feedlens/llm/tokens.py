@@ -54,6 +54,8 @@ class Encoder:
         raw = [text.encode() for text in texts]
         data, bounds = b"".join(raw), starts_of([len(text) for text in raw])
         is_cut = _safe_cuts(data, self._classes)
+        # White space that ends a text does not stand before the first word of the next.
+        is_cut[bounds - 1] = False
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))

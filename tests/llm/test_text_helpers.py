@@ -2,7 +2,7 @@
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from feedlens.llm import tokens, words
@@ -19,6 +19,7 @@ def encoder():
 
 @settings(max_examples=1000, deadline=None, database=None, derandomize=True)
 @given(texts=st.lists(TEXTS, min_size=1, max_size=5))
+@example(texts=["\n\n", "."])
 def test_cutting_texts_into_chunks_changes_no_id(encoder, texts):
     assert [ids.tolist() for ids in encoder.encode(texts).split()] == list(map(token_ids, texts))
 
