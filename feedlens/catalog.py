@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedlens.plans.stories import catalog_table
 from feedlens.sources.archive import message_archive
 from feedlens.sources.results import BatchTable
-from feedlens.streaming import feed, hygiene, stories, words
+from feedlens.streaming import feed, hygiene, ingest, stories, words
 from feedlens.streaming.analyses import FEED_ANALYSES, OTHER_SOURCES
 from feedlens.streaming.runner import Output
 
@@ -23,8 +23,8 @@ _PACKAGES = ("feedlens.plans", "feedlens.streaming", "feedlens.learning")
 
 
 @dataclass(frozen=True)
-class TopicJob:
-    """A job that follows the topic into a folder.
+class StreamJob:
+    """A job that follows a stream into a folder.
 
     ``table`` is its result, unless Spark's own file sink writes that, and ``memory`` a table that
     it keeps for its own use.
@@ -43,25 +43,32 @@ class TopicJob:
         return [table(spark, folder) for table in (self.table, self.memory) if table]
 
 
-# Each has the name of its streaming query.
+# The jobs that follow the topic. Each has the name of its streaming query.
 TOPIC_JOBS = {
-    **{one.name: TopicJob(one.start, one.table) for one in (*FEED_ANALYSES, OTHER_SOURCES)},
-    feed.ARCHIVE_QUERY: TopicJob(feed.start_archive, message_archive),
-    "validation": TopicJob(hygiene.start_validation),
-    "resend_filter": TopicJob(hygiene.start_resend_filter, hygiene.sends_table),
-    "topic_health": TopicJob(hygiene.start_topic_health, hygiene.health_table),
-    "story_catalog": TopicJob(stories.start_catalog, catalog_table),
-    "story_sessions": TopicJob(stories.start_sessions, stories.sessions_table),
-    "silences": TopicJob(
+    **{one.name: StreamJob(one.start, one.table) for one in (*FEED_ANALYSES, OTHER_SOURCES)},
+    feed.ARCHIVE_QUERY: StreamJob(feed.start_archive, message_archive),
+    "validation": StreamJob(hygiene.start_validation),
+    "resend_filter": StreamJob(hygiene.start_resend_filter, hygiene.sends_table),
+    "topic_health": StreamJob(hygiene.start_topic_health, hygiene.health_table),
+    "story_catalog": StreamJob(stories.start_catalog, catalog_table),
+    "story_sessions": StreamJob(stories.start_sessions, stories.sessions_table),
+    "silences": StreamJob(
         stories.start_silence_alerts, stories.silences_table, stories.activity_table
     ),
-    "story_pickups": TopicJob(
+    "story_pickups": StreamJob(
         stories.start_pickups, stories.pickups_table, stories.sightings_table
     ),
-    "title_variety": TopicJob(stories.start_title_variety, stories.variety_table),
-    "closed_windows": TopicJob(words.start_closed_windows, memory=words.arrivals_table),
-    "word_totals": TopicJob(words.start_word_totals, words.totals_table),
-    "leaderboard": TopicJob(words.start_leaderboard, words.leaderboard_table),
+    "title_variety": StreamJob(stories.start_title_variety, stories.variety_table),
+    "closed_windows": StreamJob(words.start_closed_windows, memory=words.arrivals_table),
+    "word_totals": StreamJob(words.start_word_totals, words.totals_table),
+    "leaderboard": StreamJob(words.start_leaderboard, words.leaderboard_table),
+}
+
+# Those, and the jobs that follow the landing tables.
+STREAM_JOBS = {
+    **TOPIC_JOBS,
+    "ingest": StreamJob(ingest.start_ingest, ingest.records_table),
+    "producer": StreamJob(ingest.start_producer, ingest.report_table),
 }
 
 

@@ -107,12 +107,12 @@ def _follow(spark: SparkSession, args: Arguments) -> None:
 
 def _show(spark: SparkSession, args: Arguments) -> DataFrame:
     """Print some of what a stream job has written so far."""
-    return catalog.TOPIC_JOBS[args.job].read(spark, args.folder)
+    return catalog.STREAM_JOBS[args.job].read(spark, args.folder)
 
 
 def _superseded(spark: SparkSession, args: Arguments) -> None:
     """List the paths in a stream job's output that are no longer read."""
-    for table in catalog.TOPIC_JOBS[args.job].tables(spark, args.folder):
+    for table in catalog.STREAM_JOBS[args.job].tables(spark, args.folder):
         for path in table.superseded():
             print(path)
 
@@ -129,7 +129,7 @@ def _replay(spark: SparkSession, args: Arguments) -> None:
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Pack the small files of the archive, or of another stream job's output, into large ones."""
-    for table in catalog.TOPIC_JOBS[args.job].tables(spark, args.folder):
+    for table in catalog.STREAM_JOBS[args.job].tables(spark, args.folder):
         table.compact(args.file_mb * _MEGABYTE, args.keep_batches).show(args.rows, truncate=False)
 
 
@@ -177,7 +177,7 @@ _ARGUMENTS = {
     "endpoints": {"type": _endpoint, "nargs": "+", "metavar": "URL=TYPE"},
     "words": {"nargs": "+", "help": "what to look for"},
     "--topic": {"type": topic_at, "help": "the topic to use instead of a folder in the output"},
-    "--job": {"choices": catalog.TOPIC_JOBS, "default": feed.ARCHIVE_QUERY, "metavar": "JOB"},
+    "--job": {"choices": catalog.STREAM_JOBS, "default": feed.ARCHIVE_QUERY, "metavar": "JOB"},
     "--keep-batches": {"type": int, "default": 0, "help": "leave the newest to running streams"},
     "--wall-clock": {"action": "store_true", "help": "stamp the real send time, not the due time"},
     "--format": {"default": "text", "help": "text, or a format with a column named line"},
@@ -224,7 +224,7 @@ def _parser() -> argparse.ArgumentParser:
         own.add_argument("--rows", type=int, default=SHOWN_ROWS, help="how many rows to print")
 
     rules, pace = ("--batch-size", "--fallback-threshold", "--seed"), ("--trigger", "--once")
-    topic_jobs = list(catalog.TOPIC_JOBS)
+    topic_jobs, stream_jobs = list(catalog.TOPIC_JOBS), list(catalog.STREAM_JOBS)
     add("register", _register, "data_dir", "endpoints")
     add("poll", _poll, "data_dir", "--dataset", "--producers", "--fallback-threshold", *pace)
     add("produce", _produce, "data_dir", "topic", "folder", *rules, "--wall-clock", *pace)
@@ -234,8 +234,8 @@ def _parser() -> argparse.ArgumentParser:
     add("word-count", _word_count, "input", "folder", "--format")
     add("ingest", _ingest, "data_dir", "folder", *pace)
     add("follow", _follow, "topic", "folder", *pace, "--late-limit", jobs=topic_jobs)
-    add("show", _show, "folder", jobs=topic_jobs)
-    add("superseded", _superseded, "folder", jobs=topic_jobs)
+    add("show", _show, "folder", jobs=stream_jobs)
+    add("superseded", _superseded, "folder", jobs=stream_jobs)
     add("dropped", _dropped, "folder")
     add("replay", _replay, "data_dir", "topic", "--send-time")
     add("compact", _compact, "folder", "--job", "--file-mb", "--keep-batches")

@@ -1,5 +1,6 @@
 """Small general operators: landing copies, top-k and sampling per group, and lookups."""
 
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -101,7 +102,9 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit)
 
 
 def join_lookup(

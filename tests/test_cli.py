@@ -37,6 +37,7 @@ def test_produce_process_compact_and_show(spark, run, awkward_dir, tmp_path):
     run("produce", awkward_dir, topic, tmp_path / "report", "--once", "--batch-size", 5)
     assert "reddit_analysis, batch 0" in run("process", topic, results, archive, "--once")
     assert "files_after" in run("compact", archive)
+    assert "files_after" in run("compact", tmp_path / "report", "--job", "producer")
     replaced = run("superseded", "parquet_sink", archive).splitlines()
     assert all(str(archive) in path for path in replaced)
     assert "record_count" in run("show", "stats_analysis", results / "stats_analysis")

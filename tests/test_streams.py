@@ -84,7 +84,7 @@ def forget_last_commit(output: Path) -> None:
 
 @pytest.fixture(scope="module")
 def interrupted(spark, awkward_dir, tmp_path_factory):
-    """Each job's folder after three shuffled portions, the second of which it got twice."""
+    """Each job's folder after three shuffled portions, the second repeated after a compaction."""
     rows = read_rows(awkward_dir, "feed_messages")
     random.Random(0).shuffle(rows)
 
@@ -100,6 +100,8 @@ def interrupted(spark, awkward_dir, tmp_path_factory):
             catch_up(session, TOPIC_JOBS[name].start, folder, **options)
             if portion == 1:
                 forget_last_commit(folder / "output")
+                for table in TOPIC_JOBS[name].tables(session, f"{folder}/output"):
+                    table.compact()
         return f"{folder}/output"
 
     tasks = {name: partial(run, name, tmp_path_factory.mktemp(name)) for name in FINAL_RESULTS}
