@@ -83,7 +83,7 @@ def write_files(
         raise FileExistsError(path)
     staged = folders.staging_folder(f"{path}/..")
     packed = map_rows(records, members, "member BINARY").select(F.col("member").cast("string"))
-    packed.write.text(staged, compression="none", lineSep="\0")
+    packed.write.option("maxRecordsPerFile", 0).text(staged, compression="none", lineSep="\0")
     for name in folders.child_names(spark, staged):
         folders.publish(spark, f"{staged}/{name}", f"{staged}/part-{name.split('-')[1]}{suffix}")
     folders.publish(spark, staged, path)

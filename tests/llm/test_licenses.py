@@ -37,7 +37,7 @@ def test_licences_are_found_in_sentences_lines_comments_and_whole_files(spark):
         f"{LONG_TEXT}. RELEASED UNDER THE MIT LICENCE! {prose(2)}": ["MIT"],
         "Licensed under CC BY-NC-SA 4.0\nSPDX-License-Identifier: ISC": ["CC-BY-NC-SA-4.0", "ISC"],
         "Copyright 2020 Made-Up Name. All rights reserved.": ["LicenseRef-All-Rights-Reserved"],
-        "The driver lost a license, and the MIT campus is under the snow.": [],
+        "A pilot lost a license, and the MIT campus is under the snow.": [],
     }
     rows = scan_licenses(documents(spark, enumerate(cases))).orderBy("doc_id").collect()
     assert [[match.license for match in row.matches] for row in rows] == list(cases.values())
