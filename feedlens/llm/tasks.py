@@ -6,8 +6,7 @@ from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
@@ -18,7 +17,10 @@ Batches = Iterator[pa.RecordBatch]
 # The arrays made from so many characters still fit a processor's cache.
 _PORTION_CHARS = 1 << 17
 _ROWS_CONVERTED_AT_ONCE = 256
-_OUTPUT_BATCH_BYTES = 1 << 22
+
+# An Arrow batch exists several times outside the heap, so Spark's default of 64 MB is too much.
+_BATCH_BYTES = 1 << 22
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def portions(items: Iterable[T], size: Callable[[T], int], limit: int) -> Iterator[list[T]]:
@@ -59,7 +61,7 @@ def rows_of(batches: Batches) -> Iterator[tuple]:
 
 def per_text(compute: Callable[[list[str]], Sequence], result_type: str) -> Column:
     """A column of the values that ``compute`` gives, one for each whole ``text`` of a list."""
-    _make_importable()
+    _prepare_workers(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def over_task(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -72,7 +74,7 @@ def per_text(compute: Callable[[list[str]], Sequence], result_type: str) -> Colu
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable], schema: str) -> DataFrame:
     """Run ``work`` once per task. It yields batches, each a sequence of the schema's columns."""
-    _make_importable()
+    _prepare_workers(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def over_task(batches: Batches) -> Batches:
@@ -90,15 +92,17 @@ def map_rows(
         return sum(len(value) if hasattr(value, "__len__") else 8 for value in row) + 256
 
     def over_task(batches: Batches) -> Iterator:
-        for portion in portions(work(rows_of(batches)), size, _OUTPUT_BATCH_BYTES):
+        for portion in portions(work(rows_of(batches)), size, _BATCH_BYTES):
             yield zip(*portion)
 
     return map_batches(rows, over_task, schema)
 
 
-def _make_importable() -> None:
-    """Let Python workers find the library when it runs from a checkout, without installation."""
-    environment = SparkContext.getOrCreate().environment
+def _prepare_workers(spark: SparkSession) -> None:
+    """Keep batches small unless the user has sized them, and let workers find a mere checkout."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    environment = spark.sparkContext.environment
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     root = str(Path(__file__).resolve().parents[2])
     if root not in paths:

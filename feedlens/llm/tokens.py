@@ -16,8 +16,8 @@ from feedlens.llm.words import Runs, starts_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_IDS = pa.large_list(pa.uint32())
-_REMEMBERED_BYTES = 48 << 20
+_IDS = pa.list_(pa.uint32())
+_REMEMBERED_BYTES = 32 << 20
 
 # The first bytes, in UTF-8, of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -44,37 +44,43 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._classes = _byte_classes(self._tokenizer)
-        self._recent = pa.schema({"chunk": pa.large_string(), "ids": _IDS}).empty_table()
+        self._known = pa.schema({"chunk": pa.string(), "ids": _IDS}).empty_table()
 
     def __reduce__(self):
         return Encoder, (self._definition,)
 
     def encode(self, texts: list[str]) -> Runs:
         """The ids of each text."""
+        chunks, bounds = self._chunks(texts)
+        ids = self._ids_of(chunks.dictionary).take(chunks.indices)
+        # Arrow would otherwise keep several times the memory that is in use.
+        pa.default_memory_pool().release_unused()
+        return Runs(ids.values.to_numpy(), ids.offsets.to_numpy()[bounds].astype(np.int64))
+
+    def _chunks(self, texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The chunks of all texts, and the number of each text's first."""
         raw = [text.encode() for text in texts]
         data, bounds = b"".join(raw), starts_of([len(text) for text in raw])
         is_cut = _safe_cuts(data, self._classes)
         # White space that ends a text does not stand before the first word of the next.
         is_cut[bounds - 1] = False
         is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
-        numbered = chunks.dictionary_encode()
-        ids = self._ids_of(numbered.dictionary).take(numbered.indices)
-        return Runs(ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)])
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        chunks = pa.StringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
+        return chunks.dictionary_encode(), np.searchsorted(cuts, bounds)
 
     def _ids_of(self, chunks: pa.Array) -> pa.Array:
-        """The ids of distinct chunks, which then become the most recent of those remembered."""
-        places = pc.index_in(self._recent["chunk"], chunks)
+        """The ids of distinct chunks. New ones are remembered, and a full memory starts afresh."""
+        if self._known.nbytes > _REMEMBERED_BYTES:
+            self._known = self._known.schema.empty_table()
+        places = pc.index_in(self._known["chunk"], chunks)
         seen = places.drop_null().to_numpy()
         unseen = np.delete(np.arange(len(chunks)), seen)
         new = chunks.take(unseen)
-        encoded = pa.table({"chunk": new, "ids": self._tokenized(new)})
-        used = pa.concat_tables([self._recent.filter(places.is_valid()), encoded])
-        recent = pa.concat_tables([used, self._recent.filter(places.is_null())])
-        fitting = len(recent) * _REMEMBERED_BYTES // max(recent.nbytes, _REMEMBERED_BYTES)
-        self._recent = recent.slice(0, fitting).combine_chunks()
-        return used["ids"].combine_chunks().take(np.argsort(np.concatenate([seen, unseen])))
+        encoded = pa.table({"chunk": new, "ids": self._tokenized(new).combine_chunks()})
+        ids = self._known["ids"].filter(places.is_valid()).chunks + encoded["ids"].chunks
+        self._known = pa.concat_tables([self._known, encoded])
+        return pa.concat_arrays(ids).take(np.argsort(np.concatenate([seen, unseen])))
 
     def _tokenized(self, chunks: pa.Array) -> pa.ChunkedArray:
         # Spark already runs a task on every core.
