@@ -83,7 +83,9 @@ def drop_near_duplicates(
     _, leaders = _prints_and_leaders(docs, shingle_words, max_distance)
     key = spare_name(docs, "key")
     staying = leaders.select(F.col("leader").alias(key)).distinct()
-    distinct = docs.withColumn(key, row_key()).dropDuplicates([key])
+    # With keys of exactly one type, the join reuses the shuffle that merges the repeated rows.
+    keyed = docs.withColumn(key, row_key().cast(staying.schema[key].dataType))
+    distinct = keyed.dropDuplicates([key])
     return distinct.join(staying, key, "left_semi").drop(key)
 
 

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from feedlens.llm import jobs, simhash
-from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes
+from tests.llm.corpus import ODD_ROWS, documents, plan_of, prose, with_clashes
 from tests.support import assert_rows, data_dir, frame, read_rows
 
 
@@ -121,6 +121,7 @@ def test_exactly_one_row_of_a_group_stays_with_all_its_columns(spark):
     going = [(None, text), (9, text.upper()), (5, f"{text} more"), (8, None), *staying]
     names = "key Key_ fingerprint"
     kept = simhash.drop_near_duplicates(with_clashes(documents(spark, going + staying), names))
+    assert plan_of(kept).split("partial_first(text")[0].count("Exchange") == 1
     assert_rows(kept, with_clashes(documents(spark, staying), names))
 
 
