@@ -15,8 +15,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.frames import with_fields
-from feedlens.llm.tasks import Batches, map_batches, per_text
+from feedlens.llm.frames import saved, with_fields
+from feedlens.llm.tasks import Batches, map_batches, map_rows, per_text
 from feedlens.llm.words import all_characters, ngram_hashes, translated, word_hashes
 from feedlens.sources.folders import checkpointed
 
@@ -92,16 +92,10 @@ def fit_neighbour_model(
     Labels lie between 0 and 1. Null ids and labels are skipped, several labels of one id are
     averaged, and of several texts the least counts. If more than ``max_examples`` documents are
     labelled, a hash of the id draws that many. This bounds the model, which is broadcast: it takes
-    ``8 * dimensions * (max_examples + word_slots)`` bytes. Every word is hashed to one of
+    about ``dimensions * (8 * max_examples + 4 * word_slots)`` bytes. Every word is hashed to one of
     ``word_slots`` terms, so none is left out.
     """
-    known = labels.dropna(subset=["doc_id", "label"]).groupBy("doc_id")
-    drawn = (
-        known.agg(F.avg("label").alias("label"))
-        .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
-    )
+    drawn = _drawn_labels(docs, labels, max_examples)
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     distinct = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
     in_order = distinct.repartition(_EXAMPLE_TASKS, "doc_id").sortWithinPartitions("doc_id")
@@ -152,6 +146,16 @@ def term_counts(texts: list[str], word_slots: int) -> list[Terms]:
     return found
 
 
+def _drawn_labels(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """``doc_id`` and ``label`` of at ``most`` so many documents."""
+    known = labels.dropna(subset=["doc_id", "label"]).groupBy("doc_id")
+    averaged = known.agg(F.avg("label").alias("label"))
+    usable = saved(averaged.join(docs.select("doc_id").distinct(), "doc_id"), "labels")
+    # Thinning the rows first keeps every task from offering ``most`` of its own.
+    lot = F.pmod(F.xxhash64("doc_id"), max(usable.count(), 1))
+    return usable.where(lot < 2 * most).orderBy(lot, "doc_id").limit(most)
+
+
 @cache
 def _classes() -> np.ndarray:
     """The class of each code point."""
@@ -182,22 +186,28 @@ def _latent_space(examples: DataFrame, width: int, dimensions: int) -> LatentSpa
     for term, count in examples.select(F.explode("terms")).groupBy("col").count().collect():
         holders[term] = count
     idf = 1 + np.log((1 + examples.count()) / (1 + holders))
-    space = LatentSpace(idf, np.random.default_rng(0).standard_normal((width, dimensions)))
+    start = np.random.default_rng(0).standard_normal((width, dimensions), np.float32)
+    space = LatentSpace(idf, start)
     for _ in range(_POWER_ITERATIONS):
         space = LatentSpace(idf, np.linalg.qr(_gram_product(examples, space))[0])
     return space
 
 
 def _gram_product(examples: DataFrame, space: LatentSpace) -> np.ndarray:
-    """``X.T @ X @ axes`` for the examples' weights ``X``, added up from one share per task."""
+    """``X.T @ X @ axes`` for the examples' weights ``X``. One more task adds up the shares."""
+    shared, shape = examples.sparkSession.sparkContext.broadcast(space), space.axes.shape
 
     def share(batches: Batches) -> Iterator:
-        product = np.zeros_like(space.axes)
+        product = np.zeros(shape, np.float32)
         for terms, counts in _stored_terms(batches):
-            weights = space.weights(terms, counts)
-            product[terms] += np.outer(weights, weights @ space.axes[terms])
+            weights = shared.value.weights(terms, counts)
+            product[terms] += np.outer(weights, weights @ shared.value.axes[terms])
         yield ([product.tobytes()],)
 
-    shares = map_batches(examples, share, "product BINARY").collect()
-    products = (np.frombuffer(row.product).reshape(space.axes.shape) for row in shares)
-    return sum(products, np.zeros_like(space.axes))
+    def total(shares: Iterator[tuple]) -> Iterator[tuple]:
+        yield (sum(np.frombuffer(product, np.float32) for (product,) in shares).tobytes(),)
+
+    shares = map_batches(examples, share, "product BINARY").repartition(1)
+    summed = map_rows(shares.sortWithinPartitions("product"), total, "product BINARY").collect()
+    shared.destroy()
+    return np.frombuffer(summed[0].product, np.float32).reshape(shape) if summed else space.axes
