@@ -74,14 +74,15 @@ class BatchTable:
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self._merge = merge
-        self._next = max((part.last + 1 for part in self._parts()), default=_SEED)
+        self._next = self._first_unused()
 
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
         return not self.has(_SEED)
 
     def next_batch(self) -> int:
-        """The first batch number that has not been used."""
+        """The first batch number that has not been used, by this object or any other."""
+        self._next = self._first_unused()
         return max(self._next, 0)
 
     def has(self, batch_id: int) -> bool:
@@ -160,6 +161,9 @@ class BatchTable:
         names = folders.child_names(self.spark, self.path)
         return sorted(_Part(*map(int, name.removeprefix("batches=").split("_"))) for name in names)
 
+    def _first_unused(self) -> int:
+        return max((part.last + 1 for part in self._parts()), default=_SEED)
+
     def _live_parts(self) -> list[_Part]:
         return _uncovered(self._parts())
 

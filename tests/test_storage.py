@@ -170,6 +170,14 @@ def test_compaction_changes_no_row_and_can_be_repeated(spark, archive):
     assert_rows(archive.read(), [*before, (200, "007")])
 
 
+def test_an_append_follows_those_made_through_another_object(spark, archive):
+    other = Archive(spark, archive.path, FILED)
+    other.append(frame(spark, FILED, [(200, "007")]))
+    other.compact()
+    archive.append(frame(spark, FILED, [(201, "007")]))
+    assert other.read().count() == 202
+
+
 def follow(archive: Archive, folder: Path, source: str | None = None):
     """All that a stream on the archive has received, after it has caught up."""
     records = archive.stream(str(folder), source)
