@@ -2,6 +2,7 @@
 
 import os
 import string
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -11,13 +12,13 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
-from feedlens.llm.tasks import portions
 from feedlens.llm.words import Runs, starts_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _IDS = pa.list_(pa.uint32())
-_REMEMBERED_BYTES = 32 << 20
+_REMEMBERED_BYTES = 64 << 20
+_JOINED_CHUNKS = 256
 
 # The first bytes, in UTF-8, of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -44,6 +45,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._classes = _byte_classes(self._tokenizer)
+        self._token_bytes = _token_bytes(self._tokenizer)
         self._known = pa.schema({"chunk": pa.string(), "ids": _IDS}).empty_table()
 
     def __reduce__(self):
@@ -51,6 +53,9 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> Runs:
         """The ids of each text."""
+        if not any(self._classes):
+            each = [self._tokenized(text) for text in texts]
+            return Runs(np.concatenate(each), starts_of([len(ids) for ids in each]))
         chunks, bounds = self._chunks(texts)
         ids = self._ids_of(chunks.dictionary).take(chunks.indices)
         # Arrow would otherwise keep several times the memory that is in use.
@@ -61,9 +66,7 @@ class Encoder:
         """The chunks of all texts, and the number of each text's first."""
         raw = [text.encode() for text in texts]
         data, bounds = b"".join(raw), starts_of([len(text) for text in raw])
-        is_cut = _safe_cuts(data, self._classes)
-        # White space that ends a text does not stand before the first word of the next.
-        is_cut[bounds - 1] = False
+        is_cut = _safe_cuts(data, self._classes, bounds)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         chunks = pa.StringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
@@ -77,19 +80,37 @@ class Encoder:
         seen = places.drop_null().to_numpy()
         unseen = np.delete(np.arange(len(chunks)), seen)
         new = chunks.take(unseen)
-        encoded = pa.table({"chunk": new, "ids": self._tokenized(new).combine_chunks()})
+        encoded = pa.table({"chunk": new, "ids": self._new_ids(new)})
         ids = self._known["ids"].filter(places.is_valid()).chunks + encoded["ids"].chunks
         self._known = pa.concat_tables([self._known, encoded])
         return pa.concat_arrays(ids).take(np.argsort(np.concatenate([seen, unseen])))
 
-    def _tokenized(self, chunks: pa.Array) -> pa.ChunkedArray:
+    def _new_ids(self, chunks: pa.Array) -> pa.Array:
+        """Calls are costly, so chunks with safe cuts between them are encoded as one text."""
+        bounds = starts_of(pc.binary_length(chunks))
+        data = b"".join(chunks.cast(pa.binary()).to_numpy(zero_copy_only=False))
+        is_apart = ~_safe_cuts(data, self._classes, bounds)[bounds]
+        # Nothing may follow white space at the end of a chunk, or it would be split differently.
+        is_apart[1:] |= ~pc.match_substring_regex(chunks, r"[\pL\pN\pP]$").to_numpy(False)
+        is_apart[::_JOINED_CHUNKS] = True
+        texts = (data[start:end].decode() for start, end in pairwise(bounds[is_apart]))
+        ids = np.concatenate([np.empty(0, np.uint32), *map(self._tokenized, texts)])
+        offsets = np.searchsorted(starts_of(self._token_bytes[ids]), bounds)
+        return pa.ListArray.from_arrays(offsets, ids)
+
+    def _tokenized(self, text: str) -> np.ndarray:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encodings = (
-            self._tokenizer.encode_batch_fast(portion, add_special_tokens=False)
-            for portion in portions(chunks.to_numpy(zero_copy_only=False), len, 1 << 12)
-        )
-        return pa.chunked_array([[one.ids for one in batch] for batch in encodings], _IDS)
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, np.uint32)
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes each id of a byte-level tokenizer stands for."""
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    added = tokenizer.get_added_tokens_decoder()
+    sizes |= {number: len(token.content.encode()) for number, token in added.items()}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
 
 def _byte_classes(tokenizer: Tokenizer) -> bytes:
@@ -101,23 +122,28 @@ def _byte_classes(tokenizer: Tokenizer) -> bytes:
     for flag, members in ((_SPACE, " \n"), (_LETTER, string.ascii_letters), (_STOP, ".,!?:;")):
         classes[list(members.encode())] |= flag
 
-    splitter = tokenizer.pre_tokenizer
+    splitter, flags = tokenizer.pre_tokenizer, bytes(classes)
     is_plain = (
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
         and not any(token.lstrip or token.rstrip or token.single_word for token in added)
-        and not any(_safe_cuts(token.content.encode(), bytes(classes)).any() for token in added)
+        and not any(_safe_cuts(f"{one.content}a".encode(), flags, 0).any() for one in added)
+        and None not in map(tokenizer.token_to_id, splitter.alphabet())
     )
-    return bytes(classes) if is_plain else bytes(256)
+    return flags if is_plain else bytes(256)
 
 
-def _safe_cuts(data: bytes, classes: bytes) -> np.ndarray:
-    """Marks the last white space before a word, and punctuation right after a letter."""
+def _safe_cuts(data: bytes, classes: bytes, starts: np.ndarray | int) -> np.ndarray:
+    """Marks punctuation right after a letter, and the last white space before a word.
+
+    White space and word must belong to the same of the texts that begin at ``starts``.
+    """
     flags = np.frombuffer(data.translate(classes), np.uint8)
     first, second = flags[:-1], flags[1:]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[:-2] = (first & _SPACE > 0) & (second & _SOLID > 0)
+    is_cut[starts - 1] = False
     is_cut[1:-1] |= (first & _LETTER > 0) & (second & _STOP > 0)
     return is_cut
