@@ -11,10 +11,10 @@ is written as ``[ROLE]name[TURN]text[/TURN]``.
 import hashlib
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate, chain, count, groupby
-from operator import attrgetter, itemgetter
+from itertools import accumulate, chain, groupby, pairwise, starmap
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -23,11 +23,17 @@ from pyspark.sql import functions as F
 
 from feedlens.llm.tasks import map_rows, portions
 from feedlens.llm.tokens import Encoder, shared_encoder
+from feedlens.operators.rows import join_lookup
 
 WINDOW_SCHEMA = (
     "conv_id BIGINT, segment BIGINT, window INT, text STRING, repeated_turns INT, "
     "loss_spans ARRAY<STRUCT<start: INT, end: INT>>, input_ids ARRAY<INT>, "
-    "loss_mask ARRAY<BOOLEAN>, over_budget BOOLEAN"
+    "loss_mask ARRAY<BOOLEAN>, over_budget BOOLEAN, is_split BOOLEAN, ends_segment BOOLEAN"
+)
+
+_DIGEST = (
+    "STRUCT<n_turns: BIGINT, turns_sha256: BINARY, loss_chars: BIGINT, loss_sha256: BINARY, "
+    "formatted_chars: BIGINT>"
 )
 
 SYSTEM, USER, ASSISTANT = "system", "user", "assistant"
@@ -99,8 +105,9 @@ def format_conversations(
 
     A long conversation is cut into segments of ``segment_turns`` turn numbers, which different
     tasks format; each gets copies of the first system turn and of the turns numbered just before
-    it. No text is ever cut: a turn that does not fit beside the system turn gets a window that is
-    marked ``over_budget``.
+    it. ``is_split`` marks the windows of such a conversation, and ``ends_segment`` the last window
+    of any segment. No text is ever cut: a turn that does not fit beside the system turn gets a
+    window that is marked ``over_budget``.
 
     Null texts and roles are empty. Turns without a number come last, and equal numbers are ordered
     by role and text. Every row is a turn, repeated or not, and rows without a ``conv_id`` form one
@@ -113,15 +120,19 @@ def format_conversations(
     def windows(rows: Iterator[tuple]) -> Iterator[tuple]:
         opening = encoder.value.encode([_OPENING]).values
         for segment, own in groupby(_rendered(rows, encoder.value), attrgetter("segment")):
-            for number, (repeated, new) in zip(count(), _spans(own, budget, len(opening))):
+            first = next(own)
+            is_split = first.is_copy is None
+            spans = _spans(own if is_split else chain([first], own), budget, len(opening))
+            for number, ((repeated, new), following) in enumerate(pairwise(chain(spans, [None]))):
                 text, loss_spans, ids, mask = _assembled(opening, repeated, new)
-                is_over = len(ids) > budget.tokens
-                yield *segment, number, text, len(repeated), loss_spans, ids, mask, is_over
+                marks = len(ids) > budget.tokens, is_split, following is None
+                yield *segment, number, text, len(repeated), loss_spans, ids, mask, *marks
 
+    order = F.col("is_copy").isNotNull(), F.asc_nulls_last("turn"), "role", "text"
     in_order = (
         _in_segments(turns, segment_turns, budget.history_turns)
         .repartition("conv_id", "segment")
-        .sortWithinPartitions("conv_id", "segment", F.asc_nulls_last("turn"), "role", "text")
+        .sortWithinPartitions("conv_id", "segment", *order)
         .select("conv_id", "segment", "is_copy", "role", "text")
     )
     return map_rows(in_order, windows, WINDOW_SCHEMA)
@@ -131,35 +142,75 @@ def transcript_digests(windows: DataFrame) -> DataFrame:
     """Read windows back, to show per conversation that no turn was lost, changed or learned twice.
 
     ``turns_sha256`` covers role, line feed, text and line feed of each of the ``n_turns`` turns.
-    ``loss_sha256`` covers the ``loss_chars`` unescaped code points under the loss masks. The
-    windows stream through the digests in order, so no conversation is ever held whole.
+    ``loss_sha256`` covers the ``loss_chars`` unescaped code points under the loss masks.
+
+    The windows may come in any order. A conversation whose windows lie together, as they leave
+    ``format_conversations``, is read on the spot. Only the texts of the others are shuffled, and
+    they stream through the digests, so no long conversation is held whole. A window given twice
+    shows as a wrong digest or as a second row of its conversation. No windows give no rows.
     """
 
-    def digests(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for conv_id, own in groupby(rows, itemgetter(0)):
-            said, learned = hashlib.sha256(), hashlib.sha256()
-            turns = loss_chars = formatted_chars = 0
-            for _, window, repeated_turns, loss_spans in own:
-                new = parse_window(window)[repeated_turns:]
-                targets = "".join(unescape(window[one["start"] : one["end"]]) for one in loss_spans)
-                said.update("".join(f"{role}\n{text}\n" for role, text in new).encode())
-                learned.update(targets.encode())
-                turns += len(new)
-                loss_chars += len(targets)
-                formatted_chars += len(window)
-            yield conv_id, turns, said.hexdigest(), loss_chars, learned.hexdigest(), formatted_chars
-
-    in_order = windows.repartition("conv_id").sortWithinPartitions("conv_id", "segment", "window")
-    return map_rows(
-        in_order.select("conv_id", "text", "repeated_turns", "loss_spans"),
-        digests,
-        "conv_id BIGINT, n_turns BIGINT, turns_sha256 STRING, loss_chars BIGINT, "
-        "loss_sha256 STRING, formatted_chars BIGINT",
+    def read_whole(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for conv_id, own in groupby(starmap(_Window, rows), attrgetter("conv_id")):
+            for held in portions(own, lambda window: len(window.text) + 256, _HELD_CHARS):
+                is_gapless = all(window.window == number for number, window in enumerate(held))
+                if is_gapless and held[-1].ends_segment and not held[-1].is_split:
+                    yield conv_id, _digest(held), None
+                else:
+                    yield from ((conv_id, None, window) for window in held)
+
+    def read_rest(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (conv_id, is_read), own in groupby(rows, lambda row: (row[0], row[2] is None)):
+            if is_read:
+                yield from ((conv_id, tuple(digest.values())) for _, digest, _ in own)
+            else:
+                yield conv_id, _digest(_Window(**unread) for *_, unread in own)
+
+    needed = windows.select(*_Window._fields)
+    schema = f"conv_id BIGINT, digest {_DIGEST}"
+    in_order = (
+        map_rows(needed, read_whole, f"{schema}, unread {needed.schema.simpleString()}")
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "unread.segment", "unread.window")
     )
+    in_hex = {name: F.lower(F.hex(name)) for name in ("turns_sha256", "loss_sha256")}
+    return map_rows(in_order, read_rest, schema).select("conv_id", "digest.*").withColumns(in_hex)
+
+
+class _Window(NamedTuple):
+    """The columns from which a window is read back."""
+
+    conv_id: int | None
+    segment: int
+    window: int
+    text: str
+    repeated_turns: int
+    loss_spans: list[dict]
+    is_split: bool
+    ends_segment: bool
+
+
+def _digest(windows: Iterable[_Window]) -> tuple:
+    """The fields of ``_DIGEST`` for all windows of a conversation, in order."""
+    said, learned = hashlib.sha256(), hashlib.sha256()
+    turns = loss_chars = formatted_chars = 0
+    for window in windows:
+        new = parse_window(window.text)[window.repeated_turns :]
+        masked = (window.text[span["start"] : span["end"]] for span in window.loss_spans)
+        targets = "".join(map(unescape, masked))
+        said.update("".join(f"{role}\n{text}\n" for role, text in new).encode())
+        learned.update(targets.encode())
+        turns += len(new)
+        loss_chars += len(targets)
+        formatted_chars += len(window.text)
+    return turns, said.digest(), loss_chars, learned.digest(), formatted_chars
 
 
 def _in_segments(turns: DataFrame, segment_turns: int, history_turns: int) -> DataFrame:
-    """Every turn in its ``segment``, and with ``is_copy`` in those that need it as context."""
+    """Every turn in its ``segment``, and with ``is_copy`` in those that need it as context.
+
+    If a conversation has several segments, each is told so by a row whose ``is_copy`` is null.
+    """
     segment = F.coalesce(F.floor(F.col("turn") / segment_turns), F.lit(_UNNUMBERED_SEGMENT))
     own = turns.select(
         F.col("conv_id").cast("long"),
@@ -174,16 +225,20 @@ def _in_segments(turns: DataFrame, segment_turns: int, history_turns: int) -> Da
         "segment", F.col("segment") + F.col("is_copy").cast("long")
     )
 
-    earliest = F.min(F.struct("segment", "turn", "role", "text")).alias("system")
-    systems = own.where(is_system).groupBy("conv_id").agg(earliest)
-    retained = (
-        own.select("conv_id", "segment")
-        .distinct()
-        .join(systems.toDF("owner", "system"), F.col("conv_id").eqNullSafe(F.col("owner")))
-        .where(F.col("segment") > F.col("system.segment"))
-        .select("conv_id", "segment", "system.turn", "system.role", "system.text")
+    earliest = F.min(F.when(is_system, F.struct("segment", "turn", "role", "text"))).alias("system")
+    is_split = (F.min("segment") < F.max("segment")).alias("is_split")
+    split = own.groupBy("conv_id").agg(earliest, is_split).where("is_split")
+    parts = join_lookup(own.select("conv_id", "segment").distinct(), split, ["conv_id"])
+    needs_system = F.col("segment") > F.col("system.segment")
+    is_copy = F.explode(F.when(needs_system, F.lit([None, True])).otherwise(F.lit([None])))
+    added = parts.select(
+        "conv_id",
+        "segment",
+        "system.turn",
+        *(F.coalesce(f"system.{name}", F.lit("")).alias(name) for name in ("role", "text")),
+        is_copy.alias("is_copy"),
     )
-    return with_history.unionByName(retained.withColumn("is_copy", F.lit(True)))
+    return with_history.unionByName(added)
 
 
 class _Turn(NamedTuple):

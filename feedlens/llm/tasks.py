@@ -88,16 +88,20 @@ def map_rows(
 ) -> DataFrame:
     """Run ``work`` once per task on a stream of tuples, for rows that hold long texts or files."""
 
-    def size(row: tuple) -> int:
-        return sum(len(value) if hasattr(value, "__len__") else 8 for value in row) + 256
-
     def over_task(batches: Batches) -> Iterator:
-        for portion in portions(work(rows_of(batches)), size, _BATCH_BYTES):
+        for portion in portions(work(rows_of(batches)), _rough_bytes, _BATCH_BYTES):
             yield zip(*portion)
 
     return map_batches(rows, over_task, schema)
 
 
+def _rough_bytes(value: object) -> int:
+    """About the size of a row or of one of its values, texts inside structs included."""
+    if isinstance(value, tuple):
+        return sum(map(_rough_bytes, value)) + 256
+    return len(value) if hasattr(value, "__len__") else 8
+
+
 def _prepare_workers(spark: SparkSession) -> None:
     """Keep batches small unless the user has sized them, and let workers find a mere checkout."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:

@@ -102,6 +102,35 @@ def test_very_many_turns_of_one_number_are_held_a_portion_at_a_time(spark):
     assert windows.where("over_budget OR NOT startswith(text, '<s><<SYS>>s<')").isEmpty()
 
 
+def test_windows_tell_whether_their_segment_is_the_whole_conversation(spark):
+    rows = [(2, *row[1:]) for row in long_conversation(19)] + long_conversation(45)
+    rows += [(3, 0, "user", "no system turn"), (3, 500, "assistant", "and a gap")]
+    formatted = format_conversations(turns(spark, rows), Budget(200), segment_turns=20)
+    windows = formatted.orderBy("window").collect()
+    last = {(one.conv_id, one.segment): one.window for one in windows}
+    assert len(last) == 6 and last[2, 0] > 0
+    for one in windows:
+        assert one.is_split == (one.conv_id != 2)
+        assert one.ends_segment == (one.window == last[one.conv_id, one.segment])
+
+
+@pytest.mark.parametrize("order", ["conv_id", "window", "text"])
+def test_windows_are_read_back_in_any_order(spark, order):
+    rows = [(number, *row[1:]) for number in (1, 9, 30, 90) for row in long_conversation(number)]
+    windows = format_conversations(turns(spark, rows), Budget(200), segment_turns=40)
+    scattered = windows.repartition(3, order).sortWithinPartitions(order)
+    assert_rows(transcript_digests(scattered).drop("formatted_chars"), expected_digests(rows))
+
+
+@pytest.mark.parametrize("changed", ["window = 0", "window = 1", "ends_segment"])
+def test_a_lost_or_doubled_window_shows(spark, changed):
+    rows = long_conversation(30)
+    windows = format_conversations(turns(spark, rows), Budget(200)).checkpoint()
+    for damaged in (windows.where(f"NOT ({changed})"), windows.union(windows.where(changed))):
+        read = transcript_digests(damaged).drop("formatted_chars").collect()
+        assert [tuple(row) for row in read] != expected_digests(rows)
+
+
 def test_no_turns_give_no_windows(spark):
     assert transcript_digests(format_conversations(turns(spark, []))).collect() == []
     with pytest.raises(ValueError, match="history_turns"):
