@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 from typing import TypeVar
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ Batches = Iterator[pa.RecordBatch]
 # The arrays made from so many characters still fit a processor's cache.
 _PORTION_CHARS = 1 << 17
 _ROWS_CONVERTED_AT_ONCE = 256
+_COUNTERS_PER_BLOCK = 1024
 
 # An Arrow batch exists several times outside the heap, so Spark's default of 64 MB is too much.
 _BATCH_BYTES = 1 << 22
@@ -95,6 +97,38 @@ def map_rows(
     return map_batches(rows, over_task, schema)
 
 
+def summed_counters(
+    rows: DataFrame, count: Callable[[Batches], np.ndarray], size: int
+) -> np.ndarray:
+    """The sum of the ``size`` integer counters that ``count`` gives for each task's rows.
+
+    A task sends those that are not 0, in blocks which other tasks add up. So the caller receives
+    at most 8 bytes a counter, however many rows and tasks there are. No rows give zeros.
+    """
+    shape = -(-size // _COUNTERS_PER_BLOCK), _COUNTERS_PER_BLOCK
+
+    def counted(batches: Batches) -> Iterator:
+        counters = count(batches)
+        places = np.flatnonzero(counters).astype(np.int32)
+        blocks, starts = np.unique(places // _COUNTERS_PER_BLOCK, return_index=True)
+        bounds = np.append(starts, len(places))
+        yield blocks, *(pa.ListArray.from_arrays(bounds, one) for one in (places, counters[places]))
+
+    def added(batches: Batches) -> Iterator:
+        sums = np.zeros(shape, np.int64)
+        for batch in batches:
+            np.add.at(sums.ravel(), *(column.flatten().to_numpy() for column in batch.columns[1:]))
+        blocks = np.flatnonzero(sums.any(axis=1))
+        yield blocks, [sums[block].tobytes() for block in blocks]
+
+    sparse = map_batches(rows, counted, "block INT, places ARRAY<INT>, amounts ARRAY<BIGINT>")
+    dense = map_batches(sparse.repartition("block"), added, "block BIGINT, sums BINARY")
+    totals = np.zeros(shape, np.int64)
+    for block, sums in rows_of(dense.toArrow().to_batches()):
+        totals[block] = np.frombuffer(sums, np.int64)
+    return totals.ravel()[:size]
+
+
 def _rough_bytes(value: object) -> int:
     """About the size of a row or of one of its values, texts inside structs included."""
     if isinstance(value, tuple):
