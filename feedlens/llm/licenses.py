@@ -17,7 +17,8 @@ from feedlens.llm.frames import let, with_fields
 from feedlens.llm.license_templates import TEMPLATES, Template
 
 # Where paragraphs (at a line without a word), lines and sentences end.
-_PASSAGE_ENDS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"[.!?;|]\s|\n")
+_PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*+\n"
+_PASSAGE_ENDS = (_PARAGRAPH_END, r"\n", r"[.!?;|]\s|\n")
 
 # A copyright statement up to the end of its line or sentence, and the number of a list item.
 _VARIABLE_PARTS = (
@@ -32,9 +33,10 @@ def scan_licenses(
 ) -> DataFrame:
     """Add the licences found in each row's whole ``text``: ``license``, ``dice`` and ``matches``.
 
-    The passages of a text are the text itself and all its paragraphs, lines and sentences. Case,
-    punctuation, comment marks, list numbers, copyright statements and the spelling "licence" make
-    no difference. A passage matches its most similar template, if that reaches ``min_dice``.
+    The passages of a text are the text itself, all its paragraphs, lines and sentences, and each
+    run of paragraphs that are worded like licences, having half their bigrams from the templates.
+    Case, punctuation, comment marks, list numbers, copyright statements and the spelling "licence"
+    make no difference. A passage matches its most similar template, if that reaches ``min_dice``.
     ``matches`` lists each licence once, best first, and ``license`` and ``dice`` repeat the best.
     Ties go to the longer template, and then to the first identifier.
 
@@ -48,9 +50,12 @@ def scan_licenses(
     known = _literal(prepared, "ARRAY<STRUCT<license: STRING, bigrams: ARRAY<STRING>>>")
     cue_bigrams = {cue for one in prepared for cue in _cues(one["bigrams"], min_dice)}
     cues = _literal(sorted(cue_bigrams), "ARRAY<STRING>")
+    all_bigrams = {bigram for one in prepared for bigram in one["bigrams"]}
+    wording = _literal(sorted(all_bigrams), "ARRAY<STRING>")
 
     def matches_in(text: Column) -> Column:
-        passages = F.concat(F.array(text), *(F.split(text, end) for end in _PASSAGE_ENDS))
+        parts = (F.split(text, end) for end in _PASSAGE_ENDS)
+        passages = F.concat(F.array(text), _runs_worded_like(text, wording), *parts)
         paired = F.transform(F.array_distinct(passages), _bigrams)
         promising = F.filter(paired, lambda bigrams: F.arrays_overlap(bigrams, cues))
         sets = F.transform(promising, F.array_distinct)
@@ -88,6 +93,19 @@ def _bigrams(passage: Column) -> Column:
     return let(F.regexp_extract_all(essential, F.lit(r"[\p{L}\p{N}]+"), 0), paired)
 
 
+def _runs_worded_like(text: Column, wording: Column) -> Column:
+    """What lies between the paragraphs that have under half of their bigrams from ``wording``."""
+
+    def is_alike(bigrams: Column) -> Column:
+        return 2 * F.size(F.array_intersect(wording, bigrams)) >= F.size(bigrams)
+
+    def kept(paragraph: Column) -> Column:
+        alike = let(F.array_distinct(_bigrams(paragraph)), is_alike)
+        return F.when(alike, paragraph).otherwise("\0")
+
+    return F.split(F.array_join(F.transform(F.split(text, _PARAGRAPH_END), kept), "\n"), r"\x00")
+
+
 def _prepared(spark: SparkSession, templates: Sequence[Template]) -> list[dict]:
     """The templates' ``license`` and ``bigrams``, normalised exactly as the texts are."""
     given = [{"license": license, "text": text} for license, text in templates]

@@ -44,6 +44,22 @@ def test_licences_are_found_in_sentences_lines_comments_and_whole_files(spark):
     assert rows[0].dice == 1 and 0.9 < rows[2].dice < 1
 
 
+def test_licences_of_several_paragraphs_are_found_among_other_text(spark):
+    def in_paragraphs(license: str) -> str:
+        return re.sub(r"\n(?=\d\.|THIS SOFTWARE IS)", "\n\n", longest(license))
+
+    two, three = map(in_paragraphs, ("BSD-2-Clause", "BSD-3-Clause"))
+    commented = "".join(f"# {line}\n" for line in two.splitlines())
+    cases = {
+        f"{prose(0)}\n\n{two}\n\n{prose(1)}": ["BSD-2-Clause"],
+        f"# Copyright 2020 Made-Up Name\n#\n{commented}\n{prose(2, 5000)}": ["BSD-2-Clause"],
+        f"{two}\n\n{prose(3)}\n\n{three}": ["BSD-3-Clause", "BSD-2-Clause"],
+    }
+    rows = scan_licenses(documents(spark, enumerate(cases))).orderBy("doc_id").collect()
+    assert [[match.license for match in row.matches] for row in rows] == list(cases.values())
+    assert all(match.dice == 1 for row in rows for match in row.matches)
+
+
 @pytest.mark.parametrize("min_dice", [0.5, 0.8, 1.0])
 def test_size_bounds_and_cues_lose_no_match(spark, min_dice):
     draw = random.Random(0)
