@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from feedlens.llm.frames import broadcast_if_small, row_key, saved, spare_name
 from feedlens.llm.tasks import per_text
-from feedlens.llm.words import ngram_hashes, ranges, spelled_words, word_hashes
+from feedlens.llm.words import Runs, ngram_hashes, ranges, spelled_words, starts_of, word_hashes
 from feedlens.sources.folders import work_folder
 
 _LEAKS = "ARRAY<STRUCT<item: STRING, shared_shingles: BIGINT, item_shingles: BIGINT>>"
@@ -120,7 +120,7 @@ def _shingle_hashes(texts: list[str], width: int) -> tuple[np.ndarray, np.ndarra
 class _Partition:
     """The MinHashes of the items that have over half of ``largest`` shingles, and no more."""
 
-    def __init__(self, largest: int, items: dict[str, np.ndarray], threshold: float, miss: float):
+    def __init__(self, largest: int, items: dict[int, np.ndarray], threshold: float, miss: float):
         smallest = largest // 2 + 1
         self._segment, self._fewest_shared = largest, max(threshold * smallest, 1)
         # The chance that an item's least shingle is in the document and the least of its segment.
@@ -131,15 +131,15 @@ class _Partition:
         least = np.array([np.outer(self._multipliers, one).min(axis=1) for one in items.values()])
         keys = (np.arange(functions) << 32 | least).ravel()
         order = np.argsort(keys)
-        self._names, self._keys = list(items), keys[order]
-        self._holders = (order // functions).astype(np.int32)
+        self._keys = keys[order]
+        self._holders = np.fromiter(items, np.int32)[order // functions]
         self._flags = np.zeros(1 << _FLAG_BITS, bool)
         self._flags[least % (1 << _FLAG_BITS)] = True
 
     def candidates(
         self, hashes: np.ndarray, starts: np.ndarray, counts: np.ndarray
-    ) -> Iterator[tuple[int, str]]:
-        """(text, item) wherever a segment of a long enough text shares a MinHash with an item."""
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """(text, items) per MinHash that a segment of a long enough text shares with items."""
         segments = -(-counts // self._segment) * (counts >= int(self._fewest_shared))
         owners = np.repeat(np.arange(len(counts)), segments)
         first = starts[owners] + ranges(np.zeros_like(segments), segments) * self._segment
@@ -152,36 +152,57 @@ class _Partition:
         low, high = (np.searchsorted(self._keys, keys, side) for side in ("left", "right"))
         hit = high > low
         for text, start, end in set(zip(owners[segment[hit]], low[hit], high[hit])):
-            for holder in self._holders[start:end]:
-                yield text, self._names[holder]
+            yield text, self._holders[start:end]
 
 
 class _ItemIndex:
     """One block of items, by digest, in partitions whose sizes double."""
 
     def __init__(self, items: dict[str, str], width: int, threshold: float, miss_rate: float):
-        self._items, self._width, self._threshold = items, width, threshold
-        by_size = defaultdict(dict)
-        for name, text in items.items():
+        self._items, self._width, self._threshold = sorted(items.items()), width, threshold
+        by_size, hashed, counts = defaultdict(dict), [], []
+        for number, (_, text) in enumerate(self._items):
             hashes, _, (count,) = _shingle_hashes([text], width)
+            distinct = np.unique(hashes[:count])
+            hashed.append(distinct)
+            counts.append(count)
             if count:
-                distinct = np.unique(hashes[:count])
-                by_size[1 << (len(distinct) - 1).bit_length()][name] = distinct
+                by_size[1 << (len(distinct) - 1).bit_length()][number] = distinct
         self._partitions = [_Partition(*sized, threshold, miss_rate) for sized in by_size.items()]
+        joined = np.concatenate([np.empty(0, np.uint32), *hashed])
+        self._hashes = Runs(joined, starts_of([len(distinct) for distinct in hashed]))
+        self._counts = np.array(counts)
 
     def search(self, texts: list[str]) -> list[list[tuple[str, int, int]]]:
         """For each text the items in it, with their shared and total numbers of shingles."""
-        shingled = _shingle_hashes(texts, self._width)
-        candidates = [set() for _ in texts]
+        hashes, starts, counts = _shingle_hashes(texts, self._width)
+        candidates, found = defaultdict(list), [[] for _ in texts]
         for partition in self._partitions:
-            for text, item in partition.candidates(*shingled):
-                candidates[text].add(item)
-        return [list(self._verified(*pair)) for pair in zip(texts, candidates)]
-
-    def _verified(self, text: str, candidates: set[str]) -> Iterator[tuple[str, int, int]]:
-        present = _shingles(text, self._width) if candidates else set()
-        for item in sorted(candidates):
-            wanted = _shingles(self._items[item], self._width)
+            for text, items in partition.candidates(hashes, starts, counts):
+                candidates[text].append(items)
+        for text, items in candidates.items():
+            own = hashes[starts[text] : starts[text] + counts[text]]
+            plausible = self._plausible(own, np.unique(np.concatenate(items)))
+            found[text] = list(self._verified(texts[text], plausible))
+        return found
+
+    def _plausible(self, present: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """The items that lack few enough of their hashes, which thins out those of a shared frame.
+
+        An absent hash is an absent shingle, and repeats count in the whole, so no match is lost.
+        """
+        starts = self._hashes.bounds[items]
+        sizes = self._hashes.bounds[items + 1] - starts
+        wanted, present = self._hashes.values[ranges(starts, sizes)], np.sort(present)
+        is_absent = present.take(np.searchsorted(present, wanted), mode="clip") != wanted
+        absent, counts = np.add.reduceat(is_absent, starts_of(sizes)[:-1]), self._counts[items]
+        return items[(counts - absent) / counts >= self._threshold]
+
+    def _verified(self, text: str, items: np.ndarray) -> Iterator[tuple[str, int, int]]:
+        present = _shingles(text, self._width) if len(items) else set()
+        for number in items:
+            digest, item = self._items[number]
+            wanted = _shingles(item, self._width)
             shared = len(wanted & present)
             if shared / len(wanted) >= self._threshold:
-                yield item, shared, len(wanted)
+                yield digest, shared, len(wanted)

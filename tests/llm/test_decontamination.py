@@ -57,6 +57,16 @@ def test_items_of_all_sizes_are_found_whole_cut_or_scattered(spark, block_bytes)
     assert_rows(found, expected)
 
 
+def test_items_that_share_their_instructions_match_only_with_their_own_part(spark):
+    instructions = prose(-1, 30)
+    items = [(n, f"{instructions} {prose(5000 + n, 5 + n % 20)}") for n in range(2000)]
+    docs = [(n, f"{prose(100 + n, 50)} {instructions}") for n in range(100)]
+    docs += [(100, f"{prose(99)} {items[19][1]}")]
+    expected = brute_force(docs, items)
+    assert {doc_id for doc_id, item_id, *_ in expected if item_id == 19} == {100}
+    assert_rows(find_leaks(documents(spark, docs), benchmark(spark, items)), expected)
+
+
 ODD_ITEMS = [(0, None), (1, ""), (2, "?!"), (3, "ONE"), (3, "ONE"), (4, "two")]
 ODD_ITEMS += [(None, prose(1003, 9))]
 
