@@ -4,6 +4,7 @@ import gzip
 import io
 import zlib
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from typing import BinaryIO
 
 from pyspark import TaskContext
@@ -19,6 +20,9 @@ GZIP_ERRORS = (EOFError, gzip.BadGzipFile, zlib.error)
 _GZIP_MAGIC = b"\x1f\x8b"
 _READ_BYTES = 1 << 24
 
+# A large crawl has a million files, and each rename waits for the file system.
+_RENAMES_AT_ONCE = 16
+
 
 def parse_files(
     spark: SparkSession, path: str, parse: Callable[[BinaryIO], Iterator[tuple]], schema: str
@@ -84,6 +88,10 @@ def write_files(
     staged = folders.staging_folder(f"{path}/..")
     packed = map_rows(records, members, "member BINARY").select(F.col("member").cast("string"))
     packed.write.option("maxRecordsPerFile", 0).text(staged, compression="none", lineSep="\0")
-    for name in folders.child_names(spark, staged):
+
+    def give_suffix(name: str) -> None:
         folders.publish(spark, f"{staged}/{name}", f"{staged}/part-{name.split('-')[1]}{suffix}")
+
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(give_suffix, folders.child_names(spark, staged)))
     folders.publish(spark, staged, path)
