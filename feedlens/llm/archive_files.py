@@ -11,12 +11,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm.tasks import map_rows
+from feedlens.llm.tasks import map_rows, portions
 from feedlens.sources import folders
 
 # What reading a cut or corrupt gzip stream raises.
 GZIP_ERRORS = (EOFError, gzip.BadGzipFile, zlib.error)
 
+# A reader holds a file whole, so files are kept no larger than one of Spark's input splits.
+DEFAULT_FILE_BYTES = 64 << 20
+_LINES_PER_FILE = 128
+
 _GZIP_MAGIC = b"\x1f\x8b"
 _READ_BYTES = 1 << 24
 
@@ -62,35 +66,48 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
 
 
 def write_files(
-    records: DataFrame, path: str, suffix: str, first_record: Callable[[int], bytes], level: int
+    records: DataFrame,
+    path: str,
+    suffix: str,
+    first_record: Callable[[int, int], bytes],
+    level: int,
+    file_bytes: int = DEFAULT_FILE_BYTES,
 ) -> None:
-    """Write one binary column into a new folder: a file per task, a gzip member per record.
+    """Write one binary column into a new folder, a gzip member per record, without a shuffle.
 
-    ``first_record`` gives the record that opens the file of a task, from the task's number. Spark's
+    A task starts a new file after once to twice ``file_bytes``, but never within a record.
+    ``first_record`` gives the record that opens a file, from its task's number and its own. Spark's
     text writer does the writing, so failed and repeated tasks leave nothing behind. It ends every
-    row with a separator, for which the zero byte serves that ends a gzip member anyway.
+    line with a separator, for which the zero byte serves that ends a gzip member anyway.
     """
+    line_bytes = max(file_bytes // _LINES_PER_FILE, 1)
 
     def member(record: bytes) -> bytes:
         packed = gzip.compress(record, level, mtime=0)
         # The last byte is the highest of the length, so from 16 MB on an empty member must follow.
-        return (packed + gzip.compress(b"", mtime=0) if packed[-1] else packed)[:-1]
-
-    def members(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for number, (record,) in enumerate(rows):
-            if number == 0:
-                yield (member(first_record(TaskContext.get().partitionId())),)
-            yield (member(record),)
+        return packed + gzip.compress(b"", mtime=0) if packed[-1] else packed
+
+    def lines(rows: Iterator[tuple]) -> Iterator[tuple]:
+        task, written = TaskContext.get().partitionId(), 0
+        for members in portions((member(record) for (record,) in rows), len, line_bytes):
+            file, line = divmod(written, _LINES_PER_FILE)
+            content = b"".join(members if line else [member(first_record(task, file)), *members])
+            # Spark counts lines, not bytes, so a long record is cut at zero bytes into several.
+            cuts = min(len(content) // line_bytes, _LINES_PER_FILE - line) - 1
+            parts = content[:-1].split(b"\0", max(cuts, 0))
+            written += len(parts)
+            yield from zip(parts)
 
     spark = records.sparkSession
     if folders.exists(spark, path):
         raise FileExistsError(path)
     staged = folders.staging_folder(f"{path}/..")
-    packed = map_rows(records, members, "member BINARY").select(F.col("member").cast("string"))
-    packed.write.option("maxRecordsPerFile", 0).text(staged, compression="none", lineSep="\0")
+    writer = map_rows(records, lines, "line BINARY").select(F.col("line").cast("string")).write
+    writer.options(maxRecordsPerFile=_LINES_PER_FILE, compression="none", lineSep="\0").text(staged)
 
     def give_suffix(name: str) -> None:
-        folders.publish(spark, f"{staged}/{name}", f"{staged}/part-{name.split('-')[1]}{suffix}")
+        _, task, *_, file = name.removesuffix(".txt").split("-")
+        folders.publish(spark, f"{staged}/{name}", f"{staged}/part-{task}-{file}{suffix}")
 
     with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
         list(pool.map(give_suffix, folders.child_names(spark, staged)))

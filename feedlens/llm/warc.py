@@ -9,7 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm.arc import read_arc
-from feedlens.llm.archive_files import parse_files, read_block, split_http, write_files
+from feedlens.llm.archive_files import (
+    DEFAULT_FILE_BYTES,
+    parse_files,
+    read_block,
+    split_http,
+    write_files,
+)
 from feedlens.llm.frames import broadcast_if_small, saved
 from feedlens.operators.rows import join_lookup
 
@@ -45,6 +51,7 @@ def convert_arc(
     min_revisit_bytes: int = 100,
     precedence: Column | None = None,
     gzip_level: int = 1,
+    file_bytes: int = DEFAULT_FILE_BYTES,
 ) -> None:
     """Write a WARC record for every row of ``read_arc`` into the new folder ``warc_path``.
 
@@ -59,7 +66,8 @@ def convert_arc(
     are not, and an empty archive gives a folder without records.
 
     The ARC files are read twice, first for the digests alone. Payloads are shuffled only if there
-    are too many revisits to broadcast their ids.
+    are too many revisits to broadcast their ids. However much a task converts, it starts a new
+    file, with a ``warcinfo`` record of its own, after once to twice ``file_bytes``.
     """
     records = _as_warc_columns(read_arc(spark, arc_path))
     order = F.col("date") if precedence is None else precedence
@@ -70,16 +78,16 @@ def convert_arc(
     converted = originals.unionByName(revisits, allowMissingColumns=True)
     now = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
-    def warcinfo(task: int) -> bytes:
+    def warcinfo(task: int, file: int) -> bytes:
         block = "software: feedlens\r\nformat: WARC File Format 1.1\r\n"
-        name = uuid.uuid5(uuid.NAMESPACE_URL, f"{warc_path}#{task}")
+        name = uuid.uuid5(uuid.NAMESPACE_URL, f"{warc_path}#{task}-{file}")
         return (
             f"WARC/1.1\r\nWARC-Type: warcinfo\r\nWARC-Record-ID: <{name.urn}>\r\n"
             f"WARC-Date: {now}\r\nContent-Type: application/warc-fields\r\n"
             f"Content-Length: {len(block)}\r\n\r\n{block}\r\n\r\n"
         ).encode()
 
-    write_files(_serialised(converted), warc_path, ".warc.gz", warcinfo, gzip_level)
+    write_files(_serialised(converted), warc_path, ".warc.gz", warcinfo, gzip_level, file_bytes)
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import random
 import uuid
 import zlib
 from pathlib import Path
@@ -94,6 +95,20 @@ def test_every_record_is_a_gzip_member_and_keeps_its_id(spark, tmp_path):
         convert_arc(spark, f"{tmp_path}/arc", f"{tmp_path}/warc")
 
 
+@pytest.mark.parametrize(("count", "size"), [(1000, 100), (40, 20_000), (4, 300_000)])
+def test_a_task_spreads_its_records_over_files_of_bounded_size(spark, tmp_path, count, size):
+    payloads = {f"urn:{n}": random.Random(n).randbytes(size) for n in range(count)}
+    content = b"".join(arc_record(url, HEAD + payload) for url, payload in payloads.items())
+    records = converted(spark, tmp_path, {"1.arc": content}, file_bytes=100_000)
+    assert_rows(records.select("url", "payload"), payloads.items())
+
+    files = [file.read_bytes() for file in (tmp_path / "warc").glob("*.warc.gz")]
+    assert len(files) >= 3 and max(map(len, files)) < 200_000 + size
+    openings = [gzip.decompress(file).split(b"\r\n", 3)[1:3] for file in files]
+    assert {record_type for record_type, _ in openings} == {b"WARC-Type: warcinfo"}
+    assert len({record_id for _, record_id in openings}) == len(files)
+
+
 @pytest.mark.usefixtures("as_on_large_input")
 @pytest.mark.parametrize(("by_url", "broadcast_rows"), [(False, 1000), (True, 0)])
 def test_equal_payloads_revisit_the_first(spark, tmp_path, monkeypatch, by_url, broadcast_rows):
