@@ -11,10 +11,11 @@ The items are broadcast in blocks of a measured size. The documents are never sh
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.llm.frames import broadcast_if_small, row_key, saved, spare_name
@@ -52,7 +53,8 @@ def find_leaks(
     give repeated rows, and ids may be null. Other columns are ignored. If either table is empty, so
     is the result.
     """
-    leaks = _leaks(docs, benchmark, shingle_words, min_containment, miss_rate, block_bytes)
+    indexed = _indexer(shingle_words, min_containment, miss_rate)
+    leaks = _leaks(docs, map(indexed, _item_blocks(benchmark, block_bytes)))
     items = benchmark.select(F.sha2("text", 256).alias("item"), "item_id")
     containment = (F.col("shared_shingles") / F.col("item_shingles")).alias("containment")
     return leaks.join(items, "item").select(
@@ -68,38 +70,55 @@ def drop_leaks(
     miss_rate: float = 1e-6,
     block_bytes: int = 64 << 20,
 ) -> DataFrame:
-    """The rows, with all their columns, in whose own text ``find_leaks`` finds no item."""
-    leaks = _leaks(docs, benchmark, shingle_words, min_containment, miss_rate, block_bytes)
-    key = spare_name(docs, "key")
-    leaking = broadcast_if_small(leaks.select(F.col("key").alias(key)))
-    return docs.join(leaking, row_key() == F.col(key), "left_anti")
+    """The rows, with all their columns, in whose own text ``find_leaks`` finds no item.
 
+    Null and empty texts stay, as do repeated rows without a leak. The first block of items filters
+    the rows where they are read. Only the leaks of any further blocks are removed by a join.
+    """
+    indexed = _indexer(shingle_words, min_containment, miss_rate)
+    first, *further = _item_blocks(benchmark, block_bytes)
+    if further:
+        key = spare_name(docs, "key")
+        leaking = _leaks(docs, map(indexed, further)).select(F.col("key").alias(key))
+        docs = docs.join(broadcast_if_small(leaking), row_key() == F.col(key), "left_anti")
+    return docs.where(F.size(_matches(indexed(first))) == 0)
 
-def _leaks(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    width: int,
-    threshold: float,
-    miss_rate: float,
-    block_bytes: int,
-) -> DataFrame:
-    """The saved matches: a document's ``key``, the digest of an ``item``, and the two counts."""
-    if width < 1 or not 0 < threshold <= 1 or not 0 < miss_rate < 1:
-        raise ValueError("shingle_words must be positive, and the two shares between 0 and 1")
-    spark = docs.sparkSession
+
+def _item_blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """The distinct items as digest and text, in one or more blocks of about ``block_bytes``."""
     texts = benchmark.where(F.col("text").isNotNull()).select("text").distinct()
     items = saved(texts.select(F.sha2("text", 256).alias("item"), "text"), "benchmark-items")
     size = items.agg(F.sum(F.octet_length("text") + _SKETCH_BYTES)).first()[0] or 1
-    blocks, folder = math.ceil(size / block_bytes), work_folder(spark, "leaks")
-    for block in range(blocks):
-        chosen = items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block).collect()
-        index = spark.sparkContext.broadcast(_ItemIndex(dict(chosen), width, threshold, miss_rate))
-        matches = per_text(lambda texts, index=index: index.value.search(texts), _LEAKS)
+    blocks = math.ceil(size / block_bytes)
+    return [items.where(F.pmod(F.xxhash64("item"), blocks) == block) for block in range(blocks)]
+
+
+def _indexer(width: int, threshold: float, miss_rate: float) -> Callable[[DataFrame], Broadcast]:
+    """The function that gives the tasks the ``_ItemIndex`` of a block."""
+    if width < 1 or not 0 < threshold <= 1 or not 0 < miss_rate < 1:
+        raise ValueError("shingle_words must be positive, and the two shares between 0 and 1")
+
+    def indexed(block: DataFrame) -> Broadcast:
+        index = _ItemIndex(dict(block.collect()), width, threshold, miss_rate)
+        return block.sparkSession.sparkContext.broadcast(index)
+
+    return indexed
+
+
+def _matches(index: Broadcast) -> Column:
+    return per_text(lambda texts: index.value.search(texts), _LEAKS)
+
+
+def _leaks(docs: DataFrame, indexes: Iterator[Broadcast]) -> DataFrame:
+    """The saved matches: a document's ``key``, the digest of an ``item``, and the two counts."""
+    folder = work_folder(docs.sparkSession, "leaks")
+    for index in indexes:
         # An inner generator would get a filter of its own, which searches a second time.
-        found = docs.select(row_key().alias("key"), F.inline_outer(matches)).dropna(subset="item")
+        matches = F.inline_outer(_matches(index))
+        found = docs.select(row_key().alias("key"), matches).dropna(subset="item")
         found.write.mode("append").parquet(folder)
         index.destroy()
-    return spark.read.schema(found.schema).parquet(folder)
+    return docs.sparkSession.read.schema(found.schema).parquet(folder)
 
 
 def _shingles(text: str, width: int) -> set[tuple[str, ...]]:

@@ -8,7 +8,7 @@ import pytest
 from feedlens.llm import frames, jobs
 from feedlens.llm.decontamination import drop_leaks, find_leaks
 from feedlens.llm.tables import CORPUS_SCHEMAS
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, with_clashes
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, plan_of, prose, with_clashes
 from tests.support import assert_rows, data_dir, frame, read_rows
 
 
@@ -80,13 +80,20 @@ def test_odd_rows_on_both_sides(spark):
 
 @pytest.mark.usefixtures("as_on_large_input")
 @pytest.mark.parametrize("broadcast_rows", [0, 100])
-def test_only_the_rows_with_a_leak_go(spark, monkeypatch, broadcast_rows):
+@pytest.mark.parametrize("block_bytes", [1 << 26, 700])
+def test_only_the_rows_with_a_leak_go(spark, monkeypatch, broadcast_rows, block_bytes):
     monkeypatch.setattr(frames, "_BROADCAST_ROWS", broadcast_rows)
     clean = [row for row in ODD_ROWS if row[1] not in ("one", prose(1003))]
-    kept = drop_leaks(with_clashes(documents(spark, ODD_ROWS), "key"), benchmark(spark, ODD_ITEMS))
+    docs = with_clashes(documents(spark, ODD_ROWS), "key")
+    kept = drop_leaks(docs, benchmark(spark, ODD_ITEMS), block_bytes=block_bytes)
     assert_rows(kept, with_clashes(documents(spark, clean), "key"))
 
 
+def test_one_block_of_items_filters_in_one_pass(spark):
+    plan = plan_of(drop_leaks(documents(spark, ODD_ROWS), benchmark(spark, ODD_ITEMS)))
+    assert plan.count("ArrowEvalPython") == 1 and not re.search("Exchange|Join", plan)
+
+
 def test_an_empty_table_has_no_leaks(spark):
     assert find_leaks(documents(spark, []), benchmark(spark, ODD_ITEMS)).collect() == []
     assert find_leaks(documents(spark, ODD_ROWS), benchmark(spark, [])).collect() == []
