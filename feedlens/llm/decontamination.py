@@ -48,10 +48,10 @@ def find_leaks(
     reported, and the sketches are sized to miss any other with a chance of at most ``miss_rate``.
     The documents are read once per ``block_bytes`` of distinct items and their sketches.
 
-    A text shorter than a shingle is its own only shingle, so such an item matches just a document
-    of the same words. Null texts and texts without words match nothing. Repeated documents or items
-    give repeated rows, and ids may be null. Other columns are ignored. If either table is empty, so
-    is the result.
+    An item shorter than a shingle is its own only shingle, and matches wherever its words stand in
+    a row. Null texts and texts without words match nothing. Repeated documents or items give
+    repeated rows, and ids may be null. Other columns are ignored. If either table is empty, so is
+    the result.
     """
     indexed = _indexer(shingle_words, min_containment, miss_rate)
     leaks = _leaks(docs, map(indexed, _item_blocks(benchmark, block_bytes)))
@@ -175,35 +175,44 @@ class _Partition:
 
 
 class _ItemIndex:
-    """One block of items, by digest, in partitions whose sizes double."""
+    """One block of items, by digest, by shingle width and in partitions whose sizes double."""
 
     def __init__(self, items: dict[str, str], width: int, threshold: float, miss_rate: float):
-        self._items, self._width, self._threshold = sorted(items.items()), width, threshold
+        self._items, self._threshold = sorted(items.items()), threshold
         by_size, hashed, counts = defaultdict(dict), [], []
         for number, (_, text) in enumerate(self._items):
-            hashes, _, (count,) = _shingle_hashes([text], width)
+            own_width = min(width, len(spelled_words(text))) or width
+            hashes, _, (count,) = _shingle_hashes([text], own_width)
             distinct = np.unique(hashes[:count])
             hashed.append(distinct)
             counts.append(count)
             if count:
-                by_size[1 << (len(distinct) - 1).bit_length()][number] = distinct
-        self._partitions = [_Partition(*sized, threshold, miss_rate) for sized in by_size.items()]
+                by_size[own_width, 1 << (len(distinct) - 1).bit_length()][number] = distinct
+        self._partitions = defaultdict(list)
+        for (own_width, largest), sized in by_size.items():
+            self._partitions[own_width].append(_Partition(largest, sized, threshold, miss_rate))
         joined = np.concatenate([np.empty(0, np.uint32), *hashed])
         self._hashes = Runs(joined, starts_of([len(distinct) for distinct in hashed]))
         self._counts = np.array(counts)
 
     def search(self, texts: list[str]) -> list[list[tuple[str, int, int]]]:
         """For each text the items in it, with their shared and total numbers of shingles."""
-        hashes, starts, counts = _shingle_hashes(texts, self._width)
-        candidates, found = defaultdict(list), [[] for _ in texts]
-        for partition in self._partitions:
+        found = [[] for _ in texts]
+        for width in self._partitions:
+            for text, items in self._candidates(texts, width):
+                found[text] += self._verified(texts[text], items, width)
+        return found
+
+    def _candidates(self, texts: list[str], width: int) -> Iterator[tuple[int, np.ndarray]]:
+        """(text, plausible items) among the items whose shingles have ``width`` words."""
+        hashes, starts, counts = _shingle_hashes(texts, width)
+        candidates = defaultdict(list)
+        for partition in self._partitions[width]:
             for text, items in partition.candidates(hashes, starts, counts):
                 candidates[text].append(items)
         for text, items in candidates.items():
             own = hashes[starts[text] : starts[text] + counts[text]]
-            plausible = self._plausible(own, np.unique(np.concatenate(items)))
-            found[text] = list(self._verified(texts[text], plausible))
-        return found
+            yield text, self._plausible(own, np.unique(np.concatenate(items)))
 
     def _plausible(self, present: np.ndarray, items: np.ndarray) -> np.ndarray:
         """The items that lack few enough of their hashes, which thins out those of a shared frame.
@@ -217,11 +226,11 @@ class _ItemIndex:
         absent, counts = np.add.reduceat(is_absent, starts_of(sizes)[:-1]), self._counts[items]
         return items[(counts - absent) / counts >= self._threshold]
 
-    def _verified(self, text: str, items: np.ndarray) -> Iterator[tuple[str, int, int]]:
-        present = _shingles(text, self._width) if len(items) else set()
+    def _verified(self, text: str, items: np.ndarray, width: int) -> Iterator[tuple[str, int, int]]:
+        present = _shingles(text, width) if len(items) else set()
         for number in items:
             digest, item = self._items[number]
-            wanted = _shingles(item, self._width)
+            wanted = _shingles(item, width)
             shared = len(wanted & present)
             if shared / len(wanted) >= self._threshold:
                 yield digest, shared, len(wanted)

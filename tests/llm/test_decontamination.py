@@ -2,6 +2,7 @@
 
 import random
 import re
+from functools import cache
 
 import pytest
 
@@ -17,16 +18,21 @@ def benchmark(spark, rows):
 
 
 def brute_force(docs, items) -> list[tuple]:
-    def shingles(text):
-        words = re.findall(r"[^\W_]+", (text or "").lower())
-        return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} - {()}
+    def words_of(text):
+        return re.findall(r"[^\W_]+", (text or "").lower())
 
-    wanted = [(item_id, shingles(text)) for item_id, text in items]
+    @cache
+    def shingles(text, width):
+        words = words_of(text)
+        return {tuple(words[at : at + width]) for at in range(len(words) - width + 1)} - {()}
+
+    wanted = [(item_id, text, min(len(words_of(text)), 5)) for item_id, text in items]
     return [
         (doc_id, item_id, shared, len(own), shared / len(own))
-        for doc_id, present in ((doc_id, shingles(text)) for doc_id, text in docs)
-        for item_id, own in wanted
-        if own and (shared := len(own & present)) / len(own) >= 0.8
+        for doc_id, text in docs
+        for item_id, item, width in wanted
+        if (own := shingles(item, width))
+        and (shared := len(own & shingles(text, width))) / len(own) >= 0.8
     ]
 
 
@@ -67,6 +73,17 @@ def test_items_that_share_their_instructions_match_only_with_their_own_part(spar
     assert_rows(find_leaks(documents(spark, docs), benchmark(spark, items)), expected)
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_longer_documents(spark):
+    # The items, with the question in a script without spaces, are made up.
+    items = [(size, prose(size, size, "qrstuvwxyz")) for size in range(1, 7)]
+    items += [(7, "天空是什么颜色？请回答。")]
+    docs = [(n, f"{prose(n)} {item.upper()} {prose(50 + n)}") for n, item in items]
+    docs += [(10 + n, f"{prose(n)} {' '.join(item.split()[::-1])}") for n, item in items[1:4]]
+    expected = brute_force(docs, items)
+    assert [row[:2] for row in expected] == [(n, n) for n, _ in items]
+    assert_rows(find_leaks(documents(spark, docs), benchmark(spark, items)), expected)
+
+
 ODD_ITEMS = [(0, None), (1, ""), (2, "?!"), (3, "ONE"), (3, "ONE"), (4, "two")]
 ODD_ITEMS += [(None, prose(1003, 9))]
 
@@ -75,6 +92,8 @@ def test_odd_rows_on_both_sides(spark):
     docs = with_clashes(documents(spark, ODD_ROWS), "key item item_id containment")
     items = with_clashes(benchmark(spark, ODD_ITEMS), "doc_id item key")
     expected = [(3, 3, 1, 1, 1.0)] * 4 + [(None, None, 5, 5, 1.0)]
+    # "two" stands in a short text, and "one" is among the random words of the long one.
+    expected += [(4, 4, 1, 1, 1.0)] + [(10, 3, 1, 1, 1.0)] * 2
     assert_rows(find_leaks(docs, items), expected)
 
 
@@ -83,7 +102,7 @@ def test_odd_rows_on_both_sides(spark):
 @pytest.mark.parametrize("block_bytes", [1 << 26, 700])
 def test_only_the_rows_with_a_leak_go(spark, monkeypatch, broadcast_rows, block_bytes):
     monkeypatch.setattr(frames, "_BROADCAST_ROWS", broadcast_rows)
-    clean = [row for row in ODD_ROWS if row[1] not in ("one", prose(1003))]
+    clean = [row for row in ODD_ROWS if row[1] not in ("one", "Two  Words", LONG_TEXT, prose(1003))]
     docs = with_clashes(documents(spark, ODD_ROWS), "key")
     kept = drop_leaks(docs, benchmark(spark, ODD_ITEMS), block_bytes=block_bytes)
     assert_rows(kept, with_clashes(documents(spark, clean), "key"))
