@@ -6,27 +6,35 @@ partition turns the containment threshold into a Jaccard bound of its own. A doc
 segments as long as the partition's largest items, which keeps that bound high at any document
 length. Items that share a MinHash with a segment are then verified on their actual words.
 
-The items are broadcast in blocks of a measured size. The documents are never shuffled for this.
+Tasks sketch the items, which are then broadcast in blocks of a measured size. The documents are
+never shuffled for this.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import cache, partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.llm.frames import broadcast_if_small, row_key, saved, spare_name
-from feedlens.llm.tasks import per_text
+from feedlens.llm.tasks import map_rows, per_text, values_of
 from feedlens.llm.words import Runs, ngram_hashes, ranges, spelled_words, starts_of, word_hashes
 from feedlens.sources.folders import work_folder
 
 _LEAKS = "ARRAY<STRUCT<item: STRING, shared_shingles: BIGINT, item_shingles: BIGINT>>"
 
-# About what an item's MinHashes take in the index, in bytes.
-_SKETCH_BYTES = 640
+_SKETCH_SCHEMA = (
+    "item STRING, text STRING, width INT, largest BIGINT, shingles BIGINT, hashes BINARY, "
+    "least BINARY"
+)
+
+# About what an item takes in the index besides its text and hashes, in bytes.
+_ITEM_BYTES = 256
 
 # Most lookups end at a table of flags for so many low bits of a MinHash.
 _FLAG_BITS = 20
@@ -53,8 +61,9 @@ def find_leaks(
     repeated rows, and ids may be null. Other columns are ignored. If either table is empty, so is
     the result.
     """
-    indexed = _indexer(shingle_words, min_containment, miss_rate)
-    leaks = _leaks(docs, map(indexed, _item_blocks(benchmark, block_bytes)))
+    indexed = partial(_indexed, threshold=min_containment)
+    sketches = _sketches(benchmark, shingle_words, min_containment, miss_rate)
+    leaks = _leaks(docs, map(indexed, _item_blocks(sketches, block_bytes)))
     items = benchmark.select(F.sha2("text", 256).alias("item"), "item_id")
     containment = (F.col("shared_shingles") / F.col("item_shingles")).alias("containment")
     return leaks.join(items, "item").select(
@@ -75,8 +84,9 @@ def drop_leaks(
     Null and empty texts stay, as do repeated rows without a leak. The first block of items filters
     the rows where they are read. Only the leaks of any further blocks are removed by a join.
     """
-    indexed = _indexer(shingle_words, min_containment, miss_rate)
-    first, *further = _item_blocks(benchmark, block_bytes)
+    indexed = partial(_indexed, threshold=min_containment)
+    sketches = _sketches(benchmark, shingle_words, min_containment, miss_rate)
+    first, *further = _item_blocks(sketches, block_bytes)
     if further:
         key = spare_name(docs, "key")
         leaking = _leaks(docs, map(indexed, further)).select(F.col("key").alias(key))
@@ -84,25 +94,56 @@ def drop_leaks(
     return docs.where(F.size(_matches(indexed(first))) == 0)
 
 
-def _item_blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
-    """The distinct items as digest and text, in one or more blocks of about ``block_bytes``."""
+def _sketches(benchmark: DataFrame, width: int, threshold: float, miss_rate: float) -> DataFrame:
+    """A saved row for each distinct text with words: its digest, partition and (Min)hashes."""
+    if width < 1 or not 0 < threshold <= 1 or not 0 < miss_rate < 1:
+        raise ValueError("shingle_words must be positive, and the two shares between 0 and 1")
+
+    def sketch(items: Iterator[tuple]) -> Iterator[tuple]:
+        for item, text in items:
+            if own_width := min(width, len(spelled_words(text))):
+                hashes, _, (count,) = _shingle_hashes([text], own_width)
+                distinct = np.unique(hashes[:count])
+                largest = 1 << (len(distinct) - 1).bit_length()
+                multipliers = _multipliers(_functions(largest, threshold, miss_rate))
+                least = np.outer(multipliers, distinct).min(axis=1)
+                yield item, text, own_width, largest, count, distinct.tobytes(), least.tobytes()
+
     texts = benchmark.where(F.col("text").isNotNull()).select("text").distinct()
-    items = saved(texts.select(F.sha2("text", 256).alias("item"), "text"), "benchmark-items")
-    size = items.agg(F.sum(F.octet_length("text") + _SKETCH_BYTES)).first()[0] or 1
+    items = texts.select(F.sha2("text", 256).alias("item"), "text")
+    return saved(map_rows(items, sketch, _SKETCH_SCHEMA), "benchmark-items")
+
+
+def _functions(largest: int, threshold: float, miss_rate: float) -> int:
+    """How many MinHashes the partition of up to ``largest`` shingles needs."""
+    smallest = largest // 2 + 1
+    # The chance that an item's least shingle is in the document and the least of its segment.
+    jaccard = threshold * smallest / (smallest + largest - 1)
+    return 1 if largest == 1 else math.ceil(math.log(miss_rate) / math.log(1 - jaccard))
+
+
+@cache
+def _multipliers(functions: int) -> np.ndarray:
+    return np.random.default_rng(0).integers(0, 1 << 32, functions, np.uint32) | 1
+
+
+def _item_blocks(items: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """The sketched items in one or more blocks of about ``block_bytes``."""
+    # In the index a MinHash also names its function and its item.
+    own = F.octet_length("text") + F.octet_length("hashes") + 3 * F.octet_length("least")
+    size = items.agg(F.sum(own + _ITEM_BYTES)).first()[0] or 1
     blocks = math.ceil(size / block_bytes)
     return [items.where(F.pmod(F.xxhash64("item"), blocks) == block) for block in range(blocks)]
 
 
-def _indexer(width: int, threshold: float, miss_rate: float) -> Callable[[DataFrame], Broadcast]:
-    """The function that gives the tasks the ``_ItemIndex`` of a block."""
-    if width < 1 or not 0 < threshold <= 1 or not 0 < miss_rate < 1:
-        raise ValueError("shingle_words must be positive, and the two shares between 0 and 1")
+def _indexed(block: DataFrame, threshold: float) -> Broadcast:
+    return block.sparkSession.sparkContext.broadcast(_ItemIndex(block.toArrow(), threshold))
 
-    def indexed(block: DataFrame) -> Broadcast:
-        index = _ItemIndex(dict(block.collect()), width, threshold, miss_rate)
-        return block.sparkSession.sparkContext.broadcast(index)
 
-    return indexed
+def _unpacked(column: pa.ChunkedArray) -> Runs:
+    packed = column.to_pylist()
+    sizes = [len(hashes) // 4 for hashes in packed]
+    return Runs(np.frombuffer(b"".join(packed), np.uint32), starts_of(sizes))
 
 
 def _matches(index: Broadcast) -> Column:
@@ -139,19 +180,15 @@ def _shingle_hashes(texts: list[str], width: int) -> tuple[np.ndarray, np.ndarra
 class _Partition:
     """The MinHashes of the items that have over half of ``largest`` shingles, and no more."""
 
-    def __init__(self, largest: int, items: dict[int, np.ndarray], threshold: float, miss: float):
-        smallest = largest // 2 + 1
+    def __init__(self, largest: int, items: np.ndarray, least: np.ndarray, threshold: float):
+        smallest, functions = largest // 2 + 1, least.shape[1]
         self._segment, self._fewest_shared = largest, max(threshold * smallest, 1)
-        # The chance that an item's least shingle is in the document and the least of its segment.
-        jaccard = threshold * smallest / (smallest + largest - 1)
-        functions = 1 if largest == 1 else math.ceil(math.log(miss) / math.log(1 - jaccard))
-        self._multipliers = np.random.default_rng(0).integers(0, 1 << 32, functions, np.uint32) | 1
+        self._multipliers = _multipliers(functions)
 
-        least = np.array([np.outer(self._multipliers, one).min(axis=1) for one in items.values()])
         keys = (np.arange(functions) << 32 | least).ravel()
         order = np.argsort(keys)
         self._keys = keys[order]
-        self._holders = np.fromiter(items, np.int32)[order // functions]
+        self._holders = items.astype(np.int32)[order // functions]
         self._flags = np.zeros(1 << _FLAG_BITS, bool)
         self._flags[least % (1 << _FLAG_BITS)] = True
 
@@ -177,23 +214,15 @@ class _Partition:
 class _ItemIndex:
     """One block of items, by digest, by shingle width and in partitions whose sizes double."""
 
-    def __init__(self, items: dict[str, str], width: int, threshold: float, miss_rate: float):
-        self._items, self._threshold = sorted(items.items()), threshold
-        by_size, hashed, counts = defaultdict(dict), [], []
-        for number, (_, text) in enumerate(self._items):
-            own_width = min(width, len(spelled_words(text))) or width
-            hashes, _, (count,) = _shingle_hashes([text], own_width)
-            distinct = np.unique(hashes[:count])
-            hashed.append(distinct)
-            counts.append(count)
-            if count:
-                by_size[own_width, 1 << (len(distinct) - 1).bit_length()][number] = distinct
-        self._partitions = defaultdict(list)
-        for (own_width, largest), sized in by_size.items():
-            self._partitions[own_width].append(_Partition(largest, sized, threshold, miss_rate))
-        joined = np.concatenate([np.empty(0, np.uint32), *hashed])
-        self._hashes = Runs(joined, starts_of([len(distinct) for distinct in hashed]))
-        self._counts = np.array(counts)
+    def __init__(self, sketches: pa.Table, threshold: float):
+        self._items = list(zip(values_of(sketches["item"]), values_of(sketches["text"])))
+        self._threshold, self._partitions = threshold, defaultdict(list)
+        self._hashes, self._counts = _unpacked(sketches["hashes"]), sketches["shingles"].to_numpy()
+        widths, sizes = sketches["width"].to_numpy(), sketches["largest"].to_numpy()
+        for width, largest in set(zip(widths.tolist(), sizes.tolist())):
+            items = np.flatnonzero((widths == width) & (sizes == largest))
+            least = _unpacked(sketches["least"].take(items)).values.reshape(len(items), -1)
+            self._partitions[width].append(_Partition(largest, items, least, threshold))
 
     def search(self, texts: list[str]) -> list[list[tuple[str, int, int]]]:
         """For each text the items in it, with their shared and total numbers of shingles."""

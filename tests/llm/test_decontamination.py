@@ -6,7 +6,7 @@ from functools import cache
 
 import pytest
 
-from feedlens.llm import frames, jobs
+from feedlens.llm import decontamination, frames, jobs
 from feedlens.llm.decontamination import drop_leaks, find_leaks
 from feedlens.llm.tables import CORPUS_SCHEMAS
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, plan_of, prose, with_clashes
@@ -84,6 +84,14 @@ def test_items_shorter_than_a_shingle_are_found_inside_longer_documents(spark):
     assert_rows(find_leaks(documents(spark, docs), benchmark(spark, items)), expected)
 
 
+def test_items_are_hashed_only_in_tasks(spark, monkeypatch):
+    # Tasks import the module anew, so only this process loses the function.
+    monkeypatch.setattr(decontamination, "word_hashes", None)
+    rows = [(n, prose(n, 20)) for n in range(3)]
+    found = find_leaks(documents(spark, rows), benchmark(spark, rows))
+    assert_rows(found, brute_force(rows, rows))
+
+
 ODD_ITEMS = [(0, None), (1, ""), (2, "?!"), (3, "ONE"), (3, "ONE"), (4, "two")]
 ODD_ITEMS += [(None, prose(1003, 9))]
 
