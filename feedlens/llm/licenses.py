@@ -18,7 +18,9 @@ from feedlens.llm.license_templates import TEMPLATES, Template
 
 # Where paragraphs (at a line without a word), lines and sentences end.
 _PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*+\n"
-_PASSAGE_ENDS = (_PARAGRAPH_END, r"\n", r"[.!?;|]\s|\n")
+_WRAPPED_SENTENCE_END = rf"{_PARAGRAPH_END}|(?<=[.!?;|])\s"
+_RUN_PART_ENDS = (_PARAGRAPH_END, r"\n", _WRAPPED_SENTENCE_END)
+_PASSAGE_ENDS = (*_RUN_PART_ENDS, r"[.!?;|]\s|\n")
 
 # A copyright statement up to the end of its line or sentence, and the number of a list item.
 _VARIABLE_PARTS = (
@@ -34,7 +36,8 @@ def scan_licenses(
     """Add the licences found in each row's whole ``text``: ``license``, ``dice`` and ``matches``.
 
     The passages of a text are the text itself, all its paragraphs, lines and sentences, and each
-    run of paragraphs that are worded like licences, having half their bigrams from the templates.
+    run of any of these that are worded like licences, having half their bigrams from the templates.
+    A sentence that is wrapped over several lines counts both whole and line by line.
     Case, punctuation, comment marks, list numbers, copyright statements and the spelling "licence"
     make no difference. A passage matches its most similar template, if that reaches ``min_dice``.
     ``matches`` lists each licence once, best first, and ``license`` and ``dice`` repeat the best.
@@ -55,7 +58,8 @@ def scan_licenses(
 
     def matches_in(text: Column) -> Column:
         parts = (F.split(text, end) for end in _PASSAGE_ENDS)
-        passages = F.concat(F.array(text), _runs_worded_like(text, wording), *parts)
+        runs = (_runs_worded_like(F.split(text, end), wording) for end in _RUN_PART_ENDS)
+        passages = F.concat(F.array(text), *runs, *parts)
         paired = F.transform(F.array_distinct(passages), _bigrams)
         promising = F.filter(paired, lambda bigrams: F.arrays_overlap(bigrams, cues))
         sets = F.transform(promising, F.array_distinct)
@@ -93,17 +97,17 @@ def _bigrams(passage: Column) -> Column:
     return let(F.regexp_extract_all(essential, F.lit(r"[\p{L}\p{N}]+"), 0), paired)
 
 
-def _runs_worded_like(text: Column, wording: Column) -> Column:
-    """What lies between the paragraphs that have under half of their bigrams from ``wording``."""
+def _runs_worded_like(parts: Column, wording: Column) -> Column:
+    """What lies between the parts that have under half of their bigrams from ``wording``."""
 
     def is_alike(bigrams: Column) -> Column:
         return 2 * F.size(F.array_intersect(wording, bigrams)) >= F.size(bigrams)
 
-    def kept(paragraph: Column) -> Column:
-        alike = let(F.array_distinct(_bigrams(paragraph)), is_alike)
-        return F.when(alike, paragraph).otherwise("\0")
+    def kept(part: Column) -> Column:
+        alike = let(F.array_distinct(_bigrams(part)), is_alike)
+        return F.when(alike, part).otherwise("\0")
 
-    return F.split(F.array_join(F.transform(F.split(text, _PARAGRAPH_END), kept), "\n"), r"\x00")
+    return F.split(F.array_join(F.transform(parts, kept), "\n"), r"\x00")
 
 
 def _prepared(spark: SparkSession, templates: Sequence[Template]) -> list[dict]:

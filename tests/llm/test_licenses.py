@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 from itertools import pairwise
 
 import pytest
@@ -60,6 +61,17 @@ def test_licences_of_several_paragraphs_are_found_among_other_text(spark):
     assert all(match.dice == 1 for row in rows for match in row.matches)
 
 
+def test_wrapped_licences_are_found_in_texts_without_blank_lines(spark):
+    cases = {}
+    for license in ("MIT", "GPL-3.0", "ISC", "MPL-2.0"):
+        wrapped = textwrap.fill(" ".join(longest(license).split()), 60)
+        cases[f"{prose(0)}\n{wrapped}\n{prose(1)}"] = license
+        cases[textwrap.fill(f"{prose(2)}. {wrapped}. {prose(3)}", 72)] = license
+    scanned = scan_licenses(documents(spark, enumerate(cases)))
+    expected = [(number, license, 1.0) for number, license in enumerate(cases.values())]
+    assert_rows(scanned.select("doc_id", "license", "dice"), expected)
+
+
 @pytest.mark.parametrize("min_dice", [0.5, 0.8, 1.0])
 def test_size_bounds_and_cues_lose_no_match(spark, min_dice):
     draw = random.Random(0)
