@@ -76,6 +76,7 @@ def fit_language_filters(
     examples_per_language: int = 5000,
     typicality: float = 0.25,
     max_table_bytes: int = 64 << 20,
+    min_texts: int = 1,
 ) -> LanguageFilters:
     """Learn the filters from whole texts and their ``lang``. Rows that lack either are skipped.
 
@@ -83,6 +84,9 @@ def fit_language_filters(
     n-gram enters a language's filter if its relative frequency there is at least ``typicality``
     times the highest in any language, which keeps out quoted and mislabelled text. The table grows
     with the n-grams up to ``max_table_bytes``. Beyond that only its false positives grow.
+
+    An n-gram must also occur in ``min_texts`` distinct texts of the language. Filters that judge
+    their own examples need at least 2, or every drawn text vouches for itself.
     """
     labelled = examples.where(F.col("lang").isNotNull())
     sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
@@ -97,7 +101,9 @@ def fit_language_filters(
     number = (F.array_position(F.lit(list(languages)), F.col("lang")) - 1).cast("int")
     lot = F.pmod(F.xxhash64("doc_id", "text"), F.lit(list(rows))[number])
     drawn = labelled.where(lot < examples_per_language).select(number.alias("language"), "text")
-    typical = saved(_typical_grams(drawn, widths, typicality), "language-ngrams")
+    if min_texts > 1:
+        drawn = drawn.distinct()
+    typical = saved(_typical_grams(drawn, widths, typicality, min_texts), "language-ngrams")
     table = _sliced_table(typical, len(languages), max_table_bytes)
     filled = [np.count_nonzero(table[one // 8] & (1 << one % 8)) for one in range(len(languages))]
     rates = (np.array(filled) / table.shape[1]) ** len(_PROBE_SHIFTS)
@@ -154,7 +160,9 @@ def _spans(letters: Runs, width: int) -> list[slice]:
     return [slice(start, start + count) for start, count in zip(starts, counts)]
 
 
-def _typical_grams(examples: DataFrame, widths: tuple[int, ...], typicality: float) -> DataFrame:
+def _typical_grams(
+    examples: DataFrame, widths: tuple[int, ...], typicality: float, min_texts: int
+) -> DataFrame:
     """``gram`` and ``language`` for everything that belongs into a filter."""
 
     def tally(batches: Batches) -> Iterator:
@@ -170,15 +178,19 @@ def _typical_grams(examples: DataFrame, widths: tuple[int, ...], typicality: flo
                         grams = _grams(letters, width)
                         found += [grams[span] for span in _spans(letters, width)]
                 grams, counts = np.unique(np.concatenate(found), return_counts=True)
-                yield grams, np.full(len(grams), language, np.int32), counts
+                once_each = np.concatenate([np.unique_counts(own).values for own in found])
+                _, holders = np.unique(once_each, return_counts=True)
+                yield grams, np.full(len(grams), language, np.int32), counts, holders
 
-    tallies = map_batches(examples, tally, "gram BIGINT, language INT, count BIGINT")
-    summed = tallies.groupBy("gram", "language").agg(F.sum("count").alias("count"))
+    tallies = map_batches(examples, tally, "gram BIGINT, language INT, count BIGINT, texts BIGINT")
+    sums = (F.sum(name).alias(name) for name in ("count", "texts"))
+    summed = tallies.groupBy("gram", "language").agg(*sums)
     counts = saved(summed, "language-counts")
     totals = counts.groupBy("language").agg(F.sum("count").alias("total"))
     use = F.struct((F.col("count") / F.col("total")).alias("share"), "language")
+    attested = counts.where(F.col("texts") >= min_texts)
     # Both the totals and a gram's list have one entry per language, and those were counted.
-    uses = counts.join(F.broadcast(totals), "language").groupBy("gram")
+    uses = attested.join(F.broadcast(totals), "language").groupBy("gram")
     listed = uses.agg(F.collect_list(use).alias("uses"))
     compared = listed.select("gram", F.array_max("uses.share").alias("highest"), F.inline("uses"))
     is_typical = F.col("share") >= typicality * F.col("highest")
