@@ -10,9 +10,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions import text
@@ -121,68 +119,43 @@ def learn_vectors(
     return checkpointed(measured.select("word", "occurrences", unit))
 
 
-def nearest_words(vectors: DataFrame, size: int = 10, probes: int = 24) -> DataFrame:
-    """The ``size`` most similar other words that a bucketed search finds for each word.
+def nearest_words(vectors: DataFrame, size: int = 10) -> DataFrame:
+    """Exactly the ``size`` most similar other words of each word. Ties go to the first word.
 
-    The n words are put into the square root of n buckets around k-means centres, and each word is
-    compared only with those in its ``probes`` nearest buckets. A crowded bucket is cut into tiles.
+    The words are dealt to tiles and every tile is multiplied with every tile, so a task's memory is
+    bounded, and the work grows with the square of the vocabulary.
     """
-    keys = ["bucket", "row", "column"]
-    probing = checkpointed(vectors.withColumn("buckets", _nearest_buckets(vectors, probes)))
-    seekers = probing.select("*", F.posexplode("buckets").alias("probe", "bucket")).drop("buckets")
-    grids = seekers.groupBy("bucket").agg(
-        F.ceil(F.count("*") / _TILE).alias("rows"),
-        F.ceil(F.count_if(F.col("probe") == 0) / _TILE).alias("columns"),
-    )
-    placed = join_lookup(seekers, grids.where(F.col("columns") > 0), ["bucket"])
-
-    def in_tiles(words: DataFrame, own: str, every: str) -> DataFrame:
-        # The aliases give each side of the cogroup columns of its own.
-        return words.select(
-            F.pmod(F.xxhash64("word"), f"{own}s").alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(f"{every}s") - 1)).alias(every),
-            *(F.col(name).alias(name) for name in ("bucket", "word", "occurrences", "vector")),
-        )
 
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        offered = offered.sort_by("word")
-        products = np.zeros((len(asking), len(offered)))
-        if products.size:
-            left, right = (np.stack(side["vector"].to_numpy()) for side in (asking, offered))
-            products = (left @ right.T).round(9)
-        best = np.argsort(-products, axis=1, kind="stable")[:, : size + 1]
-        each, best = np.repeat(np.arange(len(asking)), best.shape[1]), best.ravel()
+        left, right = (np.stack(side["vector"].to_numpy()) for side in (asking, offered))
+        products = (left @ right.T).round(9)
+        kept = min(size + 1, len(offered))
+        each, best = np.nonzero(products >= np.partition(products, -kept, axis=1)[:, [-kept]])
+        order = np.lexsort((best, -products[each, best], each))
+        leading = order[np.arange(len(each)) - np.searchsorted(each, each) < kept]
+        each, best = each[leading], best[leading]
         found = {"related_word": offered["word"].take(best), "similarity": products[each, best]}
         return pa.table({name: asking[name].take(each) for name in ("word", "occurrences")} | found)
 
-    members = in_tiles(placed.where(F.col("probe") == 0), "column", "row").groupBy(*keys)
-    tiles = in_tiles(placed, "row", "column").groupBy(*keys).cogroup(members)
-    others = tiles.applyInArrow(search, _NEIGHBOUR_SCHEMA).where("word != related_word")
+    def search_pairs(batches):
+        for batch in batches:
+            for pair in zip(*batch.columns):
+                sides = (pa.Table.from_struct_array(tile.values) for tile in pair)
+                yield from search(*sides).to_batches()
+
+    count = max(math.ceil(vectors.count() / _TILE), 1)
+    dealt = vectors.withColumn("tile", F.pmod(F.xxhash64("word"), F.lit(count)).cast("int"))
+    words = F.sort_array(F.collect_list(F.struct("word", "occurrences", "vector")))
+    grouped = dealt.repartitionById(math.isqrt(4 * count), "tile").groupBy("tile")
+    tiles = checkpointed(grouped.agg(words.alias("asking")).drop("tile"))
+    pairs = tiles.crossJoin(tiles.toDF("offered").hint("shuffle_replicate_nl"))
+    others = pairs.mapInArrow(search_pairs, _NEIGHBOUR_SCHEMA).where("word != related_word")
     ranked = top_ranked(others, ["word"], [F.desc("similarity"), "related_word"], size)
     return ranked.select("word", "occurrences", "rank", "related_word", "similarity")
 
 
-def _nearest_buckets(vectors: DataFrame, probes: int) -> Column:
-    """The centres nearest to ``vector``, by number. Rough ones do, as they only file words."""
-    buckets = math.isqrt(vectors.count())
-    if buckets < 2:
-        return F.lit([0]).cast("array<long>")
-    k_means = KMeans(k=buckets, seed=0, maxIter=5, initMode="random", distanceMeasure="cosine")
-    in_order = vectors.repartition(buckets // 32 + 1, "word").sortWithinPartitions("word")
-    features = in_order.select(array_to_vector("vector").alias("features"))
-    centres = np.array(k_means.fit(features).clusterCenters())
-
-    @F.arrow_udf("ARRAY<BIGINT>")
-    def nearest(vector: pa.Array) -> pa.Array:
-        matrix = vector.flatten().to_numpy().reshape(len(vector), -1)
-        return pa.array([np.argsort(-(centres @ row))[:probes].copy() for row in matrix])
-
-    return nearest("vector")
-
-
 def learn_related_words(
-    spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT, probes: int = 24
+    spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT
 ) -> DataFrame:
     """Learn word vectors and list each frequent word's ten nearest, to widen keyword tracking."""
-    vectors = learn_vectors(read_records(spark, data_dir), min_count=min_count)
-    return nearest_words(vectors, probes=probes)
+    return nearest_words(learn_vectors(read_records(spark, data_dir), min_count=min_count))

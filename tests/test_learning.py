@@ -225,14 +225,28 @@ def test_unrelated_text_never_removes_a_word(spark):
         assert_rows(found.select("word"), [("harbor",), ("storm",)])
 
 
-def test_the_bucketed_search_finds_nine_in_ten_of_the_nearest_words(spark, monkeypatch):
+def test_the_nearest_words_are_exact_also_without_clusters(spark):
+    matrix = np.random.default_rng(0).normal(size=(2500, 48))
+    matrix[:30] = matrix[0]
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    given = [(f"w{n:04d}", 5, vector.tolist()) for n, vector in enumerate(matrix)]
+    vectors = spark.createDataFrame(given, "word STRING, occurrences BIGINT, vector ARRAY<DOUBLE>")
+    products = (matrix @ matrix.T).round(9)
+    np.fill_diagonal(products, -2)
+    best = np.argsort(-products, axis=1, kind="stable")[:, :10]
+    expected = [(given[n][0], at + 1, given[other][0]) for (n, at), other in np.ndenumerate(best)]
+    found = word_vectors.nearest_words(vectors)
+    assert_rows(found.select("word", "rank", "related_word"), expected)
+
+
+def test_the_tiled_search_finds_all_of_the_nearest_words(spark, monkeypatch):
     monkeypatch.setattr(word_vectors, "_TILE", 256)
     vectors = word_vectors.learn_vectors(read_records(spark, data_dir("sf0.1")))
     words, matrix = map(np.array, zip(*vectors.select("word", "vector").collect()))
     tenth = {word: np.partition(matrix @ vector, -11)[-11] for word, vector in zip(words, matrix)}
     rows = rows_of(word_vectors.nearest_words(vectors))
     assert len({(row[0], row[3]) for row in rows}) == len(rows) == 10 * len(words) > 70_000
-    assert statistics.mean(row[4] >= float(tenth[row[0]]) - 1e-8 for row in rows) >= 0.9
+    assert all(row[4] >= float(tenth[row[0]]) - 1e-8 for row in rows)
 
 
 @pytest.mark.parametrize(
