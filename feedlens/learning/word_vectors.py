@@ -1,20 +1,22 @@
 """Word vectors from the company that words keep, and each frequent word's nearest words.
 
 The vectors are a truncated SVD of positive pointwise mutual information, which is what word2vec
-approximates (Levy and Goldberg, 2014). The matrix and the vectors are tables, and a product of the
-two is a join and a sum. So no vocabulary is too large, and only small summaries leave the
-executors.
+approximates (Levy and Goldberg, 2014). The matrix and the vectors are tables. The matrix is
+symmetric, so half of it is kept, in blocks. For a product each block meets the vectors of its own
+words, and the parts are summed by word. So no vocabulary is too large, and only small summaries
+leave the executors.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions import text
-from feedlens.operators.rows import join_lookup, top_ranked
+from feedlens.operators.rows import top_ranked
 from feedlens.sources.folders import checkpointed, scratch_folder, stored
 from feedlens.sources.tables import read_records
 
@@ -25,6 +27,14 @@ _POWER_ITERATIONS = 2
 # A task compares about so many words with about as many others at a time.
 _TILE = 2048
 
+# A word's neighbours are sought by at most so many tasks, each of which shuffles its best.
+_SEARCHES_PER_WORD = 3
+
+# A task holds one block of the matrix, with at most about so many cells.
+_BLOCK_CELLS = 3 << 20
+
+# A block has a row for each of its words, whose ``contexts`` are the places of other rows.
+_BLOCK_SCHEMA = "block INT, place INT, word STRING, contexts ARRAY<INT>, values ARRAY<DOUBLE>"
 _NEIGHBOUR_SCHEMA = "word STRING, occurrences BIGINT, related_word STRING, similarity DOUBLE"
 
 
@@ -35,36 +45,106 @@ def word_sequences(records: DataFrame) -> DataFrame:
 
 
 def pair_counts(sequences: DataFrame, reach: int) -> DataFrame:
-    """The ``count`` of each ``word`` and ``context`` word up to ``reach`` places apart."""
+    """The ``count`` of each ``word`` and ``context`` word up to ``reach`` places apart.
+
+    Both orders have the same count, so only that in which ``word`` sorts first is listed.
+    """
     anchors = sequences.select("words", F.posexplode("words").alias("index", "word"))
-    offsets = (offset for offset in range(-reach, reach + 1) if offset)
-    nearby = F.array(*(F.get("words", F.col("index") + offset) for offset in offsets))
-    pairs = anchors.select("word", F.explode(nearby).alias("context")).dropna()
-    return pairs.groupBy("word", "context").count()
+    following = F.array(*(F.get("words", F.col("index") + step + 1) for step in range(reach)))
+    pairs = anchors.select("word", F.explode(following).alias("context")).dropna()
+    ordered = pairs.select(F.least(*pairs.columns), F.greatest(*pairs.columns)).toDF(*pairs.columns)
+    sides = F.when(F.col("word") == F.col("context"), 2).otherwise(1)
+    return ordered.groupBy("word", "context").agg((F.count("*") * sides).alias("count"))
+
+
+def _places(words: pa.ChunkedArray, listed: pa.ChunkedArray) -> np.ndarray:
+    return pc.index_in(words, listed).to_numpy()
+
+
+def _by_block(left: DataFrame, right: DataFrame, blocks: int):
+    """The rows of two tables grouped together, with a task for each ``block``."""
+    left, right = (side.repartitionById(blocks, "block").groupBy("block") for side in (left, right))
+    return left.cogroup(right)
 
 
 def associations(counts: DataFrame, reach: int) -> DataFrame:
-    """A symmetric matrix from ``pair_counts``: the ``value`` of each ``word`` and ``context``.
+    """Half of a symmetric matrix from ``pair_counts``, as rows of ``_BLOCK_SCHEMA``.
 
-    It is their mutual information, where that is positive. Pairs that were seen only a few times
-    are discounted (Pantel and Lin, 2002), or the rarest words would look the most telling.
+    A value is the mutual information of two words, where that is positive. Pairs that were seen
+    only a few times are discounted (Pantel and Lin, 2002), or the rarest words would look the most
+    telling. The words are dealt to bands, and a block holds the cells between two bands.
     """
-    totals = checkpointed(counts.groupBy("word").agg(F.sum("count").alias("total")))
+    ends = F.explode(F.array_distinct(F.array("word", "context"))).alias("word")
+    totals = counts.select(ends, "count").groupBy("word").agg(F.sum("count").alias("total"))
+    totals = checkpointed(totals)
     everything = float(totals.agg(F.zeroifnull(F.sum("total"))).first()[0])
+    bands = math.isqrt(2 * counts.count() // _BLOCK_CELLS) + 1
+
+    def band_of(word: str) -> Column:
+        return F.pmod(F.xxhash64(word), F.lit(bands))
+
+    def block_of(*two_bands: Column) -> Column:
+        higher = F.greatest(*two_bands)
+        return (higher * (higher + 1) / 2 + F.least(*two_bands)).cast("int")
+
+    def weigh(key: tuple, pairs: pa.Table, totals: pa.Table) -> pa.Table:
+        ends = pairs["word"], pairs["context"]
+        own = totals.filter(pc.or_(*(pc.is_in(totals["word"], end) for end in ends)))
+        own = own.sort_by("word")
+        rows, columns = (_places(end, own["word"]) for end in ends)
+        count, total = pairs["count"].to_numpy(), own["total"].to_numpy()
+        rarer = np.minimum(total[rows], total[columns])
+        information = np.log(count * everything / total[rows] / total[columns])
+        values = information * count / (count + 1) * rarer / (rarer + 2 * reach)
+        order = np.argsort(rows.astype(np.int64) * len(own) + columns)
+        kept = order[values[order] > 0]
+        starts = np.searchsorted(rows[kept], np.arange(len(own) + 1))
+        return pa.table(
+            {
+                "block": pa.repeat(key[0], len(own)),
+                "place": np.arange(len(own), dtype=np.int32),
+                "word": own["word"],
+                "contexts": pa.ListArray.from_arrays(starts, columns[kept]),
+                "values": pa.ListArray.from_arrays(starts, values[kept]),
+            }
+        )
+
+    pairs = counts.withColumn("block", block_of(band_of("word"), band_of("context")))
+    homes = F.transform(F.lit(list(range(bands))), lambda band: block_of(band_of("word"), band))
+    dealt = totals.withColumn("block", F.explode(homes))
+    return _by_block(pairs, dealt, math.comb(bands + 1, 2)).applyInArrow(weigh, _BLOCK_SCHEMA)
+
+
+def _product(
+    cells: DataFrame, vectors: DataFrame, blocks: int, dimensions: int, min_count: int
+) -> DataFrame:
+    """The matrix times ``vectors``, for the words with at least ``min_count`` ``occurrences``.
 
-    both = join_lookup(
-        join_lookup(counts, totals, ["word"]), totals.toDF("context", "context_total"), ["context"]
-    )
-    count, rarer = F.col("count"), F.least("total", "context_total")
-    information = F.ln(count * everything / F.col("total") / F.col("context_total"))
-    value = information * count / (count + 1) * rarer / (rarer + 2 * reach)
-    return both.select("word", "context", value.alias("value")).where(F.col("value") > 0)
-
+    A ``vector`` goes only to the ``blocks`` that its row names. The other columns stay.
+    """
 
-def _summed_by_word(cells: DataFrame, coordinates: list[str]) -> DataFrame:
-    """Each word's ``vector``: the sum of its cells' ``value`` times each SQL coordinate."""
-    sums = ", ".join(f"sum(value * ({coordinate}))" for coordinate in coordinates)
-    return checkpointed(cells.groupBy("word").agg(F.expr(f"array({sums})").alias("vector")))
+    def multiply(block: pa.Table, given: pa.Table) -> pa.Table:
+        block = block.sort_by("place")
+        own = given.take(_places(block["word"], given["word"]))
+        factors = pc.list_flatten(own["vector"]).to_numpy().reshape(-1, dimensions)
+        rows = np.repeat(np.arange(len(block)), pc.list_value_length(block["contexts"]))
+        columns = pc.list_flatten(block["contexts"]).to_numpy().astype(np.intp)
+        # Every cell also stands for its mirror image, which on the diagonal is the cell itself.
+        values = pc.list_flatten(block["values"]).to_numpy() / (1 + (rows == columns))
+        sums = np.zeros(factors.shape)
+        for n, factor in enumerate(map(np.ascontiguousarray, factors.T)):
+            for word, context in ((rows, columns), (columns, rows)):
+                sums[:, n] += np.bincount(word, values * factor.take(context), len(block))
+        parts = pa.ListArray.from_arrays(np.arange(len(block) + 1) * dimensions, sums.ravel())
+        return pa.table({"word": block["word"], "vector": parts}).filter(own["is_wanted"])
+
+    is_wanted = (F.col("occurrences") >= min_count).alias("is_wanted")
+    dealt = vectors.select(F.explode("blocks").alias("block"), "word", "vector", is_wanted)
+    schema = "word STRING, vector ARRAY<DOUBLE>"
+    parts = _by_block(cells, dealt, blocks).applyInArrow(multiply, schema)
+    sums = ", ".join(f"sum(vector[{n}])" for n in range(dimensions))
+    summed = parts.groupBy("word").agg(F.expr(f"array({sums})").alias("vector"))
+    return checkpointed(summed.join(vectors.drop("vector").hint("shuffle_hash"), "word"))
 
 
 def _orthonormal(vectors: DataFrame, dimensions: int) -> DataFrame:
@@ -99,22 +179,23 @@ def learn_vectors(
     texts get a row, unless they stand beside no word more often than by chance.
     """
     sequences = checkpointed(word_sequences(records))
-    # Subspace iteration starts from random signs, which a hash of the context supplies.
-    signs = [f"getbit(xxhash64(context, {n // 64}), {n % 64}) * 2 - 1" for n in range(dimensions)]
+    found = sequences.select(F.explode("words").alias("word"))
+    counts = found.groupBy("word").agg(F.count("*").alias("occurrences"))
+    # Subspace iteration starts from random signs, which a hash of the word supplies.
+    signs = (f"getbit(xxhash64(word, {n // 64}), {n % 64}) * 2Y - 1Y" for n in range(dimensions))
+    start = F.expr(f"array({', '.join(signs)})")
     with scratch_folder(records.sparkSession, "word-pairs") as scratch:
         pairs = stored(pair_counts(sequences, reach), f"{scratch}/pairs")
         cells = stored(associations(pairs, reach), f"{scratch}/cells")
-        vectors = _summed_by_word(cells, signs)
+        blocks = cells.agg(F.zeroifnull(F.max("block"))).first()[0] + 1
+        homes = cells.groupBy("word").agg(F.collect_list("block").alias("blocks"))
+        basis = checkpointed(homes.join(counts, "word")).withColumn("vector", start)
         for _ in range(_POWER_ITERATIONS):
-            basis = _orthonormal(vectors, dimensions).toDF("context", "vector")
-            products = join_lookup(cells, basis.hint("shuffle_hash"), ["context"])
-            vectors = _summed_by_word(products, [f"vector[{n}]" for n in range(dimensions)])
+            basis = _orthonormal(_product(cells, basis, blocks, dimensions, 0), dimensions)
+        vectors = _product(cells, basis, blocks, dimensions, min_count)
 
-    found = sequences.select(F.explode("words").alias("word"))
-    counts = found.groupBy("word").agg(F.count("*").alias("occurrences"))
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    frequent = counts.where(F.col("occurrences") >= min_count).join(vectors, "word")
-    measured = frequent.withColumn("length", length).where(F.col("length") > 0)
+    measured = vectors.withColumn("length", length).where(F.col("length") > 0)
     unit = F.transform("vector", lambda x: x / F.col("length")).alias("vector")
     return checkpointed(measured.select("word", "occurrences", unit))
 
@@ -146,9 +227,11 @@ def nearest_words(vectors: DataFrame, size: int = 10) -> DataFrame:
     count = max(math.ceil(vectors.count() / _TILE), 1)
     dealt = vectors.withColumn("tile", F.pmod(F.xxhash64("word"), F.lit(count)).cast("int"))
     words = F.sort_array(F.collect_list(F.struct("word", "occurrences", "vector")))
-    grouped = dealt.repartitionById(math.isqrt(4 * count), "tile").groupBy("tile")
+    grouped = dealt.repartitionById(count, "tile").groupBy("tile")
     tiles = checkpointed(grouped.agg(words.alias("asking")).drop("tile"))
-    pairs = tiles.crossJoin(tiles.toDF("offered").hint("shuffle_replicate_nl"))
+    # Spark holds the right side of this join, which is one tile, and streams the left.
+    offered = tiles.toDF("offered").coalesce(_SEARCHES_PER_WORD)
+    pairs = offered.crossJoin(tiles.hint("shuffle_replicate_nl")).select("asking", "offered")
     others = pairs.mapInArrow(search_pairs, _NEIGHBOUR_SCHEMA).where("word != related_word")
     ranked = top_ranked(others, ["word"], [F.desc("similarity"), "related_word"], size)
     return ranked.select("word", "occurrences", "rank", "related_word", "similarity")

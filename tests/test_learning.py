@@ -225,6 +225,33 @@ def test_unrelated_text_never_removes_a_word(spark):
         assert_rows(found.select("word"), [("harbor",), ("storm",)])
 
 
+def test_a_pair_of_words_is_counted_in_one_row(spark):
+    sequences = spark.createDataFrame([(["b", "a", "b", "c"],), (["a", "b"],)], ["words"])
+    expected = [("a", "b", 3), ("a", "c", 1), ("b", "b", 2), ("b", "c", 1)]
+    assert_rows(word_vectors.pair_counts(sequences, reach=2), expected)
+
+
+def test_half_the_matrix_in_many_blocks_gives_the_vectors_of_the_whole(spark, monkeypatch):
+    monkeypatch.setattr(word_vectors, "_BLOCK_CELLS", 20)
+    texts = np.unique(np.random.default_rng(0).integers(12, size=(60, 5)), axis=0)
+    counts = np.zeros((12, 12))
+    for text in texts:
+        np.add.at(counts, tuple(zip(*combinations(text, 2))), 1)
+    counts = counts + counts.T
+    totals = counts.sum(axis=1)
+    rarer = np.minimum.outer(totals, totals)
+    information = np.log(np.maximum(counts * totals.sum() / np.outer(totals, totals), 1))
+    matrix = information * counts / (counts + 1) * rarer / (rarer + 10)
+    # With more dimensions than words, the vectors are the rows of the matrix, rotated.
+    expected = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+    records = [record(title=" ".join(f"word{n:02d}" for n in text)) for text in texts]
+    learned = rows_of(word_vectors.learn_vectors(stored_records(spark, records)))
+    _, occurrences, vectors = map(np.array, zip(*learned))
+    assert np.array_equal(occurrences, np.bincount(texts.ravel()))
+    assert vectors @ vectors.T == pytest.approx(expected @ expected.T, abs=1e-7)
+
+
 def test_the_nearest_words_are_exact_also_without_clusters(spark):
     matrix = np.random.default_rng(0).normal(size=(2500, 48))
     matrix[:30] = matrix[0]
