@@ -18,8 +18,9 @@ from feedlens.functions import json_text
 from feedlens.functions.json_text import TEXT_FIELDS, TYPED_FIELDS, bind
 from feedlens.functions.reuse import built_once
 from feedlens.functions.text import ASCII_WHITE_SPACE
-from feedlens.operators.rows import computed_once, once_per
+from feedlens.operators.rows import are_few, computed_once, once_per
 from feedlens.schemas import API_SOURCES, HACKERNEWS, NEWS, REDDIT, WIKIPEDIA
+from feedlens.sources.folders import checkpointed
 
 # How many ids at the top of a ranked story list are looked up.
 FRONT_PAGE_SIZE = 20
@@ -132,13 +133,22 @@ def answered(responses: DataFrame, endpoints: DataFrame, sources: Sequence[str])
 def _listings_once(responses: DataFrame, endpoints: DataFrame, sources: Sequence[str]) -> DataFrame:
     """``answered`` without the copies, and without payloads that cannot hold a wanted listing.
 
-    Those of other types are dropped where they are read, at any size of registry. Only ids take
-    part in the join by url, and they meet their payloads where the copies are merged.
+    Those of other types are dropped where they are read, at any size of registry. The ids alone
+    tell which responses have copies, and only those are shuffled to be merged. If they are too many
+    for a broadcast, all payloads are, and meet their types there.
     """
-    types = answered(responses, endpoints, sources).select("fetch_id", "source")
     may_fit = reduce(operator.or_, (LISTINGS[source].may_fit() for source in sources))
-    payloads = once_per(responses.where(~request_failed() & may_fit), "fetch_id")
-    return payloads.join(once_per(types, "fetch_id").hint("merge"), "fetch_id")
+    payloads = responses.where(F.col("fetch_id").isNotNull() & ~request_failed() & may_fit)
+    landings = responses.groupBy("fetch_id").count()
+    copied = checkpointed(landings.where(F.col("count") > 1).select("fetch_id"))
+    if not are_few(copied):
+        types = answered(responses, endpoints, sources).select("fetch_id", "source")
+        types = once_per(types, "fetch_id").hint("merge")
+        return once_per(payloads, "fetch_id").join(types, "fetch_id")
+    single = payloads.join(F.broadcast(copied), "fetch_id", "left_anti")
+    merged = once_per(payloads.join(F.broadcast(copied), "fetch_id", "left_semi"), "fetch_id")
+    registry = once_per(endpoints.where(F.col("source_type").isin(*sources)), "url")
+    return answered(single.unionByName(merged), registry, sources)
 
 
 @built_once

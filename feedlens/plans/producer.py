@@ -1,7 +1,7 @@
 """The producer: each polling cycle's landed replies become one batch of messages on the topic."""
 
 import logging
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,6 +11,7 @@ from feedlens.functions.times import finite, utc_date
 from feedlens.operators import datasets, replies, wire
 from feedlens.operators.rows import broadcast_if_few, sample_per_group
 from feedlens.schemas import DATASET, WIRE_FIELDS
+from feedlens.session import text_codec
 from feedlens.sources import folders
 from feedlens.sources.tables import Landing, read_records
 from feedlens.sources.topics import FolderTopic, Topic, header, headers_from
@@ -72,12 +73,23 @@ def _sized_cycles(cycles: DataFrame, offers: DataFrame, fallback_threshold: int)
     )
 
 
+def _of_known_cycles(answers: DataFrame, landing: Landing) -> DataFrame:
+    """The answers whose cycle has landed. The other cycles are the fewer, so those are joined."""
+    polled = landing.responses.select("cycle_id").distinct()
+    strays = polled.join(landing.cycles, "cycle_id", "left_anti").toDF("stray_id")
+    # Spark would move an anti join ahead of the parse, where it could shuffle whole payloads.
+    marked = answers.join(
+        broadcast_if_few(folders.checkpointed(strays)), F.expr("cycle_id = stray_id"), "left"
+    )
+    return marked.where("cycle_id IS NOT NULL AND stray_id IS NULL").drop("stray_id")
+
+
 @dataclass(frozen=True)
 class Pools:
     """What the polling cycles have to choose from.
 
     ``cycles`` has each cycle's ``api_records``, its ``pool_size`` and whether it ``fell_back``.
-    ``answers`` has the parsed API replies, and ``files`` the landed CSV downloads.
+    ``answers`` has their parsed API replies, and ``files`` the landed CSV downloads.
     """
 
     cycles: DataFrame
@@ -96,7 +108,8 @@ class Pools:
         parsed = replies.api_replies(landing.responses, landing.endpoints, landing.lookups)
         records = F.array_size("items").alias("records")
         counted = parsed.select("cycle_id", "fetch_id", "source", records, "items")
-        answers = folders.stored(counted, f"{folder}/replies")
+        known = _of_known_cycles(counted, landing)
+        answers = folders.stored(known, f"{folder}/replies", text_codec(known.sparkSession))
         cycles = _sized_cycles(landing.cycles, _offers(landing, answers), fallback_threshold)
         return cls(folders.checkpointed(cycles), answers, landing.files)
 
@@ -105,25 +118,20 @@ class Pools:
         """The cycles as one side of a join, which spares the other a shuffle if they are few."""
         return broadcast_if_few(self.cycles)
 
-    def offered(self) -> DataFrame:
-        """The records by ``cycle_id``, still with those of cycles that are not known."""
+    def records(self) -> DataFrame:
+        """One row per record in the pool of a cycle."""
         files = self.files.join(self.cycles_to_join.where("fell_back"), "cycle_id", "left_semi")
         fallback = datasets.dataset_records(files).withColumnRenamed("download_id", "fetch_id")
         from_apis = replies.reply_records(self.answers, "cycle_id")
         return from_apis.unionByName(fallback, allowMissingColumns=True)
 
-    def records(self) -> DataFrame:
-        """One row per record in the pool of a cycle."""
-        known = self.answers.join(self.cycles_to_join, "cycle_id", "left_semi")
-        return replace(self, answers=known).offered()
-
     def draw(self, rules: BatchRules = DEFAULT_RULES) -> DataFrame:
         """Every cycle's messages: a uniform draw from its pool, stamped with its send time.
 
         They are numbered in ``seq``, API records before CSV records and then as they were fetched.
         """
         place = ["is_fallback", "fetch_id", "position"]
-        offered = self.offered().withColumn("is_fallback", F.col("source") == DATASET)
+        offered = self.records().withColumn("is_fallback", F.col("source") == DATASET)
         drawn = sample_per_group(offered, ["cycle_id"], place, rules.batch_size, rules.seed)
         in_order = Window.partitionBy("cycle_id").orderBy(*place)
         batches = drawn.withColumn("seq", F.row_number().over(in_order))

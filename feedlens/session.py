@@ -72,6 +72,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_PARTITIONS))
 
 
+def text_codec(spark: SparkSession) -> str:
+    """The Parquet codec for tables that are mostly text: as set, or else Zstandard."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+
+
 @contextmanager
 def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in those of the settings that the user has not chosen, and take them back afterwards."""

@@ -166,7 +166,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame, path: str) -> DataFrame:
+def stored(rows: DataFrame, path: str, codec: str | None = None) -> DataFrame:
     """Write rows to a new Parquet folder and return that folder's rows."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=codec)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
