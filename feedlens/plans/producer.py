@@ -25,6 +25,12 @@ FALLBACK_THRESHOLD = 10
 # The send time of a replay that must be repeatable: 14 March 2025, 00:00 UTC.
 REPLAY_SEND_TIME = 1_741_910_400
 
+# Cycles whose ids differ only in so many last bits are a run, which one task draws and sends.
+_RUN_BITS = 6
+
+# A pool of more records is cut to a batch where it is read, before it joins its run.
+_CROWDED_POOL = 1000
+
 REPORT_SCHEMA = (
     "cycle_id BIGINT, producer_id BIGINT, run_date DATE, api_records BIGINT, fell_back BOOLEAN, "
     "pool_size BIGINT, sent_messages BIGINT"
@@ -129,14 +135,30 @@ class Pools:
         """Every cycle's messages: a uniform draw from its pool, stamped with its send time.
 
         They are numbered in ``seq``, API records before CSV records and then as they were fetched.
+        Neighbouring cycles stay together. They share time windows and wording, so their messages
+        take less room and are mostly added up before the shuffles of the analyses.
         """
-        place = ["is_fallback", "fetch_id", "position"]
-        offered = self.records().withColumn("is_fallback", F.col("source") == DATASET)
-        drawn = sample_per_group(offered, ["cycle_id"], place, rules.batch_size, rules.seed)
-        in_order = Window.partitionBy("cycle_id").orderBy(*place)
-        batches = drawn.withColumn("seq", F.row_number().over(in_order))
+        cycle, place = ["run", "cycle_id"], ["is_fallback", "fetch_id", "position"]
+        run = F.shiftright("cycle_id", _RUN_BITS)
+
+        def sampled(records: DataFrame) -> DataFrame:
+            return sample_per_group(records, cycle, place, rules.batch_size, rules.seed).drop("seq")
+
+        is_fallback = F.col("source") == DATASET
+        offered = self.records().withColumns({"is_fallback": is_fallback, "run": run})
+        crowded = self.cycles.where(F.col("pool_size") > _CROWDED_POOL)
+        crowded = broadcast_if_few(crowded.select("cycle_id"))
+        cut = sampled(offered.join(crowded, "cycle_id", "left_semi"))
+        bounded = offered.join(crowded, "cycle_id", "left_anti").unionByName(cut)
+        seq = F.row_number().over(Window.partitionBy(*cycle).orderBy(*place))
+        batches = sampled(bounded.repartition("run")).withColumn("seq", seq)
+
+        entry = F.struct("cycle_id", F.struct("send_time", "run_date", "pool_size"))
+        by_id = F.map_from_entries(F.collect_list(entry)).alias("cycles")
+        runs = self.cycles.groupBy(run.alias("run")).agg(by_id).hint("merge")
+        joined = batches.join(runs, "run").withColumn("own", F.col("cycles")[F.col("cycle_id")])
+        known = joined.select(*batches.columns, "own.*")
         send_time = None if rules.wall_clock else F.col("send_time")
-        known = batches.join(self.cycles_to_join, "cycle_id")
         stamped = wire.encode(known, send_time, nest_datasets=True)
         headers = headers_from("run_date", "cycle_id", "seq", "pool_size")
         return stamped.select("value", headers, "run_date", "cycle_id", "seq")

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from feedlens.functions.times import DAY
 from feedlens.operators.rows import broadcast_if_few, cached, join_lookup
+from feedlens.session import text_codec
 from feedlens.sources import folders
 
 # The column that tells a merge function which batch a row came from.
@@ -178,7 +179,8 @@ class BatchTable:
         return self._unfiled(self._merge(rows) if self._merge and len(parts) > 1 else rows)
 
     def _write(self, filed: DataFrame, folder: str) -> None:
-        filed.write.partitionBy(*self._partition_by).parquet(folder)
+        codec = text_codec(self.spark)
+        filed.write.partitionBy(*self._partition_by).parquet(folder, compression=codec)
 
     def _add(self, part: _Part, rows: DataFrame) -> None:
         staged = folders.staging_folder(self.path)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from feedlens.operators.rows import portion_number
 from feedlens.schemas import TABLE_SCHEMAS
+from feedlens.session import text_codec
 from feedlens.sources import folders
 from feedlens.sources.tables import DEFAULT_BATCH_BYTES, stream_files, table_path
 
@@ -189,7 +190,8 @@ class FolderTopic:
 
     def _stage(self, messages: DataFrame) -> str:
         staged = folders.staging_folder(self.path)
-        messages.write.partitionBy("delivery").parquet(staged)
+        codec = text_codec(messages.sparkSession)
+        messages.write.partitionBy("delivery").parquet(staged, compression=codec)
         return staged
 
 

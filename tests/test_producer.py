@@ -107,6 +107,23 @@ def news_landing(folder: Path, times: list[float]) -> str:
     )
 
 
+@pytest.mark.usefixtures("as_on_large_input")
+def test_neighbouring_cycles_are_sent_and_archived_together_and_compactly(spark, tmp_path):
+    folder, output = news_landing(tmp_path / "landing", [START + 0.5] * 128), tmp_path / "output"
+    daily.run_daily(spark, folder, str(output))
+    sent = FolderTopic(f"{output}/topic").read(spark).collect()
+    assert len(sent) == 256
+    assert len({(int(row.headers["cycle_id"]) // 64, row.topic_partition) for row in sent}) == 2
+    files = [file for name in ("topic", "archive") for file in (output / name).rglob("*.parquet")]
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_a_crowded_pool_is_cut_early_to_the_same_batch(spark, awkward_dir, monkeypatch):
+    whole = producer.produce_feed_batches(spark, awkward_dir)
+    monkeypatch.setattr(producer, "_CROWDED_POOL", 5)
+    assert_rows(producer.produce_feed_batches(spark, awkward_dir), whole)
+
+
 def test_times_that_are_not_finite_are_sent_as_they_are(spark, tmp_path):
     times = [math.nan, math.inf, -math.inf]
     sent = producer.produce_feed_batches(spark, news_landing(tmp_path, times)).where("seq = 1")
