SimHash groups: let close fingerprints meet halfway

Symptom: simhash_groups shuffled almost as many bytes as it read, though it only moves 64-bit fingerprints. The pipeline's near-duplicate stage runs the same code.
Evidence: On 0.10 GB, 69 of 77 shuffled MB came from one exchange, which sent 174 rows per fingerprint so that it reached the home anchor of every possible neighbour.
Fix: Two close fingerprints now meet at the home anchor of a word halfway between them, and those one bit apart in only one of their homes. That takes about 24 rows per fingerprint. The anchors, the threshold and the groups are the same, and crowded anchors are still tiled.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 379 -> 328 s, shuffle 0.90 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 403 -> 136 MB; at 6 GB of input CPU 1905 -> 1238 s, shuffle 8.85 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 6.33 -> 6.33 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 235 -> 268 MB; with hot keys, at 0.6 GB of input CPU 349 -> 289 s, shuffle 0.72 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 268 -> 128 MB.

@@ -1,13 +1,13 @@
 """Near duplicates by SimHash, joined exactly through the anchor points of a covering code.
 
 Every 31-bit word lies within one bit of exactly one codeword of the Hamming code, its home anchor.
-A word within ``t`` bits of it is therefore within ``1 + t`` bits of that anchor. So each
-fingerprint visits every anchor within the covering radius plus the threshold, and is compared with
-those that are at home there (Afrati et al., 2014).
+A word within ``t`` bits of it is therefore within ``1 + t`` bits of that anchor, and can visit it
+there (Afrati et al., 2014). Two close words need not go all the way to each other's homes: they
+also meet at the home of a word halfway between them, and far fewer anchors lie that near.
 
-Over all 64 bits that would be many thousands of visits. But fingerprints within 4 bits differ in at
+Over all 64 bits that would still be too many visits. But fingerprints within 4 bits differ in at
 most 2 bits of the lower half, or else in at most 1 of the upper half. Each half therefore has its
-own anchors and its share of the threshold: 172 visits to 2 * 2**26 anchors, and no link is missed.
+own 2**26 anchors and its share of the threshold: about 24 visits in all, and no link is missed.
 """
 
 import json
@@ -111,25 +111,28 @@ def spanning_links(fingerprints: DataFrame, max_distance: int = 4, tile: int = 4
 
     A task reports only a spanning forest of the pairs that it finds. A crowded anchor is cut into a
     grid of tiles, each of about ``tile`` hosts and ``tile`` visitors, so it is shared among tasks
-    and every host still meets every visitor.
+    and every host still meets every visitor and every other host.
     """
     if not 0 <= max_distance <= 7:
         raise ValueError("max_distance must be between 0 and 7")
     # Each row is about to become many, so the tasks must not be sized by the bytes that they read.
     spread = fingerprints.repartition(shuffle_partitions(fingerprints.sparkSession), "fingerprint")
     grids = broadcast_if_small(saved(_grids(fingerprints, max_distance, tile), "anchor-grids"))
-    visits = join_lookup(anchor_visits(spread, max_distance), grids, ["anchor"], "left")
+    visits = join_lookup(halfway_visits(spread, max_distance), grids, ["anchor"], "left")
 
     rows, columns = F.coalesce("rows", F.lit(1)), F.coalesce("columns", F.lit(1))
-    lot = F.hash("fingerprint")
-    row_start = F.pmod(lot, rows) * columns
-    in_row = F.sequence(row_start, row_start + columns - 1)
-    in_column = F.sequence(F.pmod(lot, columns), rows * columns - 1, columns)
-    cell = F.explode(F.when(F.col("is_host"), in_row).otherwise(in_column))
+    lot, is_host = F.hash("fingerprint"), F.col("is_host")
+    # Hosts fill the first lanes and visitors the last. One is shared; most anchors have no other.
+    lanes = rows + columns - 1
+    lane = F.when(is_host, F.pmod(lot, rows)).otherwise(rows - 1 + F.pmod(lot, columns))
+    other_lanes = F.sequence(F.lit(0), F.when(is_host, lanes).otherwise(rows) - 1)
+    # A tile is a pair of lanes, of which the later visits the earlier.
+    cell = F.least(lane, "other_lane") * lanes + F.greatest(lane, "other_lane")
+    hosts_tile = is_host & (lane <= F.col("other_lane"))
     # The lowest bit sorts a tile's hosts after its visitors. Anchors take the 32 bits above it.
-    place = F.shiftleft("cell", 33) + F.shiftleft("anchor", 1) + F.col("is_host").cast("long")
+    place = F.shiftleft(cell, 33) + F.shiftleft("anchor", 1) + hosts_tile.cast("long")
     tiles = (
-        visits.withColumn("cell", cell)
+        visits.withColumn("other_lane", F.explode(other_lanes))
         .select(place.alias("place"), "fingerprint")
         .repartition(F.shiftright("place", 1))
         .sortWithinPartitions("place")
@@ -139,24 +142,61 @@ def spanning_links(fingerprints: DataFrame, max_distance: int = 4, tile: int = 4
     )
 
 
+def halfway_visits(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+    """``fingerprint``, ``anchor`` and ``is_host``. A close pair shares an anchor that one hosts.
+
+    Of a half's share of the threshold, a host goes half rounded down and a visitor the rest.
+    """
+    shares = _shares(max_distance)
+    # The distance whose own shares are half of these, rounded up.
+    halfway = sum((share + 1) // 2 for share in shares) + len(shares) - 1
+    anchor, home = F.col("anchor"), F.col("home")
+    share = F.lit(shares)[anchor % 2]
+    # Words one bit apart would meet in both their homes. The greater is enough.
+    goes_out = F.when(share == 1, anchor > home).otherwise(anchor != home)
+    is_host = F.col("distance") <= _COVERING_RADIUS + F.floor(share / 2)
+    return (
+        anchor_visits(fingerprints, halfway)
+        .where(F.col("is_host") | goes_out)
+        .select("fingerprint", "anchor", is_host.alias("is_host"))
+    )
+
+
 def anchor_visits(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    """``fingerprint``, ``anchor`` and ``is_host``: a host at home, a visitor within reach."""
-    thresholds = (max_distance // 2, (max_distance - 1) // 2)
-    reach = [_flips_to_anchors(_COVERING_RADIUS + share) for share in thresholds if share >= 0]
+    """``fingerprint``, ``anchor`` and ``is_host``: a host at home, a visitor within reach.
+
+    The anchor is ``distance`` bits away, and ``home`` is the fingerprint's own in the same half.
+    """
+    reach = [_flips_to_anchors(_COVERING_RADIUS + share) for share in _shares(max_distance)]
     # The nearest anchor comes twice, first for the host.
     table = json.dumps([[[flips[0], *flips] for flips in half] for half in reach])
     flips = F.from_json(F.lit(table), "ARRAY<ARRAY<ARRAY<BIGINT>>>")
     word = F.expr(f"shiftrightunsigned(fingerprint, 32 * half) & {(1 << _CODE_BITS) - 1}")
     halves = fingerprints.withColumn("half", F.explode(F.lit(list(range(len(reach))))))
-    nearby = F.posexplode(flips[F.col("half")][_syndrome(F.col("word"))]).alias("number", "flip")
-    anchor = F.col("word").bitwiseXOR(F.col("flip")) * 2 + F.col("half")
+    nearby = flips[F.col("half")][_syndrome(F.col("word"))]
+
+    def anchor(flip: Column) -> Column:
+        return F.col("word").bitwiseXOR(flip) * 2 + F.col("half")
+
     return (
         halves.withColumn("word", word)
-        .select("*", nearby)
-        .select("fingerprint", anchor.alias("anchor"), (F.col("number") == 0).alias("is_host"))
+        .withColumn("home", anchor(nearby[0]))
+        .select("*", F.posexplode(nearby).alias("number", "flip"))
+        .select(
+            "fingerprint",
+            anchor(F.col("flip")).alias("anchor"),
+            (F.col("number") == 0).alias("is_host"),
+            F.bit_count("flip").alias("distance"),
+            "home",
+        )
     )
 
 
+def _shares(max_distance: int) -> list[int]:
+    """The threshold of each half that is needed. A close pair stays within at least one of them."""
+    return [share for share in (max_distance // 2, (max_distance - 1) // 2) if share >= 0]
+
+
 def _syndrome(word: Column) -> Column:
     """The XOR of the positions, from 1, of a word's set bits. It is 0 for the codewords."""
     checks = (
@@ -176,7 +216,7 @@ def _flips_to_anchors(radius: int) -> list[list[int]]:
 
 
 def _grids(fingerprints: DataFrame, max_distance: int, tile: int) -> DataFrame:
-    """``rows`` and ``columns`` of tiles per crowded ``anchor``. Estimates do: no grid is wrong."""
+    """``rows`` of hosts and ``columns`` of visitors per crowded ``anchor``. Any estimate does."""
     one_in = max(tile // _SAMPLES_PER_TILE, 1)
     counted = fingerprints.where(F.pmod(F.xxhash64("fingerprint"), F.lit(one_in)) == 0)
 
@@ -184,10 +224,10 @@ def _grids(fingerprints: DataFrame, max_distance: int, tile: int) -> DataFrame:
         return F.greatest(F.ceil(F.count_if(role) * one_in / tile), F.lit(1))
 
     return (
-        anchor_visits(counted, max_distance)
+        halfway_visits(counted, max_distance)
         .groupBy("anchor")
         .agg(lanes(F.col("is_host")).alias("rows"), lanes(~F.col("is_host")).alias("columns"))
-        .where(F.col("columns") > 1)
+        .where(F.greatest("rows", "columns") > 1)
     )
 
 
@@ -203,15 +243,15 @@ def _whole_tiles(batches: Batches) -> Iterator[np.ndarray]:
 
 
 def _close_pairs(batches: Batches, max_distance: int) -> Iterator[np.ndarray]:
-    """Compare each host with the visitors of its tile, in blocks of a bounded number of pairs."""
+    """Compare each host with all before it in its tile, in blocks of a bounded number of pairs."""
     for places, fingerprints in _whole_tiles(batches):
         hosts = np.flatnonzero(places & 1)
         starts = np.searchsorted(places, places[hosts] - 1)
-        visitors = np.searchsorted(places, places[hosts]) - starts
-        new_block = np.flatnonzero(np.diff(np.cumsum(visitors) // _PAIRS_AT_ONCE)) + 1
+        partners = hosts - starts
+        new_block = np.flatnonzero(np.diff(np.cumsum(partners) // _PAIRS_AT_ONCE)) + 1
         for block in np.split(np.arange(len(hosts)), new_block):
-            a = np.repeat(fingerprints[hosts[block]], visitors[block])
-            b = fingerprints[ranges(starts[block], visitors[block])]
+            a = np.repeat(fingerprints[hosts[block]], partners[block])
+            b = fingerprints[ranges(starts[block], partners[block])]
             distance = np.bitwise_count((a ^ b).view(np.uint64))
             is_close = (distance > 0) & (distance <= max_distance)
             yield np.stack([a[is_close], b[is_close]])

@@ -89,6 +89,40 @@ def test_a_fingerprint_visits_exactly_the_codewords_within_reach(spark):
         assert (home ^ word).bit_count() <= 1
 
 
+def test_a_fingerprint_is_shuffled_to_few_anchors(spark, monkeypatch):
+    draw = random.Random(0)
+    prints = fingerprints(spark, {signed(draw.getrandbits(64)) for _ in range(1000)})
+    monkeypatch.setattr(simhash, "map_batches", lambda tiles, *_: tiles)
+    assert simhash.spanning_links(prints).count() < 25 * 1000
+
+
+@pytest.mark.parametrize("distance", range(1, 8))
+def test_close_pairs_meet_however_their_bits_are_shared_between_the_halves(spark, distance):
+    draw, pairs = random.Random(distance), []
+    for lower in range(distance + 1):
+        for _ in range(300):
+            bits = draw.getrandbits(64)
+            places = draw.sample(range(32), lower) + draw.sample(range(32, 64), distance - lower)
+            pairs.append((signed(bits), signed(bits ^ sum(1 << place for place in places))))
+    values = {value for pair in pairs for value in pair}
+    links = simhash.spanning_links(fingerprints(spark, values), distance).collect()
+    assert components(values, links) == components(values, pairs)
+
+
+@pytest.mark.parametrize("grid", [(1, 3), (4, 1), (3, 2)])
+def test_no_grid_of_tiles_loses_a_pair(spark, monkeypatch, grid):
+    draw = random.Random(0)
+    centres = [draw.getrandbits(64) for _ in range(1000)]
+    pairs = [(signed(bits), signed(flipped(draw, bits, 4))) for bits in centres]
+    values = {value for pair in pairs for value in pair}
+    prints = fingerprints(spark, values)
+    anchors = simhash.anchor_visits(prints, 4).select("anchor").distinct()
+    grids = anchors.select("anchor", *(F.lit(lanes).cast("long") for lanes in grid))
+    monkeypatch.setattr(simhash, "_grids", lambda *_: grids.toDF("anchor", "rows", "columns"))
+    links = simhash.spanning_links(prints).collect()
+    assert components(values, links) == components(values, pairs)
+
+
 def test_a_crowded_anchor_is_tiled_and_gives_few_links(spark):
     draw = random.Random(0)
     values = {signed(flipped(draw, 12345, draw.randint(1, 7))) for _ in range(900)}
@@ -114,6 +148,14 @@ def test_groups_of_odd_rows(spark):
     assert_rows(simhash.near_duplicate_groups(docs), expected)
 
 
+def test_groups_keep_repeated_rows_and_those_without_an_id_or_a_text(spark):
+    text, other = prose(0), prose(1)
+    rows = [(3, text), (3, text), (None, text), (None, other), (4, None), (4, None), (5, "")]
+    groups = simhash.near_duplicate_groups(documents(spark, rows))
+    expected = [(3, 3), (3, 3), (None, 3), (None, None), (4, 4), (4, 4), (5, 4)]
+    assert_rows(groups.drop("fingerprint"), expected)
+
+
 @pytest.mark.usefixtures("as_on_large_input")
 def test_exactly_one_row_of_a_group_stays_with_all_its_columns(spark):
     text = prose(0, 2000)
