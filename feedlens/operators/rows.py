@@ -92,18 +92,20 @@ def portion_number(rows: DataFrame, order: Sequence[Column], portions: int) -> C
     return sum(((place >= F.lit(start)).cast("int") for start in starts), F.lit(0))
 
 
-def are_few(rows: DataFrame) -> bool:
+def are_few(rows: DataFrame, count: int | None = None) -> bool:
     """Count narrow rows of fixed width, and tell whether they are few enough for a broadcast."""
-    size = rows.count() * _BYTES_PER_FIELD * (len(rows.columns) + 1)
+    count = rows.count() if count is None else count
+    size = count * _BYTES_PER_FIELD * (len(rows.columns) + 1)
     return size <= _broadcast_limit(rows.sparkSession)
 
 
-def broadcast_if_few(rows: DataFrame) -> DataFrame:
+def broadcast_if_few(rows: DataFrame, count: int | None = None) -> DataFrame:
     """Count narrow rows of fixed width, and mark them for broadcast if they are few enough.
 
-    This is for a checkpoint, whose size Spark does not know when it plans a join.
+    This is for a checkpoint, whose size Spark does not know when it plans a join. A caller that
+    already has their ``count`` passes it, which saves a job.
     """
-    return F.broadcast(rows) if are_few(rows) else rows
+    return F.broadcast(rows) if are_few(rows, count) else rows
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

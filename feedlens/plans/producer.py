@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.times import finite, utc_date
@@ -28,7 +28,7 @@ REPLAY_SEND_TIME = 1_741_910_400
 # Cycles whose ids differ only in so many last bits are a run, which one task draws and sends.
 _RUN_BITS = 6
 
-# A pool of more records is cut to a batch where it is read, before it joins its run.
+# A cycle's API or CSV records, if more than this, are cut to a batch before they join their run.
 _CROWDED_POOL = 1000
 
 REPORT_SCHEMA = (
@@ -79,6 +79,12 @@ def _sized_cycles(cycles: DataFrame, offers: DataFrame, fallback_threshold: int)
     )
 
 
+def _is_crowded(is_fallback: bool) -> Column:
+    """Whether a sized cycle's pool is crowded with CSV records, or else with API records."""
+    from_apis = F.col("api_records")
+    return (F.col("pool_size") - from_apis if is_fallback else from_apis) > _CROWDED_POOL
+
+
 def _of_known_cycles(answers: DataFrame, landing: Landing) -> DataFrame:
     """The answers whose cycle has landed. The other cycles are the fewer, so those are joined."""
     polled = landing.responses.select("cycle_id").distinct()
@@ -119,17 +125,31 @@ class Pools:
         cycles = _sized_cycles(landing.cycles, _offers(landing, answers), fallback_threshold)
         return cls(folders.checkpointed(cycles), answers, landing.files)
 
+    @cached_property
+    def _counts(self) -> Row:
+        """The numbers of cycles on which the plan of a draw depends, from one pass."""
+        return self.cycles.agg(
+            F.count("*").alias("cycles"),
+            F.count_if(_is_crowded(is_fallback=False)).alias("crowded_by_apis"),
+            F.count_if(_is_crowded(is_fallback=True)).alias("crowded_by_files"),
+        ).first()
+
     @cached_property
     def cycles_to_join(self) -> DataFrame:
         """The cycles as one side of a join, which spares the other a shuffle if they are few."""
-        return broadcast_if_few(self.cycles)
+        return broadcast_if_few(self.cycles, self._counts.cycles)
 
     def records(self) -> DataFrame:
-        """One row per record in the pool of a cycle."""
+        """One row per record in the pool of a cycle, and whether it ``is_fallback``.
+
+        That column is constant for replies and for files, so a filter on it reads only one of them.
+        """
         files = self.files.join(self.cycles_to_join.where("fell_back"), "cycle_id", "left_semi")
         fallback = datasets.dataset_records(files).withColumnRenamed("download_id", "fetch_id")
         from_apis = replies.reply_records(self.answers, "cycle_id")
-        return from_apis.unionByName(fallback, allowMissingColumns=True)
+        return from_apis.withColumn("is_fallback", F.lit(False)).unionByName(
+            fallback.withColumn("is_fallback", F.lit(True)), allowMissingColumns=True
+        )
 
     def draw(self, rules: BatchRules = DEFAULT_RULES) -> DataFrame:
         """Every cycle's messages: a uniform draw from its pool, stamped with its send time.
@@ -144,14 +164,23 @@ class Pools:
         def sampled(records: DataFrame) -> DataFrame:
             return sample_per_group(records, cycle, place, rules.batch_size, rules.seed).drop("seq")
 
-        is_fallback = F.col("source") == DATASET
-        offered = self.records().withColumns({"is_fallback": is_fallback, "run": run})
-        crowded = self.cycles.where(F.col("pool_size") > _CROWDED_POOL)
-        crowded = broadcast_if_few(crowded.select("cycle_id"))
-        cut = sampled(offered.join(crowded, "cycle_id", "left_semi"))
-        bounded = offered.join(crowded, "cycle_id", "left_anti").unionByName(cut)
+        offered = self.records().withColumn("run", run)
+
+        def bounded(crowded_cycles: int, is_fallback: bool) -> DataFrame:
+            """One kind of record. Cutting reads it twice, so only a kind that crowds is cut."""
+            records = offered.where(F.col("is_fallback") == is_fallback)
+            if not crowded_cycles:
+                return records
+            crowded = self.cycles.where(_is_crowded(is_fallback)).select("cycle_id")
+            crowded = broadcast_if_few(crowded, crowded_cycles)
+            cut = sampled(records.join(crowded, "cycle_id", "left_semi"))
+            return records.join(crowded, "cycle_id", "left_anti").unionByName(cut)
+
+        from_apis = bounded(self._counts.crowded_by_apis, is_fallback=False)
+        from_files = bounded(self._counts.crowded_by_files, is_fallback=True)
+        candidates = from_apis.unionByName(from_files)
         seq = F.row_number().over(Window.partitionBy(*cycle).orderBy(*place))
-        batches = sampled(bounded.repartition("run")).withColumn("seq", seq)
+        batches = sampled(candidates.repartition("run")).withColumn("seq", seq)
 
         entry = F.struct("cycle_id", F.struct("send_time", "run_date", "pool_size"))
         by_id = F.map_from_entries(F.collect_list(entry)).alias("cycles")
@@ -259,7 +288,8 @@ def ingest_with_fallback(
 ) -> DataFrame:
     """Gather each cycle's API records, adding its CSV records if the APIs gave fewer than 10."""
     folder = folders.work_folder(spark, "pools")
-    return Pools.gather(Landing.read(spark, data_dir), folder, fallback_threshold).records()
+    pools = Pools.gather(Landing.read(spark, data_dir), folder, fallback_threshold)
+    return pools.records().drop("is_fallback")
 
 
 def produce_feed_batches(

@@ -124,6 +124,34 @@ def test_a_crowded_pool_is_cut_early_to_the_same_batch(spark, awkward_dir, monke
     assert_rows(producer.produce_feed_batches(spark, awkward_dir), whole)
 
 
+@pytest.mark.parametrize(
+    ("articles", "lines", "scans"), [(3, 9, [1, 1]), (3, 1200, [1, 2]), (1200, 9, [2, 1])]
+)
+def test_a_draw_reads_again_only_what_crowds_a_pool(spark, tmp_path, articles, lines, scans):
+    payload = json.dumps({"articles": [{"title": None, "description": "D"}] * articles})
+    reply, file = ("news", 1.0, 200, payload), ("a.csv", 2.0, 200, "a" + "\n1" * lines)
+    # One of each lands twice, one has no cycle, one an unknown cycle and one no text.
+    ids = [(0, 0), (0, 0), (1, None), (2, 9)]
+    folder = write_tables(
+        tmp_path / "landing",
+        poll_cycles=[(n, 0, 0, 9.5) for n in range(2)],
+        feed_endpoints=[("news", "news_api")],
+        api_responses=[*((*both, *reply) for both in ids), (3, 1, "news", 1.0, 200, None)],
+        dataset_files=[*((*both, *file) for both in ids), (3, 1, "a.csv", 2.0, 200, None)],
+    )
+    pools = producer.Pools.gather(Landing.read(spark, folder), f"{tmp_path}/pools")
+    drawn = pools.draw()
+    plan = drawn._jdf.queryExecution().optimizedPlan().toString()
+    tables = [line for line in plan.splitlines() if line.endswith("parquet")]
+    assert [sum(column in table for table in tables) for column in ("items", "body")] == scans
+
+    place = ["is_fallback", "fetch_id", "position"]
+    uncut = sample_per_group(pools.records(), ["cycle_id"], place, 50, seed=0).sort(*place)
+    expected = [(0, seq, row.source) for seq, row in enumerate(uncut.collect(), 1)]
+    assert len(expected) == min(50, articles + lines)
+    assert_rows(producer.sent_messages(drawn).select("cycle_id", "seq", "source"), expected)
+
+
 def test_times_that_are_not_finite_are_sent_as_they_are(spark, tmp_path):
     times = [math.nan, math.inf, -math.inf]
     sent = producer.produce_feed_batches(spark, news_landing(tmp_path, times)).where("seq = 1")
